@@ -35,6 +35,7 @@ MATCH_SCORE = 9
 
 SCORE_COLUMNS = tuple(COMPARED_AS.values())
 FEATURE_COLUMNS = ("source", "last_key", *SCORE_COLUMNS[1:])
+IDENTITY_FIELDS = ("last_name", "first_name", "date_of_birth")
 IDENTITY = ("name_key", "first_name", "date_of_birth")
 
 
@@ -53,7 +54,7 @@ def with_keys(records: DataFrame) -> DataFrame:
 
 def identities(records: DataFrame, *keep: str) -> DataFrame:
     """The ``IDENTITY`` of those clean records that have all its parts, after the ``keep`` columns."""
-    complete = "last_name IS NOT NULL AND first_name IS NOT NULL AND date_of_birth IS NOT NULL"
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in IDENTITY_FIELDS)
     identity = F.struct(
         name_key("last_name").alias("name_key"),
         F.lower("first_name").alias("first_name"),
@@ -91,6 +92,21 @@ def similarity_features() -> list[Column]:
     ]
 
 
+def slip_features() -> list[Column]:
+    """Signs that a difference is a slip rather than another person, for a pair with ``name_key``."""
+    one, other = F.col("left.first_key"), F.col("right.first_key")
+
+    def abbreviates(short: Column, full: Column) -> Column:
+        return short.endswith(".") & full.startswith(F.rtrim(short, F.lit(".")))
+
+    return [
+        F.expr(agrees("last_name")).alias("same_name_key"),
+        (name_key(one) == name_key(other)).alias("same_first_name_key"),
+        (abbreviates(one, other) | abbreviates(other, one)).alias("first_name_abbreviated"),
+        F.abs(F.datediff("left.date_of_birth", "right.date_of_birth")).alias("birth_days_apart"),
+    ]
+
+
 def matches(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The pairs that the rule calls one person, as ``left``, ``right`` and ``score``.
 

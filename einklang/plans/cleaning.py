@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from einklang import feeds
 from einklang.functions import text
 from einklang.functions.conversions import wholly_matches
+from einklang.jobs import job
 from einklang.operators.cleaning import current_contracts, current_customers, unidentified
 from einklang.operators.frames import union_by_name
 from einklang.operators.skew import lookup
@@ -17,6 +18,7 @@ from einklang.storage.scratch import materialize
 from einklang.storage.warehouse import Warehouse
 
 
+@job
 def clean_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one repaired, current record per customer; quarantine header rows and missing ids."""
     raw = read_raw(spark, data, feeds.CUSTOMER_FEEDS)
@@ -24,6 +26,7 @@ def clean_customers(spark: SparkSession, data: str, warehouse: Warehouse | None
     return table.replace(union_by_name([current_customers(raw), unidentified(raw)]))
 
 
+@job
 def clean_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the current version of every contract; quarantine header rows and missing ids."""
     raw = read_raw(spark, data, feeds.CONTRACT_FEEDS)
@@ -31,6 +34,7 @@ def clean_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None
     return table.replace(union_by_name([current_contracts(raw), unidentified(raw)]))
 
 
+@job
 def repair_mojibake(spark: SparkSession, data: str) -> DataFrame:
     """Show the core system's surnames, cities and streets with their encoding repaired."""
     columns = ("nachname", "ort", "strasse")
@@ -43,6 +47,7 @@ def repair_mojibake(spark: SparkSession, data: str) -> DataFrame:
     return both.selectExpr("kundennr", *columns, f"{changed} AS n_repaired")
 
 
+@job
 def normalize_streets(spark: SparkSession, data: str) -> DataFrame:
     """Give every raw street one spelling for display and a key for comparison."""
     staged = stage_all(read_raw(spark, data, [feeds.CORE_CUSTOMERS, feeds.PARTNER_CUSTOMERS]))
@@ -55,6 +60,7 @@ def normalize_streets(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def surname_variants(spark: SparkSession, data: str) -> DataFrame:
     """List surnames that differ only by a typo, each with the most common spelling."""
     records = current_customers(read_raw(spark, data, feeds.CUSTOMER_FEEDS), ["last_name"])
@@ -80,6 +86,7 @@ def surname_variants(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def fill_postal_codes(spark: SparkSession, data: str) -> DataFrame:
     """Propose a missing postal code by majority of the same street, or else of the same city."""
     raw = read_raw(spark, data, feeds.CUSTOMER_FEEDS)

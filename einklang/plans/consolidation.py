@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from einklang.feeds import CONTRACT_FEEDS, RawTables
 from einklang.functions.conversions import MONEY_TOTAL
+from einklang.jobs import job
 from einklang.operators.cleaning import CONTRACT_FIELDS, current_contracts
 from einklang.operators.matching import with_entity
 from einklang.operators.skew import lookup
@@ -27,6 +28,7 @@ class ConsolidationError(RuntimeError):
     """The consolidated tables failed a check and were not published."""
 
 
+@job
 def consolidated_view(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Go from the six raw tables to one checked row per person with a summary of their contracts.
 
@@ -41,7 +43,7 @@ def consolidated_view(spark: SparkSession, data: str, warehouse: Warehouse | Non
         outcome = F.expr("if(entity_id IS NULL, 'quarantined', 'assigned')")
         contracts.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/contracts")
         written = spark.read.schema(contracts.schema.toDDL() + ", outcome STRING").parquet(f"{folder}/contracts")
-        persons = _persons(resolved, written.where("outcome = 'assigned'"))
+        persons = person_summaries(resolved, written.where("outcome = 'assigned'"))
         persons = write_and_read(persons, f"{folder}/persons")
         check_consolidation(persons, written.where("outcome = 'quarantined'"), current_contracts(raw, []))
     return persons
@@ -61,6 +63,7 @@ def check_consolidation(persons: DataFrame, quarantined: DataFrame, expected: Da
         )
 
 
+@job
 def duplicate_contracts(spark: SparkSession, data: str) -> DataFrame:
     """Find contracts that one person holds under several numbers, and the amount counted double."""
     terms = ["start_date", "category", "amount"]
@@ -89,7 +92,7 @@ def _contracts_with_entity(
     return lookup(contracts, holders, customer, keys_like=stage_all(raw))
 
 
-def _persons(resolved: DataFrame, contracts: DataFrame) -> DataFrame:
+def person_summaries(resolved: DataFrame, contracts: DataFrame) -> DataFrame:
     active = F.col("status") == "active"
     holdings = contracts.groupBy("entity_id").agg(
         F.count("*").alias("n_contracts"),

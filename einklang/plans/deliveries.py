@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from einklang.feeds import CORE, PARTNER, SOURCES, Feed, feeds_of
 from einklang.functions.sql import literal, literals
+from einklang.jobs import job
 from einklang.operators.frames import union_by_name
 from einklang.sources import headers
 from einklang.sources.delimited import with_header
@@ -17,6 +18,7 @@ from einklang.sources.pages import page_headers
 IGNORED = "ignored"
 
 
+@job
 def delivery_audit(spark: SparkSession, data: str) -> DataFrame:
     """Tell for every file whether it would load, and how many records are taken, short or long."""
 
@@ -50,6 +52,7 @@ def delivery_audit(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def header_drift(spark: SparkSession, data: str) -> DataFrame:
     """List the header layouts that have been delivered and how each departs from the declared."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from einklang import feeds
 from einklang.functions.formats import numbered_id
+from einklang.jobs import job
 from einklang.operators.components import connected_components
 from einklang.operators.matching import link_by_rule, matches, with_entity
 from einklang.operators.numbering import number_rows
@@ -23,6 +24,7 @@ def resolve(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     return records, link_by_rule(records)
 
 
+@job
 def entity_clusters(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each record's person, named by the smallest record id that matches lead to."""
     records, linked = resolve(spark, data)
@@ -32,6 +34,7 @@ def entity_clusters(spark: SparkSession, data: str, warehouse: Warehouse | None
     return warehouse.table("resolution/entities").replace(clusters.fillna(1, ["entity_size"]))
 
 
+@job
 def golden_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one best record per person, field by field from the cleanest source that has it."""
     golden = golden_records(with_entity(*resolve(spark, data)))
@@ -39,6 +42,7 @@ def golden_customers(spark: SparkSession, data: str, warehouse: Warehouse | None
     return warehouse.table("resolution/golden_customers").replace(golden)
 
 
+@job
 def assign_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Number the persons without gaps and store the master id of every source id."""
     records, linked = resolve(spark, data)
@@ -54,12 +58,14 @@ def assign_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | Non
     return warehouse.table("resolution/master_ids").replace(crosswalk)
 
 
+@job
 def entity_conflicts(spark: SparkSession, data: str) -> DataFrame:
     """List the fields in which the records of one person contradict each other."""
     records, linked = resolve(spark, data)
     return conflicts(records.join(linked, "record_id"))
 
 
+@job
 def incremental_entities(
     spark: SparkSession,
     data: str,

@@ -1,4 +1,4 @@
-"""How well blocking, the match rule and the resolved persons agree with the labels."""
+"""How well the matching of records and of columns agrees with what is known to be right."""
 
 from __future__ import annotations
 
@@ -7,15 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from einklang.jobs import job
 from einklang.operators import matching
+from einklang.operators.column_matching import best_counterpart
 from einklang.operators.evaluation import cluster_scores, count_true_pairs, with_labels, with_scores
-from einklang.operators.frames import union_by_name
+from einklang.operators.frames import constant_table, union_by_name
 from einklang.operators.matching import BLOCKING, with_entity, with_keys
 from einklang.plans.entities import resolve
 from einklang.plans.pairs import customer_records
+from einklang.plans.schema_matching import raw_column_pairs
 from einklang.sources.inputs import read_table
 from einklang.storage.scratch import materialize
 
+# The core-system columns that each CRM or partner column really corresponds to.
+RIGHT_COUNTERPARTS = {
+    "customer_id": ["kundennr"],
+    "cust_no": ["kundennr"],
+    "full_name": ["nachname", "vorname"],
+    "name": ["nachname", "vorname"],
+    "date_of_birth": ["geburtsdatum"],
+    "geb_dat": ["geburtsdatum"],
+    "postal_code": ["plz", "ort", "strasse"],
+    "city": ["plz", "ort", "strasse"],
+    "adresse": ["plz", "ort", "strasse"],
+    "contract_id": ["vertragsnr"],
+    "vertr_nr": ["vertragsnr"],
+    "start_date": ["beginn"],
+    "beginn": ["beginn"],
+    "category": ["typ"],
+    "typ": ["typ"],
+    "amount": ["betrag"],
+    "betrag": ["betrag"],
+    "status": ["status"],
+}
+# A column whose best measure is below this proposes nothing.
+MIN_MEASURE = 0.1
+
 
 def labelled_records(spark: SparkSession, data: str) -> DataFrame:
     """All clean customer records with their ``master_id`` where it is known, computed once."""
@@ -23,6 +50,7 @@ def labelled_records(spark: SparkSession, data: str) -> DataFrame:
     return materialize(with_labels(customer_records(spark, data), labels), "records")
 
 
+@job
 def blocking_evaluation(spark: SparkSession, data: str) -> DataFrame:
     """Measure how many true pairs each blocking key finds and how many false ones it brings."""
     selections = {name: f"array_contains(key_types, '{name}')" for name in BLOCKING.keys}
@@ -39,6 +67,7 @@ def blocking_evaluation(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def threshold_sweep(spark: SparkSession, data: str) -> DataFrame:
     """Show precision, recall and F1 of the rule score at every possible cut-off."""
     rows = []
@@ -52,12 +81,41 @@ def threshold_sweep(spark: SparkSession, data: str) -> DataFrame:
     return with_scores(tally.selectExpr(f"inline(array({', '.join(rows)}))"))
 
 
+@job
 def cluster_evaluation(spark: SparkSession, data: str) -> DataFrame:
     """Score the resolved persons against the labels, within and across sources."""
     labels = read_table(spark, data, "customer_labels")
     return cluster_scores(with_labels(with_entity(*resolve(spark, data)), labels))
 
 
+@job
+def schema_match_evaluation(spark: SparkSession, data: str) -> DataFrame:
+    """Score column matching by names, by values and by both against the known mapping."""
+    scores = raw_column_pairs(spark, data).by_name_and_trigrams()
+    measures = scores.unpivot(
+        ["table_name", "column_name", "known_column"],
+        ["name_sim", "value_sim", "score"],
+        "measure_name",
+        "measure",
+    )
+    # Rounded, so that floating-point noise cannot decide a tie.
+    best = best_counterpart(measures.withColumn("measure", F.round("measure", 6)), "measure", "measure_name")
+    truth = constant_table(spark, RIGHT_COUNTERPARTS.items(), "column_name STRING, right ARRAY<STRING>")
+    proposed = F.col("measure") >= MIN_MEASURE
+    n_proposed = F.count_if(proposed)
+    n_correct = F.count_if(proposed & F.array_contains("right", F.col("known_column")))
+    return (
+        best.join(truth, "column_name", "left")
+        .groupBy("measure_name")
+        .agg(
+            n_proposed.alias("n_proposed"),
+            n_correct.alias("n_correct"),
+            F.try_divide(n_correct, n_proposed).alias("match_precision"),
+            F.try_divide(n_correct, F.count("right")).alias("match_recall"),
+        )
+    )
+
+
 def _tally(
     spark: SparkSession, data: str, by: str, carry: Sequence[str] = (), compare: Sequence[Column] = ()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from einklang.plans import common_sql as sql
 from einklang.plans.entities_sql import resolved
 from einklang.plans.pairs_sql import KEY_TYPES, pairing
+from einklang.plans.schema_matching_sql import SCHEMA_MATCH_SCORES
 
 _JUDGED = f"""
 {pairing()}, labelled AS (
@@ -62,3 +63,22 @@ WITH labelled AS MATERIALIZED (
 )
 SELECT *, {_SCORES} FROM counts
 """
+
+SCHEMA_MATCH_EVALUATION = f"""
+WITH fields(names) AS (
+    VALUES (['kundennr', 'customer_id', 'cust_no']), (['nachname', 'vorname', 'full_name', 'name']),
+           (['geburtsdatum', 'date_of_birth', 'geb_dat']),
+           (['plz', 'ort', 'strasse', 'postal_code', 'city', 'adresse']),
+           (['vertragsnr', 'contract_id', 'vertr_nr']), (['beginn', 'start_date']),
+           (['typ', 'category']), (['betrag', 'amount']), (['status'])
+), best AS (
+    SELECT *, round(measure, 6) >= 0.1 AS proposed
+    FROM ({SCHEMA_MATCH_SCORES}) UNPIVOT (measure FOR measure_name IN (name_sim, value_sim, score))
+    QUALIFY row_number() OVER (PARTITION BY measure_name, table_name, column_name
+                               ORDER BY round(measure, 6) DESC, a_column) = 1
+)
+SELECT measure_name, count(*) FILTER (proposed) AS n_proposed,
+       count(names) FILTER (proposed) AS n_correct,
+       {sql.ratio("n_correct", "n_proposed")} AS match_precision, n_correct / 21 AS match_recall
+FROM best LEFT JOIN fields ON list_has_all(names, [column_name, a_column]) GROUP BY measure_name
+"""

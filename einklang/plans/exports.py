@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from einklang import feeds
 from einklang.feeds import Feed, feeds_of
 from einklang.functions.sql import quote
+from einklang.jobs import job
 from einklang.operators.cleaning import current_contracts, current_customers
 from einklang.operators.frames import union_by_name
 from einklang.operators.numbering import assign_batches
@@ -27,6 +28,7 @@ from einklang.storage.warehouse import Warehouse
 PARTNER_BATCHES = 18
 
 
+@job
 def export_legacy_csv(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export everything as CSV in the core system's layout and return each record as written."""
 
@@ -39,6 +41,7 @@ def export_legacy_csv(spark: SparkSession, data: str, warehouse: Warehouse | Non
     return union_by_name(_export(spark, data, warehouse, "legacy_csv", feeds.CORE, write))
 
 
+@job
 def export_crm_json(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export everything as JSON Lines in the CRM's layout and return the customers as read back."""
 
@@ -50,6 +53,7 @@ def export_crm_json(spark: SparkSession, data: str, warehouse: Warehouse | None
     return customers
 
 
+@job
 def export_partner_batches(
     spark: SparkSession,
     data: str,

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from einklang import feeds
 from einklang.feeds import PARTNER, SOURCES, Feed, feeds_of
+from einklang.jobs import job
 from einklang.operators.cleaning import CUSTOMER_FIELDS
 from einklang.operators.frames import union_by_name
 from einklang.operators.staging import with_source
 from einklang.plans.staging import publish_staging_view
 from einklang.session import concurrently
 from einklang.sources.deliveries import FILE_NAME, dataset_of, parse, require_files
-from einklang.sources.inputs import read_deliveries
+from einklang.sources.inputs import CATALOG, read_deliveries
 from einklang.storage.warehouse import Warehouse
 
 
@@ -66,6 +67,15 @@ def ingest(spark: SparkSession, data: str, warehouse: Warehouse, loads: Sequence
     return {feed: table for tables in refreshed for feed, table in tables.items()}
 
 
+def raw_layer(warehouse: Warehouse) -> str:
+    """The ``data`` argument that lets any job read the raw tables ingested into a warehouse."""
+    for feed in feeds.FEEDS:
+        if warehouse.table(f"raw/{feed.table}").exists():
+            warehouse.expose("raw", feed.table)
+    return CATALOG + warehouse.schema("raw")
+
+
+@job
 def land_raw_files(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land all three sources and list the landed files with size and checksum, or page count."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -88,36 +98,43 @@ def land_raw_files(spark: SparkSession, data: str, warehouse: Warehouse | None =
     return union_by_name(concurrently(spark, *(partial(listing, source) for source in SOURCES)))
 
 
+@job
 def ingest_a_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw table of the core system's customers from its CSV exports."""
     return _load(spark, data, warehouse, feeds.CORE_CUSTOMERS)
 
 
+@job
 def ingest_a_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw table of the core system's contracts from its CSV exports."""
     return _load(spark, data, warehouse, feeds.CORE_CONTRACTS)
 
 
+@job
 def ingest_b_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw table of the CRM's customers from its JSON documents."""
     return _load(spark, data, warehouse, feeds.CRM_CUSTOMERS)
 
 
+@job
 def ingest_b_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw table of the CRM's contracts from its JSON documents."""
     return _load(spark, data, warehouse, feeds.CRM_CONTRACTS)
 
 
+@job
 def ingest_c_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw table of the partner's customers from its printed day files."""
     return _load(spark, data, warehouse, feeds.PARTNER_CUSTOMERS)
 
 
+@job
 def ingest_c_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw table of the partner's contracts from its printed day files."""
     return _load(spark, data, warehouse, feeds.PARTNER_CONTRACTS)
 
 
+@job
 def ingest_all_sources(
     spark: SparkSession,
     data: str,
@@ -137,6 +154,7 @@ def ingest_all_sources(
     )
 
 
+@job
 def files_to_staging(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Take all delivered customers through raw tables and staging views to one common shape."""
     warehouse = warehouse or Warehouse.temporary(spark)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from einklang import feeds
 from einklang.feeds import Feed
+from einklang.jobs import job
 from einklang.operators.cleaning import current_customers
-from einklang.operators.matching import IDENTITY, identities
+from einklang.operators.matching import IDENTITY, IDENTITY_FIELDS, identities
 from einklang.sources.inputs import read_raw, read_table
 from einklang.storage.warehouse import Warehouse
 
@@ -19,6 +20,7 @@ from einklang.storage.warehouse import Warehouse
 OVERLAP_SKETCH_BITS = 16
 
 
+@job
 def person_occurrences(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Index, as JSON, in which sources and under which ids each labelled person occurs."""
     per_source = (
@@ -40,6 +42,7 @@ def person_occurrences(spark: SparkSession, data: str, warehouse: Warehouse | No
     return written.withColumn("occurrences", F.map_entries("occurrences").cast(as_list))
 
 
+@job
 def person_totals(spark: SparkSession, data: str) -> DataFrame:
     """Count labelled persons: all, those in several sources and those twice in one."""
     return _labelled_persons(spark, data).agg(
@@ -50,6 +53,7 @@ def person_totals(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def source_overlap(spark: SparkSession, data: str) -> DataFrame:
     """Count labelled persons by the exact combination of sources that know them."""
     per_combination = (
@@ -61,6 +65,7 @@ def source_overlap(spark: SparkSession, data: str) -> DataFrame:
     return per_combination.withColumn("person_share", F.col("n_persons") / everyone)
 
 
+@job
 def intra_source_duplicates(spark: SparkSession, data: str) -> DataFrame:
     """Find persons whom one source holds under several ids, by name and birth date."""
     return (
@@ -74,6 +79,7 @@ def intra_source_duplicates(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def migration_gap(spark: SparkSession, data: str) -> DataFrame:
     """Compare core system and CRM as sets of persons, by name and birth date."""
     counts = (
@@ -88,6 +94,7 @@ def migration_gap(spark: SparkSession, data: str) -> DataFrame:
     return counts.withColumn("presence", F.expr(presence))
 
 
+@job
 def approx_source_overlap(spark: SparkSession, data: str) -> DataFrame:
     """Estimate from theta sketches how many persons each two sources share."""
     identity = F.xxhash64(*IDENTITY)
@@ -113,8 +120,7 @@ def approx_source_overlap(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _identities(spark: SparkSession, data: str, of_feeds: Iterable[Feed]) -> DataFrame:
-    raw = read_raw(spark, data, of_feeds)
-    records = current_customers(raw, ["last_name", "first_name", "date_of_birth"])
+    records = current_customers(read_raw(spark, data, of_feeds), IDENTITY_FIELDS)
     return identities(records, "source", "customer_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from einklang import feeds
+from einklang.jobs import job
 from einklang.operators import matching
 from einklang.operators.cleaning import current_customers
 from einklang.operators.edit_join import join_within_two_edits
@@ -24,6 +25,7 @@ def customer_records(spark: SparkSession, data: str) -> DataFrame:
     return current_customers(read_raw(spark, data, feeds.CUSTOMER_FEEDS))
 
 
+@job
 def candidate_pairs(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Find the pairs of records that share a blocking key, and store the oversize blocks."""
     key_columns = {column for columns in BLOCKING.keys.values() for column in columns}
@@ -34,6 +36,7 @@ def candidate_pairs(spark: SparkSession, data: str, warehouse: Warehouse | None
     return BLOCKING.pairs(keys)
 
 
+@job
 def block_report(spark: SparkSession, data: str) -> DataFrame:
     """Show how each blocking key divides the records and how many comparisons it costs."""
     oversize = f"size > {BLOCKING.max_block}"
@@ -53,6 +56,7 @@ def block_report(spark: SparkSession, data: str) -> DataFrame:
     return key_types.join(report, "key_type", "left").fillna(0)
 
 
+@job
 def pair_features(spark: SparkSession, data: str) -> DataFrame:
     """Compute the similarity features of every candidate pair."""
     records = with_keys(customer_records(spark, data))
@@ -60,6 +64,7 @@ def pair_features(spark: SparkSession, data: str) -> DataFrame:
     return pairs.drop("key_types")
 
 
+@job
 def score_pairs(spark: SparkSession, data: str) -> DataFrame:
     """Score every candidate pair by its agreeing fields and decide whether it is one person."""
     records = with_keys(customer_records(spark, data))
@@ -67,6 +72,7 @@ def score_pairs(spark: SparkSession, data: str) -> DataFrame:
     return pairs.drop("key_types").withColumn("is_match", F.col("score") >= matching.MATCH_SCORE)
 
 
+@job
 def legacy_crm_crosswalk(spark: SparkSession, data: str) -> DataFrame:
     """Link core-system and CRM customers one to one, where each is the other's best match."""
     links = (
@@ -87,6 +93,7 @@ def legacy_crm_crosswalk(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def fuzzy_name_join(spark: SparkSession, data: str) -> DataFrame:
     """Pair partner and core-system customers born on one day whose names are within two edits."""
 
@@ -103,6 +110,7 @@ def fuzzy_name_join(spark: SparkSession, data: str) -> DataFrame:
     return pairs.toDF("c_customer_id", "a_customer_id", "distance")
 
 
+@job
 def approx_similar_customers(spark: SparkSession, data: str) -> DataFrame:
     """Find near-identical records by overall text similarity, without any blocking key."""
     fields = ["first_name", "last_name", "date_of_birth", "postal_code", "city"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from einklang.feeds import CONTRACT_FEEDS, CUSTOMER_FEEDS
 from einklang.functions.conversions import MONEY, MONEY_TOTAL
+from einklang.jobs import job
 from einklang.operators.cleaning import (
     CONTRACT_FIELDS,
     current_contracts,
@@ -26,6 +27,7 @@ QUANTILE_SKETCH_SIZE = 8192
 _CUSTOMER = ["source", "customer_id"]
 
 
+@job
 def contracts_with_customers(spark: SparkSession, data: str) -> DataFrame:
     """Attach to every current contract its customer from the same source, if there is one."""
     details = ["last_name", "first_name", "date_of_birth", "postal_code", "city"]
@@ -37,6 +39,7 @@ def contracts_with_customers(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def customers_without_contract(spark: SparkSession, data: str) -> DataFrame:
     """List the customers that no version of any contract of their source names."""
     customers, holdings = _customers_and_holdings(spark, data)
@@ -45,6 +48,7 @@ def customers_without_contract(spark: SparkSession, data: str) -> DataFrame:
     return named.where("n_mentions = 0").select(*_CUSTOMER)
 
 
+@job
 def orphan_contracts(spark: SparkSession, data: str) -> DataFrame:
     """List contracts that, in some version, name no customer or one unknown to their source."""
     customers, holdings = _customers_and_holdings(spark, data)
@@ -53,6 +57,7 @@ def orphan_contracts(spark: SparkSession, data: str) -> DataFrame:
     return orphans.selectExpr("source", "contract_id", "customer_id", reason)
 
 
+@job
 def contracts_per_customer(spark: SparkSession, data: str) -> DataFrame:
     """Show per source how many customers hold no contract, one, two and so on."""
     customers, holdings = _customers_and_holdings(spark, data)
@@ -68,6 +73,7 @@ def contracts_per_customer(spark: SparkSession, data: str) -> DataFrame:
     return counts.withColumn("customer_share", F.col("n_customers") / in_source)
 
 
+@job
 def portfolio_summary(spark: SparkSession, data: str) -> DataFrame:
     """Count current contracts and sum up their amounts by source, category and status."""
     raw = read_raw(spark, data, CONTRACT_FEEDS)
@@ -98,6 +104,7 @@ def portfolio_summary(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def new_business_by_month(spark: SparkSession, data: str) -> DataFrame:
     """Track contracts started per category and month, and the active volume they add up to."""
     raw = read_raw(spark, data, CONTRACT_FEEDS)
@@ -118,6 +125,7 @@ def new_business_by_month(spark: SparkSession, data: str) -> DataFrame:
     return months.withColumn("running_active_amount", F.sum("active_amount").over(so_far))
 
 
+@job
 def approx_amount_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Estimate amount quantiles per source and category with a mergeable sketch.
 

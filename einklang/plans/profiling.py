@@ -5,35 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from einklang.feeds import FEEDS
+from einklang.jobs import job
 from einklang.operators import profiling
 from einklang.sources.inputs import read_raw
 
 
+@job
 def column_profile(spark: SparkSession, data: str) -> DataFrame:
     """Profile every raw text column exactly: counts, lengths, range and most frequent value."""
     return profiling.exact_profile(_raw_columns(spark, data))
 
 
+@job
 def column_types(spark: SparkSession, data: str) -> DataFrame:
     """Detect from its values whether a raw text column holds dates, amounts, digits or codes."""
     return profiling.detected_types(_raw_columns(spark, data))
 
 
+@job
 def value_patterns(spark: SparkSession, data: str) -> DataFrame:
     """Count the shapes of each column's values, which brings out format variants and outliers."""
     return profiling.shape_counts(_raw_columns(spark, data))
 
 
+@job
 def column_value_overlap(spark: SparkSession, data: str) -> DataFrame:
     """Find columns of different tables that share values: matching fields and foreign keys."""
     return profiling.value_overlap(_raw_columns(spark, data))
 
 
+@job
 def approx_column_distincts(spark: SparkSession, data: str) -> DataFrame:
     """Estimate each column's distinct values without shuffling them."""
     return profiling.distinct_estimates(_raw_columns(spark, data))
 
 
+@job
 def approx_frequent_values(spark: SparkSession, data: str) -> DataFrame:
     """Find values that fill 1% of a column or more, such as placeholders and shared accounts."""
     return profiling.frequent_values(_raw_columns(spark, data))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from einklang.functions import conversions
 from einklang.functions.missing import MISSING_TOKENS
 from einklang.functions.sql import literal, literals
 from einklang.functions.text import delivery_day
+from einklang.jobs import job
 from einklang.operators import checks
 from einklang.operators.cleaning import is_header_row, lacks_id
 from einklang.operators.frames import union_by_name
@@ -55,12 +55,11 @@ def run_checks(
     failures = checks.failing_rows(table, rules, "source")
     failures = warehouse.table(f"quality/{name}_failures").replace(failures)
     summary = checks.summarize(table, failures, rules, "source", feeds.SOURCES)
-    run = {"run_id": F.lit(uuid4().hex), "checked_at": F.current_timestamp()}
-    results = warehouse.table(f"quality/{name}_results", key=["run_id"])
-    results.upsert(summary.withColumns(run).coalesce(1))
-    return results.read().where(F.col("run_id") == run["run_id"]).drop(*run)
+    dated = summary.withColumn("checked_at", F.current_timestamp()).coalesce(1)
+    return warehouse.table(f"quality/{name}_results").append(dated).drop("checked_at")
 
 
+@job
 def customer_checks(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the staged customers for presence, uniqueness, plausible birth dates and formats."""
     customers = stage_all(read_raw(spark, data, feeds.CUSTOMER_FEEDS))
@@ -68,6 +67,7 @@ def customer_checks(spark: SparkSession, data: str, warehouse: Warehouse | None
     return run_checks(warehouse, "customers", customers, CUSTOMER_CHECKS)
 
 
+@job
 def contract_checks(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the staged contracts for presence, uniqueness, codes, ranges and a known customer."""
     contracts = stage_all(read_raw(spark, data, feeds.CONTRACT_FEEDS))
@@ -77,6 +77,7 @@ def contract_checks(spark: SparkSession, data: str, warehouse: Warehouse | None
     return run_checks(warehouse, "contracts", contracts, (*CONTRACT_CHECKS, known))
 
 
+@job
 def daily_quality(spark: SparkSession, data: str) -> DataFrame:
     """Measure the partner's contract feed per delivery day and flag days that turn bad."""
     good = f"""{conversions.german_date("beginn")} IS NOT NULL
@@ -107,6 +108,7 @@ def daily_quality(spark: SparkSession, data: str) -> DataFrame:
     return rates.selectExpr("*", f"(bad_rate > {ALERT_FACTOR} * baseline_rate) IS TRUE AS alert")
 
 
+@job
 def missing_value_rates(spark: SparkSession, data: str) -> DataFrame:
     """Count nulls, empty texts and other missing markers in every raw column."""
 
@@ -127,6 +129,7 @@ def missing_value_rates(spark: SparkSession, data: str) -> DataFrame:
     return columns.selectExpr("*", "try_divide(n_null + n_empty + n_token, n_rows) AS missing_rate")
 
 
+@job
 def feed_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     """Account for every raw row: no id, header row, repeat, older version or current record."""
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from einklang import feeds
 from einklang.feeds import Feed
 from einklang.functions.missing import is_missing
+from einklang.jobs import job
 from einklang.operators.frames import union_by_name
 from einklang.operators.mapping import Rule, apply_mapping
 from einklang.operators.staging import rules_of, stage_or_reject, staging_select, with_source
@@ -34,6 +35,7 @@ def publish_staging_view(
     return warehouse.spark.table(warehouse.publish_view("staging", feed.view, query))
 
 
+@job
 def stage_a_customers(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def stage_a_customers(
     return _stage(spark, data, warehouse, feeds.CORE_CUSTOMERS, strict)
 
 
+@job
 def stage_b_customers(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def stage_b_customers(
     return _stage(spark, data, warehouse, feeds.CRM_CUSTOMERS, strict)
 
 
+@job
 def stage_c_customers(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
@@ -55,6 +59,7 @@ def stage_c_customers(
     return _stage(spark, data, warehouse, feeds.PARTNER_CUSTOMERS, strict)
 
 
+@job
 def stage_a_contracts(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
@@ -62,6 +67,7 @@ def stage_a_contracts(
     return _stage(spark, data, warehouse, feeds.CORE_CONTRACTS, strict)
 
 
+@job
 def stage_b_contracts(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
@@ -69,6 +75,7 @@ def stage_b_contracts(
     return _stage(spark, data, warehouse, feeds.CRM_CONTRACTS, strict)
 
 
+@job
 def stage_c_contracts(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
@@ -76,6 +83,7 @@ def stage_c_contracts(
     return _stage(spark, data, warehouse, feeds.PARTNER_CONTRACTS, strict)
 
 
+@job
 def staging_rejects(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each feed's convertible rows staged, quarantine the others, and list the bad values."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -100,6 +108,7 @@ def parse_rules(lines: Iterable[str]) -> dict[str, list[Rule]]:
     return dict(rules)
 
 
+@job
 def mapped_contracts(
     spark: SparkSession, data: str, rules: Mapping[str, Sequence[Rule]] | None = None
 ) -> DataFrame:
@@ -120,6 +129,7 @@ def mapped_contracts(
     return union_by_name(mapped(source) for source in rules)
 
 
+@job
 def decode_contract_codes(spark: SparkSession, data: str) -> DataFrame:
     """Translate category and status through the official code list and flag unlisted codes."""
     coded_fields = ("category", "status")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from einklang import feeds
 from einklang.feeds import Feed
+from einklang.jobs import job
 from einklang.operators.cleaning import CONTRACT_FIELDS, identified
 from einklang.operators.staging import stage
 from einklang.operators.versions import history, latest
@@ -17,6 +18,7 @@ from einklang.storage.tables import Table
 from einklang.storage.warehouse import Warehouse
 
 
+@job
 def merge_contract_deliveries(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -45,6 +47,7 @@ def merge_contract_deliveries(
     return stored.read()
 
 
+@job
 def replace_resent_files(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def replace_resent_files(
     return stored.read()
 
 
+@job
 def crm_customer_changes(spark: SparkSession, data: str) -> DataFrame:
     """Show, field by field, what the CRM's newest delivered records would change."""
     feed = feeds.CRM_CUSTOMERS
@@ -90,6 +94,7 @@ def crm_customer_changes(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+@job
 def partner_contract_history(
     spark: SparkSession, data: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

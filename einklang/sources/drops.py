@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from einklang.feeds import PARTNER
+from einklang.sources.pdf import extract_tables
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_drop(reader: DataFrameReader | DataStreamReader, folder: str, source: str) -> DataFrame:
-    """The files in ``folder/source`` in the shape of that source's delivery table."""
-    files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/{source}")
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    """The files in ``folder/source`` in the shape of that source's delivery table.
+
+    Each file becomes one value, which Spark limits to 2 GB; see :mod:`.bulk` for larger ones.
+    """
+    stored = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/{source}")
+    files = stored.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS received_at",
-        "CAST(content AS STRING) AS content",
+        "content",
     )
+    if source == PARTNER:
+        return extract_tables(files)
+    return files.withColumn("content", F.col("content").cast("string"))

@@ -13,6 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from einklang.feeds import FEEDS, Feed, RawTables
 from einklang.functions.sql import quote
@@ -22,14 +31,20 @@ from einklang.sources.drops import read_drop
 CATALOG = "catalog:"
 DROP = "drop:"
 
-_FILES = "file_name STRING, received_at TIMESTAMP_NTZ, content STRING"
+
+def _schema(**types: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
+_TEXT, _INT = StringType(), IntegerType()
+_FILES = _schema(file_name=_TEXT, received_at=TimestampNTZType(), content=_TEXT)
 SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
     "source_a_files": _FILES,
     "source_b_files": _FILES,
-    "paged_cells": "source_file STRING, page_no INT, row_no INT, cells ARRAY<STRING>",
-    "customer_labels": "customer_id STRING, source STRING, master_id STRING",
-    "contract_codes": "code STRING, source STRING, field_name STRING, meaning STRING",
+    "paged_cells": _schema(source_file=_TEXT, page_no=_INT, row_no=_INT, cells=ArrayType(_TEXT)),
+    "customer_labels": _schema(customer_id=_TEXT, source=_TEXT, master_id=_TEXT),
+    "contract_codes": _schema(code=_TEXT, source=_TEXT, field_name=_TEXT, meaning=_TEXT),
 }
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that each get committed.

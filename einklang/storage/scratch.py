@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@lru_cache(maxsize=8)
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent}/einklang-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that goes away with the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/einklang-{uuid4().hex}"
+    Folder(spark, folder).create_temporary()
+    return f"{folder}/{label}"
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

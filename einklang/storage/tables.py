@@ -1,4 +1,4 @@
-"""Parquet tables with full refresh, upsert and a quarantine."""
+"""Parquet tables with full refresh, append, upsert and a quarantine."""
 
 from __future__ import annotations
 
@@ -75,14 +75,18 @@ class Table:
         self.releases.publish(release)
         return self._rows(release, _ACCEPTED).drop(REJECTION)
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without a key and return them as stored."""
+        if self.key:
+            raise ValueError(f"{self.releases.path} has a key; upsert into it")
+        release = self._add(rows)
+        return self._rows(release._replace(folders=release.folders[-1:]), _ACCEPTED).drop(REJECTION)
+
     def upsert(self, rows: DataFrame) -> None:
         """Let the given rows take the place of all stored rows with one of their keys."""
         if not self.key:
             raise ValueError(f"{self.releases.path} needs a key for upserts")
-        earlier = self.releases.current().folders if self.exists() else []
-        change = self.prepare(rows)
-        self.releases.publish(change._replace(folders=[*earlier, *change.folders]))
-        if len(earlier) >= MAX_PENDING_UPSERTS:
+        if len(self._add(rows).folders) > MAX_PENDING_UPSERTS:
             self.compact()
 
     def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -102,21 +106,30 @@ class Table:
         if len(release.folders) > 1:
             self.releases.publish(self.prepare(self._rows(release, _ACCEPTED, _QUARANTINED)))
 
+    def _add(self, rows: DataFrame) -> Release:
+        earlier = self.releases.current().folders if self.exists() else []
+        change = self.prepare(rows)
+        release = change._replace(folders=[*earlier, *change.folders])
+        self.releases.publish(release)
+        return release
+
     def _rows(self, release: Release, *parts: str) -> DataFrame:
-        def scan(number: int, *wanted: str) -> DataFrame:
-            paths = [f"{release.folders[number]}/{part}" for part in wanted]
+        def scan(folders: Sequence[str], *wanted: str) -> DataFrame:
+            paths = [f"{folder}/{part}" for folder in folders for part in wanted]
             return self.spark.read.schema(release.schema).parquet(*paths)
 
         def numbered(numbers: range, *wanted: str) -> DataFrame:
-            return union_by_name(scan(n, *wanted).withColumn("_write", F.lit(n)) for n in numbers)
+            return union_by_name(
+                scan([release.folders[n]], *wanted).withColumn("_write", F.lit(n)) for n in numbers
+            )
 
         last = len(release.folders) - 1
-        if not last:
-            return scan(0, *parts)
+        if not (last and self.key):
+            return scan(release.folders, *parts)
         upserted = numbered(range(1, last + 1), _ACCEPTED, _QUARANTINED)
         last_writes = upserted.groupBy(*self.key).agg(F.max("_write").alias("_last_write"))
         earlier = lookup(numbered(range(last), *parts), last_writes, self.key)
-        newest = scan(last, *parts)
+        newest = scan(release.folders[last:], *parts)
         kept = earlier.where("_write >= coalesce(_last_write, 0)")
         return newest.union(kept.select(*map(quote, newest.columns)))
 

@@ -1,13 +1,62 @@
-"""Running DuckDB over a folder of tables, and comparing results regardless of row order."""
+"""Writing input tables, running DuckDB over them, and comparing results in any row order."""
 
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Mapping, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from einklang.operators.frames import constant_table
+from einklang.sources.inputs import SCHEMAS
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Add one Parquet file with the given rows to each of the named input tables."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(SCHEMAS[name])
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(records, schema), table / f"{uuid4().hex}.parquet")
+    return str(folder)
+
+
+def printed_table(rows: Sequence[Sequence[str]]) -> bytes:
+    """Drawing instructions for a page that shows the rows as boxed cells."""
+    cell = b"%d %d 100 -20 re S BT %d %d Td (%b) Tj ET\n"
+    return b"".join(
+        cell % (100 * x, 500 - 20 * y, 100 * x + 3, 487 - 20 * y, text.encode("cp1252"))
+        for y, row in enumerate(rows)
+        for x, text in enumerate(row)
+    )
+
+
+def simple_pdf(*drawings: bytes) -> bytes:
+    """A PDF with one page per drawing, stored last page first."""
+    kids = b" ".join(b"%d 0 R" % (10 + 2 * page) for page in range(len(drawings)))
+    objects = {1: b"<</Kids [%b]>>" % kids, 2: b"<</Type /Catalog /Pages 1 0 R>>"}
+    for page, drawing in enumerate(drawings):
+        packed = zlib.compress(drawing)
+        objects[10 + 2 * page] = b"<</Type /Page /Parent 1 0 R /Contents %d 0 R>>" % (11 + 2 * page)
+        objects[11 + 2 * page] = b"<</Filter /FlateDecode>>\nstream\n%b\nendstream" % packed
+    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in reversed(objects.items()))
+    return b"%PDF-1.3\n" + body + b"trailer\n<</Root 2 0 R>>\n%%EOF\n"
+
+
+def evaluate(spark: SparkSession, expression: Column | str, values: Sequence, kind="STRING") -> list:
+    """The expression's result for each of the values, which it sees as the column ``value``."""
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    rows = constant_table(spark, enumerate(values), f"position INT, value {kind}").repartition(1)
+    return rows.select("position", column).toArrow().sort_by("position").column(1).to_pylist()
 
 
 def sql_result(query: str, folder: str | Path) -> pa.Table:
