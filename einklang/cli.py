@@ -15,7 +15,7 @@ from einklang.session import build_session
 from einklang.storage.warehouse import Warehouse
 
 # Options that are handed to the job as the argument of the same name.
-_JOB_OPTIONS = ("sources", "strict", "rules", "word_vectors", "n_batches")
+_JOB_OPTIONS = ("sources", "strict", "rules", "word_vectors", "n_batches", "jdbc_url")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--rules", type=_rules_file, metavar="CSV", help="mapping rules for mapped_contracts")
     add("--word-vectors", metavar="PATH", help=".vec files for schema_match_embeddings")
     add("--n-batches", type=int, metavar="N", help="batches for export_partner_batches")
+    add("--jdbc-url", metavar="URL", help="the database for copy_to_database")
     return parser
 
 

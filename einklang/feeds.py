@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,6 +69,11 @@ class Feed:
             [StructField(n, DoubleType() if n in self.numeric else StringType()) for n in names]
         )
 
+    def raw_names(self, columns: Iterable[str]) -> list[str]:
+        """Column names with any printed title replaced by the name of its raw column."""
+        by_title = dict(zip(self.titles, self.columns, strict=True))
+        return [by_title.get(name, name) for name in columns]
+
 
 # File prefixes, column names and printed titles, exactly as the source systems write them.
 CORE_CUSTOMERS = Feed(
@@ -116,6 +121,7 @@ PARTNER_CONTRACTS = Feed(
 CUSTOMER_FEEDS = (CORE_CUSTOMERS, CRM_CUSTOMERS, PARTNER_CUSTOMERS)
 CONTRACT_FEEDS = (CORE_CONTRACTS, CRM_CONTRACTS, PARTNER_CONTRACTS)
 FEEDS = CUSTOMER_FEEDS + CONTRACT_FEEDS
+FEED_OF_TABLE = {feed.table: feed for feed in FEEDS}
 
 RawTables = Mapping[Feed, DataFrame]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from einklang.functions.missing import is_missing, null_if_missing
-from einklang.functions.sql import literal
+from einklang.functions.sql import literal, literals
 
 Conversion = Callable[[str], str]
 
@@ -18,7 +18,7 @@ Conversion = Callable[[str], str]
 GERMAN_DATE = r"[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 GERMAN_AMOUNT = r"-?(?:[0-9]{1,3}(?:\.[0-9]{3})++|[0-9]+)(?:,[0-9]{1,2})?(?: *EUR)?"
-CATEGORY = r"(?i:typ(?:e_)? ?[abc])"
+CATEGORY_PREFIXES = ("typ", "typ ", "type_", "type_ ")
 
 # Particles that belong to a surname, and the surname at the end of a "First Last" name.
 PARTICLE = "(?:von|van|de|der|zu|ter|vom)"
@@ -68,8 +68,11 @@ def rounded_amount(number: str) -> str:
 
 def category(text: str) -> str:
     """``typ a``, ``TYPA`` or ``type_a`` as ``Typ A``."""
-    letter = f"translate(right({text}, 1), 'abc', 'ABC')"
-    return f"CASE WHEN {wholly_matches(text, CATEGORY)} THEN concat('Typ ', {letter}) END"
+    cases = []
+    for name in CATEGORIES:
+        spellings = literals(prefix + name[-1].lower() for prefix in CATEGORY_PREFIXES)
+        cases.append(f"WHEN lower({text}) IN ({spellings}) THEN {literal(name)}")
+    return f"CASE {' '.join(cases)} END"
 
 
 def decoder(meanings: Mapping[str, str]) -> Conversion:
@@ -109,6 +112,18 @@ def address_city(address: str) -> str:
     return f"CASE WHEN {address_postal_code(address)} IS NOT NULL THEN {city} END"
 
 
+def repair_mojibake(text: str) -> str:
+    """Undo one misreading of UTF-8 as Latin-1, so that ``GrÃ¼lk`` becomes ``Grülk``.
+
+    A text is only touched if all of it can be such a misreading.
+    """
+    utf_8_sequence, beyond_latin_1 = r"r'[\xC2-\xF4][\x80-\xBF]'", r"r'[^\x00-\xFF]'"
+    suspect = f"{text} RLIKE {utf_8_sequence} AND {text} NOT RLIKE {beyond_latin_1}"
+    # encode() fails beyond Latin-1, and the optimiser is free to evaluate it ahead of the guard.
+    as_bytes = f"encode(regexp_replace({text}, {beyond_latin_1}, '?'), 'ISO-8859-1')"
+    return f"coalesce(CASE WHEN {suspect} THEN try_validate_utf8(string({as_bytes})) END, {text})"
+
+
 def insisting(conversion: Conversion, kind: str) -> Conversion:
     """The conversion, but failing the job on a text that is present and does not convert."""
 
@@ -136,6 +151,7 @@ CONVERSIONS: Mapping[str, Conversion] = {
     "given_names": given_names,
     "address_postal_code": address_postal_code,
     "address_city": address_city,
+    "repair_mojibake": repair_mojibake,
 }
 
 STRICT_CONVERSIONS: Mapping[str, Conversion] = {

@@ -1,24 +1,10 @@
-"""Repairs, comparison keys and similarities for names and addresses."""
+"""Comparison keys and similarities for names, addresses and other text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BEYOND_LATIN_1 = r"[^\x00-\xFF]"
-_UTF_8_SEQUENCE = r"[\xC2-\xF4][\x80-\xBF]"
-
-
-def repair_mojibake(text: Column) -> Column:
-    """Undo one misreading of UTF-8 as Latin-1, so that ``GrÃ¼lk`` becomes ``Grülk``.
-
-    A text is only touched if all of it can be such a misreading.
-    """
-    suspect = text.rlike(_UTF_8_SEQUENCE) & ~text.rlike(_BEYOND_LATIN_1)
-    # encode() fails beyond Latin-1, and the optimiser is free to evaluate it ahead of the guard.
-    as_bytes = F.encode(F.regexp_replace(text, _BEYOND_LATIN_1, "?"), "ISO-8859-1")
-    return F.coalesce(F.when(suspect, F.try_validate_utf8(as_bytes.cast("string"))), text)
-
 
 def name_key(name: Column | str) -> Column:
     """A key that ignores case, e/a and i/y mix-ups and swapped letters: ``Meyer`` is ``aaimr``."""

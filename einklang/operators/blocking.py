@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +34,9 @@ class Blocking:
 
     def sizes(self, records: DataFrame) -> DataFrame:
         """One row per block: ``key_type``, ``key`` and ``size``."""
-        sizes = self._memberships(records).groupBy("type_no", "key").agg(F.count("*").alias("size"))
+        keys = self._per_key(lambda _, columns: f"array({', '.join(f'string({c})' for c in columns)})")
+        members = records.selectExpr(f"posexplode({keys}) AS (type_no, key)").where("key IS NOT NULL")
+        sizes = members.groupBy("type_no", "key").agg(F.count("*").alias("size"))
         key_type = f"array({literals(self.key_types)})[type_no] AS key_type"
         return sizes.selectExpr(key_type, "key", "size")
 
@@ -51,17 +53,21 @@ class Blocking:
         Spark applies that rank limit within every task before it shuffles, so a block holding a
         third of all records costs next to nothing.
         """
-        members = self._memberships(records, F.struct("record_id", *carry).alias("right"))
-        # The leading hash lets the sort compare numbers; the key itself keeps the blocks exact.
-        members = members.withColumn("hash", F.xxhash64("type_no", "key"))
-        block = Window.partitionBy("hash", "type_no", "key").orderBy("right.record_id")
+        blocks = self._per_key(_block_id)
+        members = (
+            records.selectExpr("record_id", *carry, f"posexplode({blocks}) AS (type_no, block)")
+            .where("block IS NOT NULL")
+            .selectExpr("* EXCEPT (block)", "block.*")
+        )
+        member = f"struct({', '.join(['record_id', *carry])})"
+        block = Window.partitionBy("block_high", "block_low").orderBy("record_id")
         whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             members.withColumn("rank", F.row_number().over(block))
-            .where(F.col("rank") <= self.max_block + 1)
-            .withColumn("block", F.collect_list("right").over(whole_block))
+            .where(f"rank <= {self.max_block + 1}")
+            .withColumn("block", F.collect_list(F.expr(member)).over(whole_block))
             .where(f"rank > 1 AND size(block) <= {self.max_block}")
-            .selectExpr("type_no", "explode(slice(block, 1, rank - 1)) AS left", "right")
+            .selectExpr("type_no", "explode(slice(block, 1, rank - 1)) AS left", f"{member} AS right")
         )
 
     def pairs(
@@ -83,11 +89,16 @@ class Blocking:
         distinct = compared.groupBy(*compared.columns[:-1]).agg(F.expr(shared))
         return distinct.withColumn("key_types", F.expr(names)).drop("shared")
 
-    def _memberships(self, records: DataFrame, *payload: Column) -> DataFrame:
-        keys = []
-        for name in self.key_types:
+    def _per_key(self, describe: Callable[[int, Sequence[str]], str]) -> str:
+        """SQL for an array with one entry per key type, null where a record lacks that key."""
+        entries = []
+        for type_no, name in enumerate(self.key_types):
             complete = " AND ".join(f"{column} IS NOT NULL" for column in self.keys[name])
-            values = ", ".join(f"string({column})" for column in self.keys[name])
-            keys.append(f"CASE WHEN {complete} THEN array({values}) END")
-        keyed = records.select(*payload, F.expr(f"posexplode(array({', '.join(keys)})) AS (type_no, key)"))
-        return keyed.where("key IS NOT NULL")
+            entries.append(f"CASE WHEN {complete} THEN {describe(type_no, self.keys[name])} END")
+        return f"array({', '.join(entries)})"
+
+
+def _block_id(type_no: int, columns: Sequence[str]) -> str:
+    """SQL for a 128-bit hash of a key: cheap to sort, and unique even among trillions of keys."""
+    high, low = (f"xxhash64({half}, {type_no}, {', '.join(columns)})" for half in (0, 1))
+    return f"named_struct('block_high', {high}, 'block_low', {low})"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +15,15 @@ from einklang.functions.missing import null_if_missing
 from einklang.functions.sql import literals
 from einklang.operators.frames import constant_table
 from einklang.operators.skew import lookup
+from einklang.session import concurrently
+from einklang.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Check:
     """A named rule about a ``value``, which is a column name or any SQL expression.
 
-    ``only`` restricts the rule to some scopes, such as sources. Apart from the two rules about
-    presence, a null value passes.
+    ``only`` restricts the rule to some scopes, such as sources.
     """
 
     name: str
@@ -31,17 +34,27 @@ class Check:
         """Whether rows of this scope are subject to the rule."""
         return not self.only or scope in self.only
 
-    def prepare(self, rows: DataFrame, table: DataFrame, scope: str) -> DataFrame:
-        """Add to ``rows`` whatever :meth:`fails` needs to know about other rows of ``table``."""
-        return rows
 
+@dataclass(frozen=True)
+class RowCheck(Check, ABC):
+    """A rule that each row keeps or breaks by itself."""
+
+    @abstractmethod
     def fails(self) -> Column:
         """True for a row that breaks the rule."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class KeyCheck(Check, ABC):
+    """A rule about a text key that can only be judged by looking at other rows."""
+
+    @abstractmethod
+    def bad_keys(self, keys: DataFrame, scope: str) -> DataFrame:
+        """From every row's scope and ``key``, the distinct ones that break the rule."""
+
+
+@dataclass(frozen=True)
+class NotNull(RowCheck):
     """The value is not null."""
 
     def fails(self) -> Column:
@@ -49,7 +62,7 @@ class NotNull(Check):
 
 
 @dataclass(frozen=True)
-class Present(Check):
+class Present(RowCheck):
     """The text is no missing marker."""
 
     def fails(self) -> Column:
@@ -57,7 +70,7 @@ class Present(Check):
 
 
 @dataclass(frozen=True)
-class InSet(Check):
+class InSet(RowCheck):
     """The text is one of ``allowed``. Null is not."""
 
     allowed: tuple[str, ...]
@@ -67,8 +80,8 @@ class InSet(Check):
 
 
 @dataclass(frozen=True)
-class InRange(Check):
-    """The value lies between ``low`` and ``high``, both included."""
+class InRange(RowCheck):
+    """The value lies between ``low`` and ``high``, both included, or is null."""
 
     low: float
     high: float
@@ -78,7 +91,7 @@ class InRange(Check):
 
 
 @dataclass(frozen=True)
-class Matches(Check):
+class Matches(RowCheck):
     """The whole text matches ``pattern``, unless it is a missing marker."""
 
     pattern: str
@@ -88,40 +101,52 @@ class Matches(Check):
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(KeyCheck):
     """No other row of the same scope has this text, unless it is a missing marker."""
 
-    def prepare(self, rows: DataFrame, table: DataFrame, scope: str) -> DataFrame:
-        key = F.expr(null_if_missing(self.value))
-        counts = table.groupBy(scope, key.alias("_key")).count()
-        return _flag(rows, table, counts.where("count > 1").drop("count"), scope, key, self.name)
-
-    def fails(self) -> Column:
-        return F.col(f"_{self.name}").isNotNull()
+    def bad_keys(self, keys: DataFrame, scope: str) -> DataFrame:
+        counts = keys.groupBy(scope, "key").agg(F.count(F.expr(null_if_missing("key"))).alias("n"))
+        return counts.where("n > 1").drop("n")
 
 
 @dataclass(frozen=True)
-class KnownIn(Check):
-    """The value occurs in ``parent_column`` of the ``parents`` of the same scope. Null does not."""
+class KnownIn(KeyCheck):
+    """The text occurs in ``parent_column`` of the ``parents`` of the same scope. Null does not."""
 
     parents: DataFrame
     parent_column: str
 
-    def prepare(self, rows: DataFrame, table: DataFrame, scope: str) -> DataFrame:
-        known = self.parents.select(scope, F.col(self.parent_column).alias("_key")).distinct()
-        return _flag(rows, table, known, scope, F.expr(self.value), self.name)
+    def bad_keys(self, keys: DataFrame, scope: str) -> DataFrame:
+        known = self.parents.select(scope, self.parent_column, F.lit(True)).dropna()
+        mentions = keys.withColumn("known", F.lit(False)).union(known)
+        judged = mentions.groupBy(scope, "key").agg(F.bool_or("known").alias("known"))
+        return judged.where("NOT known").drop("known")
 
-    def fails(self) -> Column:
-        return F.col(f"_{self.name}").isNull()
 
+def failing_rows(table: DataFrame, checks: Sequence[RowCheck | KeyCheck], scope: str) -> DataFrame:
+    """Each row of the table once per rule that it breaks, with that ``rule_name``.
+
+    Key rules are first decided on the keys alone. Bad keys are normally few, and once Spark knows
+    that, it finds their rows without shuffling the table.
+    """
 
-def failing_rows(table: DataFrame, checks: Sequence[Check], scope: str) -> DataFrame:
-    """Each row of the table once per rule that it breaks, with that ``rule_name``."""
-    rows, broken = table, []
+    def bad_keys(check: KeyCheck) -> DataFrame:
+        keys = table.selectExpr(scope, f"{check.value} AS key")
+        return materialize(check.bad_keys(keys, scope), "bad-keys")
+
+    key_checks = [check for check in checks if isinstance(check, KeyCheck)]
+    found = concurrently(table.sparkSession, *(partial(bad_keys, check) for check in key_checks))
+    rows = table
+    for check, keys in zip(key_checks, found, strict=True):
+        flagged = keys.selectExpr(scope, *_joinable("key"), f"true AS _fails_{check.name}")
+        key, on = _joinable(check.value), [scope, "_key", "_no_key"]
+        rows = lookup(rows.selectExpr("*", *key), flagged, on, keys_like=table.selectExpr(scope, *key))
+        rows = rows.drop("_key", "_no_key")
+
+    broken = []
     for check in checks:
-        rows = check.prepare(rows, table, scope)
-        fails = check.fails() & F.col(scope).isin(*check.only) if check.only else check.fails()
-        broken.append(F.when(fails, check.name))
+        fails = check.fails() if isinstance(check, RowCheck) else F.col(f"_fails_{check.name}")
+        broken.append(F.when(fails & F.col(scope).isin(*check.only) if check.only else fails, check.name))
     named = rows.select(F.explode(F.array(*broken)).alias("rule_name"), *table.columns)
     return named.where("rule_name IS NOT NULL")
 
@@ -143,13 +168,6 @@ def summarize(
     )
 
 
-def _flag(
-    rows: DataFrame, table: DataFrame, keys: DataFrame, scope: str, key: Column, name: str
-) -> DataFrame:
-    """Add a column ``_<name>`` that is set for the rows whose scope and key are among ``keys``."""
-    return lookup(
-        rows.withColumn("_key", key),
-        keys.withColumn(f"_{name}", F.lit(True)),
-        [scope, "_key"],
-        keys_like=table.withColumn("_key", key),
-    ).drop("_key")
+def _joinable(text: str) -> list[str]:
+    """SQL for join columns on which two nulls are equal."""
+    return [f"coalesce({text}, '') AS _key", f"({text}) IS NULL AS _no_key"]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from einklang.feeds import Feed, RawTables
+from einklang.functions.conversions import repair_mojibake
 from einklang.functions.missing import is_missing, null_if_missing
 from einklang.functions.sql import literal
-from einklang.functions.text import repair_mojibake
 from einklang.operators.frames import union_by_name
 from einklang.operators.staging import rules_of, staging_select, with_source
 from einklang.operators.versions import latest
@@ -66,13 +66,18 @@ def unidentified(raw: RawTables) -> DataFrame:
 
 def repair_customers(staged: DataFrame) -> DataFrame:
     """Decode mojibake, strip outer blanks and null the placeholders in staged customer fields."""
-    present = [name for name in staged.columns if name in CUSTOMER_FIELDS]
-    texts = [name for name in present if name != "date_of_birth"]
-    repaired = staged.withColumns({name: F.trim(repair_mojibake(F.col(name))) for name in texts})
-    known = {name: F.expr(null_if_missing(name)) for name in texts}
-    if "date_of_birth" in present:
-        known["date_of_birth"] = F.nullif(F.col("date_of_birth"), F.lit(UNKNOWN_BIRTH_DATE))
-    return repaired.withColumns(known)
+    repaired, known = [], []
+    for name in staged.columns:
+        if name == "date_of_birth":
+            repaired.append(name)
+            known.append(f"nullif({name}, DATE '{UNKNOWN_BIRTH_DATE}') AS {name}")
+        elif name in CUSTOMER_FIELDS:
+            repaired.append(f"trim({repair_mojibake(name)}) AS {name}")
+            known.append(f"{null_if_missing(name)} AS {name}")
+        else:
+            repaired.append(name)
+            known.append(name)
+    return staged.selectExpr(*repaired).selectExpr(*known)
 
 
 def current_customers(raw: RawTables, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:

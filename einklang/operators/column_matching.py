@@ -47,6 +47,22 @@ def feature_weights(values: DataFrame, column: Sequence[str], aspects: Mapping[s
     )
 
 
+def trigram_counts(values: DataFrame) -> DataFrame:
+    """How often (``weight``) each lower-case trigram (``feature``) occurs per ``column_no``.
+
+    Only the counts are shuffled, not the values.
+    """
+    # substr() is fastest on short texts but seeks from the start, so long ones are cut up first.
+    text = F.lower("value")
+    pieces = F.when(F.length("value") <= 64, F.array(text)).otherwise(trigrams(text))
+    return (
+        values.select("column_no", F.explode(pieces).alias("piece"))
+        .selectExpr("*", "posexplode(array_repeat(0, length(piece) - 2))")
+        .groupBy("column_no", F.expr("substr(piece, pos + 1, 3) AS feature"))
+        .agg(F.count("*").cast("double").alias("weight"))
+    )
+
+
 def cosines(new: DataFrame, known: DataFrame, aspects: Sequence[str]) -> DataFrame:
     """One cosine per aspect for each new and known column that share a feature.
 
@@ -98,10 +114,10 @@ class ColumnPairs:
         return pairs.join(similar, ["column_no", "known_no"], "left").fillna(0.0, list(aspects))
 
     def by_name_and_trigrams(self) -> DataFrame:
-        """The pairs with ``name_sim``, the cosine ``value_sim`` of their trigram counts, and the mean ``score``."""
-        values = self.columns.value_counts().withColumnRenamed("n", "weight")
-        weights = feature_weights(values, ["column_no"], {"value_sim": trigrams(F.lower("value"))})
-        return self.compare(weights, ["value_sim"]).withColumn("score", F.expr("(name_sim + value_sim) / 2"))
+        """The pairs with ``name_sim``, the trigram cosine ``value_sim`` and their mean ``score``."""
+        weights = trigram_counts(self.columns.values).withColumn("aspect", F.lit("value_sim"))
+        pairs = self.compare(weights, ["value_sim"])
+        return pairs.withColumn("score", F.expr("(name_sim + value_sim) / 2"))
 
     def by_all_evidence(self) -> DataFrame:
         """The pairs with a ``confidence`` from 0 to 1 that holds up across formats and languages.

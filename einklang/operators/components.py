@@ -47,11 +47,12 @@ def connected_components(
     edges = edges.toDF("one", "other")
     node_type = edges.schema["one"].dataType.simpleString()
     merge = partial(_merge_in_chunks, chunk_edges=2 * edges_per_task)
-    parents = []
+    parents, tasks = [], None
     for number in range(max_passes):
-        # A node has one root per chunk at most, however many edges it has.
+        # Sorting makes a retried task cut the same chunks. A node has at most one root per chunk.
         roots = (
-            edges.mapInArrow(merge, f"node {node_type}, root {node_type}")
+            edges.sortWithinPartitions("one", "other")
+            .mapInArrow(merge, f"node {node_type}, root {node_type}")
             .groupBy("node")
             .agg(F.sort_array(F.collect_set("root")).alias("roots"))
             .selectExpr("node", "roots[0] AS parent", "slice(roots, 2, size(roots)) AS tied")
@@ -59,10 +60,11 @@ def connected_components(
         roots = materialize(roots, "components")
         parents.append(roots.select("node", "parent"))
         ties = roots.selectExpr("parent AS one", "explode(tied) AS other")
-        remaining = ties.count()
-        if not remaining:
+        # A remainder small enough for one task has just been finished by it.
+        tasks = 0 if tasks == 1 else math.ceil(ties.count() / edges_per_task)
+        if not tasks:
             return _follow(parents)
-        edges = _deal(ties, math.ceil(remaining / edges_per_task), seed=number)
+        edges = _deal(ties, tasks, seed=number)
     raise NotConvergedError(f"components are unfinished after {max_passes} passes")
 
 

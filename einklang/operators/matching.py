@@ -32,6 +32,8 @@ COMPARED_AS = {
 }
 POINTS = {"last_name": 3, "first_name": 3, "date_of_birth": 3, "postal_code": 1, "city": 1, "street": 1}
 MATCH_SCORE = 9
+# From here up to the match score, a pair is left for a clerk to decide.
+REVIEW_SCORE = 7
 
 SCORE_COLUMNS = tuple(COMPARED_AS.values())
 FEATURE_COLUMNS = ("source", "last_key", *SCORE_COLUMNS[1:])
@@ -52,6 +54,15 @@ def with_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def with_fingerprints(records: DataFrame) -> DataFrame:
+    """Like :func:`with_keys`, but with 64-bit hashes in the ``SCORE_COLUMNS`` outside blocking keys.
+
+    They serve wherever only equality matters, and keep long addresses out of the shuffle.
+    """
+    hashes = {c: F.expr(f"if({c} IS NULL, NULL, xxhash64({c}))") for c in ("city_key", "street_key")}
+    return with_keys(records).withColumns(hashes)
+
+
 def identities(records: DataFrame, *keep: str) -> DataFrame:
     """The ``IDENTITY`` of those clean records that have all its parts, after the ``keep`` columns."""
     complete = " AND ".join(f"{name} IS NOT NULL" for name in IDENTITY_FIELDS)
@@ -107,13 +118,13 @@ def slip_features() -> list[Column]:
     ]
 
 
-def matches(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The pairs that the rule calls one person, as ``left``, ``right`` and ``score``.
+def matches(records: DataFrame, carry: Sequence[str] = (), min_score: int = MATCH_SCORE) -> DataFrame:
+    """The pairs that reach the score, as ``left``, ``right`` and ``score``.
 
     A pair is repeated for each block that its records share.
     """
-    meetings = BLOCKING.meetings(with_keys(records), [*SCORE_COLUMNS, *carry])
-    return meetings.select("left", "right", rule_score()).where(F.col("score") >= MATCH_SCORE)
+    meetings = BLOCKING.meetings(with_fingerprints(records), [*SCORE_COLUMNS, *carry])
+    return meetings.select("left", "right", rule_score()).where(F.col("score") >= min_score)
 
 
 def link(pairs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from einklang.functions.missing import is_missing
 from einklang.functions.sql import quote
 from einklang.functions.text import value_shape
 from einklang.operators.frames import constant_table, union_by_name
+from einklang.storage.scratch import materialize
 
 # A column with at most this many distinct values is a code list.
 MAX_CATEGORY_VALUES = 20
@@ -112,6 +113,7 @@ def shape_counts(columns: TextColumns) -> DataFrame:
         .groupBy("column_no", value_shape("value").alias("shape"))
         .agg(F.sum("n").alias("n_values"), F.min("value").alias("example"))
     )
+    shapes = materialize(shapes, "shapes")
     # Free text has as many shapes as values, so the totals are joined in: one row per column.
     totals = shapes.groupBy("column_no").agg(F.sum("n_values").alias("total"))
     shares = shapes.join(F.broadcast(totals), "column_no").selectExpr(
@@ -137,9 +139,8 @@ def value_overlap(columns: TextColumns) -> DataFrame:
     shared = (
         masks.groupBy("mask")
         .count()
-        .selectExpr("count", f"{holders} AS holders")
-        .withColumn("left_no", F.explode("holders"))
-        .withColumn("right_no", F.explode("holders"))
+        .selectExpr("*", f"explode({holders}) AS left_no")
+        .selectExpr("*", f"explode({holders}) AS right_no")
         .groupBy("left_no", "right_no")
         .agg(F.sum("count").alias("n_shared"))
     )

@@ -10,14 +10,20 @@ from einklang.functions.missing import is_missing
 from einklang.functions.sql import literals
 from einklang.functions.text import edit_similarity, trigrams, value_shape
 from einklang.operators.column_matching import cosines, feature_weights
-from einklang.sources.delimited import fields_of, records_of, with_header
+from einklang.sources.delimited import fields_of, parse_under_header, records_of, with_header
 from einklang.storage.scratch import materialize
 
 MIN_FIT = 0.3
 
 
-def suggest_columns(feed: Feed, files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """For each undeclared title in the files, the absent column that it most likely is.
+def drifted_files(feed: Feed, files: DataFrame) -> DataFrame:
+    """The files with an undeclared title, as ``source_file``, ``content`` and ``header``."""
+    undeclared = f"array_except(header, array({literals(feed.columns)}))"
+    return materialize(with_header(files).where(f"size({undeclared}) > 0"), "drifted-files")
+
+
+def suggest_columns(feed: Feed, drifted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """For each undeclared title of :func:`drifted_files`, the absent column that it most likely is.
 
     A title's values are compared, in spelling and shape, with what has been ``loaded`` before.
     Within a file the best fits are settled first, so that no column is suggested twice.
@@ -26,8 +32,6 @@ def suggest_columns(feed: Feed, files: DataFrame, loaded: DataFrame) -> DataFram
     null if nothing fits.
     """
     declared = f"array({literals(feed.columns)})"
-    drifted = with_header(files).where(f"size(array_except(header, {declared})) > 0")
-    drifted = materialize(drifted, "drifted-files")
     titles = drifted.selectExpr(
         "source_file",
         "posexplode(header) AS (position, title)",
@@ -54,6 +58,15 @@ def suggest_columns(feed: Feed, files: DataFrame, loaded: DataFrame) -> DataFram
     return _assign(options)
 
 
+def parse_as_suggested(feed: Feed, drifted: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Parse drifted files with each title read as its suggestion, or skipped if it has none."""
+    entries = F.collect_list(F.struct("column_no", "suggested_column"))
+    renames = suggestions.groupBy("source_file").agg(F.map_from_entries(entries).alias("renames"))
+    header = F.expr("transform(header, (title, i) -> coalesce(renames[i + 1], title))")
+    retitled = drifted.join(renames, "source_file").withColumn("header", header)
+    return parse_under_header(feed, retitled, refuse=False)
+
+
 def _features(entries: DataFrame, *column: str) -> DataFrame:
     """Feature weights per column, damped so that one frequent value does not drown the rest."""
     counts = entries.where(f"NOT {is_missing('value')}").groupBy(*column, "value").count()

@@ -80,10 +80,12 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     sketches = spread(texts.select("text_no", "text")).mapInArrow(
         partial(_sketch, bands=bands, length=length), f"{schema}, buckets ARRAY<BIGINT>"
     )
-    members = materialize(sketches, "sketches").selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+    sketches = materialize(sketches, "sketches")
+    # Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle.
+    members = sketches.selectExpr("text_no", "explode(buckets) AS bucket")
     shared = members.groupBy("bucket").count().where("count > 1")
-    shared = shared.selectExpr("bucket", f"ceil(count / {TILE_SIDE}) AS n_strips")
-    members = lookup(members, shared, ["bucket"], "inner")
+    shared = materialize(shared.selectExpr("bucket", f"ceil(count / {TILE_SIDE}) AS n_strips"), "buckets")
+    members = lookup(members, shared, ["bucket"], "inner").join(sketches.drop("buckets"), "text_no")
     members = materialize(members.withColumn("strip", F.expr("pmod(xxhash64(text_no), n_strips)")), "members")
 
     member = F.struct("text_no", "n_trigrams", *words)

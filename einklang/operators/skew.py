@@ -24,6 +24,12 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check will broadcast these rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle has in the DataFrame's session."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -68,7 +74,8 @@ def lookup(
 
     Facts with a hot key are salted over all tasks, and only those keys' dimension rows are
     copied. Adaptive execution cannot be relied on here: it does not split a join that has an
-    aggregate on the same key as one side. Whether to broadcast is left to Spark's size check.
+    aggregate on the same key as one side. A dimension that Spark finds small enough is broadcast
+    instead, and then nothing is shuffled at all.
 
     Args:
         facts: The possibly skewed side.
@@ -79,7 +86,9 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    is_hot = hot_key_test(facts if keys_like is None else keys_like, key)
+    probe = facts if keys_like is None else keys_like
+    harmless = scanned_bytes(probe) <= ONE_TASK_BYTES or is_broadcast(dimension)
+    is_hot = None if harmless else hot_key_test(probe, key)
     if is_hot is None:
         return facts.join(dimension, list(key), how)
     salts = 4 * shuffle_partitions(facts)

@@ -16,22 +16,33 @@ from einklang.operators.cleaning import CUSTOMER_FIELDS
 SOURCE_PRIORITY = (CRM, CORE, PARTNER)
 
 
-def golden_records(resolved: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
+def golden_records(
+    records: DataFrame, linked: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY
+) -> DataFrame:
     """Per entity, each field from the best record that has it, ``record_ids`` and ``n_sources``.
 
     Records rank by source priority and then by id. Apart from the list of ids, which is only built
     if it is selected, an entity of any size takes constant memory.
+
+    Args:
+        records: All clean customer records.
+        linked: The ``entity_id`` of those that share it. The others, usually most, skip the merge.
+        priority: The sources, best first.
     """
-    rank = f"int(array_position(array({literals(priority)}), source))"
-    ranked = resolved.withColumn("rank", F.expr(rank))
-    return ranked.groupBy("entity_id").agg(
-        *(
-            F.expr(f"min_by({name}, if({name} IS NULL, NULL, struct(rank, record_id))) AS {name}")
-            for name in CUSTOMER_FIELDS
-        ),
+    alone = records.join(linked, "record_id", "left_anti").selectExpr(
+        "record_id AS entity_id", *CUSTOMER_FIELDS, "array(record_id) AS record_ids", "1 AS n_sources"
+    )
+    ranked = records.join(linked, "record_id").selectExpr(
+        "*",
+        f"int(array_position(array({literals(priority)}), source)) AS source_rank",
+        "chr(source_rank) || record_id AS rank",
+    )
+    merged = ranked.groupBy("entity_id").agg(
+        *(F.expr(f"min_by({f}, if({f} IS NULL, NULL, rank)) AS {f}") for f in CUSTOMER_FIELDS),
         F.sort_array(F.collect_list("record_id")).alias("record_ids"),
-        F.expr("bit_count(bit_or(shiftleft(1L, rank))) AS n_sources"),
+        F.expr("bit_count(bit_or(shiftleft(1L, source_rank))) AS n_sources"),
     )
+    return alone.union(merged)
 
 
 def conflicts(resolved: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from einklang import feeds
-from einklang.functions import text
-from einklang.functions.conversions import wholly_matches
+from einklang.functions import conversions, text
 from einklang.jobs import job
 from einklang.operators.cleaning import current_contracts, current_customers, unidentified
 from einklang.operators.frames import union_by_name
@@ -38,10 +37,10 @@ def clean_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None
 def repair_mojibake(spark: SparkSession, data: str) -> DataFrame:
     """Show the core system's surnames, cities and streets with their encoding repaired."""
     columns = ("nachname", "ort", "strasse")
-    both = read_table(spark, data, feeds.CORE_CUSTOMERS.table).select(
+    both = read_table(spark, data, feeds.CORE_CUSTOMERS.table).selectExpr(
         "kundennr",
-        F.struct(*columns).alias("raw"),
-        *(text.repair_mojibake(F.col(name)).alias(name) for name in columns),
+        f"struct({', '.join(columns)}) AS raw",
+        *(f"{conversions.repair_mojibake(name)} AS {name}" for name in columns),
     )
     changed = " + ".join(f"int(NOT {name} <=> raw.{name})" for name in columns)
     return both.selectExpr("kundennr", *columns, f"{changed} AS n_repaired")
@@ -97,7 +96,7 @@ def fill_postal_codes(spark: SparkSession, data: str) -> DataFrame:
         text.street_name("street").alias("street"),
     )
     addresses = materialize(addresses, "addresses")
-    donors = addresses.where(f"city IS NOT NULL AND {wholly_matches('postal_code', '[0-9]{5}')}")
+    donors = addresses.where(conversions.wholly_matches("postal_code", "[0-9]{5}"))
     lacking = addresses.where("postal_code IS NULL").drop("postal_code")
 
     proposals = lacking

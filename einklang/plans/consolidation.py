@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from einklang.feeds import CONTRACT_FEEDS, RawTables
+from einklang.feeds import CONTRACT_FEEDS, FEEDS, RawTables
 from einklang.functions.conversions import MONEY_TOTAL
 from einklang.jobs import job
 from einklang.operators.cleaning import CONTRACT_FIELDS, current_contracts
@@ -16,6 +17,7 @@ from einklang.operators.skew import lookup
 from einklang.operators.staging import stage_all
 from einklang.operators.survivorship import golden_records
 from einklang.plans.entities import resolve
+from einklang.plans.ingestion import ingest, raw_layer
 from einklang.session import concurrently
 from einklang.sources.inputs import read_raw
 from einklang.storage.scratch import write_and_read
@@ -32,35 +34,42 @@ class ConsolidationError(RuntimeError):
 def consolidated_view(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Go from the six raw tables to one checked row per person with a summary of their contracts.
 
-    The release ``consolidated`` holds ``persons``, ``contracts`` with entity ids, and the
-    ``quarantine`` of contracts without a known customer. All three appear together, and only if
-    persons are unique and every contract is accounted for.
+    The release ``consolidated`` holds ``persons`` and ``contracts``. The latter is partitioned by
+    ``outcome``: ``assigned`` contracts carry their entity id, ``quarantined`` ones have no known
+    customer. It all appears together, and only if the checks pass.
     """
-    resolved = with_entity(*resolve(spark, data))
     raw = read_raw(spark, data, CONTRACT_FEEDS)
+    (records, linked), n_contracts = concurrently(
+        spark, partial(resolve, spark, data), current_contracts(raw, []).count
+    )
     with (warehouse or Warehouse.temporary(spark)).releases("consolidated").publishing() as folder:
-        contracts = _contracts_with_entity(raw, resolved)
-        outcome = F.expr("if(entity_id IS NULL, 'quarantined', 'assigned')")
-        contracts.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/contracts")
-        written = spark.read.schema(contracts.schema.toDDL() + ", outcome STRING").parquet(f"{folder}/contracts")
-        persons = person_summaries(resolved, written.where("outcome = 'assigned'"))
+        contracts = _contracts_with_entity(raw, with_entity(records, linked)).withColumn(
+            "outcome", F.expr("if(entity_id IS NULL, 'quarantined', 'assigned')")
+        )
+        contracts = write_and_read(contracts, f"{folder}/contracts", "outcome")
+        persons = person_summaries(golden_records(records, linked), contracts.where("outcome = 'assigned'"))
         persons = write_and_read(persons, f"{folder}/persons")
-        check_consolidation(persons, written.where("outcome = 'quarantined'"), current_contracts(raw, []))
+        check_consolidation(persons, n_contracts - contracts.where("outcome = 'quarantined'").count())
     return persons
 
 
-def check_consolidation(persons: DataFrame, quarantined: DataFrame, expected: DataFrame) -> None:
-    """Fail unless persons are unique and hold, with the quarantine, all ``expected`` contracts."""
-    totals = persons.selectExpr("count(*)", "count(DISTINCT entity_id)", "coalesce(sum(n_contracts), 0)")
-    (n_rows, n_persons, n_held), n_quarantined, n_expected = concurrently(
-        persons.sparkSession, totals.first, quarantined.count, expected.count
-    )
+@job
+def deliveries_to_persons(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run everything, from the delivered files of all sources to the consolidated persons."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    ingest(spark, data, warehouse, FEEDS)
+    return consolidated_view(spark, raw_layer(warehouse), warehouse)
+
+
+def check_consolidation(persons: DataFrame, n_expected: int) -> None:
+    """Fail unless the persons are unique and hold the expected number of contracts."""
+    n_rows, n_persons, n_held = persons.selectExpr(
+        "count(*)", "count(DISTINCT entity_id)", "coalesce(sum(n_contracts), 0)"
+    ).first()
     if n_rows != n_persons:
         raise ConsolidationError(f"{n_rows} rows describe {n_persons} persons")
-    if n_held + n_quarantined != n_expected:
-        raise ConsolidationError(
-            f"{n_held} contracts are held and {n_quarantined} quarantined, but there are {n_expected}"
-        )
+    if n_held != n_expected:
+        raise ConsolidationError(f"{n_held} contracts are held, but {n_expected} have a customer")
 
 
 @job
@@ -92,7 +101,8 @@ def _contracts_with_entity(
     return lookup(contracts, holders, customer, keys_like=stage_all(raw))
 
 
-def person_summaries(resolved: DataFrame, contracts: DataFrame) -> DataFrame:
+def person_summaries(golden: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each golden record with the number, active amount and first start of its contracts."""
     active = F.col("status") == "active"
     holdings = contracts.groupBy("entity_id").agg(
         F.count("*").alias("n_contracts"),
@@ -100,6 +110,5 @@ def person_summaries(resolved: DataFrame, contracts: DataFrame) -> DataFrame:
         F.sum(F.when(active, F.col("amount"))).cast(MONEY_TOTAL).alias("active_amount"),
         F.min("start_date").alias("first_start"),
     )
-    persons = golden_records(resolved).select("entity_id", *PERSON_FIELDS)
-    joined = persons.join(holdings, "entity_id", "left")
+    joined = golden.select("entity_id", *PERSON_FIELDS).join(holdings, "entity_id", "left")
     return joined.fillna(0, ["n_contracts", "n_active", "active_amount"])

@@ -9,7 +9,14 @@ from einklang import feeds
 from einklang.functions.formats import numbered_id
 from einklang.jobs import job
 from einklang.operators.components import connected_components
-from einklang.operators.matching import link_by_rule, matches, with_entity
+from einklang.operators.matching import (
+    MATCH_SCORE,
+    REVIEW_SCORE,
+    link,
+    link_by_rule,
+    matches,
+    with_entity,
+)
 from einklang.operators.numbering import number_rows
 from einklang.operators.skew import lookup
 from einklang.operators.survivorship import conflicts, golden_records
@@ -37,7 +44,7 @@ def entity_clusters(spark: SparkSession, data: str, warehouse: Warehouse | None
 @job
 def golden_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one best record per person, field by field from the cleanest source that has it."""
-    golden = golden_records(with_entity(*resolve(spark, data)))
+    golden = golden_records(*resolve(spark, data))
     warehouse = warehouse or Warehouse.temporary(spark)
     return warehouse.table("resolution/golden_customers").replace(golden)
 
@@ -65,6 +72,27 @@ def entity_conflicts(spark: SparkSession, data: str) -> DataFrame:
     return conflicts(records.join(linked, "record_id"))
 
 
+@job
+def match_review_queue(spark: SparkSession, data: str) -> DataFrame:
+    """List persons kept apart although records of theirs nearly match, with the closest pair."""
+    close = matches(customer_records(spark, data), min_score=REVIEW_SCORE)
+    close = close.selectExpr("left.record_id AS left_id", "right.record_id AS right_id", "score")
+    close = materialize(close, "close-pairs")
+    linked = link(close.where(F.col("score") >= MATCH_SCORE).drop("score"))
+
+    doubtful = close.where(F.col("score") < MATCH_SCORE).distinct()
+    for side in ("left", "right"):
+        doubtful = doubtful.join(linked.toDF(f"{side}_id", f"{side}_entity"), f"{side}_id", "left")
+    one, other = (F.coalesce(f"{side}_entity", f"{side}_id") for side in ("left", "right"))
+    closest = F.min(F.struct(-F.col("score"), "left_id", "right_id", "score"))
+    return (
+        doubtful.where(one != other)
+        .groupBy(F.least(one, other).alias("entity_id"), F.greatest(one, other).alias("other_entity_id"))
+        .agg(F.count("*").alias("n_pairs"), closest.alias("closest"))
+        .selectExpr("* EXCEPT (closest)", "closest.left_id", "closest.right_id", "closest.score")
+    )
+
+
 @job
 def incremental_entities(
     spark: SparkSession,

@@ -64,6 +64,19 @@ SELECT entity_id, field_name, list(DISTINCT form ORDER BY form) AS variants, cou
 FROM forms WHERE form IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT form) > 1
 """
 
+MATCH_REVIEW_QUEUE = f"""
+WITH entities AS MATERIALIZED ({ENTITY_CLUSTERS}), {pairing()}, doubtful AS (
+    SELECT list_sort([one.entity_id, other.entity_id]) AS persons, left_id, right_id, score
+    FROM scored JOIN entities one ON one.record_id = left_id
+    JOIN entities other ON other.record_id = right_id
+    WHERE score >= 7 AND one.entity_id != other.entity_id
+)
+SELECT persons[1] AS entity_id, persons[2] AS other_entity_id,
+       count(*) OVER (PARTITION BY persons) AS n_pairs, left_id, right_id, score
+FROM doubtful
+QUALIFY row_number() OVER (PARTITION BY persons ORDER BY score DESC, left_id, right_id) = 1
+"""
+
 INCREMENTAL_ENTITIES = f"""
 WITH RECURSIVE stored AS MATERIALIZED (
     SELECT record_id, entity_id

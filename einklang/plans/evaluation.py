@@ -12,7 +12,7 @@ from einklang.operators import matching
 from einklang.operators.column_matching import best_counterpart
 from einklang.operators.evaluation import cluster_scores, count_true_pairs, with_labels, with_scores
 from einklang.operators.frames import constant_table, union_by_name
-from einklang.operators.matching import BLOCKING, with_entity, with_keys
+from einklang.operators.matching import BLOCKING, with_entity, with_fingerprints
 from einklang.plans.entities import resolve
 from einklang.plans.pairs import customer_records
 from einklang.plans.schema_matching import raw_column_pairs
@@ -122,7 +122,7 @@ def _tally(
     """The ``count`` of labelled candidates per ``by`` and ``is_true``, and a row with ``n_true``."""
     records = labelled_records(spark, data)
     is_true = F.expr("left.master_id = right.master_id").alias("is_true")
-    pairs = BLOCKING.pairs(with_keys(records), ["master_id", *carry], [is_true, *compare])
+    pairs = BLOCKING.pairs(with_fingerprints(records), ["master_id", *carry], [is_true, *compare])
     counts = pairs.where("is_true IS NOT NULL").groupBy(by, "is_true").count()
     return union_by_name([counts, count_true_pairs(records)])
 

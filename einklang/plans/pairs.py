@@ -36,6 +36,12 @@ def candidate_pairs(spark: SparkSession, data: str, warehouse: Warehouse | None
     return BLOCKING.pairs(keys)
 
 
+@job
+def oversize_blocks(spark: SparkSession, data: str) -> DataFrame:
+    """List the blocking keys that too many records share to tell persons apart."""
+    return BLOCKING.oversize(with_keys(customer_records(spark, data)))
+
+
 @job
 def block_report(spark: SparkSession, data: str) -> DataFrame:
     """Show how each blocking key divides the records and how many comparisons it costs."""
@@ -67,7 +73,7 @@ def pair_features(spark: SparkSession, data: str) -> DataFrame:
 @job
 def score_pairs(spark: SparkSession, data: str) -> DataFrame:
     """Score every candidate pair by its agreeing fields and decide whether it is one person."""
-    records = with_keys(customer_records(spark, data))
+    records = matching.with_fingerprints(customer_records(spark, data))
     pairs = BLOCKING.pairs(records, matching.SCORE_COLUMNS, [matching.rule_score()])
     return pairs.drop("key_types").withColumn("is_match", F.col("score") >= matching.MATCH_SCORE)
 

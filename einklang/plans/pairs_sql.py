@@ -45,6 +45,10 @@ def _similarity(one: str, other: str) -> str:
 
 CANDIDATE_PAIRS = f"WITH {pairing()} SELECT * FROM candidates"
 
+OVERSIZE_BLOCKS = f"""
+WITH {pairing()} SELECT DISTINCT key_type, [one, two] AS key, size FROM members WHERE size > 20
+"""
+
 BLOCK_REPORT = f"""
 WITH {pairing()}, blocks AS (SELECT DISTINCT key_type, one, two, size FROM members)
 SELECT key_type, {sql.total("size")} AS n_records, count(size) AS n_blocks,

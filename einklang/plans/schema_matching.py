@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from einklang.feeds import CORE, FEEDS, feeds_of
+from einklang.feeds import CORE, FEEDS, Feed, feeds_of
 from einklang.functions.conversions import rounded_amount
 from einklang.functions.sql import quote
 from einklang.jobs import job
 from einklang.operators.column_matching import ColumnPairs, best_counterpart
 from einklang.operators.frames import constant_table, union_by_name
-from einklang.operators.renamed_columns import suggest_columns
+from einklang.operators.renamed_columns import drifted_files, parse_as_suggested, suggest_columns
 from einklang.session import concurrently
-from einklang.sources.deliveries import files_of
+from einklang.sources.deliveries import accepted, files_of
 from einklang.sources.inputs import read_deliveries, read_table
 from einklang.sources.vectors import read_word_vectors
 from einklang.storage.warehouse import Warehouse
@@ -70,12 +70,20 @@ def schema_match_embeddings(spark: SparkSession, data: str, word_vectors: str) -
 @job
 def match_renamed_columns(spark: SparkSession, data: str) -> DataFrame:
     """Suggest which declared column each unknown title in the core system's files stands for."""
-    delivered = read_deliveries(spark, data, CORE)
-    steps = [
-        partial(suggest_columns, feed, files_of(feed, delivered), read_table(spark, data, feed.table))
-        for feed in feeds_of(CORE)
-    ]
-    return union_by_name(concurrently(spark, *steps)).withColumnRenamed("source_file", "file_name")
+    found = concurrently(spark, *(partial(_drift, spark, data, feed) for feed in feeds_of(CORE)))
+    suggestions = union_by_name(suggested for _, suggested in found)
+    return suggestions.withColumnRenamed("source_file", "file_name")
+
+
+@job
+def recover_renamed_files(spark: SparkSession, data: str) -> DataFrame:
+    """Read the CSV files that were refused for unknown titles under the suggested columns."""
+
+    def recovered(feed: Feed) -> DataFrame:
+        records = accepted(parse_as_suggested(feed, *_drift(spark, data, feed)))
+        return records.select("source_file", "record_no", *feed.columns)
+
+    return union_by_name(concurrently(spark, *(partial(recovered, feed) for feed in feeds_of(CORE))))
 
 
 def raw_column_pairs(spark: SparkSession, data: str) -> ColumnPairs:
@@ -103,3 +111,9 @@ def propose_fields(pairs: DataFrame) -> DataFrame:
     best = best_counterpart(pairs, "confidence").join(fields, ["table_name", "known_column"], "left")
     field = F.when(F.col("confidence") >= MIN_CONFIDENCE, F.col("field"))
     return best.select("table_name", "column_name", field.alias("canonical_field"), "confidence")
+
+
+def _drift(spark: SparkSession, data: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The feed's files with unknown titles, and the suggestions for those titles."""
+    drifted = drifted_files(feed, files_of(feed, read_deliveries(spark, data, feed.source)))
+    return drifted, suggest_columns(feed, drifted, read_table(spark, data, feed.table))

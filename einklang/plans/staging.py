@@ -15,10 +15,19 @@ from pyspark.sql.types import StructType
 from einklang import feeds
 from einklang.feeds import Feed
 from einklang.functions.missing import is_missing
+from einklang.functions.sql import quote
 from einklang.jobs import job
+from einklang.operators.cleaning import CUSTOMER_FIELDS
 from einklang.operators.frames import union_by_name
 from einklang.operators.mapping import Rule, apply_mapping
-from einklang.operators.staging import rules_of, stage_or_reject, staging_select, with_source
+from einklang.operators.skew import lookup
+from einklang.operators.staging import (
+    rules_of,
+    stage_all,
+    stage_or_reject,
+    staging_select,
+    with_source,
+)
 from einklang.session import concurrently
 from einklang.sources.inputs import catalog_name, parquet_path, read_raw, read_table
 from einklang.storage.warehouse import Warehouse
@@ -31,7 +40,8 @@ def publish_staging_view(
     warehouse: Warehouse, feed: Feed, raw_table: str, *, strict: bool = False
 ) -> DataFrame:
     """Publish the feed's staging view over a catalog table, whose refreshes it then follows."""
-    query = f"SELECT {', '.join(staging_select(feed, strict=strict))} FROM {raw_table}"
+    columns = ", ".join(map(quote, feed.raw_names(warehouse.spark.table(raw_table).columns)))
+    query = f"SELECT {', '.join(staging_select(feed, strict=strict))} FROM {raw_table} raw({columns})"
     return warehouse.spark.table(warehouse.publish_view("staging", feed.view, query))
 
 
@@ -83,6 +93,13 @@ def stage_c_contracts(
     return _stage(spark, data, warehouse, feeds.PARTNER_CONTRACTS, strict)
 
 
+@job
+def staged_customers(spark: SparkSession, data: str) -> DataFrame:
+    """Append the staged customers of all sources in one shape, each row with its source."""
+    staged = stage_all(read_raw(spark, data, feeds.CUSTOMER_FEEDS))
+    return staged.select("source", "customer_id", *CUSTOMER_FIELDS, "source_file")
+
+
 @job
 def staging_rejects(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each feed's convertible rows staged, quarantine the others, and list the bad values."""
@@ -139,14 +156,13 @@ def decode_contract_codes(spark: SparkSession, data: str) -> DataFrame:
         return with_source(feed, raw.selectExpr(f"{feed.id_column} AS contract_id", *written))
 
     raw = read_raw(spark, data, feeds.CONTRACT_FEEDS)
-    contracts = union_by_name(codes_of(feed, rows) for feed, rows in raw.items())
+    contracts = coded = union_by_name(codes_of(feed, rows) for feed, rows in raw.items())
     code_list = read_table(spark, data, "contract_codes")
     for field in coded_fields:
         meanings = code_list.where(F.col("field_name") == field).selectExpr(
             "source", f"code AS {field}_code", f"meaning AS {field}"
         )
-        # The code list has a line per code and does not grow with the contracts.
-        contracts = contracts.join(F.broadcast(meanings), ["source", f"{field}_code"], "left")
+        contracts = lookup(contracts, meanings, ["source", f"{field}_code"], keys_like=coded)
     unlisted = " OR ".join(f"({f} IS NULL AND NOT {is_missing(f'{f}_code')})" for f in coded_fields)
     return contracts.selectExpr(
         "source", "contract_id", *coded_fields, f"{unlisted} AS has_unknown_code"

@@ -104,6 +104,12 @@ STAGE_C_CONTRACTS = staged(feeds.PARTNER_CONTRACTS)
 ALL_STAGED_CUSTOMERS = sql.union_all(map(_with_source, feeds.CUSTOMER_FEEDS))
 ALL_STAGED_CONTRACTS = sql.union_all(map(_with_source, feeds.CONTRACT_FEEDS))
 
+STAGED_CUSTOMERS = f"""
+SELECT source, customer_id, last_name, first_name, date_of_birth, street, postal_code, city, email,
+       source_file
+FROM ({ALL_STAGED_CUSTOMERS})
+"""
+
 STAGING_REJECTS = sql.union_all(
     f"""SELECT '{feed.table}' AS table_name, {feed.id_column} AS raw_id, '{field}' AS field_name,
                {"CAST(NULL AS VARCHAR)" if column in feed.numeric else column} AS raw_value

@@ -39,14 +39,12 @@ def read_csv_export(spark: SparkSession, path: str, feed: Feed, *, line_breaks:
     too_long = F.expr(f"size({fields_of(_UNEVEN)}) > {len(header)}")
     failure = F.raise_error(F.concat(F.lit("record is longer than its header: "), _UNEVEN))
     values = [null_if_missing(quote(title)) if title in header else "NULL" for title in feed.titles]
-    return (
-        reader.csv(path, schema)
-        # Spark can only judge a record's length if it is asked for all of its fields.
-        .where(F.when(too_long, failure).otherwise(F.size(F.array_compact(F.array(*map(quote, header)))) >= 0))
-        .selectExpr(
-            *(f"string({value}) AS {name}" for value, name in zip(values, feed.columns, strict=True)),
-            "_metadata.file_name AS source_file",
-        )
+    # Spark judges a record's length only if all its fields are read, so the check names them all.
+    whole_record = F.hash(*map(quote, header)).cast("string") != ""
+    checked = reader.csv(path, schema).where(F.when(too_long, failure).otherwise(whole_record))
+    return checked.selectExpr(
+        *(f"string({value}) AS {name}" for value, name in zip(values, feed.columns, strict=True)),
+        "_metadata.file_name AS source_file",
     )
 
 

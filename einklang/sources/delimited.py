@@ -51,7 +51,14 @@ def parse_delimited(feed: Feed, files: DataFrame) -> DataFrame:
 
     Values stay untrimmed text, except that missing markers become null. Works on streams too.
     """
-    laid_out = with_header(files).selectExpr("source_file", "content", *layout(feed))
+    return parse_under_header(feed, with_header(files))
+
+
+def parse_under_header(feed: Feed, files: DataFrame, *, refuse: bool = True) -> DataFrame:
+    """Parse files whose ``header`` is given. Unless ``refuse``, unknown titles are passed over."""
+    laid_out = files.selectExpr("source_file", "content", *layout(feed))
+    if not refuse:
+        laid_out = laid_out.withColumn("refusal", F.lit(None).cast("string"))
     pieces = f"if(refusal IS NULL, {records_of('content')}, array(content))"
     records = (
         laid_out.selectExpr("* EXCEPT (content)", f"posexplode({pieces}) AS (record_no, record)")

@@ -4,7 +4,7 @@ A job's ``data`` argument says where they are:
 
 * ``<folder>``: Parquet files or folders named ``<table>.parquet``;
 * ``catalog:<schema>``: tables of a catalog schema, such as a warehouse's raw layer or a database
-  attached through a JDBC catalog;
+  attached through a JDBC catalog. The partner's columns may go by their printed titles there;
 * ``drop:<folder>``: the delivered files themselves, in one subfolder per source.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from einklang.feeds import FEEDS, Feed, RawTables
+from einklang.feeds import FEED_OF_TABLE, FEEDS, Feed, RawTables
 from einklang.functions.sql import quote
 from einklang.sources.deliveries import DELIVERY_TABLES
 from einklang.sources.drops import read_drop
@@ -66,7 +66,8 @@ def read_table(spark: SparkSession, data: str, name: str, *, declared: bool = Tr
     if data.startswith(DROP):
         return read_drop(spark.read, data.removeprefix(DROP), _delivering_source(name))
     if table := catalog_name(data, name):
-        return spark.table(table)
+        rows, feed = spark.table(table), FEED_OF_TABLE.get(name)
+        return rows.toDF(*feed.raw_names(rows.columns)) if feed else rows
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     return reader.parquet(parquet_path(data, name))
 

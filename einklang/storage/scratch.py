@@ -29,9 +29,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows to a new Parquet folder and continue from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -41,4 +41,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table outlives lost executors like a checkpoint does, and on top of that gives later
     steps column pruning and a true size to plan joins with.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    # Dictionaries take longer to build than they save in a table that is read a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -50,13 +50,13 @@ def stream_partner_intake(spark: SparkSession, data: str, warehouse: Warehouse |
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     feed = feeds.PARTNER_CONTRACTS
-    pages = warehouse.table("intake/partner_contract_cells", key=["source_file", "page_no", "row_no"])
+    pages = warehouse.table("intake/partner_contract_cells")
     staged = warehouse.table("intake/partner_contracts", key=["source_file"])
 
     def update(cells: DataFrame) -> None:
-        pages.upsert(cells)
-        touched = cells.select("source_file").distinct()
-        parsed = parse(feed, lookup(pages.read(), touched, ["source_file"], "left_semi"))
+        touched = pages.append(cells).select("source_file").distinct()
+        # A replayed batch has appended its cells twice.
+        parsed = parse(feed, lookup(pages.read(), touched, ["source_file"], "left_semi").distinct())
         staged.upsert(parsed.selectExpr(*staging_select(feed), "page_no", "row_no", "rejection"))
 
     arriving = files_of(feed, read_stream(spark, data, DELIVERY_TABLES[feed.source]))

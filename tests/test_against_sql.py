@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,13 +16,15 @@ JOBS = all_jobs()
 RESTATED = {
     name: query
     for name, job in JOBS.items()
-    if (query := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
+    if importlib.util.find_spec(f"{job.__module__}_sql")
+    and (query := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 SKEW_SENSITIVE = [
     "assign_master_ids",
     "consolidated_view",
     "contract_checks",
     "contracts_with_customers",
+    "decode_contract_codes",
     "entity_clusters",
     "fill_postal_codes",
     "fuzzy_name_join",

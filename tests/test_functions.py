@@ -96,12 +96,12 @@ def test_any_misread_text_is_repaired(spark):
     chance = random.Random(1)
     originals = ["".join(chance.choices("aZ ;äßÃ¼ł€😀\n", k=chance.randrange(12))) for _ in range(500)]
     misread = [original.encode().decode("latin-1") for original in originals]
-    assert evaluate(spark, text.repair_mojibake(F.col("value")), misread) == originals
+    assert evaluate(spark, CONVERSIONS["repair_mojibake"]("value"), misread) == originals
 
 
 def test_sound_text_is_not_repaired(spark):
     sound = ["Müller", "Wałęsa €", "MÃ¼ller Ł", "MÃ¼ller ü", "Ã", "", None]
-    assert evaluate(spark, text.repair_mojibake(F.col("value")), sound) == sound
+    assert evaluate(spark, CONVERSIONS["repair_mojibake"]("value"), sound) == sound
 
 
 def test_name_key_survives_every_single_typo(spark):

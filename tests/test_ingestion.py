@@ -7,10 +7,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from einklang import feeds
-from einklang.plans import ingestion, updates, updates_sql
-from einklang.plans.consolidation import consolidated_view
+from einklang.plans import ingestion, staging, transfers, updates, updates_sql
+from einklang.plans.consolidation import deliveries_to_persons
+from einklang.streaming import intake
 from tests import awkward_tables
 from tests.support import assert_same_rows, printed_table, simple_pdf, sql_result, write_tables
 
@@ -43,12 +45,42 @@ def drop_files(folder, city="Brück"):
 
 
 def test_dropped_files_of_all_formats_end_up_as_one_person(spark, warehouse, tmp_path):
-    ingestion.ingest_all_sources(spark, drop_files(tmp_path / "drop"), warehouse)
-    persons = consolidated_view(spark, ingestion.raw_layer(warehouse), warehouse)
+    persons = deliveries_to_persons(spark, drop_files(tmp_path / "drop"), warehouse)
     person = ("source_a:A-1", "Mayer", "Anna", date(1980, 3, 5), "01234", "Brück", 3)
     assert_same_rows(persons, [(*person, 3, 3, Decimal("1320.50"), date(2019, 2, 1))])
 
 
+def test_streams_take_files_straight_from_the_drop_folder(spark, tmp_path):
+    dropped = drop_files(tmp_path)
+    assert intake.stream_csv_intake(spark, dropped).first().city == "Brück"
+    assert intake.stream_partner_intake(spark, dropped).first().amount == 300
+
+
+def test_a_catalog_table_may_name_its_columns_by_the_printed_titles(spark, warehouse):
+    printed = spark.sql("VALUES ('CV-1', 'C-1', '1.2.2019', 'type_a', '3,00', '1', 'f')")
+    table = feeds.PARTNER_CONTRACTS.table
+    warehouse.table(f"legacy/{table}").replace(printed.toDF(*feeds.PARTNER_CONTRACTS.titles, "source_file"))
+    warehouse.expose("legacy", table)
+    data = f"catalog:{warehouse.schema('legacy')}"
+    assert staging.stage_c_contracts(spark, data).first().customer_id == "C-1"
+    assert updates.partner_contract_history(spark, data).first().contract_id == "CV-1"
+
+
+def test_full_exports_and_deliveries_refresh_the_same_tables(spark, warehouse, tmp_path):
+    dropped = drop_files(tmp_path)
+    counts = transfers.load_full_exports(spark, str(tmp_path), warehouse, ["source_a"])
+    assert_same_rows(counts, [("raw_source_a_customers", 1), ("raw_source_a_contracts", 1)])
+    from_export = warehouse.table("raw/raw_source_a_customers").read()
+    assert_same_rows(ingestion.ingest_a_customers(spark, dropped, warehouse), from_export)
+
+
+def test_copying_to_a_database_overwrites_each_raw_table(spark, small, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *place, mode, **__: written.append((*place, mode)))
+    transfers.copy_to_database(spark, small, "jdbc:none", ["source_b"])
+    assert written == [("jdbc:none", feed.table, "overwrite") for feed in feeds.feeds_of("source_b")]
+
+
 def test_staging_views_follow_a_refresh(spark, warehouse, tmp_path):
     ingestion.files_to_staging(spark, drop_files(tmp_path / "first"), warehouse)
     ingestion.ingest_a_customers(spark, drop_files(tmp_path / "second", "Halle"), warehouse)

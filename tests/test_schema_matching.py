@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import datetime
 from pathlib import Path
 
@@ -9,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from einklang import feeds
+from einklang.functions.missing import MISSING_TOKENS
 from einklang.operators.column_matching import ColumnPairs, best_counterpart
 from einklang.operators.frames import constant_table
 from einklang.plans import schema_matching
 from einklang.sources.vectors import read_word_vectors
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, rows_of, sql_result, write_tables
 
 CONTRACT_FIELDS = [f"contract_{n}" for n in "id customer_ref start_date category amount status".split()]
 RIGHT_FIELDS = {
@@ -77,6 +80,21 @@ def test_renamed_titles_are_recognised(spark, medium):
     assert all(row.title in OTHER_TITLES[row.suggested_column].split() for row in suggestions)
 
 
+def test_recovered_records_equal_those_read_under_the_right_titles(spark, medium):
+    column_of = {title: column for column, titles in OTHER_TITLES.items() for title in titles.split()}
+    recovered = schema_matching.recover_renamed_files(spark, medium)
+    expected = []
+    for name, content in rows_of(sql_result("SELECT file_name, content FROM source_a_files", medium)):
+        header, *records = [r for r in csv.reader(io.StringIO(content), delimiter=";") if r] or [[]]
+        for number, record in enumerate(records if column_of.keys() & header else [], 1):
+            cells = zip(header, record, strict=False)
+            values = {column_of.get(t, t): v for t, v in cells if v and v not in MISSING_TOKENS}
+            if len(record) <= len(header):
+                expected.append((name, number, *map(values.get, recovered.columns[2:])))
+    assert len(expected) > 100
+    assert_same_rows(recovered, expected)
+
+
 def test_no_column_is_suggested_twice_or_without_evidence(spark, small, tmp_path):
     for feed in feeds.feeds_of(feeds.CORE):
         (tmp_path / f"{feed.table}.parquet").symlink_to(Path(small) / f"{feed.table}.parquet")
