@@ -64,7 +64,7 @@ def parse_as_suggested(feed: Feed, drifted: DataFrame, suggestions: DataFrame) -
     renames = suggestions.groupBy("source_file").agg(F.map_from_entries(entries).alias("renames"))
     header = F.expr("transform(header, (title, i) -> coalesce(renames[i + 1], title))")
     retitled = drifted.join(renames, "source_file").withColumn("header", header)
-    return parse_under_header(feed, retitled, refuse=False)
+    return parse_under_header(feed, retitled, check_titles=False)
 
 
 def _features(entries: DataFrame, *column: str) -> DataFrame:
@@ -88,5 +88,7 @@ def _assign(options: DataFrame) -> DataFrame:
     return (
         per_file.selectExpr("source_file", "titles", f"{chosen} AS chosen")
         .selectExpr("source_file", "inline(titles)", "chosen")
-        .selectExpr("source_file", "position + 1 AS column_no", "title", "chosen[position] AS suggested_column")
+        .selectExpr(
+            "source_file", "position + 1 AS column_no", "title", "chosen[position] AS suggested_column"
+        )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from einklang.feeds import Feed
 from einklang.functions.missing import null_if_missing
 from einklang.functions.sql import literal
-from einklang.sources.headers import bind, layout
+from einklang.sources.headers import NOT_UTF_8, bind, layout
 
 # RFC 4180 with ';'. Possessive quantifiers keep matching linear and off the stack for any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -54,11 +54,12 @@ def parse_delimited(feed: Feed, files: DataFrame) -> DataFrame:
     return parse_under_header(feed, with_header(files))
 
 
-def parse_under_header(feed: Feed, files: DataFrame, *, refuse: bool = True) -> DataFrame:
-    """Parse files whose ``header`` is given. Unless ``refuse``, unknown titles are passed over."""
-    laid_out = files.selectExpr("source_file", "content", *layout(feed))
-    if not refuse:
-        laid_out = laid_out.withColumn("refusal", F.lit(None).cast("string"))
+def parse_under_header(feed: Feed, files: DataFrame, *, check_titles: bool = True) -> DataFrame:
+    """Parse files whose ``header`` is given. Unless ``check_titles``, unknown ones are passed over."""
+    bad_titles = "refusal" if check_titles else "NULL"
+    laid_out = files.selectExpr("source_file", "content", *layout(feed)).withColumn(
+        "refusal", F.expr(f"if(is_valid_utf8(content), {bad_titles}, '{NOT_UTF_8}')")
+    )
     pieces = f"if(refusal IS NULL, {records_of('content')}, array(content))"
     records = (
         laid_out.selectExpr("* EXCEPT (content)", f"posexplode({pieces}) AS (record_no, record)")

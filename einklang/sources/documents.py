@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from einklang.feeds import Feed
 from einklang.functions.sql import literal, literals, quote
-from einklang.sources.headers import LOADED, REFUSED, rejection
+from einklang.sources.headers import LOADED, NOT_UTF_8, REFUSED, rejection
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -62,6 +62,7 @@ def _refusal(feed: Feed) -> str:
     keys = "flatten(transform(records, record -> map_keys(record)))"
     unknown = f"array_except({keys}, array({literals(feed.columns)}))"
     return f"""CASE
+                 WHEN NOT is_valid_utf8(content) THEN '{NOT_UTF_8}'
                  WHEN well_formed IS NOT TRUE THEN 'not a valid JSON object'
                  WHEN NOT well_typed OR records IS NULL OR exists(records, r -> r IS NULL)
                    THEN {literal(f"no array of records under {feed.dataset}")}

@@ -16,6 +16,7 @@ def read_drop(reader: DataFrameReader | DataStreamReader, folder: str, source: s
     """The files in ``folder/source`` in the shape of that source's delivery table.
 
     Each file becomes one value, which Spark limits to 2 GB; see :mod:`.bulk` for larger ones.
+    Spark does not see files of zero bytes or with a name that starts with ``_`` or ``.``.
     """
     stored = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/{source}")
     files = stored.selectExpr(

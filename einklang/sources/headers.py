@@ -22,10 +22,12 @@ PADDED = "padded"
 TOO_LONG = "too_long"
 REFUSED = "refused"
 
+NOT_UTF_8 = "not UTF-8"
+
 
 def rejection(reason: str, content: str) -> str:
     """SQL for the ``rejection`` column, which is null where the reason is."""
-    fields = f"'source_file', source_file, 'reason', {reason}, 'content', {content}"
+    fields = f"'source_file', source_file, 'reason', {reason}, 'content', make_valid_utf8({content})"
     return f"CASE WHEN {reason} IS NOT NULL THEN named_struct({fields}) END AS rejection"
 
 

@@ -76,11 +76,11 @@ def test_source_overlap(spark, tables):
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"], indirect=True)
 def test_similar_customers_against_comparing_all_with_all(spark, tables):
-    text = "lower(first_name || ' ' || last_name || ' ' || date_of_birth || ' ' || postal_code || ' ' || city)"
+    text = " || ' ' || ".join(["first_name", "last_name", "date_of_birth", "postal_code", "city"])
     query = f"""
         WITH sets AS (
             SELECT record_id, list_distinct({common_sql.trigrams("text")}) AS trigrams
-            FROM (SELECT record_id, {text} AS text FROM ({CLEAN_CUSTOMERS}))
+            FROM (SELECT record_id, lower({text}) AS text FROM ({CLEAN_CUSTOMERS}))
         ), entries AS (SELECT record_id, len(trigrams) AS n, unnest(trigrams) AS trigram FROM sets)
         SELECT l.record_id AS one, r.record_id AS other, count(*) / (l.n + r.n - count(*)) AS jaccard
         FROM entries l JOIN entries r USING (trigram) WHERE one < other

@@ -14,7 +14,7 @@ from einklang import feeds
 from einklang.operators.frames import constant_table
 from einklang.sources.bulk import read_csv_export, read_json_lines
 from einklang.sources.deliveries import accepted, parse
-from einklang.sources.inputs import read_table
+from einklang.sources.inputs import read_deliveries, read_table
 from einklang.sources.jdbc import key_ranges
 from einklang.sources.pdf import extract_tables
 from tests.support import assert_same_rows, evaluate, printed_table, rows_of, simple_pdf
@@ -120,6 +120,17 @@ def test_a_drop_folder_keeps_names_and_content(spark, tmp_path):
         read_table(spark, f"drop:{tmp_path}", "raw_source_a_customers")
 
 
+@pytest.mark.parametrize(
+    ("feed", "content"),
+    [(feeds.CORE_CUSTOMERS, "ort\nBrück"), (feeds.CRM_CUSTOMERS, '{"customers": [{"city": "Brück"}]}')],
+)
+def test_a_file_in_another_encoding_is_refused(spark, tmp_path, feed, content):
+    (tmp_path / feed.source).mkdir()
+    (tmp_path / feed.source / feed.file_prefix).write_bytes(content.encode("latin-1"))
+    rows = parse(feed, read_deliveries(spark, f"drop:{tmp_path}", feed.source))
+    assert [row[:2] for row in rows_of(rows.select("rejection.*"))] == [(feed.file_prefix, "not UTF-8")]
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_bulk_csv_binds_by_name_and_pads_short_records(spark, tmp_path, line_breaks):
     (tmp_path / "a.csv").write_text('ort;kundennr;plz\n"a;""b""";A-1;n/a\n\nHalle;A-2\n')
