@@ -9,6 +9,7 @@ from pathlib import Path
 
 from einklang.feeds import SOURCES
 from einklang.jobs import all_jobs
+from einklang.operators.mapping import Rule
 from einklang.plans.ingestion import raw_layer
 from einklang.plans.staging import parse_rules
 from einklang.session import build_session
@@ -74,5 +75,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _rules_file(path: str):
+def _rules_file(path: str) -> dict[str, list[Rule]]:
     return parse_rules(Path(path).read_text(encoding="utf-8").splitlines())

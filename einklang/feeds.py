@@ -126,8 +126,9 @@ FEED_OF_TABLE = {feed.table: feed for feed in FEEDS}
 RawTables = Mapping[Feed, DataFrame]
 
 
-def feeds_of(source: str) -> tuple[Feed, ...]:
-    """The customer feed and the contract feed of one source."""
-    if source not in SOURCES:
-        raise ValueError(f"unknown source {source!r}; choose from {', '.join(SOURCES)}")
-    return tuple(feed for feed in FEEDS if feed.source == source)
+def feeds_of(*sources: str) -> tuple[Feed, ...]:
+    """The customer feed and the contract feed of each of the sources."""
+    for source in sources:
+        if source not in SOURCES:
+            raise ValueError(f"unknown source {source!r}; choose from {', '.join(SOURCES)}")
+    return tuple(feed for source in dict.fromkeys(sources) for feed in FEEDS if feed.source == source)

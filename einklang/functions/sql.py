@@ -1,4 +1,4 @@
-"""Quoting for names and values that become part of SQL text."""
+"""Helpers for writing SQL text."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def literal(text: str) -> str:
 def literals(texts: Iterable[str]) -> str:
     """Texts as comma-separated literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(literal(text) for text in texts)
+
+
+def computed_once(expression: str, name: str) -> str:
+    """A select item for a costly expression that later filters will not evaluate again.
+
+    The optimiser moves a filter below a projection by copying the projected expression into it,
+    once per mention. It does not move it below a generator.
+    """
+    return f"explode(array({expression})) AS {name}"

@@ -7,6 +7,7 @@ compared by the cosine of those weights. Values are never joined to each other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from einklang.functions import conversions
 from einklang.functions.text import edit_similarity, trigrams
 from einklang.operators.frames import constant_table
 from einklang.operators.profiling import TextColumns
-from einklang.operators.skew import lookup, spread
+from einklang.operators.skew import lookup
 from einklang.storage.scratch import materialize
 
 # A value that fills this share of its column is a code, whatever it looks like.
@@ -119,65 +120,72 @@ class ColumnPairs:
         pairs = self.compare(weights, ["value_sim"])
         return pairs.withColumn("score", F.expr("(name_sim + value_sim) / 2"))
 
-    def by_all_evidence(self) -> DataFrame:
-        """The pairs with a ``confidence`` from 0 to 1 that holds up across formats and languages.
-
-        Columns must hold the same kind of value. Among those that do, spelling, the way values
-        repeat (which tells a key from a foreign key, and one code list from another) and the
-        column name decide.
-        """
-        counts = materialize(self.columns.value_counts(), "value-counts")
-        profile = counts.groupBy("column_no").agg(
-            F.expr("sum(n) AS total"),
-            F.expr("count(*) / sum(n) AS uniqueness"),
-            F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS entropy"),
-        )
-        kinds = " ".join(
-            f"WHEN {conversions.wholly_matches('value', pattern)} THEN '{kind}'"
-            for kind, pattern in VALUE_KINDS.items()
-        )
-        aspects = {
-            "kind": F.expr(f"array(CASE WHEN n >= {CODE_SHARE} * total THEN 'code' {kinds} ELSE 'text' END)"),
-            "spelling": trigrams(F.lower("value")),
-        }
-        values = spread(counts).join(F.broadcast(profile), "column_no").withColumn("weight", F.sqrt("n"))
-        pairs = self.compare(feature_weights(values, ["column_no"], aspects), list(aspects))
-        known_profile = profile.toDF("known_no", *(f"known_{name}" for name in profile.columns[1:]))
-        repetition = """(1 - abs(uniqueness - known_uniqueness))
-            * (least(entropy, known_entropy) + 0.1) / (greatest(entropy, known_entropy) + 0.1)"""
-        confidence = f"kind * (0.4 * spelling + 0.4 * {repetition} + 0.2 * name_sim)"
-        profiled = pairs.join(profile, "column_no", "left").join(known_profile, "known_no", "left")
-        return profiled.withColumn("confidence", F.expr(f"least(coalesce({confidence}, 0), 1)"))
+    def by_spelling(self) -> DataFrame:
+        """The pairs with a ``confidence`` from 0 to 1, judging names and values by their letters."""
+        weights = self._weigh({"kind": _kind(), "content": trigrams(F.lower("value"))})
+        return self._judge(self.compare(weights, ["kind", "content"]).withColumn("title", F.col("name_sim")))
 
     def by_meaning(self, word_vectors: DataFrame) -> DataFrame:
-        """The pairs with a ``confidence``: how close their names and values are as embeddings.
+        """The pairs with a ``confidence`` from 0 to 1, judging names and values as embeddings.
 
-        A name's or a column's embedding is the weighted sum of its words' vectors.
+        The embedding of a name or of a column's content is the weighted sum of its words' vectors.
 
         Args:
             word_vectors: One ``vector`` per lower-case ``word``, aligned across languages.
         """
-        words = self.words()
-        embedded = lookup(words, word_vectors.withColumnRenamed("word", "feature"), ["feature"], "inner")
-        weights = (
-            embedded.select("column_no", "aspect", "weight", F.posexplode("vector").alias("feature", "part"))
-            .groupBy("column_no", "aspect", "feature")
+        vectors = word_vectors.withColumnRenamed("word", "feature")
+        embeddings = (
+            lookup(self.words, vectors, ["feature"], "inner")
+            .select("column_no", "aspect", "weight", F.posexplode("vector").alias("axis", "part"))
+            .groupBy("column_no", "aspect", F.col("axis").cast("string").alias("feature"))
             .agg(F.expr("sum(weight * part) AS weight"))
         )
-        confidence = F.expr("least(greatest(0.25 * title + 0.75 * content, 0), 1)")
-        return self.compare(weights, ["title", "content"]).withColumn("confidence", confidence)
+        weights = embeddings.union(self._weigh({"kind": _kind()}))
+        return self._judge(self.compare(weights, ["kind", "content", "title"]))
 
+    @cached_property
     def words(self) -> DataFrame:
         """The words of each column's ``title`` and ``content``, with every digit written as 0."""
 
         def words_of(text: str) -> Column:
-            plain = F.translate(F.lower(text), "123456789", "000000000")
+            plain = F.regexp_replace(F.lower(text), "[1-9]", "0")
             return F.regexp_extract_all(plain, F.lit(r"\p{L}+|0+"), 0)
 
-        values = self.columns.value_counts().withColumn("weight", F.sqrt("n"))
-        titles = self.columns.directory().withColumn("weight", F.lit(1))
-        content = feature_weights(values, ["column_no"], {"content": words_of("value")})
-        return content.union(feature_weights(titles, ["column_no"], {"title": words_of("column_name")}))
+        names = self.columns.directory().withColumn("weight", F.lit(1))
+        titles = feature_weights(names, ["column_no"], {"title": words_of("column_name")})
+        return materialize(self._weigh({"content": words_of("value")}).union(titles), "words")
+
+    @cached_property
+    def _value_counts(self) -> DataFrame:
+        return materialize(self.columns.value_counts(), "value-counts")
+
+    @cached_property
+    def _profile(self) -> DataFrame:
+        """One row per column that says how its values repeat."""
+        profile = self._value_counts.groupBy("column_no").agg(
+            F.expr("sum(n) AS total"),
+            F.expr("count(*) / sum(n) AS uniqueness"),
+            F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS entropy"),
+        )
+        return materialize(profile, "column-profile")
+
+    def _weigh(self, aspects: Mapping[str, Column]) -> DataFrame:
+        """Feature weights, damped so that one frequent value does not drown the rest."""
+        values = self._value_counts.join(F.broadcast(self._profile), "column_no")
+        return feature_weights(values.withColumn("weight", F.sqrt("n")), ["column_no"], aspects)
+
+    def _judge(self, pairs: DataFrame) -> DataFrame:
+        """Combine the similarities ``kind``, ``content`` and ``title`` into a confidence.
+
+        Columns must hold the same kind of value. Among those that do, the way values repeat counts
+        as much as the content, for it tells a key from a foreign key and one code list from another.
+        """
+        known_profile = self._profile.toDF("known_no", "known_total", "known_uniqueness", "known_entropy")
+        repetition = """(1 - abs(uniqueness - known_uniqueness))
+            * (least(entropy, known_entropy) + 0.1) / (greatest(entropy, known_entropy) + 0.1)"""
+        confidence = f"kind * (0.4 * content + 0.4 * {repetition} + 0.2 * title)"
+        profiled = pairs.join(self._profile, "column_no", "left").join(known_profile, "known_no", "left")
+        return profiled.withColumn("confidence", F.expr(f"least(greatest({confidence}, 0), 1)"))
 
 
 def best_counterpart(pairs: DataFrame, measure: str, *within: str) -> DataFrame:
@@ -185,3 +193,12 @@ def best_counterpart(pairs: DataFrame, measure: str, *within: str) -> DataFrame:
     best = F.min(F.struct(-F.col(measure), "known_column", measure)).alias("best")
     column = [*within, "table_name", "column_name"]
     return pairs.groupBy(*column).agg(best).select(*column, "best.known_column", f"best.{measure}")
+
+
+def _kind() -> Column:
+    """What a ``value`` that occurs ``n`` times out of ``total`` is, as an array of one feature."""
+    patterns = " ".join(
+        f"WHEN {conversions.wholly_matches('value', pattern)} THEN '{kind}'"
+        for kind, pattern in VALUE_KINDS.items()
+    )
+    return F.expr(f"array(CASE WHEN n >= {CODE_SHARE}D * total THEN 'code' {patterns} ELSE 'text' END)")

@@ -58,5 +58,5 @@ def fit_agreement(patterns: Mapping[Pattern, int], chance: Sequence[float]) -> t
     return m.tolist(), float(share)
 
 
-def _clamp(probability):
+def _clamp(probability: float | np.ndarray) -> np.ndarray:
     return np.clip(probability, MARGIN, 1 - MARGIN)

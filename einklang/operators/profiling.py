@@ -7,6 +7,7 @@ counts, which every task aggregates before anything is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from einklang.functions.missing import is_missing
 from einklang.functions.sql import quote
 from einklang.functions.text import value_shape
 from einklang.operators.frames import constant_table, union_by_name
+from einklang.operators.skew import frequent_items, group_in_lanes
 from einklang.storage.scratch import materialize
 
 # A column with at most this many distinct values is a code list.
@@ -25,8 +27,6 @@ MAX_CATEGORY_VALUES = 20
 MIN_TYPE_PERCENT = 90
 # Binary logarithm of the hashes kept per column; the standard error is 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Counters per column when looking for frequent values; counts are off by less than 0.1%.
-FREQUENT_SKETCH_SIZE = 4096
 
 _MASK_BITS = 63
 
@@ -163,24 +163,17 @@ def value_overlap(columns: TextColumns) -> DataFrame:
 def distinct_estimates(columns: TextColumns) -> DataFrame:
     """Per column, the number of values and a theta-sketch estimate of the distinct ones."""
     sketch = F.theta_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS)
-    estimates = columns.values.groupBy("column_no").agg(
-        F.count("*").alias("n_values"), F.theta_sketch_estimate(sketch).alias("approx_distinct")
+    lanes = group_in_lanes(columns.values, "column_no").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    estimates = lanes.groupBy("column_no").agg(
+        F.sum("n").alias("n_values"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)).alias("approx_distinct"),
     )
     return columns.named(estimates, "left").fillna(0)
 
 
 def frequent_values(columns: TextColumns, min_share: float = 0.01) -> DataFrame:
-    """Every value with at least ``min_share`` of its column, and none with under half of that.
-
-    Only one frequent-items sketch per task and column is shuffled.
-    """
-    cut_off = 0.75 * min_share
-    most = int(2 / min_share)
-    tracked = max(FREQUENT_SKETCH_SIZE, 20 * most)
-    sketched = columns.values.groupBy("column_no").agg(
-        F.count("*").alias("n_values"), F.expr(f"approx_top_k(value, {most}, {tracked}) AS top")
-    )
-    listed = sketched.selectExpr(
-        "column_no", "inline(top) AS (frequent_value, approx_count)", "n_values"
-    )
-    return columns.named(listed.where(F.col("approx_count") >= cut_off * F.col("n_values")))
+    """Every value with at least ``min_share`` of its column, and none with under half of that."""
+    sketched = frequent_items(columns.values, "value", math.ceil(2 / min_share), "column_no")
+    listed = sketched.toDF("column_no", "frequent_value", "approx_count", "n_values")
+    # Half-way between the two bounds, which leaves room for the sketch's error on either side.
+    return columns.named(listed.where(F.col("approx_count") >= 0.75 * min_share * F.col("n_values")))

@@ -24,12 +24,15 @@ from einklang.storage.scratch import materialize
 
 # The chance that a pair exactly at the threshold is found. More similar pairs fare better.
 RECALL_AT_THRESHOLD = 0.99
-# A generous guess at the similarity of unrelated texts, from which the band length follows.
-BACKGROUND_SIMILARITY = 0.15
+# A guess at the similarity of unrelated texts, from which the first band length follows.
+BACKGROUND_SIMILARITY = 0.12
+# Bands are lengthened while a text meets more than this many others in an average bucket.
+MAX_MEETINGS_PER_BUCKET = 500
+MAX_BAND_LENGTH = 24
 # A larger bucket is cut into tiles of this many members a side, which different tasks work on.
 TILE_SIDE = 1_000
 
-_BITMAP_WORDS = 4
+_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +49,7 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     texts = rows.groupBy("text").agg(F.count("*").alias("copies"))
     texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
 
-    candidates = _candidates(texts, threshold)
+    candidates = _candidates(_bucket_members(texts, threshold), threshold)
     for side in ("one", "other"):
         named = texts.selectExpr(f"text_no AS {side}_no", f"text AS {side}_text")
         candidates = candidates.join(named, f"{side}_no")
@@ -64,31 +67,42 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def banding(n_texts: int, threshold: float) -> tuple[int, int]:
-    """How many bands of how many hashes keep chance meetings at about one per text and band."""
-    length = max(4, math.ceil(math.log(max(n_texts, 1)) / -math.log(BACKGROUND_SIMILARITY)))
-    if threshold >= 1:
-        return 1, length
-    return math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(1 - threshold**length)), length
+def bands_needed(length: int, threshold: float) -> int:
+    """How many bands of this many hashes it takes to reach ``RECALL_AT_THRESHOLD``."""
+    miss = 1 - threshold**length
+    return math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(miss)) if miss else 1
 
 
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+def _bucket_members(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text's sketch once per bucket that it shares, with the bucket's ``n_strips``.
+
+    If many texts have a large part in common, short bands crowd them into a few buckets. Longer
+    bands pull them apart, and more of them keep the recall the same.
+    """
+    n_texts = max(texts.count(), 1)
+    shortest = max(4, math.ceil(math.log(n_texts) / -math.log(BACKGROUND_SIMILARITY)))
+    schema = ", ".join(f"{name} BIGINT" for name in ("text_no", "n_trigrams", *_BITMAP_WORDS))
+    for length in range(shortest, max(shortest, MAX_BAND_LENGTH) + 1, 3):
+        bands = bands_needed(length, threshold)
+        sketches = spread(texts.select("text_no", "text")).mapInArrow(
+            partial(_sketch, bands=bands, length=length), f"{schema}, buckets ARRAY<BIGINT>"
+        )
+        sketches = materialize(sketches, "sketches")
+        # Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle.
+        members = sketches.selectExpr("text_no", "explode(buckets) AS bucket")
+        shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
+        (meetings,) = shared.selectExpr("coalesce(sum(count * (count - 1D)), 0)").first()
+        if meetings <= MAX_MEETINGS_PER_BUCKET * n_texts * bands:
+            break
+    strips = shared.selectExpr("bucket", f"ceil(count / {TILE_SIDE}) AS n_strips")
+    members = lookup(members, strips, ["bucket"], "inner").join(sketches.drop("buckets"), "text_no")
+    return materialize(members, "members")
+
+
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs ``one_no`` and ``other_no`` that share a bucket and pass the bitmaps."""
-    bands, length = banding(texts.count(), threshold)
-    words = [f"bits_{word}" for word in range(_BITMAP_WORDS)]
-    schema = ", ".join(f"{name} BIGINT" for name in ("text_no", "n_trigrams", *words))
-    sketches = spread(texts.select("text_no", "text")).mapInArrow(
-        partial(_sketch, bands=bands, length=length), f"{schema}, buckets ARRAY<BIGINT>"
-    )
-    sketches = materialize(sketches, "sketches")
-    # Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle.
-    members = sketches.selectExpr("text_no", "explode(buckets) AS bucket")
-    shared = members.groupBy("bucket").count().where("count > 1")
-    shared = materialize(shared.selectExpr("bucket", f"ceil(count / {TILE_SIDE}) AS n_strips"), "buckets")
-    members = lookup(members, shared, ["bucket"], "inner").join(sketches.drop("buckets"), "text_no")
-    members = materialize(members.withColumn("strip", F.expr("pmod(xxhash64(text_no), n_strips)")), "members")
-
-    member = F.struct("text_no", "n_trigrams", *words)
+    members = members.withColumn("strip", F.expr("pmod(xxhash64(text_no), n_strips)"))
+    member = F.struct("text_no", "n_trigrams", *_BITMAP_WORDS)
     ones = members.select(
         "bucket",
         F.col("strip").alias("row"),
@@ -101,7 +115,7 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
         F.col("strip").alias("column"),
         member.alias("other"),
     )
-    differing_bits = " + ".join(f"bit_count(one.{word} ^ other.{word})" for word in words)
+    differing_bits = " + ".join(f"bit_count(one.{word} ^ other.{word})" for word in _BITMAP_WORDS)
     allowed = f"(one.n_trigrams + other.n_trigrams) * {(1 - threshold) / (1 + threshold)}D"
     return (
         ones.join(others, ["bucket", "row", "column"])
@@ -120,10 +134,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], bands: int, length: int) -> Itera
     for batch in batches:
         hashes, starts, counts = _trigram_hashes(batch.column("text").to_pylist())
         columns = {"text_no": batch.column("text_no"), "n_trigrams": counts}
-        bit, word_of = np.uint64(1) << (hashes % 64), hashes // 64 % _BITMAP_WORDS
-        for word in range(_BITMAP_WORDS):
-            bits = np.bitwise_or.reduceat(bit * (word_of == word), starts)
-            columns[f"bits_{word}"] = bits.view(np.int64)
+        bit, word_no = np.uint64(1) << (hashes % 64), hashes // 64 % len(_BITMAP_WORDS)
+        for number, word in enumerate(_BITMAP_WORDS):
+            columns[word] = np.bitwise_or.reduceat(bit * (word_no == number), starts).view(np.int64)
 
         short = (hashes >> 32).astype(np.uint32)
         buckets = np.repeat(np.arange(bands, dtype=np.uint64)[:, None] << 32, len(starts), axis=1)

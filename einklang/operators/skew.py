@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # An input this small is no burden even if one task gets all of it.
@@ -13,6 +13,8 @@ ONE_TASK_BYTES = 16 * 2**20
 MIN_HOT_ROWS = 10_000
 # The heaviest keys are split; whatever ranks below holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# The most sketches of one group that the last step of an aggregation has to merge.
+MAX_LANES = 1_000
 
 _SPREAD_FROM_BYTES = 2**18
 _SPLIT_BYTES = 32 * 2**20
@@ -46,19 +48,44 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def group_in_lanes(rows: DataFrame, *key: str) -> GroupedData:
+    """Group by the key and by a share of the tasks, as the first of two steps of an aggregation.
+
+    With few keys and bulky partial results such as sketches, a single step would leave one task to
+    merge what a million others have produced.
+    """
+    lanes = min(MAX_LANES, shuffle_partitions(rows))
+    return rows.withColumn("_lane", F.spark_partition_id() % lanes).groupBy(*key, "_lane")
+
+
+def frequent_items(rows: DataFrame, item: str, most: int, *key: str) -> DataFrame:
+    """Per key, the ``most`` frequent values as ``item`` and ``count``, with the ``total`` of rows.
+
+    Only sketches are shuffled. A count is off by less than ``total / (5 * most)``.
+    """
+    counters = 20 * most
+    lanes = group_in_lanes(rows, *key).agg(
+        F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate({item}, {counters}) AS sketch")
+    )
+    # Combining fails in a task without rows, which cannot happen as long as there is a grouping.
+    merged = lanes.groupBy(*key, F.lit(True)).agg(
+        F.expr("sum(total) AS total"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most}) AS top"),
+    )
+    return merged.select(*key, F.inline("top"), "total")
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the keys that would overload a task; None if there are none.
 
-    The keys are found by a frequent-items sketch in one pass over the key columns, without
-    shuffling them. Null counts as a key.
+    Finding them takes one pass over the key columns. Null counts as a key.
     """
     if scanned_bytes(rows) <= ONE_TASK_BYTES:
         return None
     key_hash = F.xxhash64(*key)
-    heaviest = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})")
-    total, counted = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), heaviest).first()
-    limit = max(MIN_HOT_ROWS, total / (2 * shuffle_partitions(rows)))
-    hot = [item for item, count in counted if count >= limit]
+    counted = frequent_items(rows.select(key_hash.alias("key_hash")), "key_hash", MAX_HOT_KEYS)
+    limit = f"greatest({MIN_HOT_ROWS}, total / {2 * shuffle_partitions(rows)})"
+    hot = [row.item for row in counted.where(f"count >= {limit}").collect()]
     return key_hash.isin(hot) if hot else None
 
 

@@ -75,4 +75,4 @@ def header_drift(spark: SparkSession, data: str) -> DataFrame:
             )
         )
 
-    return union_by_name(layouts(feed) for feed in feeds_of(CORE) + feeds_of(PARTNER))
+    return union_by_name(layouts(feed) for feed in feeds_of(CORE, PARTNER))

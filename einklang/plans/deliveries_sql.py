@@ -53,5 +53,5 @@ HEADER_DRIFT = sql.union_all(
                [t FOR t IN header IF NOT list_contains(expected, t)] AS unknown_titles,
                places != list_sort(places) AS reordered
         FROM placed"""
-    for feed in feeds_of(feeds.CORE) + feeds_of(feeds.PARTNER)
+    for feed in feeds_of(feeds.CORE, feeds.PARTNER)
 )

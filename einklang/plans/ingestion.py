@@ -18,6 +18,7 @@ from einklang.plans.staging import publish_staging_view
 from einklang.session import concurrently
 from einklang.sources.deliveries import FILE_NAME, dataset_of, parse, require_files
 from einklang.sources.inputs import CATALOG, read_deliveries
+from einklang.storage.releases import Release
 from einklang.storage.warehouse import Warehouse
 
 
@@ -42,7 +43,7 @@ def refresh(warehouse: Warehouse, loads: Sequence[Feed], delivered: DataFrame) -
     """
     tables = {feed: warehouse.table(f"raw/{feed.table}") for feed in loads}
 
-    def load(feed: Feed):
+    def load(feed: Feed) -> Release:
         require_files(feed, delivered)
         return tables[feed].prepare(parse(feed, delivered).drop("record_no", "outcome"))
 
@@ -142,8 +143,7 @@ def ingest_all_sources(
     sources: Sequence[str] = SOURCES,
 ) -> DataFrame:
     """Land some or all sources, refresh their raw tables and count the rows and files of each."""
-    loads = [feed for source in sources for feed in feeds_of(source)]
-    tables = ingest(spark, data, warehouse or Warehouse.temporary(spark), loads)
+    tables = ingest(spark, data, warehouse or Warehouse.temporary(spark), feeds_of(*sources))
     return union_by_name(
         spark.table(table).agg(
             F.lit(feed.table).alias("table_name"),

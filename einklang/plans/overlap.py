@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from einklang import feeds
@@ -13,6 +13,7 @@ from einklang.feeds import Feed
 from einklang.jobs import job
 from einklang.operators.cleaning import current_customers
 from einklang.operators.matching import IDENTITY, IDENTITY_FIELDS, identities
+from einklang.operators.skew import group_in_lanes
 from einklang.sources.inputs import read_raw, read_table
 from einklang.storage.warehouse import Warehouse
 
@@ -97,15 +98,16 @@ def migration_gap(spark: SparkSession, data: str) -> DataFrame:
 @job
 def approx_source_overlap(spark: SparkSession, data: str) -> DataFrame:
     """Estimate from theta sketches how many persons each two sources share."""
-    identity = F.xxhash64(*IDENTITY)
-    sketches = _identities(spark, data, feeds.CUSTOMER_FEEDS).agg(
+    sketch = F.theta_sketch_agg(F.xxhash64(*IDENTITY), OVERLAP_SKETCH_BITS).alias("sketch")
+    lanes = group_in_lanes(_identities(spark, data, feeds.CUSTOMER_FEEDS), "source").agg(sketch)
+    sketches = lanes.agg(
         *(
-            F.theta_sketch_agg(F.when(F.col("source") == s, identity), OVERLAP_SKETCH_BITS).alias(s)
+            F.theta_union_agg(F.when(F.col("source") == s, F.col("sketch")), OVERLAP_SKETCH_BITS).alias(s)
             for s in feeds.SOURCES
         )
     )
 
-    def overlap(left: str, right: str):
+    def overlap(left: str, right: str) -> Column:
         sizes = [F.theta_sketch_estimate(source) for source in (left, right)]
         shared = F.theta_sketch_estimate(F.theta_intersection(left, right))
         return F.struct(

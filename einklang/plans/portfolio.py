@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from einklang.feeds import CONTRACT_FEEDS, CUSTOMER_FEEDS
+from einklang.feeds import CONTRACT_FEEDS, CUSTOMER_FEEDS, Feed
 from einklang.functions.conversions import MONEY, MONEY_TOTAL
 from einklang.jobs import job
 from einklang.operators.cleaning import (
@@ -15,7 +17,7 @@ from einklang.operators.cleaning import (
     identified,
 )
 from einklang.operators.frames import union_by_name
-from einklang.operators.skew import lookup
+from einklang.operators.skew import group_in_lanes, lookup
 from einklang.operators.staging import stage_all
 from einklang.sources.inputs import read_raw
 
@@ -133,11 +135,14 @@ def approx_amount_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """
     contracts = current_contracts(read_raw(spark, data, CONTRACT_FEEDS), ["category", "amount"])
     cents = (F.col("amount") * 100).cast("bigint")
+    lanes = group_in_lanes(contracts, "source", "category").agg(
+        F.count("amount").alias("n"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
     sketches = (
-        contracts.groupBy("source", "category")
+        lanes.groupBy("source", "category")
         .agg(
-            F.count("amount").alias("n_amounts"),
-            F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.sum("n").alias("n_amounts"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         .where("n_amounts > 0")
         .fillna(UNKNOWN, ["category"])
@@ -158,7 +163,7 @@ def approx_amount_quantiles(spark: SparkSession, data: str) -> DataFrame:
 def _customers_and_holdings(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     """The ids in all delivered customer rows, and those in all delivered contract rows."""
 
-    def staged(of_feeds) -> DataFrame:
+    def staged(of_feeds: Iterable[Feed]) -> DataFrame:
         raw = read_raw(spark, data, of_feeds)
         return stage_all({feed: identified(feed, rows) for feed, rows in raw.items()})
 

@@ -56,7 +56,7 @@ def schema_match_scores(spark: SparkSession, data: str) -> DataFrame:
 @job
 def schema_match(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Propose a canonical field for each CRM and partner column, and store that for review."""
-    proposals = propose_fields(raw_column_pairs(spark, data).by_all_evidence())
+    proposals = propose_fields(raw_column_pairs(spark, data).by_spelling())
     return (warehouse or Warehouse.temporary(spark)).table("mapping/proposals").replace(proposals)
 
 

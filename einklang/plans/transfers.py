@@ -13,7 +13,7 @@ from einklang.operators.frames import union_by_name
 from einklang.sources.bulk import read_csv_export, read_json_lines
 from einklang.sources.headers import rejection
 from einklang.sources.inputs import read_raw
-from einklang.sources.jdbc import refresh_database_table
+from einklang.sources.jdbc import read_database_table, refresh_database_table
 from einklang.storage.warehouse import Warehouse
 
 
@@ -25,16 +25,23 @@ def load_full_exports(
 
     The CRM's exports are JSON Lines, the others' CSV. Files are chosen by their feed's prefix.
     """
-    loaded = {}
-    for feed in (feed for source in sources for feed in feeds_of(source)):
+    exports = {}
+    for feed in feeds_of(*sources):
         read = read_json_lines if feed.source == CRM else read_csv_export
-        rows = read(spark, f"{data}/{feed.source}/{feed.file_prefix}*", feed)
-        # The table gets the columns that deliveries need, so that they can refresh it later.
-        position = ["int(NULL) AS page_no", "int(NULL) AS row_no"] if feed.printed_titles else []
-        rows = rows.selectExpr("*", *position, rejection("string(NULL)", "string(NULL)"))
-        loaded[feed] = warehouse.table(f"raw/{feed.table}").replace(rows)
-        warehouse.expose("raw", feed.table)
-    return _row_counts(loaded)
+        exports[feed] = read(spark, f"{data}/{feed.source}/{feed.file_prefix}*", feed)
+    return _store(warehouse, exports)
+
+
+@job
+def copy_from_database(
+    spark: SparkSession, data: str, warehouse: Warehouse, sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """Refresh raw tables from those of a relational database, whose JDBC URL is ``data``."""
+    copies = {}
+    for feed in feeds_of(*sources):
+        rows = read_database_table(spark, data, feed.table)
+        copies[feed] = rows.toDF(*feed.raw_names(rows.columns))
+    return _store(warehouse, copies)
 
 
 @job
@@ -42,12 +49,26 @@ def copy_to_database(
     spark: SparkSession, data: str, jdbc_url: str, sources: Sequence[str] = SOURCES
 ) -> DataFrame:
     """Refresh the raw tables in a relational database, for tools that work on them there."""
-    raw = read_raw(spark, data, [feed for source in sources for feed in feeds_of(source)])
+    raw = read_raw(spark, data, feeds_of(*sources))
     for feed, rows in raw.items():
         refresh_database_table(rows, jdbc_url, feed.table)
     return _row_counts(raw)
 
 
+def _store(warehouse: Warehouse, raw: RawTables) -> DataFrame:
+    """Replace raw tables, giving them the columns that a later refresh from deliveries needs."""
+    stored = {}
+    for feed, rows in raw.items():
+        lineage = {"source_file": "string"}
+        if feed.printed_titles:
+            lineage |= {"page_no": "int", "row_no": "int"}
+        absent = [f"{kind}(NULL) AS {name}" for name, kind in lineage.items() if name not in rows.columns]
+        complete = rows.selectExpr("*", *absent).selectExpr("*", rejection("string(NULL)", "string(NULL)"))
+        stored[feed] = warehouse.table(f"raw/{feed.table}").replace(complete)
+        warehouse.expose("raw", feed.table)
+    return _row_counts(stored)
+
+
 def _row_counts(raw: RawTables) -> DataFrame:
     return union_by_name(
         rows.agg(F.lit(feed.table).alias("table_name"), F.count("*").alias("n_rows"))

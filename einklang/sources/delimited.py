@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from einklang.feeds import Feed
 from einklang.functions.missing import null_if_missing
-from einklang.functions.sql import literal
+from einklang.functions.sql import computed_once, literal
 from einklang.sources.headers import NOT_UTF_8, bind, layout
 
 # RFC 4180 with ';'. Possessive quantifiers keep matching linear and off the stack for any length.
@@ -40,7 +40,7 @@ def fields_of(record: str) -> str:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Files as ``source_file``, ``content`` and ``header``, which is null for an empty file."""
-    first = f"nullif(regexp_extract(content, {_RECORD}, 1), '') AS first_record"
+    first = computed_once(f"nullif(regexp_extract(content, {_RECORD}, 1), '')", "first_record")
     return files.selectExpr("file_name AS source_file", "content", first).selectExpr(
         "source_file", "content", f"{fields_of('first_record')} AS header"
     )

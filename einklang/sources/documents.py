@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from einklang.feeds import Feed
-from einklang.functions.sql import literal, literals, quote
+from einklang.functions.sql import computed_once, literal, literals, quote
 from einklang.sources.headers import LOADED, NOT_UTF_8, REFUSED, rejection
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_documents(feed: Feed, files: DataFrame) -> DataFrame:
@@ -23,12 +18,12 @@ def parse_documents(feed: Feed, files: DataFrame) -> DataFrame:
     name, or has a record with an undeclared key. Texts stay as they are; a numeric column takes
     JSON numbers only. Works on streams too.
     """
-    parsed = files.select(F.col("file_name").alias("source_file"), "content", _parsed(feed))
+    parsed = files.selectExpr("file_name AS source_file", "content", computed_once(_parsed(feed), "parsed"))
     checked = parsed.selectExpr(
         "source_file",
         "content",
         "parsed.complete AND size(parsed.documents) = 1 AS well_formed",
-        "parsed.unreadable IS NULL AS well_typed",
+        "parsed._corrupt_record IS NULL AS well_typed",
         f"get(parsed.documents, 0).{quote(feed.dataset)} AS records",
     ).selectExpr("source_file", "content", "records", _refusal(feed))
     records = checked.selectExpr(
@@ -45,17 +40,17 @@ def parse_documents(feed: Feed, files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(feed: Feed) -> Column:
-    """The content parsed inside an envelope, which exposes any text after the document's end.
+def _parsed(feed: Feed) -> str:
+    """SQL for the content parsed inside an envelope, which exposes any text after the document's end.
 
     Records are read as maps so that undeclared keys show. Their values are variants where numbers
     have to be told from texts.
     """
     record = f"MAP<STRING, {'VARIANT' if feed.numeric else 'STRING'}>"
     document = f"STRUCT<{quote(feed.dataset)}: ARRAY<{record}>>"
-    schema = f"documents ARRAY<{document}>, complete BOOLEAN, unreadable STRING"
-    envelope = F.concat(F.lit('{"documents": ['), "content", F.lit('], "complete": true}'))
-    return F.from_json(envelope, schema, _STANDARD_JSON).alias("parsed")
+    schema = f"documents ARRAY<{document}>, complete BOOLEAN, _corrupt_record STRING"
+    envelope = """concat('{"documents": [', content, '], "complete": true}')"""
+    return f"from_json({envelope}, {literal(schema)}, {_STANDARD_JSON})"
 
 
 def _refusal(feed: Feed) -> str:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How many tasks talk to the database at once.
+CONNECTIONS = 16
+
 
 def key_ranges(column: str, borders: Sequence[str]) -> list[str]:
     """Conditions that cut a table at ascending text borders, every row meeting exactly one."""
@@ -20,27 +23,18 @@ def key_ranges(column: str, borders: Sequence[str]) -> list[str]:
     ]
 
 
-def read_database_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    ranges: Sequence[str],
-    properties: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """A database table, read by one task for each of the :func:`key_ranges`."""
-    return spark.read.jdbc(url, table, predicates=list(ranges), properties=dict(properties or {}))
-
-
-def refresh_database_table(
-    rows: DataFrame,
-    url: str,
-    table: str,
-    properties: Mapping[str, str] | None = None,
-    connections: int = 16,
-) -> None:
+def read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """A table, read in parallel in ranges of its first column that the database works out."""
+    key = '"' + spark.read.jdbc(url, table).columns[0].replace('"', '""') + '"'
+    parts = f"SELECT {key} AS id, ntile({CONNECTIONS}) OVER (ORDER BY {key}) AS part FROM {table}"
+    starts = f"(SELECT part, min(id) AS id FROM ({parts}) parts GROUP BY part) starts"
+    borders = [border for _, border in sorted(spark.read.jdbc(url, starts).dropna().collect())]
+    return spark.read.jdbc(url, table, predicates=key_ranges(key, borders[1:]))
+
+
+def refresh_database_table(rows: DataFrame, url: str, table: str) -> None:
     """Replace a database table's rows but keep the table, so that views on it survive.
 
     Unlike a warehouse table's refresh this is not atomic: each task commits by itself.
     """
-    writer = rows.write.options(truncate=True, numPartitions=connections)
-    writer.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
+    rows.write.options(truncate=True, numPartitions=CONNECTIONS).jdbc(url, table, mode="overwrite")

@@ -19,10 +19,11 @@ from einklang.storage.folders import Folder
 
 
 class Release(NamedTuple):
-    """The folders that make up one state of an output, and the DDL of its rows if it has any."""
+    """The folders that make up one state of an output and, for a table, its schema DDL and key."""
 
     folders: Sequence[str]
     schema: str | None = None
+    key: Sequence[str] = ()
 
 
 class Releases:
@@ -40,7 +41,7 @@ class Releases:
     def publish(self, release: Release) -> None:
         """Make a completely written release the current one."""
         names = [folder.rpartition("/")[2] for folder in release.folders]
-        note = json.dumps({"folders": names, "schema": release.schema})
+        note = json.dumps(release._replace(folders=names)._asdict())
         self._notes.add_text(f"{self._last_number() + 1:08d}.json", note)
 
     @contextmanager
@@ -59,8 +60,8 @@ class Releases:
         number = self._last_number()
         if not number:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
-        note = json.loads(self._notes.read_text(f"{number:08d}.json"))
-        return Release([f"{self.path}/{name}" for name in note["folders"]], note["schema"])
+        noted = Release(**json.loads(self._notes.read_text(f"{number:08d}.json")))
+        return noted._replace(folders=[f"{self.path}/{name}" for name in noted.folders])
 
     def current_folder(self) -> str:
         """The folder last filled through :meth:`publishing`."""

@@ -25,9 +25,9 @@ _QUARANTINED = "quarantined=true"
 class Table:
     """A table whose every change shows whole or not at all.
 
-    The first write fixes the schema; later ones are matched to it by name. Written rows may carry
-    a struct column ``rejection``. Those where it is set go to the table's quarantine in the same
-    pass, so a load and its rejects always belong together.
+    The first write fixes the schema and the key; later rows are matched to it by name. Written rows
+    may carry a struct column ``rejection``. Those where it is set go to the table's quarantine in
+    the same pass, so a load and its rejects always belong together.
 
     An upsert writes only the changed rows, and reading hides the rows they replace. The table is
     rewritten in one piece once ``MAX_PENDING_UPSERTS`` have piled up.
@@ -35,8 +35,13 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
-        self.key = list(key)
         self.releases = Releases(spark, path)
+        self._first_key = key
+
+    @property
+    def key(self) -> list[str]:
+        """The columns by which an upsert replaces rows."""
+        return list(self.releases.current().key if self.exists() else self._first_key)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -51,7 +56,7 @@ class Table:
         return self._rows(self.releases.current(), _QUARANTINED).select(f"{REJECTION}.*")
 
     def location(self) -> str:
-        """A plain Parquet folder with exactly the current rows, for catalogs and other tools."""
+        """Compact the table and return the plain Parquet folder of its rows, for other tools."""
         self.compact()
         return f"{self.releases.current_folder()}/{_ACCEPTED}"
 
@@ -67,7 +72,7 @@ class Table:
             rows.write.parquet(f"{folder}/{_ACCEPTED}")
         for part in (_ACCEPTED, _QUARANTINED):
             Folder(self.spark, f"{folder}/{part}").create()
-        return Release([folder], rows.schema.toNullable().toDDL())
+        return Release([folder], rows.schema.toNullable().toDDL(), self.key)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and return the new ones as stored."""
@@ -94,11 +99,11 @@ class Table:
 
         Merging is therefore indifferent to the sequence of calls and to repeats.
         """
-        contenders = rows.withColumn("_given", F.lit(True))
+        key, contenders = self.key, rows.withColumn("_given", F.lit(True))
         if self.exists():
-            rivals = self.read().join(rows.select(*self.key).distinct(), self.key, "left_semi")
+            rivals = self.read().join(rows.select(*key).distinct(), key, "left_semi")
             contenders = contenders.unionByName(rivals.withColumn("_given", F.lit(False)))
-        self.upsert(latest(contenders, self.key, [*order, "_given"]).where("_given").drop("_given"))
+        self.upsert(latest(contenders, key, [*order, "_given"]).where("_given").drop("_given"))
 
     def compact(self) -> None:
         """Fold pending upserts into one folder, so that reading needs no join."""
@@ -124,11 +129,11 @@ class Table:
             )
 
         last = len(release.folders) - 1
-        if not (last and self.key):
+        if not (last and release.key):
             return scan(release.folders, *parts)
         upserted = numbered(range(1, last + 1), _ACCEPTED, _QUARANTINED)
-        last_writes = upserted.groupBy(*self.key).agg(F.max("_write").alias("_last_write"))
-        earlier = lookup(numbered(range(last), *parts), last_writes, self.key)
+        last_writes = upserted.groupBy(*release.key).agg(F.max("_write").alias("_last_write"))
+        earlier = lookup(numbered(range(last), *parts), last_writes, release.key)
         newest = scan(release.folders[last:], *parts)
         kept = earlier.where("_write >= coalesce(_last_write, 0)")
         return newest.union(kept.select(*map(quote, newest.columns)))

@@ -40,7 +40,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        """A table, whether or not it has been written. Upserted tables need their key."""
+        """A table, whether or not it has been written. The key matters only for a new one."""
         return Table(self.spark, self.path(name), key)
 
     def releases(self, name: str) -> Releases:

@@ -16,7 +16,7 @@ from einklang.operators.staging import staging_select
 from einklang.sources.deliveries import DELIVERY_TABLES, files_of, parse
 from einklang.sources.inputs import read_stream
 from einklang.storage.warehouse import Warehouse
-from einklang.streaming.runs import drain, maintain
+from einklang.streaming.runs import drain, maintain, maintain_summary
 
 # The business date that delivery day numbers count from.
 DAY_ZERO = date(2026, 2, 28)
@@ -86,4 +86,4 @@ def stream_delivery_monitor(spark: SparkSession, data: str, warehouse: Warehouse
         )
     )
     report = (warehouse or Warehouse.temporary(spark)).table("monitoring/deliveries")
-    return maintain(report, days, report.replace, "complete")
+    return maintain_summary(report, days)

@@ -5,27 +5,52 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from einklang.storage.tables import Table
 
+SUMMARY_STATE_STORES = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what is new since the checkpoint, then stop."""
-    resumable = writer.option("checkpointLocation", checkpoint)
-    resumable.trigger(availableNow=True).start().awaitTermination()
+    _start(writer, checkpoint).awaitTermination()
 
 
-def maintain(
-    output: Table, stream: DataFrame, update: Callable[[DataFrame], object], mode: str = "append"
-) -> DataFrame:
+def maintain(output: Table, stream: DataFrame, update: Callable[[DataFrame], object]) -> DataFrame:
     """Keep a table up to date by calling ``update`` for each micro-batch, and return its rows.
 
     After a stop, Spark hands over the unfinished batch again, so ``update`` must be idempotent.
-    The checkpoint lives inside the table's folder, as neither makes sense without the other.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: update(batch))
-    drain(writer, f"{output.releases.path}/_checkpoint")
+    drain(stream.writeStream.foreachBatch(lambda batch, _: update(batch)), _checkpoint(output))
     if not output.exists():
         update(output.spark.createDataFrame([], stream.schema))
     return output.read()
+
+
+def maintain_summary(output: Table, totals: DataFrame) -> DataFrame:
+    """Replace a table by a streaming aggregation of few groups after each batch, and return it."""
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: output.replace(rows))
+    # A stream keeps one state store per shuffle partition that the session had when it started.
+    settings = output.spark.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, SUMMARY_STATE_STORES)
+    try:
+        query = _start(writer, _checkpoint(output))
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
+    if not output.exists():
+        output.replace(output.spark.createDataFrame([], totals.schema))
+    return output.read()
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _checkpoint(output: Table) -> str:
+    """It lives inside the table's folder, as neither makes sense without the other."""
+    return f"{output.releases.path}/_checkpoint"

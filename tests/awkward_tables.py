@@ -143,7 +143,7 @@ def _raw_rows(chance: random.Random, feed: Feed) -> list[tuple]:
 
 
 def _layouts(chance: random.Random, feed: Feed) -> list[list[list]]:
-    """Tables, header first, in every layout that a load has to judge."""
+    """Tables, header first, in every layout that a load has to handle."""
     titles = list(feed.titles)
 
     def table() -> list[list]:

@@ -6,8 +6,9 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from einklang import feeds
 from einklang.plans import ingestion, staging, transfers, updates, updates_sql
@@ -74,6 +75,17 @@ def test_full_exports_and_deliveries_refresh_the_same_tables(spark, warehouse, t
     assert_same_rows(ingestion.ingest_a_customers(spark, dropped, warehouse), from_export)
 
 
+def test_copying_from_a_database_reads_every_row_once(spark, warehouse, awkward, monkeypatch):
+    def answer_from_files(_reader, _url, table, predicates=("true",)):
+        parts = [sql_result(f"SELECT * FROM {table} WHERE {where}", awkward) for where in predicates]
+        return spark.createDataFrame(pa.concat_tables(parts))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer_from_files)
+    transfers.copy_from_database(spark, "jdbc:none", warehouse, ["source_c"])
+    copied = warehouse.table("raw/raw_source_c_customers").read().drop("page_no", "row_no")
+    assert_same_rows(copied, sql_result("FROM raw_source_c_customers", awkward))
+
+
 def test_copying_to_a_database_overwrites_each_raw_table(spark, small, monkeypatch):
     written = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *place, mode, **__: written.append((*place, mode)))

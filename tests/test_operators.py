@@ -14,7 +14,7 @@ from einklang.operators.components import NotConvergedError, connected_component
 from einklang.operators.frames import constant_table
 from einklang.operators.numbering import assign_batches, number_rows
 from einklang.operators.profiling import TextColumns, value_overlap
-from einklang.operators.skew import lookup
+from einklang.operators.skew import hot_key_test, lookup
 from einklang.operators.versions import history
 from tests.support import assert_same_rows, rows_of
 
@@ -36,6 +36,10 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how):
     assert_same_rows(lookup(facts, dimension, ["k"], how), facts.join(dimension, "k", how))
 
 
+def test_looking_for_hot_keys_among_no_rows_finds_none(spark, as_if_large):
+    assert hot_key_test(spark.range(100).where("id * id < 0"), ["id"]) is None
+
+
 def test_a_lookup_spreads_identical_hot_rows_over_tasks(spark, as_if_large, separate_tasks):
     facts = spark.range(32_000, numPartitions=32).selectExpr("if(id % 10 > 0, 0, id) AS k")
     joined = lookup(facts, spark.range(32_000).selectExpr("id AS k", "id AS w"), ["k"])
@@ -145,9 +149,11 @@ def test_the_edit_join_misses_nothing_with_any_number_of_segments(spark, monkeyp
     assert_same_rows(edit_join.join_within_two_edits(left, right, ["g"]), expected)
 
 
-@pytest.mark.parametrize("tile_side", [1000, 3])
-def test_similar_texts_are_exact_and_nearly_complete(spark, monkeypatch, tile_side):
-    monkeypatch.setattr(similar_texts, "TILE_SIDE", tile_side)
+@pytest.mark.parametrize("crowded", [False, True])
+def test_similar_texts_are_exact_and_nearly_complete(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(similar_texts, "TILE_SIDE", 3)
+        monkeypatch.setattr(similar_texts, "MAX_MEETINGS_PER_BUCKET", 3)
     chance = random.Random(5)
     stems = ["".join(chance.choices("abcdefghü😀 ", k=chance.choice([40, 60, 400]))) for _ in range(40)]
     texts = [mistyped(chance, stem, chance.randrange(3)) for stem in stems * 8]

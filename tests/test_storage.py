@@ -52,6 +52,7 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(warehouse
     table.upsert(rows(("a", 2), ("d", 2)))
     table.upsert(rows(("b", 3), ("d", 3), ("d", 3)))
     assert_same_rows(table.read(), [("a", 2), ("b", 3), ("c", 1), ("d", 3), ("d", 3)])
+    assert_same_rows(warehouse.table("t").read(), table.read())
     table.upsert(rows(("d", 4)))
     assert len(table.releases.current().folders) == 1
     assert len(table.releases.unused_folders()) == 4
