@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# An input this small is no burden even if one task gets all of it.
-ONE_TASK_BYTES = 16 * 2**20
+from einklang.functions.sql import quote
+
 # A key with fewer rows than this is not worth splitting.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 # The heaviest keys are split; whatever ranks below holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # The most sketches of one group that the last step of an aggregation has to merge.
@@ -28,8 +28,13 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will broadcast these rows in a join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_limit(rows)
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the input is no larger than what Spark is willing to hand to every task."""
+    return scanned_bytes(rows) <= _broadcast_limit(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -80,7 +85,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
     Finding them takes one pass over the key columns. Null counts as a key.
     """
-    if scanned_bytes(rows) <= ONE_TASK_BYTES:
+    if fits_one_task(rows):
         return None
     key_hash = F.xxhash64(*key)
     counted = frequent_items(rows.select(key_hash.alias("key_hash")), "key_hash", MAX_HOT_KEYS)
@@ -114,14 +119,20 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     probe = facts if keys_like is None else keys_like
-    harmless = scanned_bytes(probe) <= ONE_TASK_BYTES or is_broadcast(dimension)
+    harmless = fits_one_task(probe) or is_broadcast(dimension)
     is_hot = None if harmless else hot_key_test(probe, key)
     if is_hot is None:
         return facts.join(dimension, list(key), how)
     salts = 4 * shuffle_partitions(facts)
     # The partition number separates even identical rows and is the same when a task is retried.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    another_column = [quote(name) for name in facts.columns if name not in key][:1]
+    mixed = F.hash(F.spark_partition_id(), *another_column)
+    salt = F.when(is_hot, F.pmod(mixed, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt)
     copied = dimension.withColumn("_salt", every_salt)
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -53,13 +53,17 @@ def labelled_records(spark: SparkSession, data: str) -> DataFrame:
 @job
 def blocking_evaluation(spark: SparkSession, data: str) -> DataFrame:
     """Measure how many true pairs each blocking key finds and how many false ones it brings."""
-    selections = {name: f"array_contains(key_types, '{name}')" for name in BLOCKING.keys}
-    rows = [
-        f"""named_struct('key_type', '{name}', 'n_candidates', {_pairs(selected)},
-            'n_found', {_pairs(f"{selected} AND is_true")}, 'n_true', sum(n_true))"""
-        for name, selected in {**selections, "any": "true"}.items()
-    ]
-    counts = _tally(spark, data, "key_types").selectExpr(f"inline(array({', '.join(rows)}))")
+    candidates, truth = _judged_candidates(spark, data)
+    counts = (
+        union_by_name([candidates, truth.withColumn("key_types", F.lit(BLOCKING.key_types))])
+        .withColumn("key_type", F.explode(F.array_append("key_types", "any")))
+        .groupBy("key_type")
+        .agg(
+            F.count("is_true").alias("n_candidates"),
+            F.count_if("is_true").alias("n_found"),
+            F.sum("n_true").alias("n_true"),
+        )
+    )
     return counts.selectExpr(
         "*",
         "try_divide(n_found, n_candidates) AS pair_precision",
@@ -70,15 +74,18 @@ def blocking_evaluation(spark: SparkSession, data: str) -> DataFrame:
 @job
 def threshold_sweep(spark: SparkSession, data: str) -> DataFrame:
     """Show precision, recall and F1 of the rule score at every possible cut-off."""
-    rows = []
-    for threshold in range(sum(matching.POINTS.values()) + 1):
-        right, wrong = (_pairs(f"score >= {threshold} AND is_true = {v}") for v in (True, False))
-        rows.append(
-            f"named_struct('threshold', {threshold}, 'tp', {right}, 'fp', {wrong},"
-            f" 'fn', sum(n_true) - {right})"
+    candidates, truth = _judged_candidates(spark, data, matching.SCORE_COLUMNS, [matching.rule_score()])
+    counts = (
+        union_by_name([candidates, truth.withColumn("score", F.lit(sum(matching.POINTS.values())))])
+        .withColumn("threshold", F.explode(F.sequence(F.lit(0), "score")))
+        .groupBy("threshold")
+        .agg(
+            F.count_if("is_true").alias("tp"),
+            F.count_if(~F.col("is_true")).alias("fp"),
+            (F.sum("n_true") - F.count_if("is_true")).alias("fn"),
         )
-    tally = _tally(spark, data, "score", matching.SCORE_COLUMNS, [matching.rule_score()])
-    return with_scores(tally.selectExpr(f"inline(array({', '.join(rows)}))"))
+    )
+    return with_scores(counts)
 
 
 @job
@@ -116,17 +123,14 @@ def schema_match_evaluation(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def _tally(
-    spark: SparkSession, data: str, by: str, carry: Sequence[str] = (), compare: Sequence[Column] = ()
-) -> DataFrame:
-    """The ``count`` of labelled candidates per ``by`` and ``is_true``, and a row with ``n_true``."""
+def _judged_candidates(
+    spark: SparkSession, data: str, carry: Sequence[str] = (), compare: Sequence[Column] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The candidate pairs of labelled records with ``is_true``, and one row with ``n_true``.
+
+    A report adds that row to each of its groups, which also keeps groups without candidates.
+    """
     records = labelled_records(spark, data)
     is_true = F.expr("left.master_id = right.master_id").alias("is_true")
     pairs = BLOCKING.pairs(with_fingerprints(records), ["master_id", *carry], [is_true, *compare])
-    counts = pairs.where("is_true IS NOT NULL").groupBy(by, "is_true").count()
-    return union_by_name([counts, count_true_pairs(records)])
-
-
-def _pairs(condition: str) -> str:
-    """SQL for the number of tallied pairs that meet a condition."""
-    return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
+    return pairs.where("is_true IS NOT NULL"), count_true_pairs(records)

@@ -2,7 +2,7 @@
 
 These are report printouts: every cell is a drawn box with text in a standard font. A small Python
 step unpacks each file into its pages' drawing instructions. Spark expressions then find the boxes
-and texts and rebuild the rows, page by page and without a shuffle, so this works on streams too.
+and texts and rebuild the rows, each page by itself, so this works on streams too.
 
 It is no general PDF reader. A file that is damaged, encrypted, or uses object streams or embedded
 fonts comes out as one page without a table, which the loads then refuse and quarantine.
@@ -40,12 +40,13 @@ def extract_tables(files: DataFrame) -> DataFrame:
 
     Rows are numbered from 1 on each page. A page without a table has row 0 with null cells.
     """
-    pages = spread(files.select("file_name", "content")).mapInArrow(
+    pages = files.select("file_name", "content").mapInArrow(
         _unpack, "source_file STRING, page_no INT, drawing STRING"
     )
     marks = f"regexp_extract_all(drawing, {literal(f'(?s){_BOX}|{_TEXT}')}, 0) AS marks"
     return (
-        pages.selectExpr("source_file", "page_no", marks)
+        spread(pages)
+        .selectExpr("source_file", "page_no", marks)
         .selectExpr("source_file", "page_no", f"{_boxes('marks')} AS boxes", f"{_texts('marks')} AS texts")
         .selectExpr("*", "sort_array(array_distinct(boxes.left)) AS column_edges")
         .selectExpr("source_file", "page_no", f"posexplode_outer({_table()}) AS (position, cells)")

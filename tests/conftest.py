@@ -59,7 +59,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths for large, skewed ones: salted and never broadcast."""
-    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
