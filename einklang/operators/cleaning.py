@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -80,15 +80,15 @@ def repair_customers(staged: DataFrame) -> DataFrame:
     return staged.selectExpr(*repaired).selectExpr(*known)
 
 
-def current_customers(raw: RawTables, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
+def current_customers(
+    raw: RawTables, fields: Sequence[str] = CUSTOMER_FIELDS, *, keep_copies: bool = False
+) -> DataFrame:
     """One repaired record per source and customer id, named by ``record_id``.
 
     Asking for fewer ``fields`` keeps the others out of scans and shuffles where that is possible.
+    A caller to whom repeats of a record do not matter saves a shuffle with ``keep_copies``.
     """
-    records = union_by_name(
-        _current(feed, rows, "customer_id", CUSTOMER_FIELDS, fields, repair_customers)
-        for feed, rows in raw.items()
-    )
+    records = union_by_name(_current(feed, rows, fields, keep_copies) for feed, rows in raw.items())
     return records.selectExpr(
         "concat(source, ':', customer_id) AS record_id",
         "source",
@@ -99,36 +99,33 @@ def current_customers(raw: RawTables, fields: Sequence[str] = CUSTOMER_FIELDS) -
 
 def current_contracts(raw: RawTables, fields: Sequence[str] = CONTRACT_FIELDS) -> DataFrame:
     """One canonical row per source and contract id, with the given ``fields``."""
-    contracts = union_by_name(
-        _current(feed, rows, "contract_id", CONTRACT_FIELDS, fields, lambda staged: staged)
-        for feed, rows in raw.items()
-    )
+    contracts = union_by_name(_current(feed, rows, fields) for feed, rows in raw.items())
     columns = _or_null(contracts, [*fields, "source_file"])
     return contracts.selectExpr("source", "contract_id", *columns)
 
 
-def _current(
-    feed: Feed,
-    raw: DataFrame,
-    key: str,
-    all_fields: Sequence[str],
-    wanted: Sequence[str],
-    repair: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _current(feed: Feed, raw: DataFrame, wanted: Sequence[str], keep_copies: bool = False) -> DataFrame:
     """The current version of each id, at the least cost that the kind of table allows.
 
     Rows that name their file were accumulated from deliveries, and the newest file wins. A table
     without file names is one export, where rows with the same id can only be copies.
     """
-    rows = identified(feed, raw)
-    if "source_file" in rows.columns:
-        versions = repair(rows.selectExpr(*staging_select(feed, [key, *all_fields]), "source_file"))
+    of_customers = feed.dataset == "customers"
+    key, all_fields = ("customer_id", CUSTOMER_FIELDS) if of_customers else ("contract_id", CONTRACT_FIELDS)
+
+    def cleaned(rows: DataFrame, fields: Sequence[str], *lineage: str) -> DataFrame:
+        staged = rows.selectExpr(*staging_select(feed, [key, *fields]), *lineage)
+        return repair_customers(staged) if of_customers else staged
+
+    records = identified(feed, raw)
+    if "source_file" in records.columns:
+        versions = cleaned(records, all_fields, "source_file")
         ties = [name for name in all_fields if name in versions.columns]
         return with_source(feed, latest(versions, [key], ["source_file", *ties]))
-    if not feed.unique_ids:
-        rows = rows.select(*dict.fromkeys(r.column for r in rules_of(feed, [key, *wanted])))
-        rows = rows.distinct()
-    return with_source(feed, repair(rows.selectExpr(*staging_select(feed, [key, *wanted]))))
+    records = records.select(*dict.fromkeys(rule.column for rule in rules_of(feed, [key, *wanted])))
+    if not (feed.unique_ids or keep_copies):
+        records = records.distinct()
+    return with_source(feed, cleaned(records, wanted))
 
 
 def _or_null(rows: DataFrame, names: Sequence[str]) -> list[str]:

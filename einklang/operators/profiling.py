@@ -88,14 +88,13 @@ def detected_types(columns: TextColumns) -> DataFrame:
         "digits": conversions.wholly_matches("value", "[0-9]+"),
         "german_amount": conversions.wholly_matches("value", conversions.GERMAN_AMOUNT),
     }
-    counts = (
-        columns.value_counts()
-        .groupBy("column_no")
-        .agg(
-            F.count("*").alias("n_distinct"),
-            F.sum("n").alias("n_values"),
-            *(F.expr(f"sum(if({fits}, n, 0)) AS n_{name}") for name, fits in formats.items()),
-        )
+    # A theta sketch counts exactly until it is full, so no value needs to be shuffled.
+    few_distinct = F.theta_sketch_agg(F.xxhash64("value"), (2 * MAX_CATEGORY_VALUES).bit_length())
+    flags = columns.values.selectExpr("*", *(f"{fits} AS is_{name}" for name, fits in formats.items()))
+    counts = flags.groupBy("column_no").agg(
+        F.theta_sketch_estimate(few_distinct).alias("n_distinct"),
+        F.count("*").alias("n_values"),
+        *(F.count_if(f"is_{name}").alias(f"n_{name}") for name in formats),
     )
     prevailing = " ".join(
         f"WHEN 100 * n_{name} >= {MIN_TYPE_PERCENT} * n_values THEN '{name}'" for name in formats

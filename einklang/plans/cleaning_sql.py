@@ -16,33 +16,41 @@ def _repaired(text: str) -> str:
     return f"coalesce(CASE WHEN {latin_1} THEN {decoded} END, {text})"
 
 
-_TEXTS = ("last_name", "first_name", "street", "postal_code", "city", "email")
+def _customer_versions(staged: str) -> str:
+    texts = ("last_name", "first_name", "street", "postal_code", "city", "email")
+    return f"""
+    WITH repaired AS MATERIALIZED (
+        SELECT * REPLACE ({", ".join(f"trim({_repaired(name)}, ' ') AS {name}" for name in texts)})
+        FROM ({staged})
+        WHERE NOT {sql.missing("customer_id")} AND (source, customer_id) != ('source_c', 'Cust.No.')
+    )
+    SELECT * REPLACE ({", ".join(f"{sql.present(name)} AS {name}" for name in texts)},
+                      nullif(date_of_birth, DATE '1900-01-01') AS date_of_birth)
+    FROM repaired"""
 
-CLEAN_CUSTOMER_VERSIONS = f"""
-WITH repaired AS MATERIALIZED (
-    SELECT * REPLACE ({", ".join(f"trim({_repaired(name)}, ' ') AS {name}" for name in _TEXTS)})
-    FROM ({ALL_STAGED_CUSTOMERS})
-    WHERE NOT {sql.missing("customer_id")} AND (source, customer_id) != ('source_c', 'Cust.No.')
-)
-SELECT * REPLACE ({", ".join(f"{sql.present(name)} AS {name}" for name in _TEXTS)},
-                  nullif(date_of_birth, DATE '1900-01-01') AS date_of_birth)
-FROM repaired
-"""
 
-CLEAN_CUSTOMERS = f"""
-SELECT source || ':' || customer_id AS record_id, source, customer_id, {CUSTOMER_STATE}, email,
-       source_file
-FROM ({CLEAN_CUSTOMER_VERSIONS})
-QUALIFY row_number() OVER (PARTITION BY source, customer_id
-                           ORDER BY {sql.newest_first(f"source_file, {CUSTOMER_STATE}")}) = 1
-"""
+def current_customers(staged: str) -> str:
+    """The clean records that follow from staged customers."""
+    return f"""
+    SELECT source || ':' || customer_id AS record_id, source, customer_id, {CUSTOMER_STATE}, email,
+           source_file
+    FROM ({_customer_versions(staged)})
+    QUALIFY row_number() OVER (PARTITION BY source, customer_id
+                               ORDER BY {sql.newest_first(f"source_file, {CUSTOMER_STATE}, email")}) = 1"""
 
-CLEAN_CONTRACTS = f"""
-SELECT * FROM ({ALL_STAGED_CONTRACTS})
-WHERE contract_id IS NOT NULL AND (source, contract_id) != ('source_c', 'Vertr.-Nr.')
-QUALIFY row_number() OVER (PARTITION BY source, contract_id
-                           ORDER BY {sql.newest_first(f"source_file, {CONTRACT_STATE}")}) = 1
-"""
+
+def current_contracts(staged: str) -> str:
+    """The clean rows that follow from staged contracts."""
+    return f"""
+    SELECT * FROM ({staged})
+    WHERE contract_id IS NOT NULL AND (source, contract_id) != ('source_c', 'Vertr.-Nr.')
+    QUALIFY row_number() OVER (PARTITION BY source, contract_id
+                               ORDER BY {sql.newest_first(f"source_file, {CONTRACT_STATE}")}) = 1"""
+
+
+CLEAN_CUSTOMER_VERSIONS = _customer_versions(ALL_STAGED_CUSTOMERS)
+CLEAN_CUSTOMERS = current_customers(ALL_STAGED_CUSTOMERS)
+CLEAN_CONTRACTS = current_contracts(ALL_STAGED_CONTRACTS)
 
 REPAIR_MOJIBAKE = f"""
 WITH compared AS (

@@ -82,12 +82,13 @@ def duplicate_contracts(spark: SparkSession, data: str) -> DataFrame:
     return (
         contracts.where(f"entity_id IS NOT NULL AND {known}")
         .groupBy("entity_id", *terms)
-        .agg(
-            F.expr("sort_array(collect_list(source || ':' || contract_id)) AS contract_refs"),
-            F.size(F.collect_set("source")).alias("n_sources"),
-        )
+        .agg(F.expr("sort_array(collect_list(source || ':' || contract_id)) AS contract_refs"))
         .where("size(contract_refs) > 1")
-        .selectExpr("*", f"CAST(amount * (size(contract_refs) - 1) AS {MONEY_TOTAL}) AS excess_amount")
+        .selectExpr(
+            "*",
+            "size(array_distinct(transform(contract_refs, c -> substring_index(c, ':', 1)))) AS n_sources",
+            f"CAST(amount * (size(contract_refs) - 1) AS {MONEY_TOTAL}) AS excess_amount",
+        )
     )
 
 

@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
-from einklang.plans.cleaning_sql import CLEAN_CONTRACTS
-from einklang.plans.entities_sql import GOLDEN_CUSTOMERS, resolved
-
-CONSOLIDATED_VIEW = f"""
-SELECT entity_id, last_name, first_name, date_of_birth, postal_code, city, n_sources,
-       count(contract_id) AS n_contracts, count(*) FILTER (status = 'active') AS n_active,
-       coalesce(sum(amount) FILTER (status = 'active'), 0) AS active_amount,
-       min(start_date) AS first_start
-FROM (SELECT *, unnest(record_ids) AS record_id FROM ({GOLDEN_CUSTOMERS}))
-LEFT JOIN ({CLEAN_CONTRACTS}) ON record_id = source || ':' || customer_id
-GROUP BY ALL
-"""
+from collections.abc import Iterable
+
+from einklang.feeds import CONTRACT_FEEDS, CUSTOMER_FEEDS, Feed
+from einklang.plans import common_sql as sql
+from einklang.plans.cleaning_sql import CLEAN_CONTRACTS, CLEAN_CUSTOMERS, current_contracts, current_customers
+from einklang.plans.entities_sql import golden, resolved
+from einklang.plans.ingestion_sql import loaded
+from einklang.plans.staging_sql import staged
+
+
+def _persons(records: str, contracts: str) -> str:
+    return f"""
+    SELECT entity_id, last_name, first_name, date_of_birth, postal_code, city, n_sources,
+           count(contract_id) AS n_contracts, count(*) FILTER (status = 'active') AS n_active,
+           coalesce(sum(amount) FILTER (status = 'active'), 0) AS active_amount,
+           min(start_date) AS first_start
+    FROM (SELECT *, unnest(record_ids) AS record_id FROM ({golden(records)}))
+    LEFT JOIN ({contracts}) ON record_id = source || ':' || customer_id
+    GROUP BY ALL"""
+
+
+def _delivered(of_feeds: Iterable[Feed]) -> str:
+    parts = []
+    for feed in of_feeds:
+        lineage = [] if feed.printed_titles else ["source_file"]
+        parts.append(staged(feed, loaded(feed), f"'{feed.source}' AS source", *lineage))
+    return sql.union_all(parts)
+
+
+CONSOLIDATED_VIEW = _persons(CLEAN_CUSTOMERS, CLEAN_CONTRACTS)
+
+DELIVERIES_TO_PERSONS = _persons(
+    current_customers(_delivered(CUSTOMER_FEEDS)), current_contracts(_delivered(CONTRACT_FEEDS))
+)
 
 DUPLICATE_CONTRACTS = f"""
 SELECT entity_id, start_date, category, amount,

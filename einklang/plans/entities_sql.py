@@ -35,19 +35,21 @@ def resolved(records: str = CLEAN_CUSTOMERS) -> str:
     JOIN (SELECT record_id, min(reached) AS entity_id FROM reach GROUP BY 1) USING (record_id)"""
 
 
+def golden(records: str) -> str:
+    """One best record per entity of the records."""
+    best = (f"any_value({name} ORDER BY source != 'source_b', record_id) AS {name}" for name in _FORMS)
+    return f"""
+    SELECT entity_id, {", ".join(best)}, list(record_id ORDER BY record_id) AS record_ids,
+           CAST(count(DISTINCT source) AS INTEGER) AS n_sources
+    FROM ({resolved(records)}) GROUP BY entity_id"""
+
+
 ENTITY_CLUSTERS = f"""
 SELECT record_id, entity_id, count(*) OVER (PARTITION BY entity_id) AS entity_size
 FROM ({resolved()})
 """
 
-_BEST_VALUES = ", ".join(
-    f"any_value({name} ORDER BY source != 'source_b', record_id) AS {name}" for name in _FORMS
-)
-GOLDEN_CUSTOMERS = f"""
-SELECT entity_id, {_BEST_VALUES}, list(record_id ORDER BY record_id) AS record_ids,
-       CAST(count(DISTINCT source) AS INTEGER) AS n_sources
-FROM ({resolved()}) GROUP BY entity_id
-"""
+GOLDEN_CUSTOMERS = golden(CLEAN_CUSTOMERS)
 
 ASSIGN_MASTER_IDS = f"""
 SELECT source, customer_id, printf('MC-%06d', dense_rank() OVER (ORDER BY entity_id) - 1) AS master_id

@@ -99,7 +99,9 @@ def migration_gap(spark: SparkSession, data: str) -> DataFrame:
 def approx_source_overlap(spark: SparkSession, data: str) -> DataFrame:
     """Estimate from theta sketches how many persons each two sources share."""
     sketch = F.theta_sketch_agg(F.xxhash64(*IDENTITY), OVERLAP_SKETCH_BITS).alias("sketch")
-    lanes = group_in_lanes(_identities(spark, data, feeds.CUSTOMER_FEEDS), "source").agg(sketch)
+    raw = read_raw(spark, data, feeds.CUSTOMER_FEEDS)
+    records = current_customers(raw, IDENTITY_FIELDS, keep_copies=True)
+    lanes = group_in_lanes(identities(records, "source"), "source").agg(sketch)
     sketches = lanes.agg(
         *(
             F.theta_union_agg(F.when(F.col("source") == s, F.col("sketch")), OVERLAP_SKETCH_BITS).alias(s)
