@@ -32,7 +32,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder, gone when the application ends."""
+        """An empty warehouse in the shared checkpoint folder, gone when the application ends.
+
+        Its catalog schemas start with ``tmp_``; a persistent metastore keeps their entries.
+        """
         return cls(spark, scratch_path(spark, "warehouse"), f"tmp_{uuid4().hex[:8]}_")
 
     def path(self, name: str) -> str:

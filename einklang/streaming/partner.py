@@ -6,6 +6,8 @@ stored tables, which can be queried and which each batch merges into, rather tha
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from einklang.operators.staging import stage
 from einklang.plans.portfolio import UNKNOWN
 from einklang.sources.inputs import read_raw, read_stream
 from einklang.storage.scratch import materialize
+from einklang.storage.tables import Table
 from einklang.storage.warehouse import Warehouse
 from einklang.streaming.runs import maintain
 
@@ -61,14 +64,17 @@ def stream_portfolio_totals(spark: SparkSession, data: str, warehouse: Warehouse
 @job
 def stream_known_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raise one alert for each arriving partner customer and matching core or CRM record."""
-    raw = read_raw(spark, data, [feeds.CORE_CUSTOMERS, feeds.CRM_CUSTOMERS])
-    known = identities(current_customers(raw, IDENTITY_FIELDS), "record_id")
-    known = materialize(known.withColumnRenamed("record_id", "known_record_id"), "known-customers")
     alerts = (warehouse or Warehouse.temporary(spark)).table("live/known_customer_alerts")
 
+    @cache
+    def known() -> DataFrame:
+        raw = read_raw(spark, data, [feeds.CORE_CUSTOMERS, feeds.CRM_CUSTOMERS])
+        records = identities(current_customers(raw, IDENTITY_FIELDS), "record_id")
+        return materialize(records.withColumnRenamed("record_id", "known_record_id"), "known-customers")
+
     def update(batch: DataFrame) -> None:
         arrived = identities(repair_customers(batch), "customer_id").distinct()
-        hits = lookup(known, arrived, IDENTITY, "inner").select("customer_id", "known_record_id")
+        hits = lookup(known(), arrived, IDENTITY, "inner").select("customer_id", "known_record_id")
         alerts.append(hits.join(alerts.read(), hits.columns, "left_anti") if alerts.exists() else hits)
 
     arriving = _staged_stream(spark, data, feeds.PARTNER_CUSTOMERS)
@@ -79,22 +85,22 @@ def stream_known_customers(spark: SparkSession, data: str, warehouse: Warehouse
 def stream_waiting_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the partner's contracts that were delivered before their customer, or still lack one."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    first_days = warehouse.table("live/partner_customer_days", key=["customer_id"])
+    customer_days = warehouse.table("live/partner_customer_days", key=["customer_id"])
     links = warehouse.table("live/partner_contract_days", key=["contract_id", "customer_id"])
     waiting = warehouse.table("live/waiting_contracts")
 
     def update(batch: DataFrame) -> None:
+        batch = materialize(batch.groupBy(*links.key).agg(F.min("day").alias("day")), "arrivals")
         customers = batch.where("contract_id IS NULL").selectExpr("customer_id", "day AS customer_day")
-        first_days.merge(customers.withColumn("earliness", -F.col("customer_day")), ["earliness"])
+        contracts = batch.where("contract_id IS NOT NULL").withColumnRenamed("day", "contract_day")
 
-        affected = batch.where("contract_id IS NOT NULL").selectExpr(*links.key, "day AS contract_day")
+        customer_days.upsert(_earliest(customer_days, customers, "customer_day"))
         if links.exists():
-            stored = links.read().select(*affected.columns)
-            resent = stored.join(affected.select(*links.key).distinct(), links.key, "left_semi")
-            joined = lookup(stored, customers.select("customer_id").distinct(), ["customer_id"], "left_semi")
-            affected = union_by_name([affected, resent, joined])
-        earliest = affected.groupBy(*links.key).agg(F.min("contract_day").alias("contract_day"))
-        links.upsert(lookup(earliest, first_days.read().drop("earliness"), ["customer_id"]))
+            # Stored contracts are looked at again when their customer turns up.
+            of_customers = lookup(links.read(), customers, ["customer_id"], "left_semi")
+            contracts = contracts.unionByName(of_customers.drop("customer_day"))
+        contracts = _earliest(links, contracts, "contract_day")
+        links.upsert(lookup(contracts, customer_days.read(), ["customer_id"]))
 
         late = links.read().where("customer_day IS NULL OR customer_day > contract_day")
         waiting.replace(
@@ -111,5 +117,14 @@ def stream_waiting_contracts(spark: SparkSession, data: str, warehouse: Warehous
     return maintain(waiting, arrivals, update)
 
 
+def _earliest(table: Table, arrived: DataFrame, day: str) -> DataFrame:
+    """For each arrived key, the earliest day among the arrived and the stored rows."""
+    key = table.key
+    if table.exists():
+        stored = table.read().join(arrived, key, "left_semi")
+        arrived = arrived.unionByName(stored.select(*key, day))
+    return arrived.groupBy(*key).agg(F.min(day).alias(day))
+
+
 def _staged_stream(spark: SparkSession, data: str, feed: Feed) -> DataFrame:
     return stage(feed, identified(feed, read_stream(spark, data, feed.table)))
