@@ -10,7 +10,10 @@ import pytest
 
 from einklang import feeds
 from einklang.operators.mapping import Rule
+from einklang.operators.staging import stage
 from einklang.plans import cleaning, consolidation, entities, exports, overlap, pairs, quality, staging
+from einklang.plans.cleaning_sql import CLEAN_CONTRACTS
+from einklang.sources.bulk import read_csv_export
 from tests.support import assert_same_rows, rows_of, sql_result, write_tables
 
 
@@ -100,6 +103,13 @@ def test_the_csv_export_holds_exactly_the_returned_lines(spark, warehouse, awkwa
         assert len(written) == 1 + sum(len(line) + 1 for line in lines)
 
 
+def test_the_csv_export_can_be_read_and_staged_back(spark, warehouse, awkward):
+    exports.export_legacy_csv(spark, awkward, warehouse)
+    folder, feed = published(warehouse, "exports/legacy_csv"), feeds.CORE_CONTRACTS
+    again = stage(feed, read_csv_export(spark, str(folder / feed.dataset), feed))
+    assert_same_rows(again, sql_result(CLEAN_CONTRACTS, awkward).select(again.columns))
+
+
 def test_the_json_export_writes_nulls_and_numbers(spark, warehouse, awkward):
     exports.export_crm_json(spark, awkward, warehouse)
     contracts = json_records(published(warehouse, "exports/crm_json") / "contracts")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -82,3 +83,17 @@ def test_a_refused_file_is_quarantined_and_does_not_stop_the_stream(spark, wareh
     assert_same_rows(staged.select("customer_id"), [("A-1",)])
     quarantine = spark.read.parquet(warehouse.path("intake/core_customers")).where("quarantined = 'true'")
     assert_same_rows(quarantine.select("rejection.source_file"), [("kunden_export_1",)])
+
+
+def test_lateness_is_measured_in_utc_and_the_session_keeps_its_settings(spark, tmp_path):
+    for source, hour in (("source_a", 23), ("source_b", 24)):
+        file = tmp_path / source / "x_day20"
+        file.parent.mkdir()
+        file.write_text("x")
+        arrival = datetime(2026, 3, 20, tzinfo=UTC).timestamp() + 3600 * hour
+        os.utime(file, (arrival, arrival))
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    report = intake.stream_delivery_monitor(elsewhere, f"drop:{tmp_path}")
+    assert_same_rows(report.select("source", "n_late"), [("source_a", 0), ("source_b", 1)])
+    assert elsewhere.conf.get("spark.sql.shuffle.partitions") == "8"
