@@ -74,6 +74,8 @@ def _deal(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     Each edge goes to the end that a fresh hash ranks lower. Range partitioning keeps the edges of
     an ordinary node in one task and spreads those of a hub over as many as it takes.
     """
+    if tasks == 1:
+        return edges.repartition(1)
     ends = [F.xxhash64(F.lit(seed), end) for end in ("one", "other")]
     return edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
 

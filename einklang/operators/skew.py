@@ -45,12 +45,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work.
 
-    Inputs large enough to occupy the cluster by their own splits are left as they are.
+    Inputs that occupy the cluster by their own splits or files are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or not _SPREAD_FROM_BYTES <= scanned_bytes(rows) < cores * _SPLIT_BYTES:
         return rows
-    return rows.repartition(cores)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def group_in_lanes(rows: DataFrame, *key: str) -> GroupedData:
