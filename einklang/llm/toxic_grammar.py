@@ -142,11 +142,8 @@ def tokenize(texts: pa.Array) -> Parts:
     """Lower-case words, with the punctuation that the grammar knows as tokens of its own."""
     words = split_words(texts)
     spelled = pc.replace_substring(pc.utf8_lower(words.vocabulary), "’", "'")
-    mixed = pc.invert(pc.utf8_is_alnum(spelled))
-    apart = pc.replace_substring_regex(spelled.filter(mixed), rf"([{_MARKS}])|[^\pL\pM\pN']", r" \1 ")
-    tokens = split_words(pc.replace_with_mask(spelled, mixed, apart))
-    ids, offsets = words.expand(pa.ListArray.from_arrays(tokens.offsets, tokens.ids))
-    return Parts(pc.utf8_trim(tokens.vocabulary, "'"), ids, offsets)
+    tokens = words._replace(vocabulary=spelled).split(rf"([{_MARKS}])|[^\pL\pM\pN']", r" \1 ")
+    return tokens._replace(vocabulary=pc.utf8_trim(tokens.vocabulary, "'"))
 
 
 def longest_stem(tokens: pa.Array, stems: Sequence[str]) -> np.ndarray:

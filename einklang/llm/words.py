@@ -62,6 +62,13 @@ class Parts(NamedTuple):
         lists = per_entry.take(self.ids)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[self.offsets]
 
+    def split(self, pattern: str, replacement: str) -> Parts:
+        """Finer parts: those with punctuation are rewritten by an RE2 pattern and split at blanks."""
+        mixed = pc.invert(pc.utf8_is_alnum(self.vocabulary))
+        rewritten = pc.replace_substring_regex(self.vocabulary.filter(mixed), pattern, replacement)
+        finer = split_words(pc.replace_with_mask(self.vocabulary, mixed, rewritten))
+        return Parts(finer.vocabulary, *self.expand(pa.ListArray.from_arrays(finer.offsets, finer.ids)))
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every pair of text number and vocabulary entry that occurs, and how often it does."""
         pairs, repeats = np.unique(self.owners << 32 | self.ids, return_counts=True)
