@@ -18,7 +18,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from einklang.operators.skew import lookup
+from einklang.operators.skew import join_many, lookup
 from einklang.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -50,7 +50,7 @@ def join_within_two_edits(left: DataFrame, right: DataFrame, on: Sequence[str])
     )
     for side, is_side in (("left", "is_left"), ("right", "NOT is_left")):
         ids = rows.where(is_side).selectExpr(*on, f"text AS {side}_text", f"id AS {side}_id")
-        close = lookup(ids, close, [*on, f"{side}_text"], "inner")
+        close = join_many(ids, materialize(close, "close-texts"), [*on, f"{side}_text"])
     return close.select("left_id", "right_id", "distance")
 
 

@@ -19,16 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from einklang.functions.text import trigrams
-from einklang.operators.skew import lookup, spread
+from einklang.operators.skew import join_many, lookup, spread
 from einklang.storage.scratch import materialize
 
 # The chance that a pair exactly at the threshold is found. More similar pairs fare better.
 RECALL_AT_THRESHOLD = 0.99
-# A guess at the similarity of unrelated texts, from which the first band length follows.
-BACKGROUND_SIMILARITY = 0.12
-# Bands are lengthened while a text meets more than this many others in an average bucket.
-MAX_MEETINGS_PER_BUCKET = 500
-MAX_BAND_LENGTH = 24
+BAND_LENGTH = 8
 # A larger bucket is cut into tiles of this many members a side, which different tasks work on.
 TILE_SIDE = 1_000
 
@@ -38,18 +34,24 @@ _BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(rows: DataFrame, threshold: float, band_length: int = BAND_LENGTH) -> DataFrame:
     """Pairs of rows (``id``, ``text``) whose similarity reaches the threshold.
 
     Returns ``left_id``, the smaller id, ``right_id`` and the exact ``jaccard``. Pairs with equal
     sets are always found. Texts that are null or shorter than a trigram take no part.
+
+    Args:
+        rows: The texts.
+        threshold: The least similarity.
+        band_length: The hashes per band. Longer bands keep unrelated texts apart in a larger table.
+            The number of bands follows from it, so the recall does not depend on it.
     """
     rows = materialize(rows, "texts").where("length(text) >= 3")
     # Copies of a text are searched for once.
     texts = rows.groupBy("text").agg(F.count("*").alias("copies"))
     texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
 
-    candidates = _candidates(_bucket_members(texts, threshold), threshold)
+    candidates = _candidates(_bucket_members(texts, threshold, band_length), threshold)
     for side in ("one", "other"):
         named = texts.selectExpr(f"text_no AS {side}_no", f"text AS {side}_text")
         candidates = candidates.join(named, f"{side}_no")
@@ -61,7 +63,7 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
 
     for side in ("one", "other"):
         ids = rows.selectExpr(f"text AS {side}_text", f"id AS {side}_id")
-        pairs = lookup(ids, pairs, [f"{side}_text"], "inner")
+        pairs = join_many(ids, materialize(pairs, "similar-texts"), [f"{side}_text"])
     return pairs.where("one_text != other_text OR one_id < other_id").selectExpr(
         "least(one_id, other_id) AS left_id", "greatest(one_id, other_id) AS right_id", "jaccard"
     )
@@ -73,27 +75,15 @@ def bands_needed(length: int, threshold: float) -> int:
     return math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(miss)) if miss else 1
 
 
-def _bucket_members(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text's sketch once per bucket that it shares, with the bucket's ``n_strips``.
-
-    If many texts have a large part in common, short bands crowd them into a few buckets. Longer
-    bands pull them apart, and more of them keep the recall the same.
-    """
-    n_texts = max(texts.count(), 1)
-    shortest = max(4, math.ceil(math.log(n_texts) / -math.log(BACKGROUND_SIMILARITY)))
+def _bucket_members(texts: DataFrame, threshold: float, length: int) -> DataFrame:
+    """Each text's sketch once per bucket that it shares, with the bucket's ``n_strips``."""
     schema = ", ".join(f"{name} BIGINT" for name in ("text_no", "n_trigrams", *_BITMAP_WORDS))
-    for length in range(shortest, max(shortest, MAX_BAND_LENGTH) + 1, 3):
-        bands = bands_needed(length, threshold)
-        sketches = spread(texts.select("text_no", "text")).mapInArrow(
-            partial(_sketch, bands=bands, length=length), f"{schema}, buckets ARRAY<BIGINT>"
-        )
-        sketches = materialize(sketches, "sketches")
-        # Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle.
-        members = sketches.selectExpr("text_no", "explode(buckets) AS bucket")
-        shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
-        (meetings,) = shared.selectExpr("coalesce(sum(count * (count - 1D)), 0)").first()
-        if meetings <= MAX_MEETINGS_PER_BUCKET * n_texts * bands:
-            break
+    sketch = partial(_sketch, bands=bands_needed(length, threshold), length=length)
+    sketches = spread(texts.select("text_no", "text")).mapInArrow(sketch, f"{schema}, buckets ARRAY<BIGINT>")
+    sketches = materialize(sketches, "sketches")
+    # Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle.
+    members = sketches.selectExpr("text_no", "explode(buckets) AS bucket")
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
     strips = shared.selectExpr("bucket", f"ceil(count / {TILE_SIDE}) AS n_strips")
     members = lookup(members, strips, ["bucket"], "inner").join(sketches.drop("buckets"), "text_no")
     return materialize(members, "members")

@@ -16,6 +16,7 @@ MAX_HOT_KEYS = 1_000
 # The most sketches of one group that the last step of an aggregation has to merge.
 MAX_LANES = 1_000
 
+_SALT_COLUMNS = 2
 _SPREAD_FROM_BYTES = 2**18
 _SPLIT_BYTES = 32 * 2**20
 
@@ -123,15 +124,38 @@ def lookup(
     is_hot = None if harmless else hot_key_test(probe, key)
     if is_hot is None:
         return facts.join(dimension, list(key), how)
-    salts = 4 * shuffle_partitions(facts)
+    salted, copied = _salt(facts, dimension, key, is_hot, "_salt")
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The rows of a hot key are salted on their own side and copied on the other, so a key that is hot
+    on both becomes a grid of tasks. Each side is scanned once more for its keys.
+    """
+    hot_left, hot_right = hot_key_test(left, key), hot_key_test(right, key)
+    salts = []
+    if hot_left is not None:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, key, hot_left, salts[-1])
+    if hot_right is not None:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, key, hot_right, salts[-1])
+    return left.join(right, [*key, *salts]).drop(*salts)
+
+
+def _salt(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], is_hot: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row one of many salts, and each of its partners among the others all of them."""
+    salts = 4 * shuffle_partitions(rows)
     # The partition number separates even identical rows and is the same when a task is retried.
-    another_column = [quote(name) for name in facts.columns if name not in key][:1]
-    mixed = F.hash(F.spark_partition_id(), *another_column)
+    plain = [quote(column) for column, kind in rows.dtypes if column not in key and "<" not in kind]
+    mixed = F.hash(F.spark_partition_id(), *plain[:_SALT_COLUMNS])
     salt = F.when(is_hot, F.pmod(mixed, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    copied = dimension.withColumn("_salt", every_salt)
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    return rows.withColumn(name, salt), others.withColumn(name, every_salt)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from einklang.operators.cleaning import current_customers
 from einklang.operators.edit_join import join_within_two_edits
 from einklang.operators.frames import constant_table
 from einklang.operators.matching import BLOCKING, with_keys
-from einklang.operators.similar_texts import similar_pairs
+from einklang.operators.similar_texts import BAND_LENGTH, similar_pairs
 from einklang.sources.inputs import read_raw
 from einklang.storage.scratch import materialize
 from einklang.storage.warehouse import Warehouse
@@ -117,10 +117,10 @@ def fuzzy_name_join(spark: SparkSession, data: str) -> DataFrame:
 
 
 @job
-def approx_similar_customers(spark: SparkSession, data: str) -> DataFrame:
+def approx_similar_customers(spark: SparkSession, data: str, band_length: int = BAND_LENGTH) -> DataFrame:
     """Find near-identical records by overall text similarity, without any blocking key."""
     fields = ["first_name", "last_name", "date_of_birth", "postal_code", "city"]
     text = " || ' ' || ".join(f"string({name})" for name in fields)
     records = current_customers(read_raw(spark, data, feeds.CUSTOMER_FEEDS), fields)
     texts = records.selectExpr("record_id AS id", f"lower({text}) AS text")
-    return similar_pairs(texts, MIN_TEXT_SIMILARITY)
+    return similar_pairs(texts, MIN_TEXT_SIMILARITY, band_length)

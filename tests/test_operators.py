@@ -14,7 +14,7 @@ from einklang.operators.components import NotConvergedError, connected_component
 from einklang.operators.frames import constant_table
 from einklang.operators.numbering import assign_batches, number_rows
 from einklang.operators.profiling import TextColumns, value_overlap
-from einklang.operators.skew import hot_key_test, lookup
+from einklang.operators.skew import hot_key_test, join_many, lookup
 from einklang.operators.versions import history
 from tests.support import assert_same_rows, rows_of
 
@@ -149,11 +149,24 @@ def test_the_edit_join_misses_nothing_with_any_number_of_segments(spark, monkeyp
     assert_same_rows(edit_join.join_within_two_edits(left, right, ["g"]), expected)
 
 
+@pytest.mark.parametrize("swapped", [False, True])
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, as_if_large, separate_tasks, swapped):
+    crowded = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "'same' AS text", "id AS one")
+    other = spark.range(30_000).selectExpr("id AS k", "id AS other")
+    joined = join_many(*((other, crowded) if swapped else (crowded, other)), ["k"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, as_if_large):
+    left, right = (spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS k", f"id AS {n}") for n in "ab")
+    assert_same_rows(join_many(left, right, ["k"]), left.join(right, "k"))
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_similar_texts_are_exact_and_nearly_complete(spark, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(similar_texts, "TILE_SIDE", 3)
-        monkeypatch.setattr(similar_texts, "MAX_MEETINGS_PER_BUCKET", 3)
     chance = random.Random(5)
     stems = ["".join(chance.choices("abcdefghü😀 ", k=chance.choice([40, 60, 400]))) for _ in range(40)]
     texts = [mistyped(chance, stem, chance.randrange(3)) for stem in stems * 8]
@@ -165,7 +178,7 @@ def test_similar_texts_are_exact_and_nearly_complete(spark, monkeypatch, crowded
         if one and len(one & other) / len(one | other) >= 0.8
     }
     table = constant_table(spark, enumerate(texts), "id INT, text STRING")
-    found = rows_of(similar_texts.similar_pairs(table, 0.8))
+    found = rows_of(similar_texts.similar_pairs(table, 0.8, band_length=4 if crowded else 8))
     assert len(found) == len(set(found)) >= 0.98 * len(qualifying) > 500
     assert {pair for pair in qualifying if pair[2] == 1} <= set(found) <= qualifying
 
