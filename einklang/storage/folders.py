@@ -36,6 +36,20 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def exists(self) -> bool:
+        """Whether there is a folder or file at this path."""
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The name and the modification time in milliseconds of each file of zero bytes."""
+        entries = self._files.listStatus(self._path)
+        empty = (entry for entry in entries if not entry.getLen() and entry.isFile())
+        return [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path_class(self._path, name))

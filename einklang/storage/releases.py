@@ -42,7 +42,7 @@ class Releases:
         """Make a completely written release the current one."""
         names = [folder.rpartition("/")[2] for folder in release.folders]
         note = json.dumps(release._replace(folders=names)._asdict())
-        self._notes.add_text(f"{self._last_number() + 1:08d}.json", note)
+        self._notes.add_text(f"{self.version() + 1:08d}.json", note)
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
@@ -53,13 +53,17 @@ class Releases:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._last_number() > 0
+        return self.version() > 0
 
     def current(self) -> Release:
         """The release published last."""
-        number = self._last_number()
+        number = self.version()
         if not number:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
+        return self.numbered(number)
+
+    def numbered(self, number: int) -> Release:
+        """The release that was current at a :meth:`version`."""
         noted = Release(**json.loads(self._notes.read_text(f"{number:08d}.json")))
         return noted._replace(folders=[f"{self.path}/{name}" for name in noted.folders])
 
@@ -74,6 +78,7 @@ class Releases:
         folders = [f"{self.path}/{name}" for name in names if name.startswith("data-")]
         return [folder for folder in folders if folder not in in_use]
 
-    def _last_number(self) -> int:
+    def version(self) -> int:
+        """How many releases have been published."""
         notes = (name for name in self._notes.names() if name.endswith(".json"))
         return max((int(name.removesuffix(".json")) for name in notes), default=0)

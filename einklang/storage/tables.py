@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,10 @@ from einklang.storage.releases import Release, Releases
 
 REJECTION = "rejection"
 MAX_PENDING_UPSERTS = 8
+# Up to this many keys of a batch are looked for one by one, and more by their range.
+MAX_LISTED_KEYS = 1_000
+# The smallest part of a table with a key that a scan can skip or read.
+PAGE_ROWS = 1_000
 
 _ACCEPTED = "quarantined=false"
 _QUARANTINED = "quarantined=true"
@@ -29,8 +33,10 @@ class Table:
     may carry a struct column ``rejection``. Those where it is set go to the table's quarantine in
     the same pass, so a load and its rejects always belong together.
 
-    An upsert writes only the changed rows, and reading hides the rows they replace. The table is
-    rewritten in one piece once ``MAX_PENDING_UPSERTS`` have piled up.
+    A small change costs little however large the table is. Files are sorted by the key, so Parquet's
+    statistics lead a scan to the pages of a batch's keys. An upsert writes only the changed rows, and
+    reading hides the rows they replace. Piled-up upserts are folded into each other, and into older
+    rows only once they are of comparable size.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -47,9 +53,25 @@ class Table:
         """Whether the table has been written."""
         return self.releases.exists()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned DataFrame."""
-        return self._rows(self.releases.current(), _ACCEPTED).drop(REJECTION)
+    def read(self, where: Column | None = None, version: int | None = None) -> DataFrame:
+        """The rows as they are now or were in a version. Later changes do not affect the result.
+
+        ``where`` is a condition on the key, such as :meth:`near` gives.
+        """
+        release = self.releases.current() if version is None else self.releases.numbered(version)
+        return self._rows(release, _ACCEPTED, where=where).drop(REJECTION)
+
+    def near(self, rows: DataFrame) -> Column:
+        """A condition that all keys of the rows meet, and by which a scan skips most others."""
+        name = self.key[0]
+        keys = [key for (key,) in rows.select(name).distinct().take(MAX_LISTED_KEYS + 1)]
+        if len(keys) <= MAX_LISTED_KEYS:
+            return F.col(name).isin(keys)
+        return F.col(name).between(*rows.agg(F.min(name), F.max(name)).first())
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of the given rows."""
+        return lookup(self.read(self.near(rows)), rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def quarantine(self) -> DataFrame:
         """The ``rejection`` fields of the rows that were set aside."""
@@ -64,15 +86,18 @@ class Table:
         """Write a replacement without showing it yet; ``releases.publish`` does that."""
         if self.exists():
             rows = _conform(rows, StructType.fromDDL(self.releases.current().schema))
-        folder = self.releases.new_folder()
+        release = Release([self.releases.new_folder()], rows.schema.toNullable().toDDL(), self.key)
+        folder, split = release.folders[0], []
         if REJECTION in rows.columns:
-            flagged = rows.withColumn("quarantined", F.col(REJECTION).isNotNull())
-            flagged.write.partitionBy("quarantined").parquet(folder)
-        else:
-            rows.write.parquet(f"{folder}/{_ACCEPTED}")
+            rows, split = rows.withColumn("quarantined", F.col(REJECTION).isNotNull()), ["quarantined"]
+        writer = rows.write
+        if release.key:
+            writer = rows.sortWithinPartitions(*split, *release.key).write
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.partitionBy(*split).parquet(folder if split else f"{folder}/{_ACCEPTED}")
         for part in (_ACCEPTED, _QUARANTINED):
             Folder(self.spark, f"{folder}/{part}").create()
-        return Release([folder], rows.schema.toNullable().toDDL(), self.key)
+        return release
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and return the new ones as stored."""
@@ -84,44 +109,48 @@ class Table:
         """Add rows to a table without a key and return them as stored."""
         if self.key:
             raise ValueError(f"{self.releases.path} has a key; upsert into it")
-        release = self._add(rows)
-        return self._rows(release._replace(folders=release.folders[-1:]), _ACCEPTED).drop(REJECTION)
+        return self._add(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Let the given rows take the place of all stored rows with one of their keys."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Put rows in the place of all stored ones with one of their keys, and return them as stored."""
         if not self.key:
             raise ValueError(f"{self.releases.path} needs a key for upserts")
-        if len(self._add(rows).folders) > MAX_PENDING_UPSERTS:
-            self.compact()
+        added, folders = self._add(rows), self.releases.current().folders
+        if len(folders) > MAX_PENDING_UPSERTS:
+            sizes = [Folder(self.spark, folder).size() for folder in folders]
+            outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[n + 1 :]))
+            self.compact(spare=next(outgrown, len(folders) - 2))
+        return added
 
     def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep per key the greatest row by ``order``, stored or given; given rows win ties.
 
         Merging is therefore indifferent to the sequence of calls and to repeats.
         """
-        key, contenders = self.key, rows.withColumn("_given", F.lit(True))
+        contenders = rows.withColumn("_given", F.lit(True))
         if self.exists():
-            rivals = self.read().join(rows.select(*key).distinct(), key, "left_semi")
-            contenders = contenders.unionByName(rivals.withColumn("_given", F.lit(False)))
-        self.upsert(latest(contenders, key, [*order, "_given"]).where("_given").drop("_given"))
+            contenders = contenders.unionByName(self.matching(rows).withColumn("_given", F.lit(False)))
+        self.upsert(latest(contenders, self.key, [*order, "_given"]).where("_given").drop("_given"))
 
-    def compact(self) -> None:
-        """Fold pending upserts into one folder, so that reading needs no join."""
+    def compact(self, spare: int = 0) -> None:
+        """Fold all writes but the ``spare`` oldest into one folder. One folder is read without a join."""
         release = self.releases.current()
-        if len(release.folders) > 1:
-            self.releases.publish(self.prepare(self._rows(release, _ACCEPTED, _QUARANTINED)))
+        old, recent = release.folders[:spare], release._replace(folders=release.folders[spare:])
+        if len(recent.folders) > 1:
+            folded = self.prepare(self._rows(recent, _ACCEPTED, _QUARANTINED))
+            self.releases.publish(folded._replace(folders=[*old, *folded.folders]))
 
-    def _add(self, rows: DataFrame) -> Release:
+    def _add(self, rows: DataFrame) -> DataFrame:
         earlier = self.releases.current().folders if self.exists() else []
         change = self.prepare(rows)
-        release = change._replace(folders=[*earlier, *change.folders])
-        self.releases.publish(release)
-        return release
+        self.releases.publish(change._replace(folders=[*earlier, *change.folders]))
+        return self._rows(change, _ACCEPTED).drop(REJECTION)
 
-    def _rows(self, release: Release, *parts: str) -> DataFrame:
+    def _rows(self, release: Release, *parts: str, where: Column | None = None) -> DataFrame:
         def scan(folders: Sequence[str], *wanted: str) -> DataFrame:
             paths = [f"{folder}/{part}" for folder in folders for part in wanted]
-            return self.spark.read.schema(release.schema).parquet(*paths)
+            rows = self.spark.read.schema(release.schema).parquet(*paths)
+            return rows if where is None else rows.where(where)
 
         def numbered(numbers: range, *wanted: str) -> DataFrame:
             return union_by_name(

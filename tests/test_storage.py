@@ -59,6 +59,26 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(warehouse
     assert_same_rows(table.read(), [("a", 2), ("b", 3), ("c", 1), ("d", 4)])
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table = warehouse.table("t", key=["k"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS k", "0 AS v"))
+    (large,) = table.releases.current().folders
+    for number in (1, 2, 3):
+        table.upsert(rows(("7", number), (f"new {number}", number)))
+    assert table.releases.current().folders[0] == large and len(table.releases.current().folders) == 2
+    assert_same_rows(table.read().selectExpr("count(*)", "sum(v)"), [(20_003, 9)])
+
+
+@pytest.mark.parametrize("listed", [1, 5])
+def test_stored_rows_are_found_by_listed_keys_or_by_their_range(warehouse, rows, monkeypatch, listed):
+    monkeypatch.setattr(tables, "MAX_LISTED_KEYS", listed)
+    table = warehouse.table("t", key=["k"])
+    table.upsert(rows(*((key, 1) for key in "abcde")))
+    table.upsert(rows(("d", 2)))
+    assert_same_rows(table.matching(rows(("b", 9), ("d", 9), ("bb", 9))), [("b", 1), ("d", 2)])
+
+
 def test_merging_keeps_the_greatest_version_whatever_the_order(warehouse, rows):
     table = warehouse.table("t", key=["k"])
     for batch in ([("a", 2), ("b", None)], [("a", 1), ("b", 1), ("b", 0)], [("a", 2), ("b", None)]):
