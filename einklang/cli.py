@@ -13,10 +13,11 @@ from einklang.operators.mapping import Rule
 from einklang.plans.ingestion import raw_layer
 from einklang.plans.staging import parse_rules
 from einklang.session import build_session
+from einklang.sources.inputs import OR
 from einklang.storage.warehouse import Warehouse
 
 # Options that are handed to the job as the argument of the same name.
-_JOB_OPTIONS = ("sources", "strict", "rules", "word_vectors", "n_batches", "jdbc_url")
+_JOB_OPTIONS = ("sources", "strict", "rules", "word_vectors", "n_batches", "band_length", "jdbc_url")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     warehouse = given.warehouse and Warehouse(spark, given.warehouse, given.schema_prefix)
     if "warehouse" in accepted:
         options["warehouse"] = warehouse
-    result = jobs[given.job](spark, given.data or raw_layer(warehouse), **options)
+    places = [*given.data, raw_layer(warehouse)] if warehouse else given.data
+    result = jobs[given.job](spark, OR.join(places), **options)
     if given.output:
         result.write.parquet(given.output)
         return
@@ -60,7 +62,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="einklang", description=__doc__)
     add = parser.add_argument
     add("job", help="the job to run, or 'list'")
-    add("--data", help="FOLDER, catalog:SCHEMA or drop:FOLDER (default: the warehouse's raw tables)")
+    add(
+        "--data",
+        action="append",
+        default=[],
+        help="FOLDER, catalog:SCHEMA or drop:FOLDER; may be repeated. A table comes from the first that"
+        " has it, or else from the warehouse's raw tables",
+    )
     add("--warehouse", help="where the job keeps its tables (default: a temporary folder)")
     add("--schema-prefix", default="", help="put before the warehouse's catalog schemas")
     add("--master", help="the Spark master (default: as configured)")
@@ -71,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--rules", type=_rules_file, metavar="CSV", help="mapping rules for mapped_contracts")
     add("--word-vectors", metavar="PATH", help=".vec files for schema_match_embeddings")
     add("--n-batches", type=int, metavar="N", help="batches for export_partner_batches")
+    add("--band-length", type=int, metavar="N", help="hashes per band for approx_similar_customers")
     add("--jdbc-url", metavar="URL", help="the database for copy_to_database")
     return parser
 

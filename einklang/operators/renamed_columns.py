@@ -14,6 +14,8 @@ from einklang.sources.delimited import fields_of, parse_under_header, records_of
 from einklang.storage.scratch import materialize
 
 MIN_FIT = 0.3
+# A number that is not appended to a word, as ids, dates and amounts have and titles do not.
+_VALUE_NOT_TITLE = r"(?<![\p{L}0-9_ ])[0-9]"
 
 
 def drifted_files(feed: Feed, files: DataFrame) -> DataFrame:
@@ -59,12 +61,24 @@ def suggest_columns(feed: Feed, drifted: DataFrame, loaded: DataFrame) -> DataFr
 
 
 def parse_as_suggested(feed: Feed, drifted: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """Parse drifted files with each title read as its suggestion, or skipped if it has none."""
+    """Parse drifted files with each title read as its suggestion.
+
+    Cells under a title without one are kept in the map ``other_cells``. A file stays refused if its
+    first line looks like a record, or if the new header repeats a title or lacks the id.
+    """
     entries = F.collect_list(F.struct("column_no", "suggested_column"))
     renames = suggestions.groupBy("source_file").agg(F.map_from_entries(entries).alias("renames"))
     header = F.expr("transform(header, (title, i) -> coalesce(renames[i + 1], title))")
-    retitled = drifted.join(renames, "source_file").withColumn("header", header)
-    return parse_under_header(feed, retitled, check_titles=False)
+    headless = F.exists("header", lambda title: title.rlike(_VALUE_NOT_TITLE))
+    retitled = drifted.join(renames, "source_file").withColumns({"header": header, "headless": headless})
+    refusal = f"""CASE
+        WHEN headless THEN 'no header'
+        WHEN size(array_distinct(header)) < size(header) THEN 'repeated title'
+        WHEN NOT array_contains(header, '{feed.id_column}') THEN 'no column for {feed.id_column}' END"""
+    others = f"""map_from_entries(transform(
+        array_except(header, array({literals(feed.columns)})),
+        title -> (title, get(cells, int(array_position(header, title)) - 1)))) AS other_cells"""
+    return parse_under_header(feed, retitled, refusal, others)
 
 
 def _features(entries: DataFrame, *column: str) -> DataFrame:

@@ -15,7 +15,7 @@ from einklang.operators.column_matching import ColumnPairs, best_counterpart
 from einklang.operators.frames import constant_table, union_by_name
 from einklang.operators.renamed_columns import drifted_files, parse_as_suggested, suggest_columns
 from einklang.session import concurrently
-from einklang.sources.deliveries import accepted, files_of
+from einklang.sources.deliveries import files_of
 from einklang.sources.inputs import read_deliveries, read_table
 from einklang.sources.vectors import read_word_vectors
 from einklang.storage.warehouse import Warehouse
@@ -76,12 +76,18 @@ def match_renamed_columns(spark: SparkSession, data: str) -> DataFrame:
 
 
 @job
-def recover_renamed_files(spark: SparkSession, data: str) -> DataFrame:
-    """Read the CSV files that were refused for unknown titles under the suggested columns."""
+def recover_renamed_files(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Read the CSV files that were refused for unknown titles under the suggested columns.
+
+    The records go to ``recovered/<raw table>``, and all that still cannot be read to its quarantine.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
 
     def recovered(feed: Feed) -> DataFrame:
-        records = accepted(parse_as_suggested(feed, *_drift(spark, data, feed)))
-        return records.select("source_file", "record_no", *feed.columns)
+        parsed = parse_as_suggested(feed, *_drift(spark, data, feed)).drop("outcome")
+        records = warehouse.table(f"recovered/{feed.table}").replace(parsed)
+        dataset = F.lit(feed.dataset).alias("dataset")
+        return records.select(dataset, "source_file", "record_no", "other_cells", *feed.columns)
 
     return union_by_name(concurrently(spark, *(partial(recovered, feed) for feed in feeds_of(CORE))))
 

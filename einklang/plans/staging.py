@@ -29,7 +29,7 @@ from einklang.operators.staging import (
     with_source,
 )
 from einklang.session import concurrently
-from einklang.sources.inputs import catalog_name, parquet_path, read_raw, read_table
+from einklang.sources.inputs import catalog_name, locate, parquet_path, read_raw, read_table
 from einklang.storage.warehouse import Warehouse
 
 MAPPED_CONTRACT = """contract_id STRING, customer_id STRING, start_date DATE, category_code STRING,
@@ -173,6 +173,7 @@ def _stage(
     spark: SparkSession, data: str, warehouse: Warehouse | None, feed: Feed, strict: bool
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
+    data = locate(spark, data, feed.table)
     raw_table = catalog_name(data, feed.table) or warehouse.register(
         "input", feed.table, parquet_path(data, feed.table), feed.schema
     )

@@ -49,6 +49,13 @@ def read_csv_export(spark: SparkSession, path: str, feed: Feed, *, line_breaks:
 
 
 def read_json_lines(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Files with one JSON record per line, each row with its ``source_file``."""
-    records = spark.read.json(path, feed.schema, mode="FAILFAST")
-    return records.selectExpr(*feed.columns, "_metadata.file_name AS source_file")
+    """Files with one JSON record per line, each row with its ``source_file``.
+
+    A line that is anything else, such as a whole wrapped document, or has an unknown key fails the job.
+    """
+    lines = spark.read.text(path).selectExpr("value", "_metadata.file_name AS source_file")
+    unknown = F.array_except(F.json_object_keys("value"), F.lit(list(feed.columns)))
+    complaint = F.format_string("a line of %s is no record of known keys: %.200s", "source_file", "value")
+    checked = F.when(F.array_size(unknown) == 0, F.col("value")).otherwise(F.raise_error(complaint))
+    record = F.from_json(checked, feed.schema, {"mode": "FAILFAST"})
+    return lines.where(F.col("value").rlike(r"\S")).select(F.inline(F.array(record)), "source_file")

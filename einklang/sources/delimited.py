@@ -54,11 +54,17 @@ def parse_delimited(feed: Feed, files: DataFrame) -> DataFrame:
     return parse_under_header(feed, with_header(files))
 
 
-def parse_under_header(feed: Feed, files: DataFrame, *, check_titles: bool = True) -> DataFrame:
-    """Parse files whose ``header`` is given. Unless ``check_titles``, unknown ones are passed over."""
-    bad_titles = "refusal" if check_titles else "NULL"
-    laid_out = files.selectExpr("source_file", "content", *layout(feed)).withColumn(
-        "refusal", F.expr(f"if(is_valid_utf8(content), {bad_titles}, '{NOT_UTF_8}')")
+def parse_under_header(feed: Feed, files: DataFrame, refusal: str = "refusal", *more: str) -> DataFrame:
+    """Parse files whose ``header`` is given.
+
+    Args:
+        feed: The feed that the files belong to.
+        files: The result of :func:`with_header`, possibly with another header and further columns.
+        refusal: SQL for why a file is refused, in place of the usual rules for its titles.
+        more: Further select items, which may use a record's ``cells``.
+    """
+    laid_out = files.selectExpr("*", *layout(feed)).withColumn(
+        "refusal", F.expr(f"if(is_valid_utf8(content), {refusal}, '{NOT_UTF_8}')")
     )
     pieces = f"if(refusal IS NULL, {records_of('content')}, array(content))"
     records = (
@@ -66,5 +72,5 @@ def parse_under_header(feed: Feed, files: DataFrame, *, check_titles: bool = Tru
         .where("record_no > 0 OR refusal IS NOT NULL")
         .selectExpr("*", f"CASE WHEN refusal IS NULL THEN {fields_of('record')} END AS cells")
     )
-    bound = bind(feed, records, ["record_no"], "record")
+    bound = bind(feed, records, ["record_no", *more], "record")
     return bound.withColumns({name: F.expr(null_if_missing(name)) for name in feed.columns})

@@ -22,7 +22,7 @@ def parse_documents(feed: Feed, files: DataFrame) -> DataFrame:
     checked = parsed.selectExpr(
         "source_file",
         "content",
-        "parsed.complete AND size(parsed.documents) = 1 AS well_formed",
+        "size(parsed.documents) = 2 AND get(parsed.documents, 1)._seal = xxhash64(content) AS well_formed",
         "parsed._corrupt_record IS NULL AS well_typed",
         f"get(parsed.documents, 0).{quote(feed.dataset)} AS records",
     ).selectExpr("source_file", "content", "records", _refusal(feed))
@@ -43,13 +43,14 @@ def parse_documents(feed: Feed, files: DataFrame) -> DataFrame:
 def _parsed(feed: Feed) -> str:
     """SQL for the content parsed inside an envelope, which exposes any text after the document's end.
 
+    The envelope ends in a hash of the content, so the content cannot close it early.
     Records are read as maps so that undeclared keys show. Their values are variants where numbers
     have to be told from texts.
     """
     record = f"MAP<STRING, {'VARIANT' if feed.numeric else 'STRING'}>"
-    document = f"STRUCT<{quote(feed.dataset)}: ARRAY<{record}>>"
-    schema = f"documents ARRAY<{document}>, complete BOOLEAN, _corrupt_record STRING"
-    envelope = """concat('{"documents": [', content, '], "complete": true}')"""
+    document = f"STRUCT<{quote(feed.dataset)}: ARRAY<{record}>, _seal: BIGINT>"
+    schema = f"documents ARRAY<{document}>, _corrupt_record STRING"
+    envelope = """concat('{"documents": [', content, ', {"_seal": ', string(xxhash64(content)), '}]}')"""
     return f"from_json({envelope}, {literal(schema)}, {_STANDARD_JSON})"
 
 

@@ -7,23 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from einklang.feeds import PARTNER
+from einklang.operators.frames import constant_table
 from einklang.sources.pdf import extract_tables
+from einklang.storage.folders import Folder
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_drop(reader: DataFrameReader | DataStreamReader, folder: str, source: str) -> DataFrame:
-    """The files in ``folder/source`` in the shape of that source's delivery table.
+    """The files in ``folder/source`` in the shape of that source's delivery table."""
+    files = read_files(reader, folder, source)
+    if source == PARTNER:
+        return extract_tables(files)
+    return files.withColumn("content", F.col("content").cast("string"))
+
 
-    Each file becomes one value, which Spark limits to 2 GB; see :mod:`.bulk` for larger ones.
-    Spark does not see files of zero bytes or with a name that starts with ``_`` or ``.``.
+def read_files(reader: DataFrameReader | DataStreamReader, folder: str, source: str) -> DataFrame:
+    """The files in ``folder/source`` as ``file_name``, ``received_at`` and binary ``content``.
+
+    Each file becomes one value, which Spark limits to 2 GB; see :mod:`.bulk` for larger ones. Files
+    whose name starts with ``_`` or ``.`` are hidden. A stream does not see files of zero bytes.
     """
     stored = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/{source}")
-    files = stored.selectExpr(
+    if not stored.isStreaming:
+        # A scan makes no task for an empty file.
+        empty = Folder(stored.sparkSession, f"{folder}/{source}").empty_files()
+        if visible := [entry for entry in empty if not entry[0].startswith(("_", "."))]:
+            listed = constant_table(stored.sparkSession, visible, "path STRING, modified BIGINT")
+            stored = stored.union(listed.selectExpr("path", "timestamp_millis(modified)", "0L", "X''"))
+    return stored.selectExpr(
         "substring_index(path, '/', -1) AS file_name",
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS received_at",
         "content",
     )
-    if source == PARTNER:
-        return extract_tables(files)
-    return files.withColumn("content", F.col("content").cast("string"))

@@ -5,7 +5,8 @@ A job's ``data`` argument says where they are:
 * ``<folder>``: Parquet files or folders named ``<table>.parquet``;
 * ``catalog:<schema>``: tables of a catalog schema, such as a warehouse's raw layer or a database
   attached through a JDBC catalog. The partner's columns may go by their printed titles there;
-* ``drop:<folder>``: the delivered files themselves, in one subfolder per source.
+* ``drop:<folder>``: the delivered files themselves, in one subfolder per source;
+* several of these, joined by ``|``: each table comes from the first place that has it.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from einklang.feeds import FEED_OF_TABLE, FEEDS, Feed, RawTables
 from einklang.functions.sql import quote
 from einklang.sources.deliveries import DELIVERY_TABLES
 from einklang.sources.drops import read_drop
+from einklang.storage.folders import Folder
 
 CATALOG = "catalog:"
 DROP = "drop:"
+OR = "|"
 
 
 def _schema(**types: DataType) -> StructType:
@@ -61,8 +64,25 @@ def catalog_name(data: str, name: str) -> str | None:
     return f"{data.removeprefix(CATALOG)}.{quote(name)}" if data.startswith(CATALOG) else None
 
 
+def locate(spark: SparkSession, data: str, name: str) -> str:
+    """The first of the input's places that has a table, or else the last."""
+    *earlier, last = data.split(OR)
+    return next((place for place in earlier if has_table(spark, place, name)), last)
+
+
+def has_table(spark: SparkSession, data: str, name: str) -> bool:
+    """Whether any of the input's places has a table."""
+    place = locate(spark, data, name)
+    if place.startswith(DROP):
+        return name in DELIVERY_TABLES.values()
+    if table := catalog_name(place, name):
+        return spark.catalog.tableExists(table)
+    return Folder(spark, parquet_path(place, name)).exists()
+
+
 def read_table(spark: SparkSession, data: str, name: str, *, declared: bool = True) -> DataFrame:
     """An input table, with its declared schema or else with whatever columns it has."""
+    data = locate(spark, data, name)
     if data.startswith(DROP):
         return read_drop(spark.read, data.removeprefix(DROP), _delivering_source(name))
     if table := catalog_name(data, name):
@@ -87,6 +107,7 @@ def read_stream(spark: SparkSession, data: str, name: str) -> DataFrame:
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # By default Spark skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
+    data = locate(spark, data, name)
     if data.startswith(DROP):
         return read_drop(reader, data.removeprefix(DROP), _delivering_source(name))
     if table := catalog_name(data, name):

@@ -31,4 +31,6 @@ def stitch_pages(feed: Feed, cells: DataFrame) -> DataFrame:
     layouts = page_headers(cells).selectExpr("* EXCEPT (header)", *layout(feed))
     is_data = "cells IS NOT NULL AND NOT (page_no = header_page AND row_no = header_row)"
     rows = lookup(cells, layouts, ["source_file"]).where(f"refusal IS NOT NULL OR {is_data}")
+    if "unreadable" in cells.columns:
+        rows = rows.withColumn("refusal", F.coalesce("unreadable", "refusal"))
     return bind(feed, rows, ["page_no", "row_no"], "to_json(struct(page_no, row_no, cells))")

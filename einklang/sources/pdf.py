@@ -4,8 +4,9 @@ These are report printouts: every cell is a drawn box with text in a standard fo
 step unpacks each file into its pages' drawing instructions. Spark expressions then find the boxes
 and texts and rebuild the rows, each page by itself, so this works on streams too.
 
-It is no general PDF reader. A file that is damaged, encrypted, or uses object streams or embedded
-fonts comes out as one page without a table, which the loads then refuse and quarantine.
+It is no general PDF reader, and it never guesses. A file that is damaged, encrypted, or sets its text
+in any other way comes out as one page without a table and with the reason as ``unreadable``. The loads
+then refuse and quarantine it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from einklang.operators.skew import spread
 _NUMBER = r"-?[0-9.]++\s++"
 _BOX = rf"(?:{_NUMBER}){{4}}re\b"
 _TEXT = rf"(?:{_NUMBER}){{2}}T[dm]\b[^(]*+\((?:[^\\()]++|\\.|\([^()]*+\))*+\)"
+# A literal string, and the one way of showing it that is understood: placed once and shown whole.
+_STRING = r"(?s)\((?:[^\\()]++|\\.|\([^()]*+\))*+\)"
+_SETTINGS = r"(?:(?!\b(?:ET|T[dDmjJ*]))[^()'\"])*?"
+_PLAIN_TEXT = rf"\bBT\b{_SETTINGS}\bT[dm]\b{_SETTINGS}\(\)\s*Tj\b{_SETTINGS}\bET\b"
 _ESCAPE_OR_RUN = r"(?s)\\[0-7]{1,3}|\\.|[^\\]+"
 
 # Where the standard fonts' encoding, Windows-1252, differs from Latin-1.
@@ -41,16 +46,17 @@ def extract_tables(files: DataFrame) -> DataFrame:
     Rows are numbered from 1 on each page. A page without a table has row 0 with null cells.
     """
     pages = files.select("file_name", "content").mapInArrow(
-        _unpack, "source_file STRING, page_no INT, drawing STRING"
+        _unpack, "source_file STRING, page_no INT, drawing STRING, unreadable STRING"
     )
     marks = f"regexp_extract_all(drawing, {literal(f'(?s){_BOX}|{_TEXT}')}, 0) AS marks"
+    page = ("source_file", "page_no", "unreadable")
     return (
         spread(pages)
-        .selectExpr("source_file", "page_no", marks)
-        .selectExpr("source_file", "page_no", f"{_boxes('marks')} AS boxes", f"{_texts('marks')} AS texts")
+        .selectExpr(*page, marks)
+        .selectExpr(*page, f"{_boxes('marks')} AS boxes", f"{_texts('marks')} AS texts")
         .selectExpr("*", "sort_array(array_distinct(boxes.left)) AS column_edges")
-        .selectExpr("source_file", "page_no", f"posexplode_outer({_table()}) AS (position, cells)")
-        .selectExpr("source_file", "page_no", "coalesce(position + 1, 0) AS row_no", "cells")
+        .selectExpr(*page, f"posexplode_outer({_table()}) AS (position, cells)")
+        .selectExpr("source_file", "page_no", "coalesce(position + 1, 0) AS row_no", "cells", "unreadable")
     )
 
 
@@ -90,22 +96,33 @@ def _table() -> str:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"source_file": pa.string(), "page_no": pa.int32(), "drawing": pa.string()})
+    text = pa.string()
+    schema = pa.schema({"source_file": text, "page_no": pa.int32(), "drawing": text, "unreadable": text})
     for batch in batches:
         for name, content in zip(*batch.columns, strict=True):
-            try:
-                pages = _drawings(content.as_py()) or [""]
-            except (LookupError, ValueError, RecursionError, zlib.error):
-                pages = [""]
-            yield pa.record_batch([[name.as_py()] * len(pages), range(1, len(pages) + 1), pages], schema)
+            pages, reason = _readable_pages(content.as_py())
+            names, reasons = [name.as_py()] * len(pages), [reason] * len(pages)
+            yield pa.record_batch([names, range(1, len(pages) + 1), pages, reasons], schema)
+
+
+def _readable_pages(document: bytes) -> tuple[list[str], str | None]:
+    """The pages' drawing instructions, or one blank page and why the file cannot be read."""
+    if b"/Encrypt" in document or b"/ToUnicode" in document:
+        return [""], "the PDF is encrypted or has fonts of its own"
+    try:
+        pages = _drawings(document) or [""]
+    except (LookupError, RecursionError, zlib.error):
+        return [""], "the PDF is damaged or uses object streams"
+    for page in pages:
+        if re.search(r"T[jJ]\b|['\"]|\bDo\b", re.sub(_PLAIN_TEXT, "", re.sub(_STRING, "()", page))):
+            return [""], "the PDF shows text in pieces, in hexadecimal, by relative moves or in objects"
+    return pages, None
 
 
 def _drawings(document: bytes) -> list[str]:
     """The drawing instructions of each page, in page order."""
     found = re.findall(rb"(?s)(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", document)
     objects = {number: (entries, stream) for number, entries, stream in found}
-    if b"/Encrypt" in document or any(b"/ToUnicode" in entries for entries, _ in objects.values()):
-        raise ValueError("the text is not in a standard font")
 
     def linked(entries: bytes, key: bytes) -> list[bytes]:
         links = re.findall(key + rb"\s*(\[[^\]]*\]|\d+ \d+ R)", entries)

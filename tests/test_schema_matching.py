@@ -82,7 +82,7 @@ def test_renamed_titles_are_recognised(spark, medium):
 
 def test_recovered_records_equal_those_read_under_the_right_titles(spark, medium):
     column_of = {title: column for column, titles in OTHER_TITLES.items() for title in titles.split()}
-    recovered = schema_matching.recover_renamed_files(spark, medium)
+    recovered = schema_matching.recover_renamed_files(spark, medium).drop("dataset", "other_cells")
     expected = []
     for name, content in rows_of(sql_result("SELECT file_name, content FROM source_a_files", medium)):
         header, *records = [r for r in csv.reader(io.StringIO(content), delimiter=";") if r] or [[]]
@@ -95,6 +95,31 @@ def test_recovered_records_equal_those_read_under_the_right_titles(spark, medium
     assert_same_rows(recovered, expected)
 
 
+def test_every_line_of_a_renamed_file_is_recovered_or_quarantined(spark, small, warehouse, tmp_path):
+    contents = [
+        "kunden_nr;ort;§\nA-00001;Halle;§§\nA-00002;Halle;§;§\n",
+        "KDNR;ort;ort\nA-00003;a;b\n",
+        "§;§§\n§;§\n",
+        "A-00004;Meyer\nA-00005;Meier\n",
+    ]
+    files = [(f"kunden_export{n}", datetime(2026, 3, 20), text) for n, text in enumerate(contents)]
+    data = f"{write_tables(tmp_path, {'source_a_files': files})}|{small}"
+    recovered = schema_matching.recover_renamed_files(spark, data, warehouse)
+    assert_same_rows(
+        recovered.selectExpr("dataset", "kundennr", "ort", "other_cells['§']"),
+        [("customers", "A-00001", "Halle", "§§")],
+    )
+    assert_same_rows(
+        warehouse.table("recovered/raw_source_a_customers").quarantine().drop("source_file"),
+        [
+            ("4 fields under a header of 3", "A-00002;Halle;§;§"),
+            ("repeated title", contents[1]),
+            ("no column for kundennr", contents[2]),
+            ("no header", contents[3]),
+        ],
+    )
+
+
 def test_no_column_is_suggested_twice_or_without_evidence(spark, small, tmp_path):
     for feed in feeds.feeds_of(feeds.CORE):
         (tmp_path / f"{feed.table}.parquet").symlink_to(Path(small) / f"{feed.table}.parquet")

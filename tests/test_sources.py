@@ -92,7 +92,7 @@ def test_pdf_rows_are_rebuilt_from_boxes_drawn_in_any_order(spark):
         99.21 532.92 127.56 -22.68 re S BT 1 0 0 1 102.05 518.58 Tm (Name) Tj ET
         99.21 460.40 127.56 30.00 re S BT 102.05 480 Td (zwei) Tj ET BT 102.05 465 Td (Zeilen) Tj ET"""
     assert_same_rows(
-        extracted(spark, simple_pdf(b"BT 10 10 Td (Deckblatt) Tj ET", page)),
+        extracted(spark, simple_pdf(b"BT 10 10 Td (Deckblatt) Tj ET", page)).drop("unreadable"),
         [
             ("0", 1, 0, None),
             ("0", 2, 1, ["Cust.No.", "Name"]),
@@ -108,7 +108,21 @@ def test_unreadable_pdfs_yield_no_table_and_spare_the_others(spark):
     damaged = sound.replace(zlib.compress(drawing), b"not deflated")
     unreadable = [b"", sound[:90], damaged, sound.replace(b"/Catalog", b"/Catalog /ToUnicode 9 0 R")]
     expected = [(str(n), 1, 0, None) for n in range(4)] + [("4", 1, 1, ["a"])]
-    assert_same_rows(extracted(spark, *unreadable, sound), expected)
+    cells = extracted(spark, *unreadable, sound)
+    assert_same_rows(cells.drop("unreadable"), expected)
+    assert cells.where("unreadable IS NOT NULL").count() == 4
+
+
+def test_text_that_would_be_cut_or_misplaced_refuses_the_file_with_the_true_reason(spark):
+    page = printed_table([feeds.PARTNER_CUSTOMERS.titles, ["C-1", "Mueller"]])
+    shown = [b"[(M)-20(ueller)] TJ", b"<4D> Tj", b"(M) Tj 5 0 Td (ueller) Tj", b"(M) Tj (u) Tj", b"(M) '"]
+    files = [
+        (f"partner_export_day0{n}.pdf", simple_pdf(page.replace(b"(Mueller) Tj", text)))
+        for n, text in enumerate([*shown, b"1 1 Td (M) Tj", b"(O'Neil TJ) Tj"])
+    ]
+    cells = extract_tables(constant_table(spark, files, "file_name STRING, content BINARY"))
+    rows = parse(feeds.PARTNER_CUSTOMERS, cells).selectExpr("name", "left(rejection.reason, 18)")
+    assert_same_rows(rows, [(None, "the PDF shows text")] * 6 + [("O'Neil TJ", None)])
 
 
 def test_a_drop_folder_keeps_names_and_content(spark, tmp_path):
@@ -156,6 +170,18 @@ def test_bulk_json_lines(spark, tmp_path):
     assert_same_rows(rows, [("BV-1", None, None, None, 1.5, None, "b.json")])
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_wrapped_document_is_not_taken_for_json_lines(spark, tmp_path, indent):
+    (tmp_path / "b.json").write_text(json.dumps({"customers": [{"customer_id": "B-1"}]}, indent=indent))
+    with pytest.raises(Exception, match="no record of known keys"):
+        read_json_lines(spark, str(tmp_path), feeds.CRM_CUSTOMERS).collect()
+
+
+def test_a_document_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    rows = parsed(spark, feeds.CRM_CUSTOMERS, '{"customers":[{"customer_id":"B-1"}]}],"x":[1')
+    assert_same_rows(rows.select("rejection.reason"), [("not a valid JSON object",)])
+
+
 @pytest.mark.parametrize("borders", [[], ["B"], ["A-3", "A-6", "B"]])
 def test_database_key_ranges_cover_every_row_once(spark, borders):
     hits = " + ".join(f"int(({condition}) IS TRUE)" for condition in key_ranges("value", borders))
