@@ -17,7 +17,7 @@ from einklang.operators.skew import lookup
 from einklang.operators.staging import stage_all
 from einklang.operators.survivorship import golden_records
 from einklang.plans.entities import resolve
-from einklang.plans.ingestion import ingest, raw_layer
+from einklang.plans.updates import apply_deliveries
 from einklang.session import concurrently
 from einklang.sources.inputs import read_raw
 from einklang.storage.scratch import write_and_read
@@ -55,10 +55,9 @@ def consolidated_view(spark: SparkSession, data: str, warehouse: Warehouse | Non
 
 @job
 def deliveries_to_persons(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run everything, from the delivered files of all sources to the consolidated persons."""
+    """Apply the delivered files of all sources to the raw tables, and consolidate the persons."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    ingest(spark, data, warehouse, FEEDS)
-    return consolidated_view(spark, raw_layer(warehouse), warehouse)
+    return consolidated_view(spark, apply_deliveries(spark, data, warehouse, FEEDS), warehouse)
 
 
 def check_consolidation(persons: DataFrame, n_expected: int) -> None:

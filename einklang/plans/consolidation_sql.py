@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from einklang.feeds import CONTRACT_FEEDS, CUSTOMER_FEEDS, Feed
-from einklang.plans import common_sql as sql
+from einklang.feeds import CONTRACT_FEEDS, CUSTOMER_FEEDS
 from einklang.plans.cleaning_sql import CLEAN_CONTRACTS, CLEAN_CUSTOMERS, current_contracts, current_customers
 from einklang.plans.entities_sql import golden, resolved
-from einklang.plans.ingestion_sql import loaded
-from einklang.plans.staging_sql import staged
+from einklang.plans.updates_sql import updated
 
 
 def _persons(records: str, contracts: str) -> str:
@@ -23,18 +19,10 @@ def _persons(records: str, contracts: str) -> str:
     GROUP BY ALL"""
 
 
-def _delivered(of_feeds: Iterable[Feed]) -> str:
-    parts = []
-    for feed in of_feeds:
-        lineage = [] if feed.printed_titles else ["source_file"]
-        parts.append(staged(feed, loaded(feed), f"'{feed.source}' AS source", *lineage))
-    return sql.union_all(parts)
-
-
 CONSOLIDATED_VIEW = _persons(CLEAN_CUSTOMERS, CLEAN_CONTRACTS)
 
 DELIVERIES_TO_PERSONS = _persons(
-    current_customers(_delivered(CUSTOMER_FEEDS)), current_contracts(_delivered(CONTRACT_FEEDS))
+    current_customers(updated(CUSTOMER_FEEDS)), current_contracts(updated(CONTRACT_FEEDS))
 )
 
 DUPLICATE_CONTRACTS = f"""

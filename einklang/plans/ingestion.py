@@ -16,23 +16,36 @@ from einklang.operators.frames import union_by_name
 from einklang.operators.staging import with_source
 from einklang.plans.staging import publish_staging_view
 from einklang.session import concurrently
-from einklang.sources.deliveries import FILE_NAME, dataset_of, parse, require_files
-from einklang.sources.inputs import CATALOG, read_deliveries
+from einklang.sources.deliveries import DELIVERY_TABLES, FILE_NAME, dataset_of, parse, require_files
+from einklang.sources.drops import read_files
+from einklang.sources.inputs import CATALOG, DROP, locate, read_deliveries
+from einklang.sources.pdf import extract_tables
 from einklang.storage.releases import Release
 from einklang.storage.warehouse import Warehouse
 
 
-def land(warehouse: Warehouse, source: str, delivered: DataFrame) -> DataFrame:
-    """Keep a source's files unchanged in the landing zone and return all that it holds.
+def land(warehouse: Warehouse, data: str, source: str, *, only_pdf: bool = False) -> DataFrame:
+    """Keep a source's files unchanged in the landing zone and return the deliveries that it holds.
 
-    A file landed again replaces only itself. Files are rows of a Parquet table, so millions of
-    small deliveries do not become millions of objects.
+    It takes the files that a feed's prefix selects, and the partner's PDFs whatever they are about.
+    With ``only_pdf`` it takes nothing else of the partner's. A file landed again replaces only itself.
+    Files are rows of a Parquet table, so millions of small ones do not become millions of objects.
     """
-    name = F.col(FILE_NAME[source])
-    expected = name.endswith(".pdf") if source == PARTNER else dataset_of(source, name).isNotNull()
-    zone = warehouse.table(f"landing/{source}", key=[FILE_NAME[source]])
+    spark, place = warehouse.spark, locate(warehouse.spark, data, DELIVERY_TABLES[source])
+    printed = source == PARTNER and place.startswith(DROP)
+    if printed:
+        zone = warehouse.table(f"landing/{source}_originals", key=["file_name"])
+        delivered = read_files(spark.read, place.removeprefix(DROP), source)
+    else:
+        zone = warehouse.table(f"landing/{source}", key=[FILE_NAME[source]])
+        delivered = read_deliveries(spark, place, source)
+
+    name = F.col(zone.key[0])
+    expected = dataset_of(source, name).isNotNull()
+    if source == PARTNER:
+        expected = name.endswith(".pdf") if only_pdf else name.endswith(".pdf") | expected
     zone.upsert(delivered.where(expected))
-    return zone.read()
+    return extract_tables(zone.read()) if printed else zone.read()
 
 
 def refresh(warehouse: Warehouse, loads: Sequence[Feed], delivered: DataFrame) -> dict[Feed, str]:
@@ -60,7 +73,7 @@ def ingest(spark: SparkSession, data: str, warehouse: Warehouse, loads: Sequence
     """
 
     def run(source: str) -> dict[Feed, str]:
-        landed = land(warehouse, source, read_deliveries(spark, data, source))
+        landed = land(warehouse, data, source)
         return refresh(warehouse, [feed for feed in loads if feed.source == source], landed)
 
     sources = dict.fromkeys(feed.source for feed in loads)
@@ -82,10 +95,11 @@ def land_raw_files(spark: SparkSession, data: str, warehouse: Warehouse | None =
     warehouse = warehouse or Warehouse.temporary(spark)
 
     def listing(source: str) -> DataFrame:
-        landed = land(warehouse, source, read_deliveries(spark, data, source))
+        landed = land(warehouse, data, source, only_pdf=True)
         name = FILE_NAME[source]
         if source == PARTNER:
-            files = landed.groupBy(name).agg(F.count_distinct("page_no").alias("n_pages"))
+            pdfs = landed.where(F.col(name).endswith(".pdf"))
+            files = pdfs.groupBy(name).agg(F.count_distinct("page_no").alias("n_pages"))
         else:
             files = landed.selectExpr(
                 name, "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256"

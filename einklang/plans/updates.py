@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,14 @@ from einklang import feeds
 from einklang.feeds import Feed
 from einklang.jobs import job
 from einklang.operators.cleaning import CONTRACT_FIELDS, identified
+from einklang.operators.frames import constant_table
+from einklang.operators.skew import lookup
 from einklang.operators.staging import stage
 from einklang.operators.versions import history, latest
+from einklang.plans.ingestion import land
 from einklang.session import concurrently
 from einklang.sources.deliveries import accepted, parse
-from einklang.sources.inputs import read_deliveries, read_table
+from einklang.sources.inputs import CATALOG, has_table, read_deliveries, read_table
 from einklang.storage.tables import Table
 from einklang.storage.warehouse import Warehouse
 
@@ -30,17 +36,11 @@ def merge_contract_deliveries(
     warehouse = warehouse or Warehouse.temporary(spark)
     feed = feeds.CORE_CONTRACTS
     stored = warehouse.table("current/core_contracts", key=[feed.id_column])
-    parsed = parse(feed, read_deliveries(spark, data, feed.source))
-    no_id = F.struct(
-        "source_file",
-        F.lit("no contract number").alias("reason"),
-        F.to_json(F.struct(*feed.columns)).alias("content"),
-    )
-    rejection = F.coalesce("rejection", F.when(F.col(feed.id_column).isNull(), no_id))
+    parsed = _parse_identified(feed, read_deliveries(spark, data, feed.source))
     _, delivered = concurrently(
         spark,
         lambda: _start_from(stored, _one_row_per_id(feed, read_table(spark, data, feed.table))),
-        lambda: _keep_delivery(warehouse, feed, parsed.withColumn("rejection", rejection)),
+        lambda: _keep_delivery(warehouse, feed, parsed),
     )
     winners = latest(delivered, stored.key, ["source_file", "record_no"]).drop("record_no")
     stored.merge(winners, ["source_file"])
@@ -113,6 +113,51 @@ def partner_contract_history(
     return warehouse.table("history/partner_contracts").replace(versions)
 
 
+def apply_deliveries(spark: SparkSession, data: str, warehouse: Warehouse, loads: Sequence[Feed]) -> str:
+    """Land the deliveries, apply all that has been landed to the raw tables, and store the outcome.
+
+    Records of the core system and the CRM replace those with their id: the greatest file name wins,
+    and within a file the last record. The partner's files replace the rows of files with their name.
+    A raw table that the input lacks counts as empty.
+
+    Returns the ``data`` argument by which any job reads the updated tables.
+    """
+
+    def update(feed: Feed, landed: DataFrame) -> None:
+        loaded = constant_table(spark, [], feed.schema.toDDL())
+        if has_table(spark, data, feed.table):
+            loaded = read_table(spark, data, feed.table)
+        if feed.printed_titles:
+            key, delivered = "source_file", _keep_delivery(warehouse, feed, parse(feed, landed))
+        else:
+            key, loaded = feed.id_column, _one_row_per_id(feed, loaded)
+            records = _keep_delivery(warehouse, feed, _parse_identified(feed, landed))
+            delivered = latest(records, [key], ["source_file", "record_no"])
+        untouched = lookup(loaded, delivered.select(key).distinct(), [key], "left_anti")
+        rows = untouched.select(*feed.schema.names).union(delivered.select(*feed.schema.names))
+        warehouse.table(f"updated/{feed.table}").replace(rows)
+
+    def run(source: str) -> None:
+        landed = land(warehouse, data, source)
+        concurrently(spark, *(partial(update, feed, landed) for feed in loads if feed.source == source))
+
+    concurrently(spark, *(partial(run, source) for source in dict.fromkeys(feed.source for feed in loads)))
+    for feed in loads:
+        warehouse.expose("updated", feed.table)
+    return CATALOG + warehouse.schema("updated")
+
+
+def _parse_identified(feed: Feed, delivered: DataFrame) -> DataFrame:
+    """The parsed deliveries, in which a record without an id is rejected too."""
+    no_id = F.struct(
+        "source_file",
+        F.lit(f"no {feed.dataset.removesuffix('s')} number").alias("reason"),
+        F.to_json(F.struct(*feed.columns)).alias("content"),
+    )
+    rejection = F.coalesce("rejection", F.when(F.col(feed.id_column).isNull(), no_id))
+    return parse(feed, delivered).withColumn("rejection", rejection)
+
+
 def _start_from(stored: Table, raw: DataFrame) -> None:
     """Fill a table that does not exist yet with what was loaded before deliveries were tracked."""
     if not stored.exists():
@@ -126,5 +171,5 @@ def _one_row_per_id(feed: Feed, raw: DataFrame) -> DataFrame:
 
 
 def _keep_delivery(warehouse: Warehouse, feed: Feed, parsed: DataFrame) -> DataFrame:
-    """Store the parsed delivery with its quarantine and return the rows that were taken."""
-    return warehouse.table(f"delivered/{feed.table}").replace(parsed.drop("outcome"))
+    """Add the parsed files and their rejects to the earlier ones, and return the rows taken now."""
+    return warehouse.table(f"delivered/{feed.table}", key=["source_file"]).upsert(parsed.drop("outcome"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from einklang import feeds
 from einklang.plans import common_sql as sql
 from einklang.plans.cleaning_sql import CONTRACT_STATE
 from einklang.plans.ingestion_sql import loaded
-from einklang.plans.staging_sql import STAGE_C_CONTRACTS
+from einklang.plans.staging_sql import STAGE_C_CONTRACTS, staged
 
 
 def _newest_delivered(feed: feeds.Feed) -> str:
@@ -16,6 +18,22 @@ def _newest_delivered(feed: feeds.Feed) -> str:
                                    ORDER BY source_file DESC, record_no DESC) = 1"""
 
 
+def updated(of_feeds: Iterable[feeds.Feed]) -> str:
+    """The staged rows of some raw tables once all deliveries are applied, each with its source."""
+    parts = []
+    for feed in of_feeds:
+        key, rows = feed.id_column, _newest_delivered(feed)
+        if feed.printed_titles:
+            key, rows = "source_file", loaded(feed)
+        columns = ", ".join(feed.schema.names)
+        applied = f"""
+            WITH delivered AS MATERIALIZED ({rows})
+            SELECT {columns} FROM delivered
+            UNION ALL SELECT {columns} FROM {feed.table} ANTI JOIN delivered USING ({key})"""
+        parts.append(staged(feed, applied, f"'{feed.source}' AS source"))
+    return sql.union_all(parts)
+
+
 MERGE_CONTRACT_DELIVERIES = f"""
 WITH winners AS ({_newest_delivered(feeds.CORE_CONTRACTS)})
 SELECT * FROM winners

@@ -207,7 +207,7 @@ def _paged_cells(chance: random.Random) -> list[tuple]:
     cells = [("anschreiben.pdf", 1, 0, None), ("liste.txt", 1, 1, ["Cust.No."])]
     for feed in feeds.feeds_of(feeds.PARTNER):
         for number, table in enumerate([*_layouts(chance, feed), [[], [], ["x"]]]):
-            name = f"{feed.file_prefix}{number + 1:02d}_1.pdf"
+            name = f"{feed.file_prefix}{number + 1:02d}_1.{'PDF' if number == 1 else 'pdf'}"
             cells += [(name, 1, 0, None), (name, 10, 0, None)]
             cells += [(name, 9 + i // 11 * 2, 1 + i % 11, row) for i, row in enumerate(table)]
     chance.shuffle(cells)
