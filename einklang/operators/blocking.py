@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from einklang.functions.sql import literals
+from einklang.operators.skew import lookup
+from einklang.storage.scratch import materialize
+
+_BLOCK = ["block_high", "block_low"]
 
 
 @dataclass(frozen=True)
@@ -44,23 +48,24 @@ class Blocking:
         """The blocks that yield no pairs."""
         return self.sizes(records).where(F.col("size") > self.max_block)
 
-    def meetings(self, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def meetings(
+        self, records: DataFrame, carry: Sequence[str] = (), around: DataFrame | None = None
+    ) -> DataFrame:
         """Each two records once per block they share, as structs ``left`` and ``right``.
 
-        The structs hold ``record_id``, which is smaller on the left, and the ``carry`` columns.
+        The structs hold ``record_id``, which is smaller on the left, and the ``carry`` columns. If
+        ``around`` names some of the records, only the blocks that hold one of those are paired.
 
         This takes one shuffle. Seeing one record beyond ``max_block`` proves a block oversize, and
         Spark applies that rank limit within every task before it shuffles, so a block holding a
         third of all records costs next to nothing.
         """
-        blocks = self._per_key(_block_id)
-        members = (
-            records.selectExpr("record_id", *carry, f"posexplode({blocks}) AS (type_no, block)")
-            .where("block IS NOT NULL")
-            .selectExpr("* EXCEPT (block)", "block.*")
-        )
+        members = self._members(records, carry)
+        if around is not None:
+            touched = materialize(self._members(around).select(*_BLOCK).distinct(), "touched-blocks")
+            members = lookup(members, touched, _BLOCK, "left_semi")
         member = f"struct({', '.join(['record_id', *carry])})"
-        block = Window.partitionBy("block_high", "block_low").orderBy("record_id")
+        block = Window.partitionBy(*_BLOCK).orderBy("record_id")
         whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             members.withColumn("rank", F.row_number().over(block))
@@ -89,6 +94,21 @@ class Blocking:
         distinct = compared.groupBy(*compared.columns[:-1]).agg(F.expr(shared))
         return distinct.withColumn("key_types", F.expr(names)).drop("shared")
 
+    def stars(self, records: DataFrame) -> DataFrame:
+        """Each record as ``right_id`` with the first of each of its blocks, of any size, as ``left_id``."""
+        members = self._members(records)
+        firsts = members.groupBy(*_BLOCK).agg(F.min("record_id").alias("left_id"), F.count("*").alias("size"))
+        led = lookup(members, materialize(firsts.where("size > 1"), "block-firsts"), _BLOCK, "inner")
+        return led.where("left_id < record_id").selectExpr("left_id", "record_id AS right_id").distinct()
+
+    def _members(self, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        blocks = self._per_key(_block_id)
+        return (
+            records.selectExpr("record_id", *carry, f"posexplode({blocks}) AS (type_no, block)")
+            .where("block IS NOT NULL")
+            .selectExpr("* EXCEPT (block)", "block.*")
+        )
+
     def _per_key(self, describe: Callable[[int, Sequence[str]], str]) -> str:
         """SQL for an array with one entry per key type, null where a record lacks that key."""
         entries = []

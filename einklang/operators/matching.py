@@ -21,6 +21,19 @@ BLOCKING = Blocking(
     max_block=20,
 )
 
+# Keys so specific that the records sharing one are worth comparing however many they are.
+FINE_BLOCKING = Blocking(
+    keys={
+        "identity": ("name_key", "first_key", "date_of_birth"),
+        "identity_postal": ("name_key", "first_key", "date_of_birth", "postal_code"),
+        "name_address": ("name_key", "first_key", "postal_code", "street_key"),
+        "first_name_birth_postal": ("first_key", "date_of_birth", "postal_code"),
+    },
+    max_block=BLOCKING.max_block,
+)
+# What clerks enter when they do not know a surname.
+UNKNOWN_SURNAME = "Unbekannt"
+
 # The column of with_keys() on which each field is compared, and the points for agreeing.
 COMPARED_AS = {
     "last_name": "name_key",
@@ -118,12 +131,27 @@ def slip_features() -> list[Column]:
     ]
 
 
-def matches(records: DataFrame, carry: Sequence[str] = (), min_score: int = MATCH_SCORE) -> DataFrame:
-    """The pairs that reach the score, as ``left``, ``right`` and ``score``.
+def score_keys(records: DataFrame, *keep: str) -> DataFrame:
+    """Only ``record_id``, the ``keep`` columns and what :func:`matches` compares."""
+    return with_fingerprints(records).select("record_id", *keep, *SCORE_COLUMNS)
+
+
+def matches(
+    records: DataFrame,
+    carry: Sequence[str] = (),
+    min_score: int = MATCH_SCORE,
+    around: DataFrame | None = None,
+) -> DataFrame:
+    """The pairs that reach the score, as ``left``, ``right`` and ``score``, once per shared block.
 
-    A pair is repeated for each block that its records share.
+    Args:
+        records: Clean records, or their :func:`score_keys`.
+        carry: Further columns for ``left`` and ``right``.
+        min_score: The points that a pair needs.
+        around: The score keys of some records, to pair only the blocks that hold one of them.
     """
-    meetings = BLOCKING.meetings(with_fingerprints(records), [*SCORE_COLUMNS, *carry])
+    keyed = records if {*SCORE_COLUMNS} <= {*records.columns} else with_fingerprints(records)
+    meetings = BLOCKING.meetings(keyed, [*SCORE_COLUMNS, *carry], around)
     return meetings.select("left", "right", rule_score()).where(F.col("score") >= min_score)
 
 

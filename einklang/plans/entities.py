@@ -15,6 +15,7 @@ from einklang.operators.matching import (
     link,
     link_by_rule,
     matches,
+    score_keys,
     with_entity,
 )
 from einklang.operators.numbering import number_rows
@@ -34,7 +35,8 @@ def resolve(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
 @job
 def entity_clusters(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each record's person, named by the smallest record id that matches lead to."""
-    records, linked = resolve(spark, data)
+    records = materialize(score_keys(customer_records(spark, data)), "score-keys")
+    linked = link_by_rule(records)
     sizes = linked.groupBy("entity_id").agg(F.count("*").alias("entity_size"))
     clusters = with_entity(records.select("record_id"), lookup(linked, sizes, ["entity_id"]))
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -105,44 +107,54 @@ def incremental_entities(
     Where new records bridge stored entities, the smallest stored id survives and the others are
     logged in ``resolution/entity_merges``. The first run stores the persons of the other sources.
     ``previous_entity_id`` is a record's entity before its last change.
+
+    Only the blocks that hold a new or changed record are paired.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     assignments = warehouse.table("resolution/stable_entities", key=["record_id"])
     merges = warehouse.table("resolution/entity_merges", key=["merged_entity_id"])
-    records = materialize(customer_records(spark, data), "records")
+    compared = warehouse.table("resolution/compared_records", key=["record_id"])
+    records = score_keys(customer_records(spark, data), "source")
+    records = materialize(records.withColumn("digest", F.xxhash64(*records.columns)), "score-keys")
     is_new = F.col("source") == new_source
 
     if not assignments.exists():
         known = records.where(~is_new)
         start = with_entity(known.select("record_id"), link_by_rule(known))
         assignments.replace(start.withColumn("previous_entity_id", F.col("entity_id")))
-    links = matches(records.withColumn("is_new", is_new), ["is_new"])
+    if compared.exists():
+        unseen = records.join(compared.read(), ["record_id", "digest"], "left_anti")
+        unseen = arrived = materialize(unseen, "arrived")
+    else:
+        unseen, arrived = records, records.where(is_new)
+    links = matches(records.withColumn("is_new", is_new), ["is_new"], around=arrived)
     links = links.where("left.is_new OR right.is_new").select("left.record_id", "right.record_id")
-    changes = _reassign(assignments.read(), records.select("record_id"), links)
+    changes = _reassign(assignments.read(), unseen.select("record_id"), links)
 
     # Logged first: after a stop in between, the next run finds the same changes again.
     merged = changes.where("record_id = previous_entity_id")
     merges.upsert(merged.selectExpr("previous_entity_id AS merged_entity_id", "entity_id"))
     assignments.upsert(changes)
+    compared.upsert(unseen.select("record_id", "digest"))
     return assignments.read()
 
 
-def _reassign(stored: DataFrame, record_ids: DataFrame, links: DataFrame) -> DataFrame:
+def _reassign(stored: DataFrame, arrived: DataFrame, links: DataFrame) -> DataFrame:
     """The assignments that are new or change once the links between records are added.
 
     Each stored entity is a single node of the graph, so the work follows the number of new links.
     """
     # The leading digit sorts stored entities before new records, so stored ids name the merged ones.
-    nodes = record_ids.join(stored, "record_id", "full").selectExpr(
-        "record_id",
-        "entity_id AS previous_entity_id",
-        "coalesce('0' || entity_id, '1' || record_id) AS node",
-    )
-    nodes = materialize(nodes, "nodes")
-    edges = links.toDF("one_id", "other_id")
+    edges = materialize(links.toDF("one_id", "other_id"), "links")
     for end in ("one", "other"):
-        edges = edges.join(nodes.selectExpr(f"record_id AS {end}_id", f"node AS {end}"), f"{end}_id")
+        entities = stored.selectExpr(f"record_id AS {end}_id", f"'0' || entity_id AS {end}")
+        edges = edges.join(entities, f"{end}_id", "left")
+        edges = edges.withColumn(end, F.expr(f"coalesce({end}, '1' || {end}_id)"))
     components = connected_components(edges.select("one", "other"))
+
+    nodes = stored.selectExpr("record_id", "entity_id AS previous_entity_id", "'0' || entity_id AS node")
+    unknown = arrived.join(stored, "record_id", "left_anti")
+    nodes = nodes.union(unknown.selectExpr("record_id", "NULL", "'1' || record_id"))
     assigned = lookup(nodes, components, ["node"]).selectExpr(
         "record_id", "substr(coalesce(component, node), 2) AS entity_id", "previous_entity_id"
     )
