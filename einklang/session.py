@@ -33,6 +33,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs in some settings, so that jobs sharing the first are unaffected."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if other.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results in order.
 

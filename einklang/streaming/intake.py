@@ -11,8 +11,8 @@ from einklang import feeds
 from einklang.functions.text import delivery_day
 from einklang.jobs import job
 from einklang.operators.frames import union_by_name
-from einklang.operators.skew import lookup
 from einklang.operators.staging import staging_select
+from einklang.session import session_like
 from einklang.sources.deliveries import DELIVERY_TABLES, files_of, parse
 from einklang.sources.inputs import read_stream
 from einklang.storage.warehouse import Warehouse
@@ -20,6 +20,7 @@ from einklang.streaming.runs import drain, maintain, maintain_summary
 
 # The business date that delivery day numbers count from.
 DAY_ZERO = date(2026, 2, 28)
+SUMMARY_STATE_STORES = 4
 
 
 @job
@@ -50,13 +51,14 @@ def stream_partner_intake(spark: SparkSession, data: str, warehouse: Warehouse |
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     feed = feeds.PARTNER_CONTRACTS
-    pages = warehouse.table("intake/partner_contract_cells")
+    pages = warehouse.table("intake/partner_contract_cells", key=["source_file"])
     staged = warehouse.table("intake/partner_contracts", key=["source_file"])
 
     def update(cells: DataFrame) -> None:
-        touched = pages.append(cells).select("source_file").distinct()
-        # A replayed batch has appended its cells twice.
-        parsed = parse(feed, lookup(pages.read(), touched, ["source_file"], "left_semi").distinct())
+        if pages.exists():
+            cells = cells.unionByName(pages.matching(cells))
+        # A replayed batch finds its own cells already stored.
+        parsed = parse(feed, pages.upsert(cells.distinct()))
         staged.upsert(parsed.selectExpr(*staging_select(feed), "page_no", "row_no", "rejection"))
 
     arriving = files_of(feed, read_stream(spark, data, DELIVERY_TABLES[feed.source]))
@@ -69,8 +71,10 @@ def stream_delivery_monitor(spark: SparkSession, data: str, warehouse: Warehouse
 
     Day numbers have two digits, so the state stays tiny and is published whole after each batch.
     """
+    # A stream keeps one state store per shuffle partition of its session.
+    session = session_like(spark, {"spark.sql.shuffle.partitions": str(SUMMARY_STATE_STORES)})
     files = union_by_name(
-        read_stream(spark, data, DELIVERY_TABLES[source]).withColumn("source", F.lit(source))
+        read_stream(session, data, DELIVERY_TABLES[source]).withColumn("source", F.lit(source))
         for source in (feeds.CORE, feeds.CRM)
     )
     delay = F.datediff(F.to_date("received_at"), "business_date")

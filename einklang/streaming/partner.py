@@ -2,13 +2,15 @@
 
 What these jobs must remember grows with the business and never expires. It is therefore kept in
 stored tables, which can be queried and which each batch merges into, rather than in stream state.
+A batch reads and writes those tables only around its own keys.
 """
 
 from __future__ import annotations
 
-from functools import cache
+import hashlib
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from einklang import feeds
@@ -25,14 +27,14 @@ from einklang.operators.cleaning import (
 )
 from einklang.operators.frames import union_by_name
 from einklang.operators.matching import IDENTITY, IDENTITY_FIELDS, identities
-from einklang.operators.skew import lookup
+from einklang.operators.skew import join_many, lookup, scanned_bytes
 from einklang.operators.staging import stage
 from einklang.plans.portfolio import UNKNOWN
-from einklang.sources.inputs import read_raw, read_stream
+from einklang.sources.inputs import read_raw
 from einklang.storage.scratch import materialize
 from einklang.storage.tables import Table
 from einklang.storage.warehouse import Warehouse
-from einklang.streaming.runs import maintain
+from einklang.streaming.runs import arrivals, maintain
 
 
 @job
@@ -40,91 +42,118 @@ def stream_customer_upsert(spark: SparkSession, data: str, warehouse: Warehouse
     """Keep each partner customer's newest record. An older file arriving late changes nothing."""
     warehouse = warehouse or Warehouse.temporary(spark)
     current = warehouse.table("live/partner_customers", key=["customer_id"])
-    arriving = _staged_stream(spark, data, feeds.PARTNER_CUSTOMERS)
+    arriving = _staged_stream(current, data, feeds.PARTNER_CUSTOMERS)
     order = ["source_file", *(name for name in CUSTOMER_FIELDS if name in arriving.columns)]
     return maintain(current, arriving, lambda batch: current.merge(batch, order))
 
 
 @job
 def stream_portfolio_totals(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the partner's contract totals after each batch, counting current versions only."""
+    """Publish the partner's contract totals after each batch, counting current versions only.
+
+    The totals name the version of the contracts that they sum up. A batch takes out what its contracts
+    were in that version and adds what they are now, which is also right when it is replayed.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     current = warehouse.table("live/partner_contracts", key=["contract_id"])
     totals = warehouse.table("live/partner_portfolio")
+    group = ["category", "status"]
+
+    def counted(contracts: DataFrame, sign: int) -> DataFrame:
+        return contracts.fillna(UNKNOWN, group).selectExpr(
+            *group, f"{sign}L AS n_contracts", f"{sign} * coalesce(amount, 0) AS total_amount"
+        )
 
     def update(batch: DataFrame) -> None:
         current.merge(batch, ["source_file", *CONTRACT_FIELDS])
-        amount = F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TOTAL)
-        groups = current.read().fillna(UNKNOWN, ["category", "status"]).groupBy("category", "status")
-        totals.replace(groups.agg(F.count("*").alias("n_contracts"), amount.alias("total_amount")))
+        if summed := totals.exists() and totals.read().first():
+            near = current.near(batch)
+            before, now = current.read(near, summed.version), current.read(near)
+            terms = union_by_name([totals.read(), counted(before, -1), counted(now, 1)])
+        else:
+            terms = counted(current.read(), 1)
+        sums = terms.groupBy(*group).agg(
+            F.sum("n_contracts").alias("n_contracts"),
+            F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
+        )
+        totals.replace(sums.where("n_contracts > 0").withColumn("version", F.lit(current.releases.version())))
 
-    return maintain(totals, _staged_stream(spark, data, feeds.PARTNER_CONTRACTS), update)
+    return maintain(totals, _staged_stream(totals, data, feeds.PARTNER_CONTRACTS), update).drop("version")
 
 
 @job
 def stream_known_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raise one alert for each arriving partner customer and matching core or CRM record."""
-    alerts = (warehouse or Warehouse.temporary(spark)).table("live/known_customer_alerts")
-
-    @cache
-    def known() -> DataFrame:
-        raw = read_raw(spark, data, [feeds.CORE_CUSTOMERS, feeds.CRM_CUSTOMERS])
-        records = identities(current_customers(raw, IDENTITY_FIELDS), "record_id")
-        return materialize(records.withColumnRenamed("record_id", "known_record_id"), "known-customers")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    alerts = warehouse.table("live/known_customer_alerts", key=["customer_id", "known_record_id"])
+    known = cache(partial(_known_identities, warehouse, data))
 
     def update(batch: DataFrame) -> None:
-        arrived = identities(repair_customers(batch), "customer_id").distinct()
-        hits = lookup(known(), arrived, IDENTITY, "inner").select("customer_id", "known_record_id")
-        alerts.append(hits.join(alerts.read(), hits.columns, "left_anti") if alerts.exists() else hits)
+        arrived = materialize(identities(repair_customers(batch), "customer_id").distinct(), "arrivals")
+        hits = join_many(arrived, known().read(known().near(arrived)), IDENTITY).select(*alerts.key)
+        if alerts.exists():
+            hits = hits.join(alerts.read(alerts.near(arrived)), alerts.key, "left_anti")
+        alerts.upsert(hits)
 
-    arriving = _staged_stream(spark, data, feeds.PARTNER_CUSTOMERS)
+    arriving = _staged_stream(alerts, data, feeds.PARTNER_CUSTOMERS)
     return maintain(alerts, arriving.select("customer_id", *IDENTITY_FIELDS), update)
 
 
 @job
 def stream_waiting_contracts(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep the partner's contracts that were delivered before their customer, or still lack one."""
+    """Keep the partner's contracts that were delivered before their customer, or still lack one.
+
+    The stored table also remembers the punctual contracts, with ``is_waiting`` false.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     customer_days = warehouse.table("live/partner_customer_days", key=["customer_id"])
-    links = warehouse.table("live/partner_contract_days", key=["contract_id", "customer_id"])
-    waiting = warehouse.table("live/waiting_contracts")
+    waiting = warehouse.table("live/waiting_contracts", key=["customer_id", "contract_id"])
 
     def update(batch: DataFrame) -> None:
-        batch = materialize(batch.groupBy(*links.key).agg(F.min("day").alias("day")), "arrivals")
+        batch = materialize(batch.groupBy(*waiting.key).agg(F.min("day").alias("day")), "arrivals")
         customers = batch.where("contract_id IS NULL").selectExpr("customer_id", "day AS customer_day")
         contracts = batch.where("contract_id IS NOT NULL").withColumnRenamed("day", "contract_day")
+        near = waiting.near(batch)
 
-        customer_days.upsert(_earliest(customer_days, customers, "customer_day"))
-        if links.exists():
+        customer_days.upsert(_earliest(customer_days, near, customers, "customer_day"))
+        if waiting.exists():
             # Stored contracts are looked at again when their customer turns up.
-            of_customers = lookup(links.read(), customers, ["customer_id"], "left_semi")
-            contracts = contracts.unionByName(of_customers.drop("customer_day"))
-        contracts = _earliest(links, contracts, "contract_day")
-        links.upsert(lookup(contracts, customer_days.read(), ["customer_id"]))
-
-        late = links.read().where("customer_day IS NULL OR customer_day > contract_day")
-        waiting.replace(
-            late.selectExpr(
-                *links.key, "contract_day", "customer_day", "customer_day - contract_day AS days_waited"
-            )
-        )
-
-    arrivals = (
-        union_by_name(_staged_stream(spark, data, feed) for feed in feeds.feeds_of(feeds.PARTNER))
+            of_customers = lookup(waiting.read(near), customers, ["customer_id"], "left_semi")
+            contracts = contracts.unionByName(of_customers.select(*contracts.columns))
+        contracts = _earliest(waiting, near, contracts, "contract_day")
+        linked = lookup(contracts, customer_days.read(near), ["customer_id"])
+        waiting.upsert(linked.withColumn("is_waiting", F.expr("(customer_day > contract_day) IS NOT FALSE")))
+
+    days = (
+        union_by_name(_staged_stream(waiting, data, feed) for feed in feeds.feeds_of(feeds.PARTNER))
         .select("contract_id", "customer_id", delivery_day("source_file").alias("day"))
         .where("customer_id IS NOT NULL AND day IS NOT NULL")
     )
-    return maintain(waiting, arrivals, update)
+    late = maintain(waiting, days, update).where("is_waiting")
+    waited = "customer_day - contract_day AS days_waited"
+    return late.selectExpr("contract_id", "customer_id", "contract_day", "customer_day", waited)
+
+
+def _known_identities(warehouse: Warehouse, data: str) -> Table:
+    """The identities of the core and CRM records, stored once for as long as their files stay."""
+    raw = read_raw(warehouse.spark, data, [feeds.CORE_CUSTOMERS, feeds.CRM_CUSTOMERS])
+    files = sorted(name for rows in raw.values() for name in rows.inputFiles())
+    state = hashlib.sha256(repr((files, [*map(scanned_bytes, raw.values())])).encode()).hexdigest()
+    known = warehouse.table(f"live/known_identities/{state[:16]}", key=IDENTITY)
+    if not (files and known.exists()):
+        records = identities(current_customers(raw, IDENTITY_FIELDS), "record_id")
+        known.replace(records.withColumnRenamed("record_id", "known_record_id"))
+    return known
 
 
-def _earliest(table: Table, arrived: DataFrame, day: str) -> DataFrame:
+def _earliest(table: Table, near: Column, arrived: DataFrame, day: str) -> DataFrame:
     """For each arrived key, the earliest day among the arrived and the stored rows."""
     key = table.key
     if table.exists():
-        stored = table.read().join(arrived, key, "left_semi")
+        stored = table.read(near).join(arrived, key, "left_semi")
         arrived = arrived.unionByName(stored.select(*key, day))
     return arrived.groupBy(*key).agg(F.min(day).alias(day))
 
 
-def _staged_stream(spark: SparkSession, data: str, feed: Feed) -> DataFrame:
-    return stage(feed, identified(feed, read_stream(spark, data, feed.table)))
+def _staged_stream(output: Table, data: str, feed: Feed) -> DataFrame:
+    return stage(feed, identified(feed, arrivals(output, data, feed)))

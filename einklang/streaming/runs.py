@@ -5,18 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from einklang.feeds import Feed
+from einklang.sources.inputs import CATALOG, locate, parquet_path, read_stream, read_table
+from einklang.storage.folders import Folder
 from einklang.storage.tables import Table
 
-SUMMARY_STATE_STORES = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+def arrivals(output: Table, data: str, feed: Feed) -> DataFrame:
+    """The rows that come to a raw table, as a stream for the job that maintains ``output``.
+
+    A folder grows by files and is streamed as it is. A catalog table is replaced whole by each refresh,
+    so the rows that it has gained are first added to a folder of the job's own.
+    """
+    spark = output.spark
+    if locate(spark, data, feed.table).startswith(CATALOG):
+        rows = read_table(spark, data, feed.table).select(*feed.schema.names)
+        data = f"{output.releases.path}/arrivals"
+        Folder(spark, parquet_path(data, feed.table)).create()
+        gained = rows.subtract(read_table(spark, data, feed.table))
+        gained.write.mode("append").parquet(parquet_path(data, feed.table))
+    return read_stream(spark, data, feed.table)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what is new since the checkpoint, then stop."""
-    _start(writer, checkpoint).awaitTermination()
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def maintain(output: Table, stream: DataFrame, update: Callable[[DataFrame], object]) -> DataFrame:
@@ -33,24 +48,12 @@ def maintain(output: Table, stream: DataFrame, update: Callable[[DataFrame], obj
 def maintain_summary(output: Table, totals: DataFrame) -> DataFrame:
     """Replace a table by a streaming aggregation of few groups after each batch, and return it."""
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: output.replace(rows))
-    # A stream keeps one state store per shuffle partition that the session had when it started.
-    settings = output.spark.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, SUMMARY_STATE_STORES)
-    try:
-        query = _start(writer, _checkpoint(output))
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
+    drain(writer, _checkpoint(output))
     if not output.exists():
         output.replace(output.spark.createDataFrame([], totals.schema))
     return output.read()
 
 
-def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
 def _checkpoint(output: Table) -> str:
     """It lives inside the table's folder, as neither makes sense without the other."""
     return f"{output.releases.path}/_checkpoint"
