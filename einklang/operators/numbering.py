@@ -1,4 +1,4 @@
-"""Gapless row numbers over a whole dataset, without gathering it in one task."""
+"""Gapless row numbers and running totals over a whole dataset, without gathering it in one task."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from einklang.storage.scratch import materialize
 
+# How many numbered rows make a block that one task can put in order.
+BLOCK_ROWS = 50_000
+
 
 class Numbered(NamedTuple):
     """Rows with an ``ordinal`` column, and how many there are."""
@@ -41,6 +44,17 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     return Numbered(numbered.drop("_range", "_position"), total)
 
 
+def with_running_total(rows: DataFrame, value: str, name: str, *, block: str, order: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, by ``block`` and then by ``order``.
+
+    Each block is summed up by one task, and only one total per block is carried across them.
+    """
+    totals = rows.groupBy(block).agg(F.sum(value).alias("_own"))
+    before = totals.select(block, (F.sum("_own").over(Window.orderBy(block)) - F.col("_own")).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy(block).orderBy(order))
+    return rows.join(before, block).withColumn(name, F.col("_before") + within).drop("_before")
+
+
 def assign_batches(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
     """Deal ordered rows into equal batches, the last of which also takes the remainder.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from einklang.feeds import CONTRACT_FEEDS, FEEDS, RawTables
@@ -46,10 +46,12 @@ def consolidated_view(spark: SparkSession, data: str, warehouse: Warehouse | Non
         contracts = _contracts_with_entity(raw, with_entity(records, linked)).withColumn(
             "outcome", F.expr("if(entity_id IS NULL, 'quarantined', 'assigned')")
         )
+        written = Observation()
+        contracts = contracts.observe(written, F.count_if(F.isnull("entity_id")).alias("quarantined"))
         contracts = write_and_read(contracts, f"{folder}/contracts", "outcome")
         persons = person_summaries(golden_records(records, linked), contracts.where("outcome = 'assigned'"))
         persons = write_and_read(persons, f"{folder}/persons")
-        check_consolidation(persons, n_contracts - contracts.where("outcome = 'quarantined'").count())
+        check_consolidation(persons, n_contracts - written.get["quarantined"])
     return persons
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from einklang import feeds
@@ -32,6 +32,26 @@ def resolve(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     return records, link_by_rule(records)
 
 
+def entity_members(spark: SparkSession, data: str) -> DataFrame:
+    """The ``record_id``, ``source``, ``customer_id`` and ``entity_id`` of every clean record."""
+    records = materialize(score_keys(customer_records(spark, data), "source", "customer_id"), "score-keys")
+    members = with_entity(records.select("record_id", "source", "customer_id"), link_by_rule(records))
+    return materialize(members, "members")
+
+
+def master_numbers(spark: SparkSession, data: str) -> DataFrame:
+    """Per ``source`` and ``customer_id``, the gapless ``number`` of its person, counted from 0."""
+    members = entity_members(spark, data)
+    # Every entity is named after one of its records, so those records list the entities.
+    numbers = number_rows(members.where("record_id = entity_id").select("entity_id"), ["entity_id"]).rows
+    return lookup(members, numbers, ["entity_id"]).selectExpr("source", "customer_id", "ordinal AS number")
+
+
+def master_id(number: str) -> Column:
+    """A master number as an id such as ``MC-000042``; null for null."""
+    return F.when(F.isnotnull(number), numbered_id("MC-", number, 6))
+
+
 @job
 def entity_clusters(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each record's person, named by the smallest record id that matches lead to."""
@@ -54,15 +74,8 @@ def golden_customers(spark: SparkSession, data: str, warehouse: Warehouse | None
 @job
 def assign_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Number the persons without gaps and store the master id of every source id."""
-    records, linked = resolve(spark, data)
-    members = with_entity(records.select("record_id", "source", "customer_id"), linked)
-    members = materialize(members, "members")
-    # Every entity is named after one of its records, so those records list the entities.
-    entities = members.where("record_id = entity_id").select("entity_id")
-    numbers = number_rows(entities, ["entity_id"]).rows
-    crosswalk = lookup(members, numbers, ["entity_id"]).select(
-        "source", "customer_id", numbered_id("MC-", "ordinal", 6).alias("master_id")
-    )
+    numbered = master_numbers(spark, data)
+    crosswalk = numbered.select("source", "customer_id", master_id("number").alias("master_id"))
     warehouse = warehouse or Warehouse.temporary(spark)
     return warehouse.table("resolution/master_ids").replace(crosswalk)
 

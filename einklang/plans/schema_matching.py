@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,11 @@ def schema_match_scores(spark: SparkSession, data: str) -> DataFrame:
 
 
 @job
-def schema_match(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
+def schema_match(
+    spark: SparkSession, data: str, warehouse: Warehouse | None = None, of_feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
     """Propose a canonical field for each CRM and partner column, and store that for review."""
-    proposals = propose_fields(raw_column_pairs(spark, data).by_spelling())
+    proposals = propose_fields(raw_column_pairs(spark, data, of_feeds).by_spelling())
     return (warehouse or Warehouse.temporary(spark)).table("mapping/proposals").replace(proposals)
 
 
@@ -92,7 +95,7 @@ def recover_renamed_files(spark: SparkSession, data: str, warehouse: Warehouse |
     return union_by_name(concurrently(spark, *(partial(recovered, feed) for feed in feeds_of(CORE))))
 
 
-def raw_column_pairs(spark: SparkSession, data: str) -> ColumnPairs:
+def raw_column_pairs(spark: SparkSession, data: str, of_feeds: Sequence[Feed] = FEEDS) -> ColumnPairs:
     """The raw tables' columns, whatever they are called, paired with the core system's."""
 
     def as_text(table: str) -> DataFrame:
@@ -100,10 +103,10 @@ def raw_column_pairs(spark: SparkSession, data: str) -> ColumnPairs:
         values = {n: rounded_amount(quote(n)) if kind == "double" else quote(n) for n, kind in rows.dtypes}
         return rows.selectExpr(*(f"string({value}) AS {quote(name)}" for name, value in values.items()))
 
-    names = [feed.table for feed in FEEDS]
+    names = [feed.table for feed in of_feeds]
     tables = concurrently(spark, *(partial(as_text, name) for name in names))
     known = {feed.dataset: feed.table for feed in feeds_of(CORE)}
-    counterparts = {feed.table: known[feed.dataset] for feed in FEEDS if feed.source != CORE}
+    counterparts = {feed.table: known[feed.dataset] for feed in of_feeds if feed.source != CORE}
     return ColumnPairs(dict(zip(names, tables, strict=True)), counterparts)
 
 

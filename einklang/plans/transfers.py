@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from einklang.feeds import CRM, SOURCES, RawTables, feeds_of
+from einklang.feeds import CRM, SOURCES, Feed, RawTables, feeds_of
 from einklang.jobs import job
 from einklang.operators.frames import union_by_name
+from einklang.session import concurrently
 from einklang.sources.bulk import read_csv_export, read_json_lines
 from einklang.sources.headers import rejection
-from einklang.sources.inputs import read_raw
+from einklang.sources.inputs import first_place, read_raw
 from einklang.sources.jdbc import read_database_table, refresh_database_table
+from einklang.sources.large_documents import read_document
 from einklang.storage.warehouse import Warehouse
 
 
@@ -23,15 +26,31 @@ def load_full_exports(
 ) -> DataFrame:
     """Refresh raw tables from exports of any size in ``data/<source>``, bypassing the landing zone.
 
-    The CRM's exports are JSON Lines, the others' CSV. Files are chosen by their feed's prefix.
+    The CRM's exports are JSON Lines, the others' CSV. Files are chosen by their feed's prefix. For a CRM
+    export that is one JSON document, see :func:`load_crm_documents`.
     """
     exports = {}
     for feed in feeds_of(*sources):
         read = read_json_lines if feed.source == CRM else read_csv_export
-        exports[feed] = read(spark, f"{data}/{feed.source}/{feed.file_prefix}*", feed)
+        exports[feed] = read(spark, f"{first_place(data)}/{feed.source}/{feed.file_prefix}*", feed)
     return _store(warehouse, exports)
 
 
+@job
+def load_crm_documents(spark: SparkSession, data: str, warehouse: Warehouse) -> DataFrame:
+    """Refresh the CRM's raw tables from ``customers.json`` and ``contracts.json``, of any size.
+
+    A missing or refused document raises its reason and leaves its own table as it was.
+    """
+
+    def load(feed: Feed) -> DataFrame:
+        _store(warehouse, {feed: read_document(spark, f"{first_place(data)}/{feed.dataset}.json", feed)})
+        stored = warehouse.table(f"raw/{feed.table}").read()
+        return stored.select(F.lit(feed.dataset).alias("dataset"), *feed.columns)
+
+    return union_by_name(concurrently(spark, *(partial(load, feed) for feed in feeds_of(CRM))))
+
+
 @job
 def copy_from_database(
     spark: SparkSession, data: str, warehouse: Warehouse, sources: Sequence[str] = SOURCES
@@ -39,7 +58,7 @@ def copy_from_database(
     """Refresh raw tables from those of a relational database, whose JDBC URL is ``data``."""
     copies = {}
     for feed in feeds_of(*sources):
-        rows = read_database_table(spark, data, feed.table)
+        rows = read_database_table(spark, first_place(data), feed.table)
         copies[feed] = rows.toDF(*feed.raw_names(rows.columns))
     return _store(warehouse, copies)
 

@@ -64,6 +64,11 @@ def catalog_name(data: str, name: str) -> str | None:
     return f"{data.removeprefix(CATALOG)}.{quote(name)}" if data.startswith(CATALOG) else None
 
 
+def first_place(data: str) -> str:
+    """The input's first place, for jobs that read something other than the named tables."""
+    return data.partition(OR)[0]
+
+
 def locate(spark: SparkSession, data: str, name: str) -> str:
     """The first of the input's places that has a table, or else the last."""
     *earlier, last = data.split(OR)

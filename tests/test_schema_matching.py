@@ -14,7 +14,10 @@ from einklang import feeds
 from einklang.functions.missing import MISSING_TOKENS
 from einklang.operators.column_matching import ColumnPairs, best_counterpart
 from einklang.operators.frames import constant_table
+from einklang.operators.mapping import Rule
 from einklang.plans import schema_matching
+from einklang.plans.inferred_staging import schema_match_to_staging
+from einklang.plans.staging import staged_customers
 from einklang.sources.vectors import read_word_vectors
 from tests.support import assert_same_rows, rows_of, sql_result, write_tables
 
@@ -56,6 +59,26 @@ def test_all_columns_find_their_field_even_under_meaningless_names(spark, small,
     assert_same_rows(proposed.where("confidence BETWEEN 0 AND 1").drop("confidence"), expected)
 
 
+def test_feeds_under_meaningless_names_are_staged_like_the_declared_ones(spark, medium, warehouse, tmp_path):
+    for feed in (feeds.CRM_CUSTOMERS, feeds.PARTNER_CUSTOMERS):
+        table = pq.read_table(f"{medium}/{feed.table}.parquet")
+        anonymous = table.rename_columns([f"x{n}" for n in range(table.num_columns)])
+        pq.write_table(anonymous, tmp_path / f"{feed.table}.parquet")
+    staged = schema_match_to_staging(spark, f"{tmp_path}|{medium}", warehouse)
+    assert_same_rows(staged, staged_customers(spark, medium).select(staged.columns))
+    gaps = [("source_b", "street", None), ("source_b", None, "x5"), ("source_c", None, "x4")]
+    assert_same_rows(warehouse.table("mapping/gaps").read(), gaps)
+
+
+def test_corrected_rules_are_kept_and_impossible_ones_refused(spark, small, empty, warehouse):
+    schema_match_to_staging(spark, small, warehouse, {"source_b": [Rule("city", "customer_id")]})
+    with pytest.raises(ValueError, match="unknown conversion"):
+        schema_match_to_staging(spark, small, warehouse, {"source_b": [Rule("city", "city", "guess")]})
+    again = schema_match_to_staging(spark, small, warehouse).where("source = 'source_b'")
+    assert_same_rows(again.selectExpr("left(city, 2)", "last_name").distinct(), [("B-", None)])
+    assert schema_match_to_staging(spark, empty).isEmpty()
+
+
 def test_empty_columns_get_no_field(spark, empty):
     proposed = schema_matching.schema_match(spark, empty).select("canonical_field", "confidence")
     assert_same_rows(proposed, [(None, 0.0)] * 22)

@@ -10,7 +10,7 @@ import pytest
 
 from einklang import feeds
 from einklang.jobs import all_jobs
-from einklang.plans import entities, ingestion, learning, updates
+from einklang.plans import entities, ingestion, learning, register, updates
 from einklang.plans.consolidation import deliveries_to_persons
 from einklang.session import concurrently
 from einklang.sources.inputs import SCHEMAS, read_table
@@ -115,6 +115,35 @@ def test_a_corrected_partner_record_joins_its_person_in_a_later_run(spark, wareh
     )
 
 
+def test_master_ids_follow_their_persons_and_retired_ones_never_return(spark, warehouse, tmp_path):
+    def deliver(day: int, *records: tuple) -> dict:
+        content = "\n".join(";".join(row) for row in (feeds.CORE_CUSTOMERS.columns, *records))
+        return {"source_a_files": [(f"kunden_export_day{day}", NOON, content)]}
+
+    def carried(tables: dict) -> list[tuple]:
+        changes = register.carry_master_ids(spark, write_tables(tmp_path, tables), warehouse)
+        digits = ("right(previous_master_id, 1)", "right(master_id, 1)")
+        return rows_of(changes.selectExpr("customer_id", *digits, "change_type"))
+
+    otto, ida, uwe = ("Lang", "Otto", "1.2.1950"), ("Kurz", "Ida", "3.4.1960"), ("Roth", "Uwe", "5.6.1970")
+    file = "partner_export_day01.pdf"
+    loaded = {
+        "raw_source_a_customers": [("A-1", *ANNA), ("A-2", *ANNA), ("A-3", *otto, None, None, None)],
+        "raw_source_c_customers": [("C-1", "Eva Groß", None, None, file)],
+        "paged_cells": [(file, 1, 1, ["Cust.No."]), (file, 1, 2, [""])],
+    }
+    assert carried(NO_ROWS | loaded | deliver(19, ("A-2", *ida), ("A-3", *ANNA))) == [
+        ("A-1", "0", "0", "kept"),
+        ("A-2", "0", "3", "split"),
+        ("A-3", "1", "0", "merged"),
+        ("C-1", "2", None, "removed"),
+    ]
+    assert carried(deliver(20, ("A-2", *ANNA)))[1] == ("A-2", "3", "0", "merged")
+    assert carried(deliver(21, ("A-0", *uwe)))[0] == ("A-0", None, "4", "added")
+    folder = warehouse.releases("resolution/master_register").current_folder()
+    assert_same_rows(spark.read.parquet(f"{folder}/retired"), [(1, 0), (2, None), (3, 0)])
+
+
 def test_any_number_of_equal_records_is_one_person_but_placeholders_are_not(spark, small, tmp_path):
     crowds = {"X": (21, ANNA), "Y": (5_000, ("Lang", "Otto", "1.2.1950", "99999", "Aue", "Weg 1"))}
     crowds["Z"] = (30, ("Unbekannt", "Kunde", "1.2.1960", "88888", "Hof", "Markt 1"))

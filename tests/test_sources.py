@@ -7,15 +7,18 @@ import io
 import json
 import random
 import zlib
+from functools import partial
 
 import pytest
 
 from einklang import feeds
 from einklang.operators.frames import constant_table
+from einklang.session import concurrently, session_like
 from einklang.sources.bulk import read_csv_export, read_json_lines
 from einklang.sources.deliveries import accepted, parse
 from einklang.sources.inputs import read_deliveries, read_table
 from einklang.sources.jdbc import key_ranges
+from einklang.sources.large_documents import read_document
 from einklang.sources.pdf import extract_tables
 from tests.support import assert_same_rows, evaluate, printed_table, rows_of, simple_pdf
 
@@ -177,6 +180,37 @@ def test_a_wrapped_document_is_not_taken_for_json_lines(spark, tmp_path, indent)
         read_json_lines(spark, str(tmp_path), feeds.CRM_CUSTOMERS).collect()
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_one_large_document_is_read_by_many_tasks(spark, tmp_path, indent):
+    chance = random.Random(3)
+    texts = ["".join(chance.choices('{}[]",\\\n ü😀', k=chance.randrange(12))) for _ in range(300)]
+    records = [{"contract_id": text, "amount": n / 7} for n, text in enumerate([*texts, "}" * 3_000])]
+    document = {"pages": [{"no": 1}, {"no": 2}], "contracts": records, "old": {"contracts": records[:3]}}
+    (tmp_path / "contracts.json").write_text(json.dumps(document, indent=indent) + "\n" * bool(indent))
+    splitting = session_like(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    rows = read_document(splitting, str(tmp_path / "contracts.json"), feeds.CRM_CONTRACTS)
+    assert_same_rows(rows.select("contract_id", "amount"), [tuple(record.values()) for record in records])
+
+
+def test_a_large_document_is_refused_for_the_same_reasons_as_a_delivery(spark, tmp_path):
+    reasons = {
+        b"": "no",
+        b'{"customers": [{}, {}]': "not a valid JSON",
+        b'{"customers": [{}, {"city": "a" "b"}, {}]}': "not a valid JSON",
+        b'{"customers": [], "x": {}, {}}': "not a valid JSON",
+        b'{"contracts": [{}, {}]}': "no array of records",
+        b'{"customers": [{}, {}, {"note": 1}]}': "unknown key: note",
+        b'{"customers": [{}, {"city": "Br\xfcck"}]}': "not UTF-8",
+    }
+
+    def refuse(number: int, content: bytes) -> None:
+        (tmp_path / f"{number}.json").write_bytes(content)
+        with pytest.raises(ValueError, match=f"refused: {reasons[content]}"):
+            read_document(spark, str(tmp_path / f"{number}.json"), feeds.CRM_CUSTOMERS)
+
+    concurrently(spark, *(partial(refuse, *case) for case in enumerate(reasons)))
+
+
 def test_a_document_cannot_close_the_envelope_that_it_is_parsed_in(spark):
     rows = parsed(spark, feeds.CRM_CUSTOMERS, '{"customers":[{"customer_id":"B-1"}]}],"x":[1')
     assert_same_rows(rows.select("rejection.reason"), [("not a valid JSON object",)])
