@@ -3,30 +3,37 @@
 1. One pass signs all texts. Equal texts are linked to their first at once and play no further part.
 2. A bucket is led by its smallest id, and the buckets of one leader form a *site*. A document thus
    travels once per leader rather than once per band.
-3. A site is cut into bounded *cells*, each with the leader. A task compares the full sets in a cell
-   and returns a spanning forest of the links, never all pairs. Most sites are a single cell.
+3. A site is cut into bounded *cells*, each with the site's most typical member. A task compares the
+   full sets in a cell and returns a spanning forest of the links. Most sites are a single cell.
 4. In a larger site, the members that step 3 has joined to its largest group need no comparison with
-   each other. Only the rest, the *outsiders*, meet everyone else, again in bounded cells.
+   each other. The rest, the *outsiders*, meet in bounded cells all members that they could still be
+   linked with. An outsider's shingles that no other text has rule out most or all of those.
 
 So no candidate is passed over, and a group of near copies costs work in proportion to its size. What
-stays quadratic is the outsiders of a site times its members, spread evenly over the cluster.
+stays quadratic is outsiders made only of common shingles, and that work is spread over the cluster.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from einklang.llm.shingles import MinMaxHashing, overlaps, shingle_sets
+from einklang.llm.shingles import MinMaxHashing, overlaps, shingle_sets, sole_owners
 from einklang.llm.words import map_texts, slices
 from einklang.operators.components import connected_components
 from einklang.operators.skew import lookup
 from einklang.storage.scratch import materialize
 
+# Set sizes within this factor of each other have the same grade.
+_SIZE_STEP = 1.01
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,6 +57,15 @@ class Similarity:
         if min(self.shingle_words, self.min_percent, self.block_rows, self.block_shingles) < 1:
             raise ValueError(f"not a usable similarity: {self}")
 
+    def signature(self, text: str) -> Column:
+        """A struct of the text's ``n_shingles`` and its ``buckets``, one per band."""
+        return map_texts(text, self.sign, "n_shingles long, buckets array<long>")
+
+    def load(self) -> Column:
+        """An aggregate: the room that rows take in blocks, each of which has ``block_shingles``."""
+        least = F.lit(self.block_shingles // self.block_rows)
+        return F.sum(F.least(F.greatest("n_shingles", least), F.lit(self.block_shingles)))
+
     def sign(self, texts: pa.Array) -> pa.StructArray:
         """``n_shingles`` and ``buckets`` of texts that are not null."""
         sets = shingle_sets(texts, self.shingle_words)
@@ -104,95 +120,159 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _resolve(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and the ``component`` of each ``doc_id`` that has a link."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    signature = map_texts("text", similarity.sign, "n_shingles long, buckets array<long>")
-    signed = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), signature.alias("signed"))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    signed = texts.select("doc_id", digest, similarity.signature("text").alias("signed"))
     signed = materialize(signed.select("doc_id", "digest", "signed.*"), "signatures")
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
-    copies = materialize(_led_by_smallest(linkable.select("doc_id", "digest"), "digest"), "copies")
-    copies = copies.where("doc_id != leader")
+    copies = _led_by_smallest(linkable.select("doc_id", "digest"), "digest")
+    copies = materialize(copies.where("doc_id != leader"), "copies")
     members = materialize(_site_members(linkable, copies), "members")
-    blocks = _block_count(similarity, F.count("*"), F.sum("n_shingles"))
-    sites = members.groupBy("site").agg(F.count("*").alias("rows"), blocks.alias("blocks"))
+    hub = F.max(F.struct("company", "doc_id")).doc_id.alias("hub")
+    blocks = F.ceil(similarity.load() / similarity.block_shingles).alias("blocks")
+    sizes = [F.count("*").alias("rows"), F.sum("n_shingles").alias("n_shingles")]
+    sites = members.groupBy("site").agg(*sizes, blocks, hub)
     sites = materialize(sites.where("rows > 1"), "sites")
-    members = members.join(sites, "site")
 
-    travels = members.groupBy("doc_id").agg(F.collect_set(F.struct("site", "blocks")).alias("sites"))
-    candidates = materialize(texts.join(travels, "doc_id").dropDuplicates(["doc_id", "text"]), "candidates")
+    visits = F.collect_list(F.struct("site", "blocks", "hub")).alias("sites")
+    travels = members.join(sites, "site").groupBy("doc_id").agg(visits)
+    candidates = texts.join(travels, "doc_id").dropDuplicates(["doc_id", "text"])
+    candidates = materialize(candidates.withColumn("text_no", F.monotonically_increasing_id()), "candidates")
     own_block = "array(pmod(xxhash64(site, doc_id), blocks))"
     cells = candidates.selectExpr("doc_id", "text", "inline(sites)").selectExpr(
         "doc_id AS node",
         "text",
         "site",
-        f"explode(if(doc_id = site, sequence(0, blocks - 1), {own_block})) AS cell",
+        f"explode(if(doc_id = hub, sequence(0, blocks - 1), {own_block})) AS cell",
     )
     components = _components(copies.select("doc_id", "leader"), cells, similarity)
 
-    if not sites.where("blocks > 1").isEmpty():
-        crowded = candidates.where("exists(sites, site -> site.blocks > 1)").select("doc_id", "text")
-        cells = _outsider_cells(members.where("blocks > 1"), components, crowded, similarity)
-        components = _components(components, cells, similarity)
+    (n_shingles,) = sites.where("blocks > 1").agg(F.sum("n_shingles")).first()
+    if n_shingles:
+        crowded = candidates.where("exists(sites, site -> site.blocks > 1)")
+        shards = math.ceil(n_shingles / similarity.block_shingles)
+        private = _private_shingles(crowded, similarity.shingle_words, shards)
+        roles = materialize(_open_roles(crowded, private, components, similarity), "roles")
+        components = _components(components, _outsider_cells(roles, crowded, similarity), similarity)
     return signed, components
 
 
 def _led_by_smallest(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key several documents have, with the smallest of those as ``leader``.
+    """The rows whose key several documents have, with the smallest as ``leader`` and their ``count``.
 
     Both sides of the join are plain tables, so adaptive execution splits a hot key's share.
     """
-    extent = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    extent = rows.groupBy(key).agg(
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("count")
+    )
     return rows.join(materialize(extent.where("leader < last").drop("last"), "leaders"), key)
 
 
 def _site_members(linkable: DataFrame, copies: DataFrame) -> DataFrame:
-    """``site``, ``doc_id`` and ``n_shingles`` of the texts that share a bucket and are no copies."""
-    buckets = linkable.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = _led_by_smallest(buckets, "bucket").select(F.col("leader").alias("site"), "doc_id").distinct()
+    """Each ``site`` of the documents that share a bucket and are no copies.
+
+    A document's ``company`` is the total size of its buckets. It is greatest for the original that a
+    group was copied from.
+    """
+    buckets = _led_by_smallest(linkable.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
+    shared = buckets.groupBy("doc_id").agg(
+        F.collect_set("leader").alias("sites"), F.sum("count").alias("company")
+    )
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
-    return shared.join(originals.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    sized = shared.join(originals.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    return sized.selectExpr("doc_id", "n_shingles", "company", "explode(sites) AS site")
 
 
-def _outsider_cells(
-    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Cells in which each outsider of a site meets every other member.
+def _private_shingles(texts: DataFrame, shingle_words: int, shards: int) -> DataFrame:
+    """Per ``text_no``, how many of its shingles none of the other texts has, as ``private``.
 
-    A site's first blocks hold its outsiders. Each of them shares one cell with every later block.
+    Each run of texts is reduced to its distinct shingles before these are dealt out to the shards.
     """
-    grouped = members.join(components, "doc_id", "left").select(
-        "site", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("node")
-    )
-    grouped = materialize(grouped, "crowded")
-    sizes = grouped.groupBy("site", "node").agg(
-        F.count("*").alias("rows"), F.sum("n_shingles").alias("n_shingles")
-    )
-    layout = sizes.groupBy("site").agg(
-        F.max(F.struct("rows", "n_shingles", "node")).alias("inside"),
-        F.sum("rows").alias("rows"),
-        F.sum("n_shingles").alias("n_shingles"),
-    )
-    inside = F.col("inside")
-    layout = layout.where("rows > inside.rows").select(
-        "site",
-        inside.node.alias("largest"),
-        _block_count(similarity, inside.rows, inside.n_shingles).alias("inner"),
-        _block_count(
-            similarity, F.col("rows") - inside.rows, F.col("n_shingles") - inside.n_shingles
-        ).alias("outer"),
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["text_no"].to_numpy()
+            for run in slices(batch["text"]):
+                sets = shingle_sets(run, shingle_words)
+                owners, numbers = np.repeat(numbers[: len(run)], [*map(len, sets)]), numbers[len(run) :]
+                shingles, owners = sole_owners(np.concatenate(sets).view(np.int64), owners)
+                held = pa.table({"shard": shingles % shards, "shingle": shingles, "owner": owners})
+                dealt = held.group_by("shard", use_threads=False)
+                yield from dealt.aggregate([("shingle", "list"), ("owner", "list")]).to_batches()
+
+    def count(shard: pa.Table) -> pa.Table:
+        _, owners = sole_owners(*(pc.list_flatten(lists).to_numpy() for lists in shard.columns[1:]))
+        return pa.table(list(np.unique(owners[owners >= 0], return_counts=True)), ["text_no", "private"])
+
+    dealt = texts.select("text_no", "text").mapInArrow(
+        deal, "shard long, shingle_list array<long>, owner_list array<long>"
     )
-    draw = "xxhash64(site, doc_id)"
-    placed = grouped.join(materialize(layout, "layout"), "site").withColumn(
-        "block", F.expr(f"if(node = largest, `outer` + pmod({draw}, `inner`), pmod({draw}, `outer`))")
+    counted = dealt.groupBy("shard").applyInArrow(count, "text_no long, private long")
+    return counted.groupBy("text_no").agg(F.sum("private").alias("private"))
+
+
+def _open_roles(
+    crowded: DataFrame, private: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Per large site, a row for each outsider that ``seeks`` links and one for each possible partner.
+
+    Two sets have at most those shingles in common that are not private to either. That bounds the size
+    of any set that a text can be linked with. ``grade`` is that bound for a seeker and the text's own
+    size for a partner, both on a logarithmic scale.
+    """
+    sized = crowded.withColumn("n_shingles", similarity.signature("text").n_shingles).drop("text")
+    members = (
+        sized.join(private, "text_no", "left")
+        .join(components, "doc_id", "left")
+        .selectExpr(
+            "text_no",
+            "coalesce(component, doc_id) AS node",
+            "n_shingles",
+            "n_shingles - coalesce(private, 0) AS common",
+            "explode(filter(sites, site -> site.blocks > 1).site) AS site",
+        )
     )
-    partners = "array_remove(sequence(0, `outer` + if(node = largest, 0, `inner`) - 1), block)"
-    met = placed.join(texts, "doc_id").withColumn("partner", F.explode(F.expr(partners)))
-    cell = F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
-    return met.select("node", "text", "site", cell.alias("cell"))
+    percent = similarity.min_percent
+    members = materialize(members, "crowded").where(f"100 * common >= {percent} * n_shingles")
+
+    groups = members.groupBy("site", "node").count().groupBy("site")
+    largest = materialize(groups.agg(F.max(F.struct("count", "node")).node.alias("node")), "largest")
+    outsiders = members.join(largest, ["site", "node"], "left_anti")
 
+    def role(rows: DataFrame, seeks: bool, size: str) -> DataFrame:
+        grade = f"floor(log({_SIZE_STEP}, greatest({size}, 1))) AS grade"
+        return rows.selectExpr("site", "text_no", "node", "n_shingles", f"{seeks} AS seeks", grade)
 
-def _block_count(similarity: Similarity, rows: Column, shingles: Column) -> Column:
-    needed = F.greatest(rows / similarity.block_rows, shingles / similarity.block_shingles)
-    return F.least(F.ceil(needed), rows)
+    reach = f"common * {100 + percent} DIV {percent} - n_shingles"
+    return role(outsiders, True, reach).union(role(members, False, "n_shingles"))
+
+
+def _outsider_cells(roles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells of a block of seekers and a block of partners, so that all meet whose grades allow a link.
+
+    Seekers fill their blocks from the highest grade down and partners from the lowest up. Whoever a
+    text can be linked with is therefore in the first few blocks of the other side.
+    """
+    shelves = roles.groupBy("site", "seeks", "grade").agg(similarity.load().alias("load")).groupBy("site")
+    shelves = shelves.agg(F.collect_list(F.struct("seeks", "grade", "load")).alias("shelves"))
+
+    def load_of(condition: str) -> str:
+        return f"aggregate(filter(shelves, s -> {condition}), 0L, (total, s) -> total + s.load)"
+
+    ahead = load_of("s.seeks = seeks AND if(seeks, s.grade > grade, s.grade < grade)")
+    beside = load_of("s.seeks = seeks AND s.grade = grade")
+    fitting = load_of("s.seeks != seeks AND if(seeks, s.grade <= grade, s.grade >= grade)")
+    placed = roles.join(materialize(shelves, "shelves"), "site").selectExpr(
+        *roles.columns,
+        f"({ahead} + pmod(xxhash64(site, text_no), {beside})) DIV {similarity.block_shingles} AS own",
+        f"ceil({fitting} / {similarity.block_shingles}) AS others",
+    )
+    return (
+        placed.where("others > 0")
+        .join(texts.select("text_no", "text"), "text_no")
+        .selectExpr("*", "explode(sequence(0, others - 1)) AS other")
+        .selectExpr("node", "text", "site", "if(seeks, array(own, other), array(other, own)) AS cell")
+    )
 
 
 def _components(edges: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:

@@ -98,6 +98,12 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles, each with its owner if it occurs once and with -1 otherwise."""
+    distinct, firsts, repeats = np.unique(shingles, return_index=True, return_counts=True)
+    return distinct, np.where(repeats == 1, owners[firsts], -1)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

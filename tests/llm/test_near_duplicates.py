@@ -74,6 +74,7 @@ def test_no_link_is_lost_in_sites_of_many_cells(spark, as_if_large):
         *(altered(base, dice.randint(1, 7), dice) for _ in range(100)),
         *strays,
         *(altered(stray, 6, dice) for stray in strays),
+        *(" ".join(stray.split()[: dice.randint(90, 110)]) for stray in strays),
         *map(prose, range(2, 40)),
     ]
     rows = list(enumerate(dice.sample(texts, len(texts))))
