@@ -7,7 +7,6 @@ compared by the cosine of those weights. Values are never joined to each other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +30,24 @@ VALUE_KINDS = {
 }
 
 
-def feature_weights(values: DataFrame, column: Sequence[str], aspects: Mapping[str, Column]) -> DataFrame:
+def feature_weights(
+    values: DataFrame, column: Sequence[str], aspects: Mapping[str, Column], also_sum: Sequence[str] = ()
+) -> DataFrame:
     """The summed ``weight`` of each ``aspect`` and ``feature`` per column.
 
     Args:
         values: Distinct values with their ``weight``.
         column: The columns that say which column a value is from.
         aspects: For each way of looking at a value, the array of its features.
+        also_sum: Further columns to sum up like the weight.
     """
     features = F.create_map(*(part for name, array in aspects.items() for part in (F.lit(name), array)))
+    summed = ["weight", *also_sum]
     return (
-        values.select(*column, "weight", F.explode(features).alias("aspect", "features"))
-        .select(*column, "weight", "aspect", F.explode("features").alias("feature"))
+        values.select(*column, *summed, F.explode(features).alias("aspect", "features"))
+        .select(*column, *summed, "aspect", F.explode("features").alias("feature"))
         .groupBy(*column, "aspect", "feature")
-        .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+        .agg(*(F.sum(F.col(name).cast("double")).alias(name) for name in summed))
     )
 
 
@@ -102,8 +105,8 @@ class ColumnPairs:
         ]
 
     def compare(self, weights: DataFrame, aspects: Sequence[str]) -> DataFrame:
-        """The pairs with ``name_sim`` and one cosine per aspect of the columns' feature weights."""
-        weights = materialize(weights, "column-features")
+        """The pairs with ``name_sim`` and one cosine per aspect of the columns' stored feature weights."""
+        weights = weights.select("column_no", "aspect", "feature", "weight")
         is_known = F.col("column_no").isin(self._known)
         known = weights.where(is_known).withColumnRenamed("column_no", "known_no")
         pairs = constant_table(
@@ -117,13 +120,14 @@ class ColumnPairs:
     def by_name_and_trigrams(self) -> DataFrame:
         """The pairs with ``name_sim``, the trigram cosine ``value_sim`` and their mean ``score``."""
         weights = trigram_counts(self.columns.values).withColumn("aspect", F.lit("value_sim"))
-        pairs = self.compare(weights, ["value_sim"])
+        pairs = self.compare(materialize(weights, "column-features"), ["value_sim"])
         return pairs.withColumn("score", F.expr("(name_sim + value_sim) / 2"))
 
     def by_spelling(self) -> DataFrame:
         """The pairs with a ``confidence`` from 0 to 1, judging names and values by their letters."""
-        weights = self._weigh({"kind": _kind(), "content": trigrams(F.lower("value"))})
-        return self._judge(self.compare(weights, ["kind", "content"]).withColumn("title", F.col("name_sim")))
+        weights = self._weigh(trigrams(F.lower("value")))
+        pairs = self.compare(weights, ["kind", "content"]).withColumn("title", F.col("name_sim"))
+        return _judge(pairs, weights)
 
     def by_meaning(self, word_vectors: DataFrame) -> DataFrame:
         """The pairs with a ``confidence`` from 0 to 1, judging names and values as embeddings.
@@ -133,59 +137,58 @@ class ColumnPairs:
         Args:
             word_vectors: One ``vector`` per lower-case ``word``, aligned across languages.
         """
+        weights = self._weigh(_words_of("value"))
+        names = self.columns.directory().withColumn("weight", F.lit(1))
+        titles = feature_weights(names, ["column_no"], {"title": _words_of("column_name")})
+        kinds, words = (weights.where(f"aspect = '{a}'").select(titles.columns) for a in ("kind", "content"))
         vectors = word_vectors.withColumnRenamed("word", "feature")
         embeddings = (
-            lookup(self.words, vectors, ["feature"], "inner")
+            lookup(words.union(titles), vectors, ["feature"], "inner")
             .select("column_no", "aspect", "weight", F.posexplode("vector").alias("axis", "part"))
             .groupBy("column_no", "aspect", F.col("axis").cast("string").alias("feature"))
             .agg(F.expr("sum(weight * part) AS weight"))
         )
-        weights = embeddings.union(self._weigh({"kind": _kind()}))
-        return self._judge(self.compare(weights, ["kind", "content", "title"]))
+        features = materialize(embeddings.union(kinds), "column-features")
+        return _judge(self.compare(features, ["kind", "content", "title"]), weights)
 
-    @cached_property
-    def words(self) -> DataFrame:
-        """The words of each column's ``title`` and ``content``, with every digit written as 0."""
+    def _weigh(self, content: Column) -> DataFrame:
+        """Weights of ``kind`` and ``content``, damped so that one frequent value does not drown the rest.
 
-        def words_of(text: str) -> Column:
-            plain = F.regexp_replace(F.lower(text), "[1-9]", "0")
-            return F.regexp_extract_all(plain, F.lit(r"\p{L}+|0+"), 0)
+        The same pass over the distinct values sums up what :func:`_judge` needs to know of their repeats.
+        """
+        totals = self.columns.values.groupBy("column_no").agg(F.count("*").alias("total"))
+        values = self.columns.value_counts().join(F.broadcast(totals), "column_no")
+        values = values.selectExpr("*", "sqrt(n) AS weight", "1 AS n_distinct", "n * ln(n) AS n_ln_n")
+        aspects = {"kind": _kind(), "content": content}
+        weights = feature_weights(values, ["column_no"], aspects, ["n", "n_distinct", "n_ln_n"])
+        return materialize(weights, "column-features")
 
-        names = self.columns.directory().withColumn("weight", F.lit(1))
-        titles = feature_weights(names, ["column_no"], {"title": words_of("column_name")})
-        return materialize(self._weigh({"content": words_of("value")}).union(titles), "words")
-
-    @cached_property
-    def _value_counts(self) -> DataFrame:
-        return materialize(self.columns.value_counts(), "value-counts")
-
-    @cached_property
-    def _profile(self) -> DataFrame:
-        """One row per column that says how its values repeat."""
-        profile = self._value_counts.groupBy("column_no").agg(
-            F.expr("sum(n) AS total"),
-            F.expr("count(*) / sum(n) AS uniqueness"),
-            F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS entropy"),
-        )
-        return materialize(profile, "column-profile")
 
-    def _weigh(self, aspects: Mapping[str, Column]) -> DataFrame:
-        """Feature weights, damped so that one frequent value does not drown the rest."""
-        values = self._value_counts.join(F.broadcast(self._profile), "column_no")
-        return feature_weights(values.withColumn("weight", F.sqrt("n")), ["column_no"], aspects)
+def _words_of(text: str) -> Column:
+    """The lower-case words of a text, with every digit written as 0."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), "[1-9]", "0"), F.lit(r"\p{L}+|0+"), 0)
 
-    def _judge(self, pairs: DataFrame) -> DataFrame:
-        """Combine the similarities ``kind``, ``content`` and ``title`` into a confidence.
 
-        Columns must hold the same kind of value. Among those that do, the way values repeat counts
-        as much as the content, for it tells a key from a foreign key and one code list from another.
-        """
-        known_profile = self._profile.toDF("known_no", "known_total", "known_uniqueness", "known_entropy")
-        repetition = """(1 - abs(uniqueness - known_uniqueness))
-            * (least(entropy, known_entropy) + 0.1) / (greatest(entropy, known_entropy) + 0.1)"""
-        confidence = f"kind * (0.4 * content + 0.4 * {repetition} + 0.2 * title)"
-        profiled = pairs.join(self._profile, "column_no", "left").join(known_profile, "known_no", "left")
-        return profiled.withColumn("confidence", F.expr(f"least(greatest({confidence}, 0), 1)"))
+def _judge(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Combine the similarities ``kind``, ``content`` and ``title`` into a confidence.
+
+    Columns must hold the same kind of value. Among those that do, the way values repeat counts
+    as much as the content, for it tells a key from a foreign key and one code list from another.
+    """
+    profile = (
+        weights.where("aspect = 'kind'")
+        .groupBy("column_no")
+        .agg(
+            F.expr("sum(n_distinct) / sum(n) AS uniqueness"),
+            F.expr("ln(sum(n)) - sum(n_ln_n) / sum(n) AS entropy"),
+        )
+    )
+    known_profile = profile.toDF("known_no", "known_uniqueness", "known_entropy")
+    repetition = """(1 - abs(uniqueness - known_uniqueness))
+        * (least(entropy, known_entropy) + 0.1) / (greatest(entropy, known_entropy) + 0.1)"""
+    confidence = f"kind * (0.4 * content + 0.4 * {repetition} + 0.2 * title)"
+    profiled = pairs.join(profile, "column_no", "left").join(known_profile, "known_no", "left")
+    return profiled.withColumn("confidence", F.expr(f"least(greatest({confidence}, 0), 1)"))
 
 
 def best_counterpart(pairs: DataFrame, measure: str, *within: str) -> DataFrame:

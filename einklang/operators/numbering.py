@@ -50,7 +50,8 @@ def with_running_total(rows: DataFrame, value: str, name: str, *, block: str, or
     Each block is summed up by one task, and only one total per block is carried across them.
     """
     totals = rows.groupBy(block).agg(F.sum(value).alias("_own"))
-    before = totals.select(block, (F.sum("_own").over(Window.orderBy(block)) - F.col("_own")).alias("_before"))
+    through = F.sum("_own").over(Window.orderBy(block))
+    before = totals.select(block, (through - F.col("_own")).alias("_before"))
     within = F.sum(value).over(Window.partitionBy(block).orderBy(order))
     return rows.join(before, block).withColumn(name, F.col("_before") + within).drop("_before")
 

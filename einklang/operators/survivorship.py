@@ -17,7 +17,7 @@ SOURCE_PRIORITY = (CRM, CORE, PARTNER)
 
 
 def golden_records(
-    records: DataFrame, linked: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY
+    records: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS, priority: Sequence[str] = SOURCE_PRIORITY
 ) -> DataFrame:
     """Per entity, each field from the best record that has it, ``record_ids`` and ``n_sources``.
 
@@ -25,20 +25,21 @@ def golden_records(
     if it is selected, an entity of any size takes constant memory.
 
     Args:
-        records: All clean customer records.
-        linked: The ``entity_id`` of those that share it. The others, usually most, skip the merge.
+        records: All clean customer records, with an ``entity_id`` if they share it. The others, usually
+            most, skip the merge.
+        fields: The fields to merge.
         priority: The sources, best first.
     """
-    alone = records.join(linked, "record_id", "left_anti").selectExpr(
-        "record_id AS entity_id", *CUSTOMER_FIELDS, "array(record_id) AS record_ids", "1 AS n_sources"
+    alone = records.where("entity_id IS NULL").selectExpr(
+        "record_id AS entity_id", *fields, "array(record_id) AS record_ids", "1 AS n_sources"
     )
-    ranked = records.join(linked, "record_id").selectExpr(
+    ranked = records.where("entity_id IS NOT NULL").selectExpr(
         "*",
         f"int(array_position(array({literals(priority)}), source)) AS source_rank",
         "chr(source_rank) || record_id AS rank",
     )
     merged = ranked.groupBy("entity_id").agg(
-        *(F.expr(f"min_by({f}, if({f} IS NULL, NULL, rank)) AS {f}") for f in CUSTOMER_FIELDS),
+        *(F.expr(f"min_by({f}, if({f} IS NULL, NULL, rank)) AS {f}") for f in fields),
         F.sort_array(F.collect_list("record_id")).alias("record_ids"),
         F.expr("bit_count(bit_or(shiftleft(1L, source_rank))) AS n_sources"),
     )

@@ -5,25 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from einklang.feeds import CONTRACT_FEEDS, FEEDS, RawTables
 from einklang.functions.conversions import MONEY_TOTAL
 from einklang.jobs import job
 from einklang.operators.cleaning import CONTRACT_FIELDS, current_contracts
-from einklang.operators.matching import with_entity
 from einklang.operators.skew import lookup
 from einklang.operators.staging import stage_all
 from einklang.operators.survivorship import golden_records
-from einklang.plans.entities import resolve
+from einklang.plans.entities import entity_members, linked_records
 from einklang.plans.updates import apply_deliveries
 from einklang.session import concurrently
 from einklang.sources.inputs import read_raw
 from einklang.storage.scratch import write_and_read
 from einklang.storage.warehouse import Warehouse
 
-PERSON_FIELDS = ("last_name", "first_name", "date_of_birth", "postal_code", "city", "n_sources")
+PERSON_FIELDS = ("last_name", "first_name", "date_of_birth", "postal_code", "city")
 
 
 class ConsolidationError(RuntimeError):
@@ -39,19 +38,19 @@ def consolidated_view(spark: SparkSession, data: str, warehouse: Warehouse | Non
     customer. It all appears together, and only if the checks pass.
     """
     raw = read_raw(spark, data, CONTRACT_FEEDS)
-    (records, linked), n_contracts = concurrently(
-        spark, partial(resolve, spark, data), current_contracts(raw, []).count
+    records, n_contracts = concurrently(
+        spark, partial(linked_records, spark, data, PERSON_FIELDS), current_contracts(raw, []).count
     )
+    holders = records.withColumn("entity_id", F.coalesce("entity_id", "record_id"))
     with (warehouse or Warehouse.temporary(spark)).releases("consolidated").publishing() as folder:
-        contracts = _contracts_with_entity(raw, with_entity(records, linked)).withColumn(
+        contracts = _contracts_with_entity(raw, holders).withColumn(
             "outcome", F.expr("if(entity_id IS NULL, 'quarantined', 'assigned')")
         )
-        written = Observation()
-        contracts = contracts.observe(written, F.count_if(F.isnull("entity_id")).alias("quarantined"))
         contracts = write_and_read(contracts, f"{folder}/contracts", "outcome")
-        persons = person_summaries(golden_records(records, linked), contracts.where("outcome = 'assigned'"))
+        golden = golden_records(records, PERSON_FIELDS)
+        persons = person_summaries(golden, contracts.where("outcome = 'assigned'"))
         persons = write_and_read(persons, f"{folder}/persons")
-        check_consolidation(persons, n_contracts - written.get["quarantined"])
+        check_consolidation(persons, n_contracts - contracts.where("outcome = 'quarantined'").count())
     return persons
 
 
@@ -77,7 +76,7 @@ def check_consolidation(persons: DataFrame, n_expected: int) -> None:
 def duplicate_contracts(spark: SparkSession, data: str) -> DataFrame:
     """Find contracts that one person holds under several numbers, and the amount counted double."""
     terms = ["start_date", "category", "amount"]
-    resolved = with_entity(*resolve(spark, data))
+    resolved = entity_members(spark, data)
     contracts = _contracts_with_entity(read_raw(spark, data, CONTRACT_FEEDS), resolved, terms)
     known = " AND ".join(f"{name} IS NOT NULL" for name in terms)
     return (
@@ -112,5 +111,5 @@ def person_summaries(golden: DataFrame, contracts: DataFrame) -> DataFrame:
         F.sum(F.when(active, F.col("amount"))).cast(MONEY_TOTAL).alias("active_amount"),
         F.min("start_date").alias("first_start"),
     )
-    joined = golden.select("entity_id", *PERSON_FIELDS).join(holdings, "entity_id", "left")
+    joined = golden.select("entity_id", *PERSON_FIELDS, "n_sources").join(holdings, "entity_id", "left")
     return joined.fillna(0, ["n_contracts", "n_active", "active_amount"])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from einklang import feeds
 from einklang.functions.formats import numbered_id
 from einklang.jobs import job
+from einklang.operators.cleaning import CUSTOMER_FIELDS
 from einklang.operators.components import connected_components
 from einklang.operators.matching import (
     MATCH_SCORE,
@@ -32,6 +35,13 @@ def resolve(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     return records, link_by_rule(records)
 
 
+def linked_records(spark: SparkSession, data: str, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
+    """Ids and some fields of the clean records, joined once with the ``entity_id`` of those that match."""
+    records, linked = resolve(spark, data)
+    narrow = records.select("record_id", "source", "customer_id", *fields)
+    return materialize(narrow.join(linked, "record_id", "left"), "linked-records")
+
+
 def entity_members(spark: SparkSession, data: str) -> DataFrame:
     """The ``record_id``, ``source``, ``customer_id`` and ``entity_id`` of every clean record."""
     records = materialize(score_keys(customer_records(spark, data), "source", "customer_id"), "score-keys")
@@ -66,7 +76,7 @@ def entity_clusters(spark: SparkSession, data: str, warehouse: Warehouse | None
 @job
 def golden_customers(spark: SparkSession, data: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one best record per person, field by field from the cleanest source that has it."""
-    golden = golden_records(*resolve(spark, data))
+    golden = golden_records(linked_records(spark, data))
     warehouse = warehouse or Warehouse.temporary(spark)
     return warehouse.table("resolution/golden_customers").replace(golden)
 

@@ -40,7 +40,8 @@ def carry_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | None
         partial(_stored, register, data),
         lambda: entity_members(spark, apply_deliveries(spark, data, warehouse, CUSTOMER_FEEDS)),
     )
-    records = materialize(before.withColumnRenamed("number", "previous").join(after, _RECORD, "full"), "moves")
+    before = before.withColumnRenamed("number", "previous")
+    records = materialize(before.join(after, _RECORD, "full"), "moves")
     holdings = records.where("previous IS NOT NULL").groupBy("previous", "entity_id")
     offers = holdings.agg(F.count("entity_id").alias("held")).groupBy("previous")
     offers = offers.agg(F.min(F.struct(-F.col("held"), "entity_id")).entity_id.alias("entity_id"))
@@ -49,7 +50,8 @@ def carry_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | None
 
     issued = offers.select("previous").union(retired.select("number"))
     (next_number,) = issued.selectExpr("coalesce(max(previous) + 1, 0)").first()
-    newcomers = after.where("record_id = entity_id").select("entity_id").join(offers, "entity_id", "left_anti")
+    entities = after.where("record_id = entity_id").select("entity_id")
+    newcomers = entities.join(inherited, "entity_id", "left_anti")
     fresh = number_rows(newcomers, ["entity_id"]).rows.select("entity_id", F.col("ordinal") + next_number)
     numbers = materialize(inherited.union(fresh), "numbers")
 

@@ -74,7 +74,8 @@ def _chunks(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     quoted = with_running_total(pieces, "quotes", "quotes_so_far", **in_file)
     starts = materialize(quoted.withColumn("starts", F.expr("1 - (quotes_so_far - quotes) % 2")), "starts")
     joined = F.expr("array_join(sort_array(collect_list((split, place, text))).text, '')")
-    chunks = with_running_total(starts, "starts", "chunk", **in_file).groupBy("chunk").agg(joined.alias("text"))
+    numbered = with_running_total(starts, "starts", "chunk", **in_file)
+    chunks = numbered.groupBy("chunk").agg(joined.alias("text"))
     chunks = materialize(chunks.withColumn("flat", F.col("text").rlike(_FLAT_RECORD)), "chunks")
     breaks = chunks.selectExpr("*", "int(NOT flat) AS breaks", f"chunk DIV {BLOCK_ROWS} AS block")
     runs = with_running_total(breaks, "breaks", "run", block="block", order="chunk")
