@@ -8,6 +8,8 @@ from math import comb
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from einklang import feeds
 from einklang.plans import learning
@@ -83,3 +85,9 @@ def test_learned_entities_are_accurate(spark, warehouse, medium):
 def test_without_labels_every_record_still_gets_an_entity(spark, awkward, tmp_path):
     resolved = learning.learned_entities(spark, with_labels(awkward, [], tmp_path))
     assert_same_rows(resolved.dropna().select("record_id"), sql_result(CLEAN_CUSTOMERS, awkward).select([0]))
+
+
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, awkward):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert learning.match_classifier(session, awkward).where("is_match").count() > 0
