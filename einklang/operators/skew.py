@@ -81,16 +81,25 @@ def frequent_items(rows: DataFrame, item: str, most: int, *key: str) -> DataFram
     return merged.select(*key, F.inline("top"), "total")
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def borders_passed(ascending: Column, count: int, value: Column) -> Column:
+    """How many of the ``count`` borders in an array are not above the value, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(max(count.bit_length(), 1)))])
+    return F.aggregate(
+        steps, F.lit(0), lambda n, by: F.when(F.get(ascending, n + by - 1) <= value, n + by).otherwise(n)
+    )
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str], min_rows: int | None = None) -> Column | None:
     """A condition that holds for the keys that would overload a task; None if there are none.
 
-    Finding them takes one pass over the key columns. Null counts as a key.
+    Finding them takes one pass over the key columns. Null counts as a key. A key of fewer than
+    ``min_rows`` rows, by default ``MIN_HOT_ROWS``, is never hot.
     """
     if fits_one_task(rows):
         return None
     key_hash = F.xxhash64(*key)
     counted = frequent_items(rows.select(key_hash.alias("key_hash")), "key_hash", MAX_HOT_KEYS)
-    limit = f"greatest({MIN_HOT_ROWS}, total / {2 * shuffle_partitions(rows)})"
+    limit = f"greatest({min_rows or MIN_HOT_ROWS}, total / {2 * shuffle_partitions(rows)})"
     hot = [row.item for row in counted.where(f"count >= {limit}").collect()]
     return key_hash.isin(hot) if hot else None
 

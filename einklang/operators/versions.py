@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from einklang.operators.skew import hot_key_test, shuffle_partitions
+from einklang.operators.skew import borders_passed, hot_key_test, shuffle_partitions
 
 MAX_SECTIONS = 1_000
 
@@ -29,6 +30,7 @@ def history(
     order: str,
     *,
     keys_like: DataFrame | None = None,
+    min_hot_rows: int | None = None,
 ) -> DataFrame:
     """Collapse each key's successive states into versions.
 
@@ -44,9 +46,10 @@ def history(
         key: The column that identifies a record.
         order: The column that orders its states.
         keys_like: Rows with roughly these ``key`` and ``order`` values that are cheaper to scan.
+        min_hot_rows: See :func:`hot_key_test`.
     """
     probe = states if keys_like is None else keys_like
-    is_hot = hot_key_test(probe, [key])
+    is_hot = hot_key_test(probe, [key], min_hot_rows)
     if is_hot is None:
         is_hot, section = F.lit(False), F.lit(0)
     else:
@@ -89,5 +92,6 @@ def _section_of(rows: DataFrame, order: str) -> Column:
     """A number that rises with ``order`` and cuts the rows into sections of similar size."""
     sections = min(MAX_SECTIONS, 4 * shuffle_partitions(rows))
     drawn = rows.select(order).distinct().orderBy(F.xxhash64(order)).limit(sections - 1)
-    borders = F.array(*(F.lit(value) for (value,) in drawn.collect()))
-    return F.size(F.filter(borders, lambda border: border <= F.col(order)))
+    borders = drawn.agg(F.to_json(F.sort_array(F.collect_list(order)))).first()[0]
+    ascending = F.from_json(F.lit(borders), ArrayType(rows.schema[order].dataType))
+    return borders_passed(ascending, sections, F.col(order))
