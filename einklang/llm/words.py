@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # How much text a task works on at once. Its arrays take some twenty times as much memory.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def words_of(text: Column | str) -> Column:
@@ -92,6 +92,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1), len(texts)]
     for start, stop in pairwise(cuts):
         yield texts[start:stop]
+    # Workers outlive their task, and Arrow would keep their peak memory for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
