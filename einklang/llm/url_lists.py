@@ -7,10 +7,12 @@ entries that were in force at its fetch time.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from einklang.operators.skew import hot_key_test, lookup, shuffle_partitions
+from einklang.operators.skew import borders_passed, hot_key_test, lookup, shuffle_partitions
 from einklang.operators.versions import MAX_SECTIONS, history
 from einklang.storage.scratch import materialize
 
@@ -40,7 +42,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         F.max(F.struct(precedence, "action", "category")).alias("state")
     )
     states = materialize(states.select("pattern", "dated", "state.action", "state.category"), "changes")
-    entries = history(states, "pattern", "dated").where("action != 'remove'")
+    entries = history(states, "pattern", "dated", min_hot_rows=1).where("action != 'remove'")
     return entries.selectExpr(
         "pattern", "dated AS valid_from", "superseded_at AS valid_to", "action", "category"
     )
@@ -114,17 +116,18 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
         "pattern", moment("valid_from", first).alias("moment"), F.struct("*").alias("entry")
     )
     both = probes.select("pattern", "moment").union(entries.select("pattern", "moment"))
-    is_hot, borders = hot_key_test(both, ["pattern"]), []
+    is_hot, borders = hot_key_test(both, ["pattern"], min_rows=1), []
     if is_hot is not None:
-        drawn = both.where(is_hot).select("moment.*").orderBy(F.xxhash64("at", "tie"))
-        borders = drawn.take(min(MAX_SECTIONS, 4 * shuffle_partitions(both)))
+        drawn = both.where(is_hot).orderBy(F.xxhash64("pattern", "moment"))
+        borders = sorted(row.moment for row in drawn.take(min(MAX_SECTIONS, 4 * shuffle_partitions(both))))
+    listed = json.dumps([border.asDict() for border in borders])
+    ascending = F.from_json(F.lit(listed), "array<struct<at long, tie long>>")
 
     def section(of: Column) -> Column:
         if not borders:
             return F.lit(0)
-        ats, ties = (F.lit(list(values)).cast("array<long>") for values in zip(*borders, strict=True))
-        passed = F.filter(F.arrays_zip(ats.alias("at"), ties.alias("tie")), lambda border: border <= of)
-        return F.when(~is_hot, 0).when(of.at.isNull(), len(borders)).otherwise(F.size(passed))
+        passed = borders_passed(ascending, len(borders), of)
+        return F.when(~is_hot, 0).when(of.at.isNull(), len(borders)).otherwise(passed)
 
     overlapped = F.sequence(section(F.col("moment")), section(moment("entry.valid_to", first)))
     timeline = probes.withColumn("section", section(F.col("moment"))).unionByName(
