@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from einklang.llm.words import words_of
 from einklang.operators.frames import union_by_name
 from einklang.operators.numbering import number_rows
-from einklang.operators.skew import lookup
+from einklang.operators.skew import hot_key_test, lookup
 from einklang.storage.scratch import materialize
 
 _BATCH_ROWS = 10_000
@@ -39,7 +39,8 @@ class Recipe:
         total: The words of the mix as a multiple of the words of all documents.
         max_copies: How often a source, and each of its documents, may be taken at most. What a
             source cannot supply is shared among the others by weight.
-        seed: The same seed gives the same mix, however the rows are ordered or partitioned.
+        seed: The same seed gives the same mix. The order and partitioning of the rows matter only if
+            thousands of them agree in both id and text.
         fan_in: How many documents meet in a node of the reduction tree.
     """
 
@@ -65,15 +66,19 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     repeated id are documents of their own, other columns are ignored, and no rows give no rows.
     """
     size = F.size(words_of("text")).cast("long").alias("size")
-    sized = materialize(documents.select("doc_id", "source", _text_hash(), size), "sizes")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sized = materialize(documents.select("doc_id", "source", _text_hash(), size, row_no), "sizes")
     targets, most_rows = _source_targets(sized, recipe)
+    # Masses of one and the same row would all draw the same leaf, so their position parts them.
+    in_masses = hot_key_test(sized, ["doc_id", "text_hash"])
+    position = [] if in_masses is None else [F.when(in_masses, F.col("row_no"))]
     shares = (
         lookup(sized.withColumn("group", F.struct("source")), targets, ["group"], "inner")
         .withColumn("expected", F.expr("if(size > 0, target / source_size, 0)"))
-        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash"))
+        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash", *position))
     )
     undecided = shares.selectExpr(
-        *sized.columns,
+        *sized.drop("row_no").columns,
         "source_size",
         "target",
         "floor(expected) AS copies",

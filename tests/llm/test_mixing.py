@@ -59,6 +59,11 @@ def test_a_deep_tree_ends_within_half_a_document_whatever_the_partitioning(spark
     assert rows_of(plan_mix(rows.repartition(5), recipe)) == rows_of(plan)
 
 
+def test_masses_of_one_row_are_rounded_like_any_others(spark, as_if_large):
+    rows = documents(spark, [(7, "a b")] * 500 + [(n, "c d") for n in range(100, 200)])
+    assert mix_sources(rows, Recipe((1,), total=0.25)).count() == 150
+
+
 def test_odd_rows_are_planned_and_mixed_unchanged(spark):
     rows, recipe = documents(spark, ODD_DOCUMENTS), Recipe((1,), total=2, max_copies=2)
     expected = Counter((doc_id, source, len(words_in(text))) for doc_id, text, source in ODD_DOCUMENTS)
