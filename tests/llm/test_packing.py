@@ -59,7 +59,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(monkeypatch):
     alphabet = "aA's1. \t\n\x0b\x1f\x85\xa0 ́Σİß😀"
     noise = ["".join(dice.choices(alphabet, k=30)) for _ in range(300)]
     encoder = tokens.Encoder(Path(tokenizer_file()).read_text("utf-8"), by_word=True)
-    for texts in ([prose(1)], [prose(1), prose(2)], ODD_TEXTS, noise, ["İstanbul a.b,c .d it's. e.'s ,."], []):
+    punctuated = ["İstanbul a.b,c .d it's. e.'s ,."]
+    for texts in ([prose(1)], [prose(1), prose(2)], ODD_TEXTS, noise, punctuated, []):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == plain_ids(texts)
 
 
