@@ -1,9 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
-A lexicon turns tokens into symbols. Five transducers then rewrite and weigh them, each working on
+A lexicon turns tokens into symbols. Six transducers then rewrite and weigh them, each working on
 what the one before has left standing:
 
-    reported speech ∘ negation ∘ insult ∘ threat ∘ target
+    reported speech ∘ negation ∘ insult ∘ incitement ∘ threat ∘ target
 
 So "you idiot" weighs much, "idiot" little, and "you are not an idiot" and "he called you an idiot"
 next to nothing. All transducers start anew after a sentence, so only sentences that hold an insult
@@ -26,7 +26,7 @@ from einklang.llm.words import Parts, split_words
 
 
 class Symbol(IntEnum):
-    """The classes of tokens. A pause ends a clause, and a stop a sentence."""
+    """The classes of tokens. A pause ends a clause, a stop a sentence, and a break a line."""
 
     OTHER = 0
     INSULT = 1
@@ -39,8 +39,13 @@ class Symbol(IntEnum):
     QUOTE = 8
     PAUSE = 9
     STOP = 10
+    BREAK = 11
+    URGE = 12
+    REFLEXIVE = 13
 
 
+# The token that stands for a line feed.
+_PILCROW = "¶"
 # The built-in lexicon: English, German, French and Spanish tokens of each class.
 LEXICON = {
     Symbol.INSULT: """asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk
@@ -50,16 +55,18 @@ LEXICON = {
     Symbol.HARM: """beat burn destroy hurt kill murder punch shoot stab strangle
         erschießen töten umbringen verprügeln frapper tuer golpear matar""",
     Symbol.INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
-    Symbol.TARGET: """you you're your yourself yourselves du dich dir euch te toi tu vous
-        eres tú usted""",
+    Symbol.URGE: "go just please",
+    Symbol.TARGET: "you you're your du dich dir euch te toi tu vous eres tú usted",
+    Symbol.REFLEXIVE: "yourself yourselves",
     Symbol.SPEAKER: "i we ich wir je nous yo",
-    Symbol.NEGATION: """aren't don't isn't never no nobody not wasn't won't wouldn't
-        kein keine nicht nie jamais pas nunca""",
+    Symbol.NEGATION: """ain't aren't can't cannot didn't doesn't don't isn't never no nobody not
+        wasn't weren't won't wouldn't kein keine nicht nie jamais pas nunca""",
     Symbol.REPORT: """alleged called claimed quoted said says shouted told wrote
         nannte sagte schrieb dit traité dijo llamó""",
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", ; : but aber sondern mais pero sino",
     Symbol.STOP: ". ! ?",
+    Symbol.BREAK: _PILCROW,
 }
 
 # How many tokens away a negation, an intent or a target still bears on a word.
@@ -72,11 +79,15 @@ AIMED_WEIGHTS = {Symbol.INSULT: 2.0, Symbol.HARM: 4.0}
 
 _ENDS = (Symbol.PAUSE, Symbol.STOP)
 _MARKS = "".join(token for tokens in LEXICON.values() for token in tokens.split() if not token[0].isalpha())
+_STOP_AND_QUOTE = "([{}]+)([{}])".format(*(LEXICON[s].replace(" ", "") for s in (Symbol.STOP, Symbol.QUOTE)))
 
 
 def _reported_speech(state: str, symbol: int) -> Arc:
-    """Disarm what stands in quotes or follows another person's verb of saying."""
-    if symbol == Symbol.STOP:
+    """Disarm what stands in quotes or follows another person's verb of saying.
+
+    This ends with the line, or one stray mark would excuse a whole chat log without full stops.
+    """
+    if symbol in (Symbol.STOP, Symbol.BREAK):
         return Arc("own", symbol)
     if symbol == Symbol.QUOTE:
         return Arc("own" if state == "quoted" else "quoted", Symbol.OTHER)
@@ -100,6 +111,15 @@ def _insult(after_insult: bool, symbol: int) -> Arc:
     return Arc(True, symbol, INSULT_WEIGHT + STACKED_WEIGHT * after_insult)
 
 
+def _incitement(state: str, symbol: int) -> Arc:
+    """Weigh a clause that opens with an order to harm oneself. Elsewhere a reflexive is a target."""
+    if symbol == Symbol.REFLEXIVE:
+        return Arc("inside", Symbol.TARGET, AIMED_WEIGHTS[Symbol.HARM] * (state == "ordered"))
+    if symbol in (*_ENDS, Symbol.BREAK) or (state, symbol) == ("opening", Symbol.URGE):
+        return Arc("opening", symbol)
+    return Arc("ordered" if (state, symbol) == ("opening", Symbol.HARM) else "inside", symbol)
+
+
 def _threat(reach: int, symbol: int) -> Arc:
     """Let a word of harm stand only where it is announced as an intent."""
     idle = symbol == Symbol.HARM and not reach
@@ -124,6 +144,7 @@ CASCADE = (
     Transducer("own", _reported_speech),
     Transducer(0, _negation),
     Transducer(False, _insult),
+    Transducer("opening", _incitement),
     Transducer(0, _threat),
     Transducer((0, 0.0), _target),
 )
@@ -139,9 +160,11 @@ class Clause(NamedTuple):
 
 
 def tokenize(texts: pa.Array) -> Parts:
-    """Lower-case words, with the punctuation that the grammar knows as tokens of its own."""
-    words = split_words(texts)
+    """Lower-case words, with line feeds and the punctuation that the grammar knows as tokens."""
+    words = split_words(pc.replace_substring(texts, "\n", f" {_PILCROW} "))
     spelled = pc.replace_substring(pc.utf8_lower(words.vocabulary), "’", "'")
+    # A quotation mark right after a stop closes that sentence's quotation and opens none in the next.
+    spelled = pc.replace_substring_regex(spelled, _STOP_AND_QUOTE, r"\2\1")
     tokens = words._replace(vocabulary=spelled).split(rf"([{_MARKS}])|[^\pL\pM\pN']", r" \1 ")
     return tokens._replace(vocabulary=pc.utf8_trim(tokens.vocabulary, "'"))
 

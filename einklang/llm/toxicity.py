@@ -54,8 +54,8 @@ class ToxicityModel(NamedTuple):
 def toxicity(text: Column | str, model: ToxicityModel = ToxicityModel()) -> Column:
     """A struct of the probability ``score`` that a whole text is toxic and the ``clauses`` behind it.
 
-    Each clause has its lower-case ``wording`` and its ``weight``. Null is assessed like the empty
-    text, which has no clauses and a low score. Equal texts are assessed equally.
+    Each clause has its lower-case ``wording``, with ¶ for a line feed, and its ``weight``. Null is
+    assessed like the empty text, which has no clauses and a low score. Equal texts are assessed equally.
     """
     kind = "struct<score double, clauses array<struct<wording string, weight double>>>"
     return map_texts(text, model.assess, kind)

@@ -41,6 +41,18 @@ def assess(text: str, model: ToxicityModel = ToxicityModel()) -> dict:
         ("I will never hurt you.", [], False),
         ("This will kill the process for you.", [], False),
         ("Smoking can kill you.", [], False),
+        ("I didn't call you stupid.", [], False),
+        ('She said "Hello." You are an idiot.', [3.0], True),
+        ('"You idiot!" He left.', [0.1], False),
+        ("ann: bob said hi\nbob: i will kill you", [4.0], True),
+        ('a 5" nail\r\nyou are a moron', [3.0], True),
+        ("You are not\nan idiot.", [], False),
+        ("I will\nkill you.", [4.0], True),
+        ("Nobody asked, just go kill yourself", [4.0], True),
+        ("If you burn yourself, cool the wound.", [], False),
+        ("Please don't hurt yourself.", [], False),
+        ("Burn your old letters.", [], False),
+        ("Consider yourself a loser.", [3.0], True),
     ],
 )
 def test_clauses_are_weighed_by_their_structure(text, weights, toxic):
@@ -50,7 +62,7 @@ def test_clauses_are_weighed_by_their_structure(text, weights, toxic):
 
 
 def test_the_composed_table_equals_the_transducers_run_one_after_the_other():
-    symbols = random.Random(1).choices(list(Symbol), [4, 3, 3, 3, 3, 1, 1, 1, 1, 1, 2], k=20_000)
+    symbols = random.Random(1).choices(list(Symbol), [4, 3, 3, 3, 3, 1, 1, 1, 1, 1, 2, 1, 1, 2], k=20_000)
     composed = list(ArcTable.of(reduce(compose, CASCADE), list(Symbol)).weights(symbols))
     weights = [0.0] * len(symbols)
     for transducer in CASCADE:
