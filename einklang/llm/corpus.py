@@ -16,6 +16,14 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(parquet_path(folder, name)))
 
 
+def least_row() -> Column:
+    """An aggregate over ``row`` structs with one text: that whose other columns, as text, come first.
+
+    Unlike an arbitrary choice, it is the same in every run and for a retried task.
+    """
+    return F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

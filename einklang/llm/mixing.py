@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from einklang.llm.corpus import least_row
 from einklang.llm.words import words_of
 from einklang.operators.frames import union_by_name
 from einklang.operators.numbering import number_rows
@@ -102,12 +103,13 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row of ``documents``, unchanged, as often as :func:`plan_mix` says.
 
-    Rows that agree in id, source and text are interchangeable, and one stands in for all of them.
+    Rows that agree in id, source and text are interchangeable, and their :func:`least_row` stands in
+    for all of them.
     """
     key = F.struct("doc_id", "source", "text_hash").alias("key")
     plan = plan_mix(documents, recipe).where("copies > 0").select(key, "copies")
     rows = documents.select("doc_id", "source", _text_hash(), F.struct("*").alias("row"))
-    distinct = rows.groupBy(key).agg(F.any_value("row").alias("row"))
+    distinct = rows.groupBy(key).agg(least_row())
     return lookup(plan, distinct, ["key"], "inner").selectExpr("inline(array_repeat(row, int(copies)))")
 
 

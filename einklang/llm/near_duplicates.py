@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from einklang.llm.corpus import least_row
 from einklang.llm.shingles import MinMaxHashing, overlaps, shingle_sets, sole_owners
 from einklang.llm.words import map_texts, slices
 from einklang.operators.components import connected_components
@@ -107,14 +108,17 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The unchanged rows that :func:`duplicate_groups` keeps; one of those equal in id and text."""
+    """The unchanged rows that :func:`duplicate_groups` keeps.
+
+    Of rows that are equal in id and text, only the :func:`least_row` stays.
+    """
     _, components = _resolve(documents, similarity)
     dropped = components.where("component != doc_id").select("doc_id")
     rows = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
     )
     kept = lookup(rows, dropped, ["doc_id"], "left_anti")
-    return kept.groupBy("doc_id", "text_hash").agg(F.any_value("row").alias("row")).select("row.*")
+    return kept.groupBy("doc_id", "text_hash").agg(least_row()).select("row.*")
 
 
 def _resolve(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -73,6 +73,14 @@ def test_odd_rows_are_planned_and_mixed_unchanged(spark):
     assert Counter(rows_of(mixed)) == Counter(2 * [row for row in rows_of(rows) if words_in(row[1])])
 
 
+def test_the_row_that_stands_in_for_its_repeats_does_not_depend_on_their_order(spark):
+    rows = spark.range(4, numPartitions=1).selectExpr(
+        "id DIV 2 AS doc_id", "'a b' AS text", "'web' AS source", "map('crawl', sign(id % 3)) AS tags"
+    )
+    mixed = mix_sources(rows, Recipe((1,))).selectExpr("doc_id", "tags.crawl")
+    assert rows_of(mixed) == [(0, 0), (0, 0), (1, 0), (1, 0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words_give_an_empty_mix(spark, rows):
     assert mix_sources(documents(spark, rows), Recipe((1,))).count() == 0

@@ -105,3 +105,9 @@ def test_no_documents_give_no_groups(spark):
 
 def test_the_corpus_groups_equal_those_of_all_pairs(spark, medium):
     assert_same_rows(near_duplicates(spark, medium), sql_result(NEAR_DUPLICATES, medium))
+
+
+def test_the_row_that_stays_of_its_repeats_does_not_depend_on_their_order(spark):
+    rows = documents(spark, [(1, "a b", "books"), (1, "a b", "web"), (2, "c d", "web"), (2, "c d", "books")])
+    kept = drop_near_duplicates(rows).select("doc_id", "source")
+    assert sorted(kept.collect()) == [(1, "books"), (2, "books")]
