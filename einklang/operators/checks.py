@@ -5,17 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from einklang.functions.conversions import wholly_matches
 from einklang.functions.missing import null_if_missing
-from einklang.functions.sql import literals
-from einklang.operators.frames import constant_table
+from einklang.functions.sql import literal, literals
+from einklang.operators.frames import constant_table, union_by_name
 from einklang.operators.skew import lookup
-from einklang.session import concurrently
 from einklang.storage.scratch import materialize
 
 
@@ -49,8 +48,12 @@ class KeyCheck(Check, ABC):
     """A rule about a text key that can only be judged by looking at other rows."""
 
     @abstractmethod
-    def bad_keys(self, keys: DataFrame, scope: str) -> DataFrame:
-        """From every row's scope and ``key``, the distinct ones that break the rule."""
+    def key_fails(self) -> Column:
+        """True for a ``key`` that breaks the rule, given its ``n_rows`` and whether it ``is_known``."""
+
+    def known_keys(self, scope: str) -> list[DataFrame]:
+        """The tables of scope and ``key`` that make a key known."""
+        return []
 
 
 @dataclass(frozen=True)
@@ -104,9 +107,8 @@ class Matches(RowCheck):
 class Unique(KeyCheck):
     """No other row of the same scope has this text, unless it is a missing marker."""
 
-    def bad_keys(self, keys: DataFrame, scope: str) -> DataFrame:
-        counts = keys.groupBy(scope, "key").agg(F.count(F.expr(null_if_missing("key"))).alias("n"))
-        return counts.where("n > 1").drop("n")
+    def key_fails(self) -> Column:
+        return F.expr(f"n_rows > 1 AND {null_if_missing('key')} IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -116,28 +118,31 @@ class KnownIn(KeyCheck):
     parents: DataFrame
     parent_column: str
 
-    def bad_keys(self, keys: DataFrame, scope: str) -> DataFrame:
-        known = self.parents.select(scope, self.parent_column, F.lit(True)).dropna()
-        mentions = keys.withColumn("known", F.lit(False)).union(known)
-        judged = mentions.groupBy(scope, "key").agg(F.bool_or("known").alias("known"))
-        return judged.where("NOT known").drop("known")
+    def key_fails(self) -> Column:
+        return ~F.col("is_known")
 
+    def known_keys(self, scope: str) -> list[DataFrame]:
+        return [self.parents.select(scope, F.col(self.parent_column).alias("key")).dropna()]
 
-def failing_rows(table: DataFrame, checks: Sequence[RowCheck | KeyCheck], scope: str) -> DataFrame:
-    """Each row of the table once per rule that it breaks, with that ``rule_name``.
 
-    Key rules are first decided on the keys alone. Bad keys are normally few, and once Spark knows
-    that, it finds their rows without shuffling the table.
-    """
+class Findings(NamedTuple):
+    """Each row once per rule that it breaks, with that ``rule_name``; and ``n_rows`` per scope."""
+
+    failures: DataFrame
+    sizes: DataFrame
+
 
-    def bad_keys(check: KeyCheck) -> DataFrame:
-        keys = table.selectExpr(scope, f"{check.value} AS key")
-        return materialize(check.bad_keys(keys, scope), "bad-keys")
+def apply_checks(table: DataFrame, checks: Sequence[RowCheck | KeyCheck], scope: str) -> Findings:
+    """Check a table in two passes, however many rules there are.
 
+    The first counts the rows and decides the key rules on the keys alone. Bad keys are normally few,
+    and once Spark knows that, the second finds their rows without shuffling the table.
+    """
     key_checks = [check for check in checks if isinstance(check, KeyCheck)]
-    found = concurrently(table.sparkSession, *(partial(bad_keys, check) for check in key_checks))
+    tallies = materialize(_tally_bad_keys(table, key_checks, scope), "bad-keys")
     rows = table
-    for check, keys in zip(key_checks, found, strict=True):
+    for check in key_checks:
+        keys = tallies.where(F.col("rule_name") == check.name)
         flagged = keys.selectExpr(scope, *_joinable("key"), f"true AS _fails_{check.name}")
         key, on = _joinable(check.value), [scope, "_key", "_no_key"]
         rows = lookup(rows.selectExpr("*", *key), flagged, on, keys_like=table.selectExpr(scope, *key))
@@ -148,19 +153,18 @@ def failing_rows(table: DataFrame, checks: Sequence[RowCheck | KeyCheck], scope:
         fails = check.fails() if isinstance(check, RowCheck) else F.col(f"_fails_{check.name}")
         broken.append(F.when(fails & F.col(scope).isin(*check.only) if check.only else fails, check.name))
     named = rows.select(F.explode(F.array(*broken)).alias("rule_name"), *table.columns)
-    return named.where("rule_name IS NOT NULL")
+    sizes = tallies.where("rule_name IS NULL").select(scope, "n_rows")
+    return Findings(named.where("rule_name IS NOT NULL"), sizes)
 
 
-def summarize(
-    table: DataFrame, failures: DataFrame, checks: Sequence[Check], scope: str, scopes: Iterable[str]
-) -> DataFrame:
+def summarize(findings: Findings, checks: Sequence[Check], scope: str, scopes: Iterable[str]) -> DataFrame:
     """One row per scope and rule that applies to it, even if the scope has no rows."""
+    failures, sizes = findings
     declared = constant_table(
-        table.sparkSession,
+        sizes.sparkSession,
         [(name, check.name) for name in scopes for check in checks if check.applies_to(name)],
         f"{scope} STRING, rule_name STRING",
     )
-    sizes = table.groupBy(scope).agg(F.count("*").alias("n_rows"))
     failed = failures.groupBy(scope, "rule_name").agg(F.count("*").alias("n_failed"))
     counted = declared.join(sizes, scope, "left").join(failed, [scope, "rule_name"], "left")
     return counted.fillna(0).selectExpr(
@@ -168,6 +172,19 @@ def summarize(
     )
 
 
+def _tally_bad_keys(table: DataFrame, checks: Sequence[KeyCheck], scope: str) -> DataFrame:
+    """Per scope and ``rule_name``, each bad ``key`` with its ``n_rows``. A null name counts all rows."""
+    pairs = ["string(NULL), string(NULL)", *(f"{literal(c.name)}, string({c.value})" for c in checks)]
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule_name, key)"
+    mentions, wanted = [table.selectExpr(scope, stacked, "false AS known")], F.isnull("rule_name")
+    for check in checks:
+        marks = {"rule_name": F.lit(check.name), "known": F.lit(True)}
+        mentions += [keys.withColumns(marks) for keys in check.known_keys(scope)]
+        wanted |= (F.col("rule_name") == check.name) & check.key_fails()
+    counts = [F.count_if(~F.col("known")).alias("n_rows"), F.bool_or("known").alias("is_known")]
+    return union_by_name(mentions).groupBy(scope, "rule_name", "key").agg(*counts).where(wanted)
+
+
 def _joinable(text: str) -> list[str]:
     """SQL for join columns on which two nulls are equal."""
     return [f"coalesce({text}, '') AS _key", f"({text}) IS NULL AS _no_key"]

@@ -52,9 +52,9 @@ def run_checks(
     The failing rows replace ``quality/<name>_failures``. The results are added, with the time of
     the run, to ``quality/<name>_results``.
     """
-    failures = checks.failing_rows(table, rules, "source")
-    failures = warehouse.table(f"quality/{name}_failures").replace(failures)
-    summary = checks.summarize(table, failures, rules, "source", feeds.SOURCES)
+    findings = checks.apply_checks(table, rules, "source")
+    stored = warehouse.table(f"quality/{name}_failures").replace(findings.failures)
+    summary = checks.summarize(findings._replace(failures=stored), rules, "source", feeds.SOURCES)
     dated = summary.withColumn("checked_at", F.current_timestamp()).coalesce(1)
     return warehouse.table(f"quality/{name}_results").append(dated).drop("checked_at")
 
