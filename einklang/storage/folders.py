@@ -30,6 +30,11 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def remove_temporary(self) -> None:
+        """Remove the folder now, but only if this application made it with :meth:`create_temporary`."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):

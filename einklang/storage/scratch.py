@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that goes away with the application."""
-    folder = f"{shared_folder(spark)}/einklang-{uuid4().hex}"
-    Folder(spark, folder).create_temporary()
-    return f"{folder}/{label}"
+    return f"{_new_folder(spark)}/{label}"
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -41,7 +41,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table outlives lost executors like a checkpoint does, and on top of that gives later
     steps column pruning and a true size to plan joins with.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table goes with the block, so a long stream piles none up."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _store(rows, f"{folder}/{label}")
+    finally:
+        Folder(rows.sparkSession, folder).remove_temporary()
+
+
+def _new_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/einklang-{uuid4().hex}"
+    Folder(spark, folder).create_temporary()
+    return folder
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     # Dictionaries take longer to build than they save in a table that is read a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -31,7 +31,7 @@ from einklang.operators.skew import join_many, lookup, scanned_bytes
 from einklang.operators.staging import stage
 from einklang.plans.portfolio import UNKNOWN
 from einklang.sources.inputs import read_raw
-from einklang.storage.scratch import materialize
+from einklang.storage.scratch import materialized
 from einklang.storage.tables import Table
 from einklang.storage.warehouse import Warehouse
 from einklang.streaming.runs import arrivals, maintain
@@ -89,11 +89,12 @@ def stream_known_customers(spark: SparkSession, data: str, warehouse: Warehouse
     known = cache(partial(_known_identities, warehouse, data))
 
     def update(batch: DataFrame) -> None:
-        arrived = materialize(identities(repair_customers(batch), "customer_id").distinct(), "arrivals")
-        hits = join_many(arrived, known().read(known().near(arrived)), IDENTITY).select(*alerts.key)
-        if alerts.exists():
-            hits = hits.join(alerts.read(alerts.near(arrived)), alerts.key, "left_anti")
-        alerts.upsert(hits)
+        distinct = identities(repair_customers(batch), "customer_id").distinct()
+        with materialized(distinct, "arrivals") as arrived:
+            hits = join_many(arrived, known().read(known().near(arrived)), IDENTITY).select(*alerts.key)
+            if alerts.exists():
+                hits = hits.join(alerts.read(alerts.near(arrived)), alerts.key, "left_anti")
+            alerts.upsert(hits)
 
     arriving = _staged_stream(alerts, data, feeds.PARTNER_CUSTOMERS)
     return maintain(alerts, arriving.select("customer_id", *IDENTITY_FIELDS), update)
@@ -110,7 +111,10 @@ def stream_waiting_contracts(spark: SparkSession, data: str, warehouse: Warehous
     waiting = warehouse.table("live/waiting_contracts", key=["customer_id", "contract_id"])
 
     def update(batch: DataFrame) -> None:
-        batch = materialize(batch.groupBy(*waiting.key).agg(F.min("day").alias("day")), "arrivals")
+        with materialized(batch.groupBy(*waiting.key).agg(F.min("day").alias("day")), "arrivals") as arrived:
+            merge_days(arrived)
+
+    def merge_days(batch: DataFrame) -> None:
         customers = batch.where("contract_id IS NULL").selectExpr("customer_id", "day AS customer_day")
         contracts = batch.where("contract_id IS NOT NULL").withColumnRenamed("day", "contract_day")
         near = waiting.near(batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from einklang.operators.frames import constant_table
 from einklang.storage import tables
 from einklang.storage.folders import Folder
-from einklang.storage.scratch import materialize, shared_folder
+from einklang.storage.scratch import materialize, materialized, shared_folder
 from tests.support import assert_same_rows
 
 
@@ -137,3 +137,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_table_for_one_block_goes_with_it_even_if_the_block_fails(spark, rows):
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    with pytest.raises(RuntimeError, match="stopped"), materialized(rows(("a", 1)), "rows") as stored:
+        assert_same_rows(stored, [("a", 1)])
+        assert len(scratch.names()) == len(before) + 1
+        raise RuntimeError("stopped")
+    assert scratch.names() == before
+
+
+def test_a_folder_that_is_not_temporary_is_never_removed(spark, tmp_path):
+    Folder(spark, str(tmp_path)).remove_temporary()
+    assert tmp_path.exists()
