@@ -17,21 +17,16 @@ from einklang.feeds import Feed
 from einklang.functions.missing import is_missing
 from einklang.functions.sql import quote
 from einklang.jobs import job
-from einklang.operators.cleaning import CUSTOMER_FIELDS
 from einklang.operators.frames import union_by_name
 from einklang.operators.mapping import Rule, apply_mapping
 from einklang.operators.skew import lookup
-from einklang.operators.staging import (
-    rules_of,
-    stage_all,
-    stage_or_reject,
-    staging_select,
-    with_source,
-)
+from einklang.operators.staging import rules_of, stage_or_reject, staging_select, with_source
 from einklang.session import concurrently
-from einklang.sources.inputs import catalog_name, locate, parquet_path, read_raw, read_table
+from einklang.sources.inputs import SCHEMAS, catalog_name, locate, parquet_path, read_raw, read_table
 from einklang.storage.warehouse import Warehouse
 
+MAPPED_CUSTOMER = """customer_id STRING, last_name STRING, first_name STRING, date_of_birth DATE,
+    street STRING, postal_code STRING, city STRING, email STRING, source_file STRING"""
 MAPPED_CONTRACT = """contract_id STRING, customer_id STRING, start_date DATE, category_code STRING,
     amount DECIMAL(18,2), status_code STRING, source_file STRING"""
 
@@ -94,10 +89,16 @@ def stage_c_contracts(
 
 
 @job
-def staged_customers(spark: SparkSession, data: str) -> DataFrame:
-    """Append the staged customers of all sources in one shape, each row with its source."""
-    staged = stage_all(read_raw(spark, data, feeds.CUSTOMER_FEEDS))
-    return staged.select("source", "customer_id", *CUSTOMER_FIELDS, "source_file")
+def staged_customers(
+    spark: SparkSession, data: str, rules: Mapping[str, Sequence[Rule]] | None = None
+) -> DataFrame:
+    """Append the staged customers of all sources in one shape, each row with its source.
+
+    ``rules`` add further sources, read from ``raw_<source>_customers``, or take the place of a known
+    source's staging model.
+    """
+    models = {feed.source: rules_of(feed) for feed in feeds.CUSTOMER_FEEDS}
+    return _map_sources(spark, data, "customers", {**models, **(rules or {})}, MAPPED_CUSTOMER)
 
 
 @job
@@ -137,13 +138,7 @@ def mapped_contracts(
     if rules is None:
         packaged = resources.files(__package__).joinpath("contract_mapping.csv")
         rules = parse_rules(packaged.read_text(encoding="utf-8").splitlines())
-    target = StructType.fromDDL(MAPPED_CONTRACT)
-
-    def mapped(source: str) -> DataFrame:
-        raw = read_table(spark, data, f"raw_{source}_contracts", declared=False)
-        return apply_mapping(raw, rules[source], target).select(F.lit(source).alias("source"), "*")
-
-    return union_by_name(mapped(source) for source in rules)
+    return _map_sources(spark, data, "contracts", rules, MAPPED_CONTRACT)
 
 
 @job
@@ -169,6 +164,19 @@ def decode_contract_codes(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def _map_sources(
+    spark: SparkSession, data: str, dataset: str, rules: Mapping[str, Sequence[Rule]], schema: str
+) -> DataFrame:
+    target = StructType.fromDDL(schema)
+
+    def mapped(source: str) -> DataFrame:
+        name, wanted = f"raw_{source}_{dataset}", {rule.column for rule in rules[source]}
+        raw = read_table(spark, data, name, declared=name in SCHEMAS and wanted <= {*SCHEMAS[name].names})
+        return apply_mapping(raw, rules[source], target).select(F.lit(source).alias("source"), "*")
+
+    return union_by_name(mapped(source) for source in rules)
+
+
 def _stage(
     spark: SparkSession, data: str, warehouse: Warehouse | None, feed: Feed, strict: bool
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from einklang.operators.mapping import Rule
 from einklang.operators.staging import stage
 from einklang.plans import cleaning, consolidation, entities, exports, overlap, pairs, quality, staging
 from einklang.plans.cleaning_sql import CLEAN_CONTRACTS
+from einklang.plans.staging_sql import STAGED_CUSTOMERS
 from einklang.sources.bulk import read_csv_export
 from tests.support import assert_same_rows, rows_of, sql_result, write_tables
 
@@ -55,6 +56,15 @@ def test_a_new_source_needs_only_rules(spark, tmp_path):
     assert (row.source, row.contract_id, row.amount, row.start_date) == ("broker", "DV-1", 1200.5, None)
 
 
+def test_the_customers_of_a_new_source_join_the_staged_ones(spark, small, tmp_path):
+    # A made-up customer.
+    raw = spark.sql("SELECT 7 AS `Kd.-Nr.`, 'Anna von Berg' AS inhaber")
+    raw.write.parquet(str(tmp_path / "raw_broker_customers.parquet"))
+    rules = {"broker": [Rule("customer_id", "Kd.-Nr."), Rule("last_name", "inhaber", "surname")]}
+    expected = [*rows_of(sql_result(STAGED_CUSTOMERS, small)), ("broker", "7", "von Berg", *[None] * 7)]
+    assert_same_rows(staging.staged_customers(spark, f"{small}|{tmp_path}", rules), expected)
+
+
 @pytest.mark.parametrize(
     ("rules", "complaint"),
     [
