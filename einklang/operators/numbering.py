@@ -13,6 +13,7 @@ from einklang.storage.scratch import materialize
 
 # How many numbered rows make a block that one task can put in order.
 BLOCK_ROWS = 50_000
+_RUN_DIGITS = 14
 
 
 class Numbered(NamedTuple):
@@ -22,11 +23,14 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[str], run: str | None = None) -> Numbered:
     """Number rows from 0 by columns that are unique together.
 
     The rows are sorted into ranges and numbered within each. They are then stored, so that the
     ranges cannot move, and each range is shifted by the sizes of those before it.
+
+    ``run`` adds a column that names the stretch of consecutive rows that a task reads in one go. The
+    names sort like the rows, so ordered output can be written by run without another shuffle.
     """
     placed = rows.orderBy(*order).withColumns(
         {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -41,6 +45,10 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
         total += size
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_range"))
     numbered = placed.withColumn("ordinal", F.col("_position") + shift)
+    if run:
+        starts = ("ordinal - _metadata.row_index", "_metadata.file_block_start")
+        digits = [F.lpad(F.expr(start).cast("string"), _RUN_DIGITS, "0") for start in starts]
+        numbered = numbered.withColumn(run, F.concat_ws("_", *digits))
     return Numbered(numbered.drop("_range", "_position"), total)
 
 
@@ -56,14 +64,16 @@ def with_running_total(rows: DataFrame, value: str, name: str, *, block: str, or
     return rows.join(before, block).withColumn(name, F.col("_before") + within).drop("_before")
 
 
-def assign_batches(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
+def assign_batches(
+    rows: DataFrame, order: Sequence[str], n_batches: int, run: str | None = None
+) -> DataFrame:
     """Deal ordered rows into equal batches, the last of which also takes the remainder.
 
-    Adds ``batch_no`` and ``row_no``, both counted from 1.
+    Adds ``batch_no`` and ``row_no``, both counted from 1, and a ``run`` as :func:`number_rows` does.
     """
     if n_batches < 1:
         raise ValueError("there must be at least one batch")
-    numbered, total = number_rows(rows, order)
+    numbered, total = number_rows(rows, order, run)
     size = max(1, total // n_batches)
     batch = f"least(ordinal DIV {size}, {n_batches - 1})"
     return numbered.selectExpr(

@@ -62,15 +62,16 @@ def export_partner_batches(
 ) -> DataFrame:
     """Export everything in the partner's layout, split into daily batches, and return the cells.
 
-    Each batch is a folder ``batch_no=N`` whose files, taken by name, hold its rows in order.
+    Each batch is a folder ``batch_no=N`` of ``part`` folders, which taken by name hold its rows in order.
     """
 
     def write(feed: Feed, clean: DataFrame, path: str) -> DataFrame:
         rendered = clean.select("source", "local_id", *render(feed))
-        batched = assign_batches(rendered, ["source", "local_id"], n_batches)
+        batched = assign_batches(rendered, ["source", "local_id"], n_batches, run="part")
         titles = [quote(title) for title in feed.titles]
-        in_order = batched.orderBy("batch_no", "row_no").select("batch_no", *titles)
-        in_order.write.partitionBy("batch_no").options(**CSV_OPTIONS).csv(path)
+        folders = ["batch_no", "part"]
+        in_order = batched.sortWithinPartitions(*folders, "row_no").select(*folders, *titles)
+        in_order.write.partitionBy(*folders).options(**CSV_OPTIONS).csv(path)
         cells = F.array(*titles).alias("cells")
         return batched.select(F.lit(feed.dataset).alias("dataset"), "batch_no", "row_no", cells)
 

@@ -71,6 +71,19 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, separate_tasks):
     assert_same_rows(numbered.rows, [(k, i) for i, k in enumerate(sorted(map(str, range(5000))))])
 
 
+def test_runs_sort_like_their_rows_and_each_is_read_by_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    session.conf.set("parquet.block.size", "2048")
+    rows = session.range(20_000).selectExpr("xxhash64(id) AS k")
+    numbered = number_rows(rows, ["k"], run="run").rows
+    placed = sorted(numbered.selectExpr("ordinal", "run", "spark_partition_id()").collect())
+    runs = [run for _, run, _ in placed]
+    assert runs == sorted(runs)
+    assert len({(run, task) for _, run, task in placed}) == len(set(runs)) > len(numbered.inputFiles()) > 1
+
+
 @pytest.mark.parametrize(("n_rows", "sizes"), [(700, [38] * 17 + [54]), (5, [1] * 5), (0, [])])
 def test_the_last_batch_takes_the_remainder(spark, n_rows, sizes):
     places = [(batch, row) for batch, size in enumerate(sizes, 1) for row in range(1, size + 1)]

@@ -134,7 +134,7 @@ def test_partner_batches_are_written_in_row_order_under_the_printed_titles(spark
         written = []
         for batch in range(1, 19):
             folder = published(warehouse, "exports/partner_batches") / feed.dataset / f"batch_no={batch}"
-            for file in sorted(folder.glob("*.csv")):
+            for file in sorted(folder.glob("part=*/*.csv")):
                 with file.open(encoding="utf-8", newline="") as text:
                     header, *rows = csv.reader(text, delimiter=";")
                 assert tuple(header) == feed.titles
