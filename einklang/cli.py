@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--show", type=int, default=20, metavar="N", help="otherwise show N rows (default: 20)")
     add("--sources", nargs="+", choices=SOURCES, help="ingest only these sources")
     add("--strict", action="store_true", default=None, help="let staging fail on an invalid date")
-    add("--rules", type=_rules_file, metavar="CSV", help="mapping rules for mapped_contracts, staged_customers")
+    add("--rules", type=_rules_file, metavar="CSV", help="rules for mapped_contracts or staged_customers")
     add("--word-vectors", metavar="PATH", help=".vec files for schema_match_embeddings")
     add("--n-batches", type=int, metavar="N", help="batches for export_partner_batches")
     add("--band-length", type=int, metavar="N", help="hashes per band for approx_similar_customers")
