@@ -28,6 +28,7 @@ MAX_RULES = 12
 # a good document, but it sees only one kind of flaw and so approves of most bad ones.
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_VOTES = 0.98, 0.3, 10.0
 _MAX_ITERATIONS, _TOLERANCE = 200, 1e-9
+_POSITION_BITS = 32
 
 
 class Rule(NamedTuple):
@@ -122,10 +123,13 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     """
     texts = documents.selectExpr("doc_id", "coalesce(text, '') AS text")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    split = texts.withColumns({"words": words_of("text"), "lines": lines})
+    # Little of a text is left without its plain letters and spaces, so characters are counted in that.
+    marks = F.regexp_replace("text", r"[a-z\s]+", "")
+    split = texts.withColumns({"words": words_of("text"), "lines": lines, "marks": marks})
+    split = split.withColumn("runs", _hashed_runs(F.col("words")))
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+    def matches(pattern: str, within: str = "marks") -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
     word_chars = F.length(F.array_join("words", ""))
     counts = {
@@ -134,13 +138,13 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_repeat_words": _repeat_words(F.col("words"), F.col("runs")),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_letters": word_chars - matches(r"[^\p{L}\s]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_exclamations": matches("!"),
-        "n_letterless_words": matches(r"(?<!\S)[^\p{L}\s]++(?!\S)"),
-        "n_short_words": matches(r"(?<!\S)\p{L}{1,3}+(?!\p{L})"),
+        "n_letterless_words": matches(r"(?<!\S)[^\p{L}\s]++(?!\S)", "text"),
+        "n_short_words": matches(r"(?<!\S)\p{L}{1,3}+(?!\p{L})", "text"),
     }
     return split.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -173,18 +177,37 @@ def _accuracy(right: float, wrong: float, prior: float) -> float:
     return (right + prior * _PRIOR_VOTES) / (right + wrong + _PRIOR_VOTES)
 
 
-def _repeat_words(words: Column) -> Column:
-    """Sort the runs of three words, each tagged with its position, so that repeats are neighbours."""
-    runs = F.greatest(F.size(words) - 2, F.lit(0))
-    triples = F.arrays_zip(*(F.slice(words, n + 1, runs).alias(f"word{n}") for n in range(3)))
-    tagged = F.transform(
-        triples, lambda run, at: F.concat_ws(" ", run.word0, run.word1, run.word2, at.cast("string"))
-    )
+def _hashed_runs(words: Column) -> Column:
+    """Per run of three words a number with its hash above its position, in ascending order."""
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("long"), _POSITION_BITS) + at
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed))
+
+
+def _repeat_words(words: Column, runs: Column) -> Column:
+    """Count the words in repeated runs, given the :func:`_hashed_runs`.
+
+    Only runs that share their hash are spelled out. Each is tagged with its position, and sorting
+    them makes neighbours of the true repeats.
+    """
+
+    def shares_hash(run: Column, at: Column) -> Column:
+        own, *beside = (F.shiftright(one, _POSITION_BITS) for one in (run, *_neighbours(runs, at)))
+        return own.isin(*beside)
+
+    def spelled(run: Column) -> Column:
+        at = run.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string"))
+
+    tagged = F.transform(F.filter(runs, shares_hash), spelled)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             run = F.concat(F.substring_index(entry, " ", 3), F.lit(" "))
-            return F.get(ordered, at - 1).startswith(run) | F.get(ordered, at + 1).startswith(run)
+            before, after = _neighbours(ordered, at)
+            return before.startswith(run) | after.startswith(run)
 
         twins = F.filter(ordered, has_twin)
         return F.sort_array(F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int")))
@@ -195,3 +218,7 @@ def _repeat_words(words: Column) -> Column:
 
     # Mapping an array of one element names that element, so that it is computed once per text.
     return F.transform(F.transform(F.array(F.sort_array(tagged)), repeated_starts), covered_words)[0]
+
+
+def _neighbours(entries: Column, at: Column) -> tuple[Column, Column]:
+    return F.get(entries, at - 1), F.get(entries, at + 1)

@@ -42,6 +42,20 @@ def test_measures_of_odd_and_random_texts(spark):
     assert_same_rows(found.select(MEASURES), [measures(*row[:2]) for row in ODD_DOCUMENTS + noise])
 
 
+def test_runs_that_only_share_a_hash_are_no_repeats(spark):
+    n_words = 300_000
+    hashes = spark.range(n_words - 2).selectExpr("hash(string(id), string(id + 1), string(id + 2))")
+    assert hashes.distinct().count() < n_words - 2
+    text = " ".join(map(str, range(n_words))) + " 7 8 9 10"
+    assert measure_texts(documents(spark, [(1, text)]).repartition(2)).first().n_repeat_words == 8
+
+
+def test_characters_and_kinds_of_words_are_counted_in_any_script(spark):
+    found = measure_texts(documents(spark, [(1, "Über dem Дом,\tça va!! 42 #1\x0b😀")])).first()
+    assert (found.n_letters, found.n_capitals, found.n_exclamations, found.n_symbols) == (14, 2, 2, 1)
+    assert (found.n_letterless_words, found.n_short_words) == (3, 4)
+
+
 def test_accuracies_are_recovered_without_labels():
     dice, on_good, on_bad = random.Random(1), [0.99, 0.9, 0.95, 0.6, 0.97], [0.5, 0.8, 0.7, 0.45, 0.9]
 
