@@ -25,7 +25,8 @@ from einklang.storage.scratch import materialize
 
 # The tokens over which clause weights add up to a passage's weight.
 PASSAGE_TOKENS = 200
-MAX_STEMS = 2_000
+# The candidate stems whose hits are gathered in one pass over the labelled texts.
+STEMS_PER_PASS = 2_000
 _STEM_LETTERS = range(4, 9)
 # A stem must be this many times as common in toxic documents as in clean ones ...
 _MIN_LIFT = 10
@@ -66,26 +67,30 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_stems: int = MAX_STEMS,
+    stems_per_pass: int = STEMS_PER_PASS,
 ) -> ToxicityModel:
-    """Extend the lexicon and calibrate the score on labelled documents.
+    """Extend the lexicon and calibrate the score on labelled documents. Copies of a text count once.
 
     Args:
         documents: ``doc_id`` and ``text``. Only the text is learned from.
         labels: ``doc_id`` and ``label``, 1 for toxic. :func:`labelled_texts` says which rows are
             usable; unless they show both labels, the built-in model is returned.
         max_rows: The bound on the labelled rows. Their texts stay in the tasks.
-        max_stems: The bound on the stems that are gathered and considered.
+        stems_per_pass: How many candidate stems are weighed at a time. All of them get their turn,
+            and the model does not depend on this number.
     """
-    sample = materialize(labelled_texts(documents, labels, max_rows), "labelled")
+    labelled = labelled_texts(documents, labels, max_rows)
+    sample = materialize(labelled.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id")), "labelled")
     rows = dict(sample.groupBy("label").count().collect())
     if len(rows) < 2:
         return ToxicityModel()
     clean_cost = max(1.0, _MIN_LIFT * rows[1] / rows[0])
 
-    candidates = _promising_stems(sample, clean_cost, max_stems)
-    toxic, hits = _gather(sample, partial(_stem_hits, candidates), "array<int>")
-    grammar = Grammar(_choose_stems(candidates, hits, np.where(toxic, 1.0, -clean_cost)))
+    grammar = Grammar()
+    for candidates in _promising_stems(sample, clean_cost, stems_per_pass):
+        toxic, hits = _gather(sample, partial(_stem_hits, grammar, candidates), "array<int>")
+        chosen = _choose_stems(candidates, hits, np.where(toxic, 1.0, -clean_cost))
+        grammar = Grammar([*grammar.insult_stems, *chosen])
 
     toxic, evidence = _gather(sample, partial(_evidence_lists, grammar), "array<double>")
     return ToxicityModel(grammar, _calibrate(evidence.flatten().to_numpy().reshape(len(toxic), -1), toxic))
@@ -125,21 +130,25 @@ def _gather(
     return table["label"].to_numpy(), table["numbers"].combine_chunks()
 
 
-def _promising_stems(sample: DataFrame, clean_cost: float, most: int) -> list[str]:
-    """The unknown tokens and beginnings of tokens that lean most towards toxic documents."""
+def _promising_stems(sample: DataFrame, clean_cost: float, size: int) -> Iterator[list[str]]:
+    """All unknown tokens and their beginnings that lean towards toxic documents, in blocks, best first."""
     counted = sample.mapInArrow(_token_counts, "token string, toxic long, clean long")
     leaning = F.sum("toxic") - clean_cost * F.sum("clean")
     tokens = counted.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ended = F.concat("token", F.lit(" "))
     stems = F.array_distinct(F.array(ended, *(F.substring(ended, 1, n) for n in _STEM_LETTERS)))
-    ranked = (
+    promising = (
         tokens.withColumn("stem", F.explode(stems))
         .groupBy("stem")
         .agg(leaning.alias("leaning"))
         .where(F.col("leaning") * np.log(2) >= _MIN_GAIN)
-        .orderBy(F.desc("leaning"), F.length("stem").desc(), "stem")
+        .selectExpr("-leaning AS weakness", "-length(stem) AS brevity", "stem")
     )
-    return [row.stem for row in ranked.take(most)]
+    rest = promising = materialize(promising, "stems")
+    while block := rest.orderBy(*promising.columns).take(size):
+        yield [row.stem for row in block]
+        last = [F.lit(value).alias(name) for name, value in block[-1].asDict().items()]
+        rest = promising.where(F.struct(*promising.columns) > F.struct(*last))
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +164,10 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(counts, ["token", "toxic", "clean"]).filter(unknown)
 
 
-def _stem_hits(stems: Sequence[str], texts: pa.Array) -> pa.ListArray:
+def _stem_hits(grammar: Grammar, stems: Sequence[str], texts: pa.Array) -> pa.ListArray:
     """Per text, the longest stem of each distinct token that has one; -1 for a known insult."""
     tokens = tokenize(texts)
-    symbols = Grammar().symbols(tokens.vocabulary)
+    symbols = grammar.symbols(tokens.vocabulary)
     found = np.where(symbols == Symbol.OTHER, longest_stem(tokens.vocabulary, stems), -1)
     owners, entries, _ = tokens.distinct()
     hit = ((found >= 0) | (symbols == Symbol.INSULT))[entries]
@@ -174,19 +183,22 @@ def _choose_stems(candidates: list[str], hits: pa.ListArray, worth: np.ndarray)
     """
     owners, stems = pc.list_parent_indices(hits).to_numpy(), hits.flatten().to_numpy()
     explained = np.bincount(owners[stems < 0], minlength=len(worth))
+    order = np.argsort(stems)
+    _, *holders = np.split(owners[order], np.searchsorted(stems[order], np.arange(len(candidates))))
     extensions = defaultdict(list)
     for number, stem in enumerate(candidates):
-        for length in range(len(stem) + 1):
-            extensions[stem[:length]].append(number)
+        for beginning in {stem, *(stem[:length] for length in _STEM_LETTERS)}:
+            extensions[beginning].append(number)
 
     chosen = []
     for stem in candidates:
-        covered = np.isin(stems, extensions[stem])
-        texts, counts = np.unique(owners[covered], return_counts=True)
+        covered = np.concatenate([holders[number] for number in extensions[stem]])
+        texts, counts = np.unique(covered, return_counts=True)
         if worth[texts] @ np.log1p(counts / (1 + explained[texts])) >= _MIN_GAIN:
             chosen.append(stem)
             explained[texts] += counts
-            owners, stems = owners[~covered], stems[~covered]
+            for number in extensions[stem]:
+                holders[number] = owners[:0]
     return chosen
 
 

@@ -92,6 +92,34 @@ def test_labels_teach_stems_but_not_the_other_words_of_a_much_copied_text(spark)
     assert assess("they are not gronkish, and he is no gronkle", model)["score"] < 0.5
 
 
+def long_rant() -> str:
+    """A made-up toxic text whose harmless words give thousands of stems."""
+    dice = random.Random(7)
+    return " ".join("".join(dice.choices("cjpqwxy", k=10)) for _ in range(900)) + ". You idiot, you moron."
+
+
+def fit_beside(spark, rants: list[str], **options) -> ToxicityModel:
+    """The model of the rants, of twelve texts with a made-up insult and of 400 clean ones."""
+    abusive = [f"{prose(n)} gronk{'abcd'[n % 4]} gronk{'efg'[n % 3]}" for n in range(12)]
+    toxic, clean = abusive + rants, [prose(n, 160) for n in range(100, 500)]
+    given = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return fit_toxicity_model(documents(spark, enumerate(toxic + clean)), given, **options)
+
+
+def test_hundreds_of_copies_of_a_long_toxic_text_count_once(spark):
+    model = fit_beside(spark, [long_rant()] * 300)
+    assert model.grammar.insult_stems == ("gronk",)
+    assert model.coefficients == pytest.approx(fit_beside(spark, [long_rant()]).coefficients)
+    assert assess("the gronkish one is a gronkle", model)["score"] > 0.5
+
+
+def test_an_insult_is_learned_however_many_stems_rank_before_it(spark):
+    rants = [f"{long_rant()} {n}" for n in range(40)]
+    stems = fit_beside(spark, rants).grammar.insult_stems
+    assert "gronk" in stems
+    assert stems == fit_beside(spark, rants, stems_per_pass=100_000).grammar.insult_stems
+
+
 @pytest.mark.parametrize("given", [[], [(3, 1)], [(3, 1), (6, 0), (7, 0), (8, 0), (50, 0), (1, 0)]])
 def test_odd_rows_are_clean_whatever_the_labels(spark, given):
     rows = documents(spark, ODD_DOCUMENTS)
