@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from einklang.functions.sql import literals
-from einklang.operators.skew import lookup
+from einklang.operators.skew import lookup, shuffle_partitions
 from einklang.storage.scratch import materialize
 
+# About how many records of a large block meet as many others in one unit of work.
+TILE_RECORDS = 200
+
 _BLOCK = ["block_high", "block_low"]
 
 
@@ -94,12 +97,11 @@ class Blocking:
         distinct = compared.groupBy(*compared.columns[:-1]).agg(F.expr(shared))
         return distinct.withColumn("key_types", F.expr(names)).drop("shared")
 
-    def stars(self, records: DataFrame) -> DataFrame:
-        """Each record as ``right_id`` with the first of each of its blocks, of any size, as ``left_id``."""
-        members = self._members(records)
-        firsts = members.groupBy(*_BLOCK).agg(F.min("record_id").alias("left_id"), F.count("*").alias("size"))
-        led = lookup(members, materialize(firsts.where("size > 1"), "block-firsts"), _BLOCK, "inner")
-        return led.where("left_id < record_id").selectExpr("left_id", "record_id AS right_id").distinct()
+    def crowds(self, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Each ``record_id`` once per oversize block that it is in, with the ``carry`` columns."""
+        sizes = self._members(records).groupBy(*_BLOCK).count()
+        oversize = materialize(sizes.where(F.col("count") > self.max_block).drop("count"), "oversize-blocks")
+        return lookup(self._members(records, carry), oversize, _BLOCK, "left_semi")
 
     def _members(self, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         blocks = self._per_key(_block_id)
@@ -118,6 +120,36 @@ class Blocking:
         return f"array({', '.join(entries)})"
 
 
+def tiled_pairs(members: DataFrame, compared: str) -> DataFrame:
+    """Each two of the members of :meth:`Blocking.crowds` that share a block, once.
+
+    Returns ``left_id``, ``right_id`` and the two values of ``compared`` as ``left`` and ``right``.
+    A block is cut into strips, and every two strips make a tile, so all tasks share a large block.
+    """
+    strips = members.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / TILE_RECORDS).alias("strips"))
+    before = Window.partitionBy("record_id").orderBy("type_no").rowsBetween(Window.unboundedPreceding, -1)
+    placed = lookup(members, strips, _BLOCK, "inner").withColumns(
+        {
+            "strip": F.pmod(F.xxhash64("record_id"), F.col("strips")),
+            "earlier": F.collect_list(F.struct(*_BLOCK)).over(before),
+        }
+    )
+    placed, tile = materialize(placed, "strips"), [*_BLOCK, "left_strip", "right_strip"]
+
+    def side(name: str, other: str, meets: str) -> DataFrame:
+        own = (f"record_id AS {name}_id", f"{compared} AS {name}", f"earlier AS {name}_earlier")
+        tiles = (*_BLOCK, f"strip AS {name}_strip", f"explode(sequence({meets})) AS {other}_strip")
+        return placed.selectExpr(*own, *tiles).repartition(shuffle_partitions(members), *tile)
+
+    return (
+        side("left", "right", "strip, strips - 1")
+        .join(side("right", "left", "0L, strip"), tile)
+        .where("left_strip < right_strip OR left_id < right_id")
+        .where("NOT arrays_overlap(left_earlier, right_earlier)")
+        .select("left_id", "right_id", "left", "right")
+    )
+
+
 def _block_id(type_no: int, columns: Sequence[str]) -> str:
     """SQL for a 128-bit hash of a key: cheap to sort, and unique even among trillions of keys."""
     high, low = (f"xxhash64({half}, {type_no}, {', '.join(columns)})" for half in (0, 1))

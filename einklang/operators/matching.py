@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from einklang.functions.text import edit_similarity, name_key, street_key
-from einklang.operators.blocking import Blocking
+from einklang.operators.blocking import Blocking, tiled_pairs
 from einklang.operators.components import connected_components
+from einklang.operators.skew import lookup
+from einklang.storage.scratch import materialize
 
 BLOCKING = Blocking(
     keys={
@@ -21,16 +23,6 @@ BLOCKING = Blocking(
     max_block=20,
 )
 
-# Keys so specific that the records sharing one are worth comparing however many they are.
-FINE_BLOCKING = Blocking(
-    keys={
-        "identity": ("name_key", "first_key", "date_of_birth"),
-        "identity_postal": ("name_key", "first_key", "date_of_birth", "postal_code"),
-        "name_address": ("name_key", "first_key", "postal_code", "street_key"),
-        "first_name_birth_postal": ("first_key", "date_of_birth", "postal_code"),
-    },
-    max_block=BLOCKING.max_block,
-)
 # What clerks enter when they do not know a surname.
 UNKNOWN_SURNAME = "Unbekannt"
 
@@ -160,6 +152,39 @@ def link(pairs: DataFrame) -> DataFrame:
     return connected_components(pairs).toDF("record_id", "entity_id")
 
 
+def links_in_crowds(records: DataFrame, matched: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs of ids that connect the records just as all matches within the oversize blocks would.
+
+    Of records that are equal in all compared fields only the first meets the rest of a block. The
+    placeholder surname says nothing about a person, so sharing it makes no block here, and two
+    records that both bear it are not compared.
+
+    Args:
+        records: Clean records.
+        matched: Given pairs with ``left`` and ``right``, which carry ``FEATURE_COLUMNS`` and
+            ``name_key``, returns ``left_id`` and ``right_id`` of those that are one person.
+    """
+    placeholder = name_key(F.lit(UNKNOWN_SURNAME))
+    keyed = with_keys(records).withColumn("form", F.struct(*FEATURE_COLUMNS, "name_key"))
+    keyed = keyed.withColumn("name_key", F.nullif("name_key", placeholder))
+    members = materialize(BLOCKING.crowds(keyed, ["form"]), "crowds")
+    if members.isEmpty():
+        return members.selectExpr("record_id AS left_id", "record_id AS right_id")
+
+    ends = F.min("record_id").alias("record_id"), F.max("record_id").alias("last_id")
+    firsts = materialize(members.groupBy(*members.drop("record_id").columns).agg(*ends), "forms")
+    # Equal records need not match: they may hold too little to tell.
+    equals = firsts.where("record_id < last_id").selectExpr(
+        "record_id AS left_id", "last_id AS right_id", "form AS left", "form AS right"
+    )
+    pairs = tiled_pairs(firsts, "form").unionByName(equals.distinct())
+    one, other = (F.col(f"{side}.name_key").eqNullSafe(placeholder) for side in ("left", "right"))
+    linked = link(matched(pairs.where(~(one & other))))
+    entities = firsts.join(linked, "record_id").select("form", "entity_id").distinct()
+    found = lookup(members, materialize(entities, "linked-forms"), ["form"], "inner")
+    return found.selectExpr("entity_id AS left_id", "record_id AS right_id").distinct()
+
+
 def link_by_rule(records: DataFrame) -> DataFrame:
     """The ``entity_id`` of each record that the rule matches with any other."""
     return link(matches(records).select("left.record_id", "right.record_id"))

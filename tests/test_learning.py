@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from itertools import combinations
 from math import comb
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from einklang import feeds
+from einklang.operators import blocking
 from einklang.plans import learning
 from einklang.plans.cleaning_sql import CLEAN_CUSTOMERS
 from einklang.plans.pairs_sql import CANDIDATE_PAIRS
@@ -82,6 +84,28 @@ def test_learned_entities_are_accurate(spark, warehouse, medium):
     assert saved(spark, warehouse, "entity_matcher")["scores"]["f1"] == pytest.approx(f1)
 
 
+def test_a_person_with_many_records_keeps_those_with_a_slip_in_the_name(spark, medium, tmp_path):
+    # The persons are made up for the test.
+    home = ("3.4.1971", "99991", "Musterstadt", "Bergstr. 3")
+    names = [("Meyer", "Anna")] * 25 + [("Meyer", "A."), ("Meyer", "Anan"), ("Meyer", None), (None, "Anna")]
+    added = [(f"X-{n:02d}", *name, *home) for n, name in enumerate(names)]
+    added.append(("Y-00", "Meyer", "Anna", "28.11.1938", "11119", "Fernhausen", "Talweg 90"))
+    loaded = rows_of(sql_result("FROM raw_source_a_customers", medium))
+    data = f"{write_tables(tmp_path, {'raw_source_a_customers': loaded + added})}|{medium}"
+    entity = dict(rows_of(learning.learned_entities(spark, data)))
+    assert [entity[f"source_a:{row[0]}"] for row in added] == [f"source_a:{row[0][0]}-00" for row in added]
+
+
+def test_tiles_hold_every_pair_of_the_oversize_blocks_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocking, "TILE_RECORDS", 4)
+    records = spark.range(62).selectExpr("id record_id", "id % 2 half", "id % 3 third", "-id form")
+    crowds = blocking.Blocking({"half": ["half"], "third": ["third"]}, max_block=20).crowds(records, ["form"])
+    pairs = rows_of(blocking.tiled_pairs(crowds, "form"))
+    expected = [(a, b) for a, b in combinations(range(62), 2) if a % 2 == b % 2 or a % 3 == b % 3 < 2]
+    assert sorted(tuple(sorted(pair[:2])) for pair in pairs) == expected
+    assert all((left, right) == (-one, -other) for one, other, left, right in pairs)
+
+
 def test_without_labels_every_record_still_gets_an_entity(spark, awkward, tmp_path):
     resolved = learning.learned_entities(spark, with_labels(awkward, [], tmp_path))
     assert_same_rows(resolved.dropna().select("record_id"), sql_result(CLEAN_CUSTOMERS, awkward).select([0]))
