@@ -1,17 +1,18 @@
 """One JSON document of any size, read by many tasks.
 
 The file is split at every closing brace. Counting the quotes before a brace tells whether it stands in
-a string, and the pieces are rejoined into chunks that end at a real one. Nearly all chunks are then a
-comma and a flat record, and each is parsed by itself. The few others, with one marker in place of each
-run of such records, form a small outline. It is valid exactly if the document's structure is, and it
-shows which runs lie in the dataset's array.
+a string, and the pieces are rejoined into chunks that end at a real one. A running bracket depth rejoins
+the chunks of a record that holds objects. Nearly all chunks are then a comma and a record, and each is
+parsed by itself. The few others, with one marker in place of each run of such records, form a small
+outline. It is valid exactly if the document's structure is, and it shows which runs lie in the
+dataset's array.
 """
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from einklang.feeds import Feed
@@ -23,6 +24,10 @@ from einklang.storage.folders import Folder
 from einklang.storage.scratch import materialize
 
 _FLAT_RECORD = r'(?s)\A[ \t\r\n]*+,[ \t\r\n]*+\{(?:[^"{\[\]}]++|"(?:[^"\\]++|\\.)*+")*+\}\z'
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+_NEXT_RECORD = r"\A[ \t\r\n]*+,[ \t\r\n]*+\{"
+# Between two records, the root object and the array are open.
+_ARRAY_DEPTH = 2
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -30,22 +35,21 @@ def read_document(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The records of a document, in the shape of the raw table and with their ``source_file``.
 
     Raises ``ValueError`` with the reason for a document that :func:`parse_documents` would refuse.
-    Records that hold arrays or objects are part of the outline, which one task parses.
     """
     chunks, unclosed = _chunks(spark, path)
     marker = uuid4().hex
-    markers = chunks.where("flat").groupBy("run").agg(F.min("chunk").alias("chunk"))
+    markers = chunks.where("is_record").groupBy("run").agg(F.min("chunk").alias("chunk"))
     markers = markers.select("chunk", F.format_string(f',{{"{feed.id_column}": "{marker}%d"}}', "run"))
-    parts = chunks.where("NOT flat").select("chunk", "text").union(markers)
+    parts = chunks.where("NOT is_record").select("chunk", "text").union(markers)
     outline = parts.agg(F.expr("array_join(sort_array(collect_list((chunk, text))).text, '') AS text"))
     outline = outline.selectExpr("'' AS file_name", f"left(text, length(text) - {int(unclosed)}) AS content")
     outline = materialize(parse_documents(feed, outline), "outline")
 
     wrapped = F.concat(F.lit(f'{{"{feed.dataset}": ['), F.regexp_replace("text", r"\A\s*,", ""), F.lit("]}"))
-    flat = chunks.where("flat").select(F.format_string(f"{marker}%d", "run"), wrapped)
+    single = chunks.where("is_record").select(F.format_string(f"{marker}%d", "run"), wrapped)
     is_marker = F.coalesce(F.col(feed.id_column).startswith(marker), F.lit(False))
     listed = outline.where(is_marker).selectExpr(f"{feed.id_column} AS source_file", "true AS listed")
-    parsed = parse_documents(feed, flat.toDF("file_name", "content")).join(listed, "source_file", "left")
+    parsed = parse_documents(feed, single.toDF("file_name", "content")).join(listed, "source_file", "left")
     # Under another root key any keys are allowed, but the JSON must still be valid.
     relevant = parsed.where("listed OR NOT startswith(rejection.reason, 'unknown key')").drop("listed")
     records = materialize(relevant.unionByName(outline.where(~is_marker)), "records")
@@ -77,6 +81,34 @@ def _chunks(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     numbered = with_running_total(starts, "starts", "chunk", **in_file)
     chunks = numbered.groupBy("chunk").agg(joined.alias("text"))
     chunks = materialize(chunks.withColumn("flat", F.col("text").rlike(_FLAT_RECORD)), "chunks")
-    breaks = chunks.selectExpr("*", "int(NOT flat) AS breaks", f"chunk DIV {BLOCK_ROWS} AS block")
+    chunks = _whole_records(chunks)
+    breaks = chunks.selectExpr("*", "int(NOT is_record) AS breaks", f"chunk DIV {BLOCK_ROWS} AS block")
     runs = with_running_total(breaks, "breaks", "run", block="block", order="chunk")
     return materialize(runs, "runs"), surplus in (1, 1 - _BYTE_ORDER_MARK_BYTES)
+
+
+def _whole_records(chunks: DataFrame) -> DataFrame:
+    """Rejoin the chunks of each nested record. ``is_record`` marks a comma with one whole record."""
+
+    def opened(opening: str, closing: str) -> Column:
+        return F.length(F.replace("bare", F.lit(closing))) - F.length(F.replace("bare", F.lit(opening)))
+
+    in_file = {"block": "block", "order": "chunk"}
+    bare = F.when(F.col("flat"), "").otherwise(F.regexp_replace("text", _STRING, ""))
+    steps = chunks.withColumns({"bare": bare, "block": F.expr(f"chunk DIV {BLOCK_ROWS}")})
+    steps = steps.withColumns({"objects": opened("{", "}"), "arrays": opened("[", "]")}).drop("bare")
+    # One running total carries both counts: arrays in its high bits, all brackets in the low ones.
+    steps = steps.withColumn("step", F.expr("shiftleft(bigint(arrays), 32) + arrays + objects"))
+    deep = with_running_total(steps, "step", "level", **in_file).selectExpr(
+        "*", "(level - step) & 4294967295 AS depth", "shiftright(level - step, 32) AS open_arrays"
+    )
+    # A flat record in an outermost array stays by itself under whatever keys that array lies.
+    starts = f"int(depth <= {_ARRAY_DEPTH} OR flat AND open_arrays = 1) AS starts"
+    deep = materialize(deep.selectExpr("block", "chunk", "text", "flat", "depth", "step", starts), "depths")
+    whole = with_running_total(deep, "starts", "whole", **in_file).groupBy("whole")
+    whole = whole.agg(
+        F.expr("array_join(sort_array(collect_list((chunk, text))).text, '') AS text"),
+        F.expr(f"every(flat) OR min(depth) = {_ARRAY_DEPTH} AND sum(step) = 0 AS closed"),
+    )
+    is_record = (F.col("closed") & F.col("text").rlike(_NEXT_RECORD)).alias("is_record")
+    return materialize(whole.select(F.col("whole").alias("chunk"), "text", is_record), "whole-chunks")

@@ -18,7 +18,7 @@ from einklang.sources.bulk import read_csv_export, read_json_lines
 from einklang.sources.deliveries import accepted, parse
 from einklang.sources.inputs import read_deliveries, read_table
 from einklang.sources.jdbc import key_ranges
-from einklang.sources.large_documents import read_document
+from einklang.sources.large_documents import _chunks, read_document
 from einklang.sources.pdf import extract_tables
 from tests.support import assert_same_rows, evaluate, printed_table, rows_of, simple_pdf
 
@@ -192,12 +192,24 @@ def test_one_large_document_is_read_by_many_tasks(spark, tmp_path, indent):
     assert_same_rows(rows.select("contract_id", "amount"), [tuple(record.values()) for record in records])
 
 
+def test_nested_records_are_read_whole_and_outside_the_outline(spark, tmp_path):
+    values = [["a", "]"], {"x": {"y": "}"}}, [{"n": 1}, {"n": 2}, {"n": [{}, {}]}], "plain"]
+    records = [{"customer_id": f"B-{n}", "city": values[n % 4], "email": '"[{'} for n in range(200)]
+    content = json.dumps({"customers": records, "old": {"pages": [{"no": n} for n in range(100)]}})
+    (path := tmp_path / "customers.json").write_text(content)
+    splitting = session_like(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    rows = read_document(splitting, str(path), feeds.CRM_CUSTOMERS).drop("source_file")
+    assert_same_rows(rows, accepted(parsed(spark, feeds.CRM_CUSTOMERS, content)).select(*rows.columns))
+    assert _chunks(splitting, str(path))[0].where("NOT is_record").count() < 10
+
+
 def test_a_large_document_is_refused_for_the_same_reasons_as_a_delivery(spark, tmp_path):
     reasons = {
         b"": "no",
         b'{"customers": [{}, {}]': "not a valid JSON",
         b'{"customers": [{}, {"city": "a" "b"}, {}]}': "not a valid JSON",
         b'{"customers": [], "x": {}, {}}': "not a valid JSON",
+        b'{"customers": [{}, {"city": [{}}], {}]}': "not a valid JSON",
         b'{"contracts": [{}, {}]}': "no array of records",
         b'{"customers": [{}, {}, {"note": 1}]}': "unknown key: note",
         b'{"customers": [{}, {"city": "Br\xfcck"}]}': "not UTF-8",
