@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import combinations
 from math import comb
 from pathlib import Path
@@ -13,11 +15,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from einklang import feeds
-from einklang.operators import blocking
+from einklang.operators import blocking, matching
+from einklang.operators.frames import constant_table
 from einklang.plans import learning
 from einklang.plans.cleaning_sql import CLEAN_CUSTOMERS
 from einklang.plans.pairs_sql import CANDIDATE_PAIRS
 from einklang.storage.folders import Folder
+from einklang.storage.scratch import materialize
 from tests.support import assert_same_rows, rows_of, sql_result, write_tables
 
 
@@ -106,6 +110,41 @@ def test_tiles_hold_every_pair_of_the_oversize_blocks_once(spark, as_if_large, m
     assert all((left, right) == (-one, -other) for one, other, left, right in pairs)
 
 
+def test_namesakes_are_ruled_out_by_their_outlines_and_no_match_is_lost(spark):
+    # The persons are made up for the test.
+    chance = random.Random(3)
+
+    def word():
+        return "".join(chance.choices("abcdefghiklmnoprstuwzü😀", k=chance.randrange(6, 14)))
+
+    def person():
+        return [date(1940, 1, 1) + timedelta(chance.randrange(20_000)), word(), word(), word()]
+
+    def variant(fields):
+        slips = [fields[0] + timedelta(chance.choice([1, 10, 365])), *(text[1:] for text in fields[1:])]
+        return [chance.choices([*both, None], [12, 3, 1])[0] for both in zip(fields, slips, strict=True)]
+
+    rows = [
+        (n, chance.choice("ab"), "Meyer", chance.choice(["Anna"] * 9 + ["A.", "", None]), *variant(fields))
+        for n, fields in enumerate([person() for _ in range(100)] * 3)
+    ]
+    texts = "postal_code STRING, city STRING, street STRING"
+    schema = f"record_id INT, source STRING, last_name STRING, first_name STRING, date_of_birth DATE, {texts}"
+    records = matching.with_keys(constant_table(spark, rows, schema))
+    records = records.withColumn("form", F.struct(*matching.FEATURE_COLUMNS, "name_key"))
+    crowd = blocking.Blocking({"name": ["name_key"]}, max_block=20).crowds(records, ["form"])
+    features = [*matching.similarity_features(), *matching.slip_features()]
+    labels = map(F.expr, ["'train' AS split", "left_id % 100 = right_id % 100 AS is_true"])
+    pairs = blocking.tiled_pairs(crowd, "form").select("left_id", "right_id", *features, *labels)
+    pairs = materialize(pairs, "pairs")
+    matcher = learning._train(pairs)
+    may_match = matching.worth_comparing(matcher.may_match)
+    compared = blocking.tiled_pairs(crowd, "form", matching.outline("form"), may_match)
+    expected = rows_of(learning._matched(matcher, pairs))
+    assert_same_rows(learning._matched_in_crowd(matcher, compared), expected)
+    assert 200 < len(expected) <= compared.count() < comb(len(rows), 2) / 5
+
+
 def test_without_labels_every_record_still_gets_an_entity(spark, awkward, tmp_path):
     resolved = learning.learned_entities(spark, with_labels(awkward, [], tmp_path))
     assert_same_rows(resolved.dropna().select("record_id"), sql_result(CLEAN_CUSTOMERS, awkward).select([0]))
