@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from einklang.functions.text import trigrams
-from einklang.operators.skew import join_many, lookup, spread
+from einklang.operators.skew import join_many, spread
 from einklang.storage.scratch import materialize
 
 # The chance that a pair exactly at the threshold is found. More similar pairs fare better.
@@ -27,8 +27,14 @@ RECALL_AT_THRESHOLD = 0.99
 BAND_LENGTH = 8
 # A larger bucket is cut into tiles of this many members a side, which different tasks work on.
 TILE_SIDE = 1_000
+# About how many bucket entries are searched together for shared buckets.
+LANE_ENTRIES = 1_000_000
 
 _BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
+_LANES_PER_TASK = 4
+# The texts of a pack have numbers so close to its base that two bytes tell them apart.
+_PACK_SPAN = 2**15
+_PACK = "lane INT, base BIGINT, offsets ARRAY<SMALLINT>, buckets ARRAY<INT>"
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,7 +57,10 @@ def similar_pairs(rows: DataFrame, threshold: float, band_length: int = BAND_LEN
     texts = rows.groupBy("text").agg(F.count("*").alias("copies"))
     texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
 
-    candidates = _candidates(_bucket_members(texts, threshold, band_length), threshold)
+    bands = bands_needed(band_length, threshold)
+    lanes = max(1, math.ceil(texts.count() * bands / LANE_ENTRIES))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(lanes / _LANES_PER_TASK))
+    candidates = _candidates(_bucket_members(texts, bands, band_length, lanes, tasks), threshold, tasks)
     for side in ("one", "other"):
         named = texts.selectExpr(f"text_no AS {side}_no", f"text AS {side}_text")
         candidates = candidates.join(named, f"{side}_no")
@@ -75,41 +84,42 @@ def bands_needed(length: int, threshold: float) -> int:
     return math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(miss)) if miss else 1
 
 
-def _bucket_members(texts: DataFrame, threshold: float, length: int) -> DataFrame:
-    """Each text's sketch once per bucket that it shares, with the bucket's ``n_strips``."""
+def _bucket_members(texts: DataFrame, bands: int, length: int, lanes: int, tasks: int) -> DataFrame:
+    """Each text's bitmap once per bucket that it shares, with the bucket's ``n_strips``.
+
+    Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle. For that
+    the buckets are dealt to lanes, to which their entries travel in arrays, at six bytes each.
+    """
+    texts = spread(texts.select("text_no", "text"))
+    packs = texts.mapInArrow(partial(_packs, bands=bands, length=length, lanes=lanes), _PACK)
+    by_lane = packs.repartition(tasks, "lane").groupBy("lane")
+    shared = by_lane.applyInArrow(_shared_buckets, "bucket BIGINT, text_no BIGINT, size BIGINT")
+    members = shared.selectExpr("bucket", "text_no", f"ceil(size / {TILE_SIDE}) AS n_strips")
     schema = ", ".join(f"{name} BIGINT" for name in ("text_no", "n_trigrams", *_BITMAP_WORDS))
-    sketch = partial(_sketch, bands=bands_needed(length, threshold), length=length)
-    sketches = spread(texts.select("text_no", "text")).mapInArrow(sketch, f"{schema}, buckets ARRAY<BIGINT>")
-    sketches = materialize(sketches, "sketches")
-    # Most buckets hold one text, so they are weeded out before the bitmaps join the shuffle.
-    members = sketches.selectExpr("text_no", "explode(buckets) AS bucket")
-    shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
-    strips = shared.selectExpr("bucket", f"ceil(count / {TILE_SIDE}) AS n_strips")
-    members = lookup(members, strips, ["bucket"], "inner").join(sketches.drop("buckets"), "text_no")
-    return materialize(members, "members")
-
-
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    bitmaps = texts.mapInArrow(_bitmaps, schema).repartition(tasks, "text_no")
+    return members.repartition(tasks, "text_no").join(bitmaps.hint("shuffle_hash"), "text_no")
+
+
+def _candidates(members: DataFrame, threshold: float, tasks: int) -> DataFrame:
     """The distinct pairs ``one_no`` and ``other_no`` that share a bucket and pass the bitmaps."""
-    members = members.withColumn("strip", F.expr("pmod(xxhash64(text_no), n_strips)"))
-    member = F.struct("text_no", "n_trigrams", *_BITMAP_WORDS)
-    ones = members.select(
-        "bucket",
-        F.col("strip").alias("row"),
-        F.expr("explode(sequence(strip, n_strips - 1)) AS column"),
-        member.alias("one"),
+    placed = members.selectExpr(
+        "*", "pmod(xxhash64(text_no), n_strips) AS strip", "explode(sequence(0L, n_strips - 1)) AS meets"
+    ).selectExpr(
+        "* EXCEPT (n_strips, strip, meets)",
+        "least(strip, meets) * n_strips + greatest(strip, meets) AS tile",
+        "tinyint(sign(strip - meets)) AS side",
     )
-    others = members.select(
-        "bucket",
-        F.expr("explode(sequence(0L, strip)) AS row"),
-        F.col("strip").alias("column"),
-        member.alias("other"),
+    member = F.struct("text_no", "side", "n_trigrams", *_BITMAP_WORDS)
+    tiles = placed.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
+    sides = tiles.agg(F.collect_list(member).alias("members")).selectExpr(
+        "filter(members, m -> m.side <= 0) AS ones", "filter(members, m -> m.side >= 0) AS others"
     )
     differing_bits = " + ".join(f"bit_count(one.{word} ^ other.{word})" for word in _BITMAP_WORDS)
     allowed = f"(one.n_trigrams + other.n_trigrams) * {(1 - threshold) / (1 + threshold)}D"
     return (
-        ones.join(others, ["bucket", "row", "column"])
-        .where(f"(row < column OR one.text_no < other.text_no) AND {differing_bits} <= ceil({allowed})")
+        sides.selectExpr("explode(ones) AS one", "others")
+        .selectExpr("one", "explode(others) AS other")
+        .where(f"(one.side < 0 OR one.text_no < other.text_no) AND {differing_bits} <= ceil({allowed})")
         .selectExpr(
             "least(one.text_no, other.text_no) AS one_no",
             "greatest(one.text_no, other.text_no) AS other_no",
@@ -118,24 +128,61 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], bands: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Per text, its number of trigrams, their bitmap and one bucket per band."""
-    multipliers = _mix(np.arange(1, bands * length + 1, dtype=np.uint64)).astype(np.uint32) | 1
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, its number of trigrams and their bitmap."""
     for batch in batches:
         hashes, starts, counts = _trigram_hashes(batch.column("text").to_pylist())
         columns = {"text_no": batch.column("text_no"), "n_trigrams": counts}
         bit, word_no = np.uint64(1) << (hashes % 64), hashes // 64 % len(_BITMAP_WORDS)
         for number, word in enumerate(_BITMAP_WORDS):
             columns[word] = np.bitwise_or.reduceat(bit * (word_no == number), starts).view(np.int64)
+        yield pa.record_batch(columns)
 
+
+def _packs(
+    batches: Iterator[pa.RecordBatch], bands: int, length: int, lanes: int
+) -> Iterator[pa.RecordBatch]:
+    """Every text's bucket in each band, as one row per lane and stretch of text numbers."""
+    multipliers = _mix(np.arange(1, bands * length + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    for batch in batches:
+        hashes, starts, _ = _trigram_hashes(batch.column("text").to_pylist())
         short = (hashes >> 32).astype(np.uint32)
         buckets = np.repeat(np.arange(bands, dtype=np.uint64)[:, None] << 32, len(starts), axis=1)
         for number, multiplier in enumerate(multipliers):
             least = np.minimum.reduceat(short * multiplier, starts)
             buckets[number // length] = _mix(buckets[number // length] + least)
-        offsets = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
-        columns["buckets"] = pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
-        yield pa.record_batch(columns)
+
+        buckets = buckets.ravel()
+        stretch, offsets = np.divmod(np.tile(batch.column("text_no").to_numpy(), bands), _PACK_SPAN)
+        pack = stretch * lanes + ((buckets >> 32) % lanes).astype(np.int64)
+        order = np.argsort(pack)
+        packs, firsts = np.unique(pack[order], return_index=True)
+        borders = np.append(firsts, len(order)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "lane": (packs % lanes).astype(np.int32),
+                "base": packs // lanes * _PACK_SPAN,
+                "offsets": pa.ListArray.from_arrays(borders, offsets[order].astype(np.int16)),
+                # Two buckets of a lane that agree in these 32 bits merge, which loses no pair.
+                "buckets": pa.ListArray.from_arrays(borders, buckets[order].astype(np.int32)),
+            }
+        )
+
+
+def _shared_buckets(packs: pa.Table) -> pa.Table:
+    """Those entries of one lane's packs that share their bucket, with its size."""
+    offsets, buckets = (packs.column(name).combine_chunks() for name in ("offsets", "buckets"))
+    bases = np.repeat(packs.column("base").to_numpy(), offsets.value_lengths().to_numpy())
+    buckets = buckets.flatten().to_numpy()
+    _, places, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
+    shared = sizes[places] > 1
+    return pa.table(
+        {
+            "bucket": buckets[shared].astype(np.int64) + (packs.column("lane")[0].as_py() << 32),
+            "text_no": bases[shared] + offsets.flatten().to_numpy()[shared],
+            "size": sizes[places[shared]],
+        }
+    )
 
 
 def _trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

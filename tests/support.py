@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -59,6 +60,26 @@ def evaluate(spark: SparkSession, expression: Column | str, values: Sequence, ki
     return rows.select("position", column).toArrow().sort_by("position").column(1).to_pylist()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of the stages that ran within it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(scheduler.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}))
+
+
+def shuffled_bytes(stages: Sequence) -> int:
+    """What the stages of :func:`stages_run` wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def sql_result(query: str, folder: str | Path) -> pa.Table:
     """The result of a query over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
