@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from einklang.feeds import CUSTOMER_FEEDS
 from einklang.jobs import job
-from einklang.operators.frames import constant_table
+from einklang.operators.frames import constant_table, union_by_name
 from einklang.operators.numbering import number_rows
-from einklang.operators.skew import lookup
+from einklang.operators.skew import lookup, sieve
 from einklang.plans.entities import entity_members, master_id, master_numbers
 from einklang.plans.updates import apply_deliveries
 from einklang.session import concurrently
@@ -41,24 +41,8 @@ def carry_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | None
         lambda: entity_members(spark, apply_deliveries(spark, data, warehouse, CUSTOMER_FEEDS)),
     )
     before = before.withColumnRenamed("number", "previous")
-    records = materialize(before.join(after, _RECORD, "full"), "moves")
-    holdings = records.where("previous IS NOT NULL").groupBy("previous", "entity_id")
-    offers = holdings.agg(F.count("entity_id").alias("held")).groupBy("previous")
-    offers = offers.agg(F.min(F.struct(-F.col("held"), "entity_id")).entity_id.alias("entity_id"))
-    offers = materialize(offers, "offers")
-    inherited = offers.dropna().groupBy("entity_id").agg(F.min("previous").alias("number"))
-
-    issued = offers.select("previous").union(retired.select("number"))
-    (next_number,) = issued.selectExpr("coalesce(max(previous) + 1, 0)").first()
-    entities = after.where("record_id = entity_id").select("entity_id")
-    newcomers = entities.join(inherited, "entity_id", "left_anti")
-    fresh = number_rows(newcomers, ["entity_id"]).rows.select("entity_id", F.col("ordinal") + next_number)
-    numbers = materialize(inherited.union(fresh), "numbers")
-
-    retiring = lookup(offers, numbers, ["entity_id"]).where("NOT number <=> previous")
-    changes = lookup(records, numbers, ["entity_id"])
-    flags = retiring.selectExpr("previous", "true AS is_retired")
-    changes = materialize(lookup(changes, flags, ["previous"], keys_like=records), "changes")
+    records = materialize(before.join(after.drop("record_id"), _RECORD, "full"), "moves")
+    changes, retiring = _renumber(records, retired)
     with register.publishing() as folder:
         changes.select(*_RECORD, "number").dropna().write.parquet(f"{folder}/members")
         retired.union(retiring.select("previous", "number")).write.parquet(f"{folder}/retired")
@@ -70,6 +54,42 @@ def carry_master_ids(spark: SparkSession, data: str, warehouse: Warehouse | None
     )
 
 
+def _renumber(records: DataFrame, retired: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each record's new ``number``, and the ``previous`` numbers that retire with their successors.
+
+    Most persons neither split nor merge. Their records keep their number without being shuffled.
+    """
+    holdings = records.where("previous IS NOT NULL").groupBy("previous", "entity_id")
+    offers = holdings.agg(F.count("entity_id").alias("held")).groupBy("previous")
+    heir = F.min(F.struct(-F.col("held"), "entity_id")).entity_id.alias("entity_id")
+    offers = materialize(offers.agg(heir, F.expr("count(*) > 1 AS is_divided")), "offers")
+    inherited = offers.dropna().groupBy("entity_id")
+    inherited = inherited.agg(F.min("previous").alias("number"), F.expr("count(*) > 1 AS is_merged"))
+    inherited = materialize(inherited, "inherited")
+
+    merged = inherited.where("is_merged").drop("is_merged")
+    _, rivals = sieve(offers.dropna(), merged, ["entity_id"])
+    outbid = lookup(rivals, merged, ["entity_id"], "inner").where("number != previous")
+    vanished = offers.where("entity_id IS NULL").selectExpr("previous", "NULL")
+    retiring = materialize(outbid.select("previous", "number").union(vanished), "retiring")
+
+    disturbed = offers.where("is_divided").select("previous").union(retiring.select("previous"))
+    kept, unsettled = sieve(records.where("previous IS NOT NULL"), disturbed, ["previous"])
+    unsettled = lookup(unsettled, retiring.selectExpr("previous", "true AS is_retired"), ["previous"])
+    unsettled = union_by_name([unsettled, records.where("previous IS NULL")])
+    unsettled = lookup(unsettled, inherited.drop("is_merged"), ["entity_id"], keys_like=records)
+    unsettled = materialize(unsettled, "unsettled")
+
+    issued = offers.select("previous").union(retired.select("number"))
+    (next_number,) = issued.selectExpr("coalesce(max(previous) + 1, 0)").first()
+    newcomers = unsettled.where("number IS NULL").select("entity_id").dropna().distinct()
+    fresh = number_rows(newcomers, ["entity_id"]).rows
+    number = F.coalesce("number", F.col("ordinal") + next_number)
+    settled = lookup(unsettled, fresh, ["entity_id"]).withColumn("number", number).drop("entity_id")
+    kept = kept.selectExpr(*_RECORD, "previous", "previous AS number")
+    return union_by_name([materialize(settled, "changes"), kept]), retiring
+
+
 def _stored(register: Releases, data: str) -> tuple[DataFrame, DataFrame]:
     """The ``number`` of every known record, and the retired numbers."""
     spark = register.spark
