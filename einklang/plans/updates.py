@@ -13,9 +13,8 @@ from einklang.feeds import Feed
 from einklang.jobs import job
 from einklang.operators.cleaning import CONTRACT_FIELDS, identified
 from einklang.operators.frames import constant_table
-from einklang.operators.skew import lookup
 from einklang.operators.staging import stage
-from einklang.operators.versions import history, latest
+from einklang.operators.versions import history, latest, not_replaced, without_copies
 from einklang.plans.ingestion import land
 from einklang.session import concurrently
 from einklang.sources.deliveries import accepted, parse
@@ -133,7 +132,7 @@ def apply_deliveries(spark: SparkSession, data: str, warehouse: Warehouse, loads
             key, loaded = feed.id_column, _one_row_per_id(feed, loaded)
             records = _keep_delivery(warehouse, feed, _parse_identified(feed, landed))
             delivered = latest(records, [key], ["source_file", "record_no"])
-        untouched = lookup(loaded, delivered.select(key).distinct(), [key], "left_anti")
+        untouched = not_replaced(loaded, delivered, key)
         rows = untouched.select(*feed.schema.names).union(delivered.select(*feed.schema.names))
         warehouse.table(f"updated/{feed.table}").replace(rows)
 
@@ -167,7 +166,7 @@ def _start_from(stored: Table, raw: DataFrame) -> None:
 def _one_row_per_id(feed: Feed, raw: DataFrame) -> DataFrame:
     if "source_file" in raw.columns:
         return latest(identified(feed, raw), [feed.id_column], ["source_file"])
-    return raw.distinct().withColumn("source_file", F.lit(None).cast("string"))
+    return without_copies(raw, feed.id_column).withColumn("source_file", F.lit(None).cast("string"))
 
 
 def _keep_delivery(warehouse: Warehouse, feed: Feed, parsed: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from einklang.operators import similar_texts
+from einklang.operators import similar_texts, versions
 from einklang.operators.frames import constant_table
 from einklang.plans import register
-from tests.support import rows_of, shuffled_bytes, stages_run
+from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_run
 
 
 def test_unrelated_texts_cost_few_bytes_per_band(spark, as_if_large, monkeypatch):
@@ -32,3 +32,14 @@ def test_records_of_undisturbed_persons_keep_their_number_without_a_shuffle(spar
     assert changed == [("c", 6_001), ("d", 0), ("e", None), ("f", 6_002), ("h", None), ("i", 3)]
     assert rows_of(retiring) == [(1, 0), (2, None)] and changes.count() == records.count()
     assert shuffled_bytes(stages) < 200 * 5_000
+
+
+def test_rows_that_are_neither_copied_nor_replaced_are_not_shuffled(spark, as_if_large):
+    numbers = spark.range(20_100).selectExpr("id % 20000 AS n")
+    key = "if(n % 1000 = 0, NULL, string(n)) AS key"
+    loaded = numbers.selectExpr(key, "sha2(string(n), 512) AS text", "n")
+    delivered = spark.range(50, 30_000, 60).selectExpr("nullif(string(id), '110') AS key")
+    with stages_run(spark) as stages:
+        left = versions.not_replaced(versions.without_copies(loaded, "key"), delivered, "key").toArrow()
+    assert_same_rows(left, loaded.distinct().join(delivered, "key", "left_anti"))
+    assert shuffled_bytes(stages) < 40 * 20_000
