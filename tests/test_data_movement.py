@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from einklang.operators import similar_texts, versions
+from einklang.operators import matching, similar_texts, versions
 from einklang.operators.frames import constant_table
-from einklang.plans import register
+from einklang.plans import learning, register
 from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_run
 
 
+def customers(spark, count, persons):
+    """Clean records of persons who share no field; those beyond ``persons`` repeat the first ones."""
+    person = f"id % {persons}"
+    return spark.range(count, numPartitions=1).selectExpr(
+        "lpad(id, 6, '0') AS record_id",
+        "'s' AS source",
+        *(f"md5('{name}' || {person}) AS {name}" for name in ("last_name", "first_name", "city", "street")),
+        f"date_from_unix_date(int({person})) AS date_of_birth",
+        f"string({person}) AS postal_code",
+    )
+
+
 def test_unrelated_texts_cost_few_bytes_per_band(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(similar_texts, "LANE_ENTRIES", 50_000, raising=False)
     texts = spark.range(20_000).selectExpr(
@@ -43,3 +55,10 @@ def test_rows_that_are_neither_copied_nor_replaced_are_not_shuffled(spark, as_if
         left = versions.not_replaced(versions.without_copies(loaded, "key"), delivered, "key").toArrow()
     assert_same_rows(left, loaded.distinct().join(delivered, "key", "left_anti"))
     assert shuffled_bytes(stages) < 40 * 20_000
+
+
+def test_the_compared_fields_travel_twice_for_four_keys(spark, as_if_large):
+    with stages_run(spark) as stages:
+        pairs = rows_of(learning._featured_pairs(matching.with_keys(customers(spark, 5_000, 4_900))))
+    assert [pair[:2] for pair in pairs] == [(f"{n:06d}", f"{n + 4_900:06d}") for n in range(100)]
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 2 * 5_000
