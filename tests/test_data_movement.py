@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from einklang.operators import matching, similar_texts, versions
+from einklang.operators import components, matching, similar_texts, versions
 from einklang.operators.frames import constant_table
 from einklang.plans import learning, register
 from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_run
@@ -62,3 +62,17 @@ def test_the_compared_fields_travel_twice_for_four_keys(spark, as_if_large):
         pairs = rows_of(learning._featured_pairs(matching.with_keys(customers(spark, 5_000, 4_900))))
     assert [pair[:2] for pair in pairs] == [(f"{n:06d}", f"{n + 4_900:06d}") for n in range(100)]
     assert max(stage.shuffleWriteRecords() for stage in stages) == 2 * 5_000
+
+
+def test_python_holds_a_large_partition_of_edges_only_in_parts(spark, monkeypatch):
+    local_roots = components._local_roots
+
+    def watched(chunk):
+        if sum(batch.num_rows for batch in chunk) > 110_000:
+            raise MemoryError("too many edges at once")
+        return local_roots(chunk)
+
+    monkeypatch.setattr(components, "_local_roots", watched)
+    chains = spark.range(300_000, numPartitions=1).where("id % 7 < 6").selectExpr("id", "id + 1")
+    found = components.connected_components(chains)
+    assert rows_of(found.selectExpr("count(*)", "every(component = node - node % 7)")) == [(300_001, True)]
