@@ -141,3 +141,11 @@ def test_many_new_records_ask_for_their_blocks_within_the_one_shuffle(spark, as_
         met = BY_TWO_FIELDS.meetings(table, around=table.where("record_id % 5 = 0"))
         assert_same_rows(met.selectExpr(*MEETING), meetings_by_hand(records, {*range(0, len(records), 5)}))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * len(records)
+
+
+def test_comparing_models_sends_each_record_to_its_blocks_twice(spark, as_if_large, monkeypatch, empty):
+    records = customers(spark, 1_000, 900).selectExpr("*", "record_id AS customer_id")
+    monkeypatch.setattr(learning, "customer_records", lambda *_: records)
+    with stages_run(spark) as stages:
+        assert learning.match_model_comparison(spark, empty).count() == 2
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 2 * 1_000
