@@ -72,7 +72,10 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    stages.extend(map(scheduler.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}))
+    # A long session forgets skipped stages first; they moved no data.
+    known = filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds})
+    stages.extend(map(scheduler.statusStore().lastStageAttempt, known))
+    assert stages
 
 
 def shuffled_bytes(stages: Sequence) -> int:

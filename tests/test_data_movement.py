@@ -149,3 +149,12 @@ def test_comparing_models_sends_each_record_to_its_blocks_twice(spark, as_if_lar
     with stages_run(spark) as stages:
         assert learning.match_model_comparison(spark, empty).count() == 2
     assert max(stage.shuffleWriteRecords() for stage in stages) == 2 * 1_000
+
+
+def test_match_weights_are_counted_by_small_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocking, "RECORDS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(learning, "customer_records", lambda *_: customers(spark, 2_000, 200))
+    with stages_run(spark) as stages:
+        weights = learning.match_weights_em(spark, "").select("m", "u", "match_share")
+    assert_same_rows(weights, [(0.999999, 9 / 1_999, 0.999999)] * 8)
+    assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 20
