@@ -131,6 +131,7 @@ def _judged_candidates(
     A report adds that row to each of its groups, which also keeps groups without candidates.
     """
     records = labelled_records(spark, data)
-    is_true = F.expr("left.master_id = right.master_id").alias("is_true")
-    pairs = BLOCKING.pairs(with_fingerprints(records), ["master_id", *carry], [is_true, *compare])
-    return pairs.where("is_true IS NOT NULL"), count_true_pairs(records)
+    is_true = F.expr("left.master_id = right.master_id")
+    compare = [is_true.alias("is_true"), *compare]
+    pairs = BLOCKING.pairs(with_fingerprints(records), ["master_id", *carry], compare, is_true.isNotNull())
+    return pairs, count_true_pairs(records)

@@ -6,10 +6,12 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from einklang.operators import blocking, components, matching, similar_texts, versions
 from einklang.operators.frames import constant_table
 from einklang.plans import entities, learning, register
-from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_run
+from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_run, write_tables
 
 UNEVEN_SCHEMA = "record_id INT, name INT, day INT, place INT"
 BY_TWO_FIELDS = blocking.Blocking({"a": ["day", "place"], "b": ["name", "day"], "c": ["name", "place"]}, 4)
@@ -28,6 +30,13 @@ def customers(spark, count, persons):
     )
 
 
+def namesakes(spark, count):
+    """Clean records of different persons, every twenty of whom share their name and nothing else."""
+    name = F.expr("sha2(string(int(record_id) DIV 20), 512)")
+    shared = {"last_name": name, "first_name": name, "customer_id": F.col("record_id")}
+    return customers(spark, count, count).withColumns(shared)
+
+
 def uneven_records():
     """Ids, names, days and places with nulls, blocks around the limit, a common name and a huge block."""
     chance = random.Random(8)
@@ -158,3 +167,32 @@ def test_match_weights_are_counted_by_small_tasks(spark, as_if_large, monkeypatc
         weights = learning.match_weights_em(spark, "").select("m", "u", "match_share")
     assert_same_rows(weights, [(0.999999, 9 / 1_999, 0.999999)] * 8)
     assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 20
+
+
+def test_pairs_of_namesakes_are_not_shuffled(spark, as_if_large):
+    with stages_run(spark) as stages:
+        pairs = rows_of(matching.BLOCKING.pairs(matching.with_keys(namesakes(spark, 1_000))))
+    blocks = ([f"{n:06d}" for n in range(first, first + 20)] for first in range(0, 1_000, 20))
+    assert pairs == [(*pair, ["full_name"]) for ids in blocks for pair in combinations(ids, 2)]
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 2 * 1_000
+
+
+def test_a_pair_comes_once_however_its_keys_and_ids_repeat(spark, as_if_large):
+    records = uneven_records()
+    records += records[:50] + [(n + 5_000, *key) for n, *key in records[30:90]]
+    records += [(7_000, 500, 500, 1), (7_000, 500, 2, 500), (7_001, 500, 500, 500)]
+    shared = defaultdict(set)
+    for type_no, *pair in meetings_by_hand(records, {number for number, *_ in records}):
+        shared[min(pair), max(pair)].add("abc"[type_no])
+    pairs = BY_TWO_FIELDS.pairs(constant_table(spark, records, UNEVEN_SCHEMA))
+    assert_same_rows(pairs, [(*pair, sorted(names)) for pair, names in shared.items()])
+
+
+def test_records_without_a_label_are_not_shuffled_to_learn_that(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(learning, "customer_records", lambda *_: namesakes(spark, 10_000))
+    known = {f"{n:06d}": f"MC-{n}" for n in range(0, 10_100, 100)}
+    data = write_tables(tmp_path, {"customer_labels": [(one, "s", label) for one, label in known.items()]})
+    with stages_run(spark) as stages:
+        labelled = rows_of(learning._labelled_keys(spark, data).select("record_id", "master_id"))
+    assert labelled == [(f"{n:06d}", known.get(f"{n:06d}")) for n in range(10_000)]
+    assert shuffled_bytes(stages) < 20 * 10_000
