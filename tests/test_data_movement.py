@@ -196,3 +196,16 @@ def test_records_without_a_label_are_not_shuffled_to_learn_that(spark, as_if_lar
         labelled = rows_of(learning._labelled_keys(spark, data).select("record_id", "master_id"))
     assert labelled == [(f"{n:06d}", known.get(f"{n:06d}")) for n in range(10_000)]
     assert shuffled_bytes(stages) < 20 * 10_000
+
+
+def test_comparing_models_stores_only_labelled_pairs(spark, as_if_large, monkeypatch, tmp_path):
+    records = namesakes(spark, 1_000)
+    # One more namesake, without a label, makes the first block oversize.
+    extra = records.where("record_id = '000019'").withColumn("record_id", F.lit("extra"))
+    monkeypatch.setattr(learning, "customer_records", lambda *_: records.union(extra))
+    persons = {0: 2, 1: 2, 20: 4, 21: 4, 22: 6, 23: 1, 40: 3, 41: 3, 42: 5, 43: 7}
+    labels = [(f"{n:06d}", "s", f"MC-{person}") for n, person in persons.items()]
+    with stages_run(spark) as stages:
+        models = learning.match_model_comparison(spark, write_tables(tmp_path, {"customer_labels": labels}))
+    assert rows_of(models.select("n_train", "n_test", "n_test_true")) == [(3, 6, 1)] * 2
+    assert max(stage.outputRecords() for stage in stages) == 1_001
