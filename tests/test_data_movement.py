@@ -8,9 +8,11 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from einklang.operators import blocking, components, matching, similar_texts, versions
+from einklang.operators import blocking, components, matching, similar_texts, skew, versions
 from einklang.operators.frames import constant_table
-from einklang.plans import entities, learning, register
+from einklang.plans import consolidation, entities, learning, register
+from einklang.storage.scratch import materialize
+from tests.awkward_tables import without_records
 from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_run, write_tables
 
 UNEVEN_SCHEMA = "record_id INT, name INT, day INT, place INT"
@@ -55,6 +57,10 @@ def meetings_by_hand(records, around):
     return [(type_no, *pair) for type_no, ids in paired for pair in combinations(ids, 2)]
 
 
+def most_rows_per_task(stages):
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
 def test_unrelated_texts_cost_few_bytes_per_band(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(similar_texts, "LANE_ENTRIES", 50_000, raising=False)
     texts = spark.range(20_000).selectExpr(
@@ -209,3 +215,18 @@ def test_comparing_models_stores_only_labelled_pairs(spark, as_if_large, monkeyp
         models = learning.match_model_comparison(spark, write_tables(tmp_path, {"customer_labels": labels}))
     assert rows_of(models.select("n_train", "n_test", "n_test_true")) == [(3, 6, 1)] * 2
     assert max(stage.outputRecords() for stage in stages) == 1_001
+
+
+def test_more_contracts_are_joined_and_grouped_by_more_tasks(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200, raising=False)
+    holders = spark.range(4_000).selectExpr(
+        "'source_b' AS source", "'B-' || id AS customer_id", "string(id % 3990) AS entity_id"
+    )
+    monkeypatch.setattr(consolidation, "entity_members", lambda *_: materialize(holders, "members"))
+    held = [(n, n % 3_990) for n in range(4_000)] + [(20, amount) for amount in range(5_000, 9_000)]
+    rows = [(f"BV-{n}", f"B-{by}", "2020-01-01", "TYPA", 1.0 + x, "active") for n, (by, x) in enumerate(held)]
+    data = write_tables(tmp_path, without_records() | {"raw_source_b_contracts": rows})
+    with stages_run(spark) as stages:
+        found = rows_of(consolidation.duplicate_contracts(spark, data).select("entity_id", "contract_refs"))
+    assert found == [(str(n), sorted(f"source_b:BV-{m}" for m in (n, n + 3_990))) for n in range(10)]
+    assert most_rows_per_task(stages) <= 250
