@@ -230,3 +230,13 @@ def test_more_contracts_are_joined_and_grouped_by_more_tasks(spark, as_if_large,
         found = rows_of(consolidation.duplicate_contracts(spark, data).select("entity_id", "contract_refs"))
     assert found == [(str(n), sorted(f"source_b:BV-{m}" for m in (n, n + 3_990))) for n in range(10)]
     assert most_rows_per_task(stages) <= 250
+
+
+def test_more_records_get_their_entity_from_more_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(blocking, "RECORDS_PER_TASK", 100)
+    records = customers(spark, 4_000, 2_000)
+    with stages_run(spark) as stages:
+        resolved = rows_of(matching.with_entity(records.select("record_id"), matching.link_by_rule(records)))
+    assert resolved == [(f"{n:06d}", f"{n % 2_000:06d}") for n in range(4_000)]
+    assert most_rows_per_task(stages) <= 2 * 100
