@@ -240,3 +240,14 @@ def test_more_records_get_their_entity_from_more_tasks(spark, as_if_large, monke
         resolved = rows_of(matching.with_entity(records.select("record_id"), matching.link_by_rule(records)))
     assert resolved == [(f"{n:06d}", f"{n % 2_000:06d}") for n in range(4_000)]
     assert most_rows_per_task(stages) <= 2 * 100
+
+
+def test_stored_entities_that_no_link_touches_are_not_shuffled(spark, as_if_large):
+    entity = "if(id < 4, string(id - id % 2), sha2(string(id), 512) || sha2(string(-id), 512))"
+    stored = spark.range(10_000).selectExpr("string(id) AS record_id", f"{entity} AS entity_id")
+    arrived = constant_table(spark, [("bridge",), ("single",), ("7",)], "record_id STRING")
+    links = constant_table(spark, [("1", "bridge"), ("3", "bridge")], "one STRING, other STRING")
+    with stages_run(spark) as stages:
+        changes = rows_of(entities._reassign(stored, arrived, links))
+    assert changes == [("2", "0", "2"), ("3", "0", "2"), ("bridge", "0", None), ("single", "single", None)]
+    assert shuffled_bytes(stages) < 30 * 10_000
