@@ -251,3 +251,14 @@ def test_stored_entities_that_no_link_touches_are_not_shuffled(spark, as_if_larg
         changes = rows_of(entities._reassign(stored, arrived, links))
     assert changes == [("2", "0", "2"), ("3", "0", "2"), ("bridge", "0", None), ("single", "single", None)]
     assert shuffled_bytes(stages) < 30 * 10_000
+
+
+def test_more_ids_are_searched_for_copies_by_more_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000, raising=False)
+    key = "CASE WHEN id < 20100 THEN string(id % 20000) WHEN id < 40000 THEN 'hot' END AS key"
+    loaded = spark.range(60_000, numPartitions=2).selectExpr(key, "'x' AS name", "1 AS day")
+    with stages_run(spark) as stages:
+        left = versions.without_copies(loaded, "key").toArrow()
+    assert_same_rows(left, loaded.distinct())
+    assert most_rows_per_task(stages) <= 1_000
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 20_100
