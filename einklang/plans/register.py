@@ -62,32 +62,53 @@ def _renumber(records: DataFrame, retired: DataFrame) -> tuple[DataFrame, DataFr
     holdings = records.where("previous IS NOT NULL").groupBy("previous", "entity_id")
     offers = holdings.agg(F.count("entity_id").alias("held")).groupBy("previous")
     heir = F.min(F.struct(-F.col("held"), "entity_id")).entity_id.alias("entity_id")
-    offers = materialize(offers.agg(heir, F.expr("count(*) > 1 AS is_divided")), "offers")
-    inherited = offers.dropna().groupBy("entity_id")
-    inherited = inherited.agg(F.min("previous").alias("number"), F.expr("count(*) > 1 AS is_merged"))
-    inherited = materialize(inherited, "inherited")
-
-    merged = inherited.where("is_merged").drop("is_merged")
-    _, rivals = sieve(offers.dropna(), merged, ["entity_id"])
-    outbid = lookup(rivals, merged, ["entity_id"], "inner").where("number != previous")
-    vanished = offers.where("entity_id IS NULL").selectExpr("previous", "NULL")
-    retiring = materialize(outbid.select("previous", "number").union(vanished), "retiring")
-
-    disturbed = offers.where("is_divided").select("previous").union(retiring.select("previous"))
-    kept, unsettled = sieve(records.where("previous IS NOT NULL"), disturbed, ["previous"])
-    unsettled = lookup(unsettled, retiring.selectExpr("previous", "true AS is_retired"), ["previous"])
-    unsettled = union_by_name([unsettled, records.where("previous IS NULL")])
-    unsettled = lookup(unsettled, inherited.drop("is_merged"), ["entity_id"], keys_like=records)
+    offers = materialize(offers.agg(heir, F.count("*").alias("n_parts")), "offers")
+    disturbed = materialize(_disturbed(offers), "disturbed")
+    retiring = disturbed.where("is_retired")
+
+    # Null stands for the added records, which have no number yet.
+    in_question = disturbed.select("previous").union(records.sparkSession.sql("SELECT bigint(NULL)"))
+    kept, unsettled = sieve(records, in_question, ["previous"])
     unsettled = materialize(unsettled, "unsettled")
+    settled = lookup(unsettled, retiring.select("previous", "is_retired"), ["previous"])
+    settled = lookup(settled, _numbers(unsettled, offers, retired), ["entity_id"], keys_like=unsettled)
+    settled = materialize(settled.drop("entity_id"), "changes")
+    kept = kept.selectExpr(*_RECORD, "previous", "previous AS number")
+    return union_by_name([settled, kept]), retiring.select("previous", "number")
+
+
+def _disturbed(offers: DataFrame) -> DataFrame:
+    """The ``previous`` numbers that are divided or retire, with the ``number`` that their heir takes."""
+    # An heir is contested if it is offered several numbers, or one whose records have parted.
+    contested = offers.groupBy("entity_id").agg(
+        F.min("previous").alias("number"), F.expr("sum(n_parts) > 1 AS is_contested")
+    )
+    # The numbers without an heir pass the sieve under the key null.
+    contested = contested.where("is_contested OR entity_id IS NULL").drop("is_contested")
+    contested = materialize(contested, "contested")
+    _, doubtful = sieve(offers, contested, ["entity_id"])
+    return (
+        lookup(doubtful, contested, ["entity_id"])
+        .withColumn("is_retired", F.expr("entity_id IS NULL OR number != previous"))
+        .where("is_retired OR n_parts > 1")
+        .select("previous", "number", "is_retired")
+    )
+
+
+def _numbers(records: DataFrame, offers: DataFrame, retired: DataFrame) -> DataFrame:
+    """The ``number`` of each entity among the records: the lowest offered, or else one never issued."""
+    wanted = records.selectExpr("entity_id", "true AS is_wanted")
+    persons = union_by_name([wanted, offers.select("entity_id", "previous")]).where("entity_id IS NOT NULL")
+    persons = persons.groupBy("entity_id").agg(
+        F.min("previous").alias("number"), F.expr("any(is_wanted) AS is_wanted")
+    )
+    persons = materialize(persons.where("is_wanted").drop("is_wanted"), "persons")
 
     issued = offers.select("previous").union(retired.select("number"))
     (next_number,) = issued.selectExpr("coalesce(max(previous) + 1, 0)").first()
-    newcomers = unsettled.where("number IS NULL").select("entity_id").dropna().distinct()
-    fresh = number_rows(newcomers, ["entity_id"]).rows
-    number = F.coalesce("number", F.col("ordinal") + next_number)
-    settled = lookup(unsettled, fresh, ["entity_id"]).withColumn("number", number).drop("entity_id")
-    kept = kept.selectExpr(*_RECORD, "previous", "previous AS number")
-    return union_by_name([materialize(settled, "changes"), kept]), retiring
+    fresh = number_rows(persons.where("number IS NULL").select("entity_id"), ["entity_id"]).rows
+    fresh = fresh.select("entity_id", F.col("ordinal") + next_number)
+    return persons.where("number IS NOT NULL").union(fresh)
 
 
 def _stored(register: Releases, data: str) -> tuple[DataFrame, DataFrame]:

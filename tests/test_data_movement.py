@@ -87,6 +87,40 @@ def test_records_of_undisturbed_persons_keep_their_number_without_a_shuffle(spar
     assert shuffled_bytes(stages) < 200 * 5_000
 
 
+def test_renumbering_reads_the_undisturbed_persons_only_a_few_times(spark, as_if_large):
+    person = "CASE id % 100 WHEN 1 THEN id - 1 WHEN 2 THEN NULL ELSE id END"
+    records = spark.range(10_000).selectExpr(
+        "'s' AS source",
+        "string(id) AS customer_id",
+        "if(id % 100 = 3, NULL, id) AS previous",
+        f"string({person}) AS entity_id",
+    )
+    with stages_run(spark) as stages:
+        _, retiring = register._renumber(records, constant_table(spark, [], "number BIGINT"))
+    assert retiring.count() == 200
+    assert sum(stage.inputRecords() for stage in stages) < 9 * 10_000
+
+
+def test_renumbering_follows_the_rules_with_nulls_and_repeated_records(spark, as_if_large):
+    chance = random.Random(5)
+    numbers, persons = [*[None] * 40, *range(200)], [*[None] * 40, *map(str, range(200))]
+    moves = [(str(n), chance.choice(numbers), chance.choice(persons)) for n in range(300)]
+    moves += moves[:30]
+    holders = {old: [p for _, n, p in moves if n == old and p] for _, old, _ in moves if old is not None}
+    heirs = {old: max(sorted(held), key=held.count, default=None) for old, held in holders.items()}
+    taken = {heirs[old]: old for old in sorted(heirs, reverse=True) if heirs[old]}
+    newcomers = sorted({person for *_, person in moves if person} - {*taken})
+    taken |= {person: number for number, person in enumerate(newcomers, max(heirs) + 1)}
+    gone = {old: taken.get(heir) for old, heir in heirs.items() if taken.get(heir) != old}
+
+    records = constant_table(spark, moves, "customer_id STRING, previous BIGINT, entity_id STRING")
+    none_retired = constant_table(spark, [], "number BIGINT")
+    changes, retiring = register._renumber(records.selectExpr("'s' AS source", "*"), none_retired)
+    expected = [(name, old, taken.get(person), old in gone) for name, old, person in moves]
+    assert_same_rows(changes.selectExpr("customer_id", "previous", "number", "is_retired IS TRUE"), expected)
+    assert_same_rows(retiring, [*gone.items()])
+
+
 def test_rows_that_are_neither_copied_nor_replaced_are_not_shuffled(spark, as_if_large):
     numbers = spark.range(20_100).selectExpr("id % 20000 AS n")
     key = "if(n % 1000 = 0, NULL, string(n)) AS key"
