bulk_load_crm: keep plain records out of the structure passes

Symptom: Loading a large JSON document reread and reshuffled the text of every record for each step of finding the record borders.
Evidence: For 1,163,940 records the job read 21,014,930 rows in 79 stages and shuffled 482 MB: five running totals and two regroupings each moved the whole document.
Fix: Plain records change neither the quote count nor the bracket depth, so only the two ends of a stretch of them are counted and the rest follow. Pieces are rejoined once, and the search for a refusal skips files without one.
Effect: at 1 GB of input CPU 907 -> 672 s, shuffle 4.93 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.04 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4622 -> 2575 s, shuffle 29.47 -> 3.96 GB, spill 0.74 -> 0.10 GB, read 29.69 -> 18.24 GB, longest task 61 -> 57 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1075 -> 630 s, shuffle 4.88 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.04 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,18 +1,20 @@
 """One JSON document of any size, read by many tasks.
 
-The file is split at every closing brace. Counting the quotes before a brace tells whether it stands in
-a string, and the pieces are rejoined into chunks that end at a real one. A running bracket depth rejoins
-the chunks of a record that holds objects. Nearly all chunks are then a comma and a record, and each is
-parsed by itself. The few others, with one marker in place of each run of such records, form a small
-outline. It is valid exactly if the document's structure is, and it shows which runs lie in the
-dataset's array.
+The file is split into pieces at every closing brace. Counting the quotes before a brace tells whether it
+stands in a string, and a running bracket depth whether it stands in a record that holds objects. Such
+pieces are rejoined. Nearly all chunks are then a comma and a record, and each is parsed by itself. The
+few others, with one marker in place of each run of such records, form a small outline. It is valid
+exactly if the document's structure is, and it shows which runs lie in the dataset's array.
+
+Most pieces are plain: a comma and an object with paired quotes and no further brackets. They change
+neither count, so only the two ends of a stretch of them are counted, and the inner ones follow the first.
 """
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from einklang.feeds import Feed
@@ -26,6 +28,7 @@ from einklang.storage.scratch import materialize
 _FLAT_RECORD = r'(?s)\A[ \t\r\n]*+,[ \t\r\n]*+\{(?:[^"{\[\]}]++|"(?:[^"\\]++|\\.)*+")*+\}\z'
 _STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 _NEXT_RECORD = r"\A[ \t\r\n]*+,[ \t\r\n]*+\{"
+_FLAT_SO_FAR = _NEXT_RECORD + r"[^{\[\]}]*+\}?\z"
 # Between two records, the root object and the array are open.
 _ARRAY_DEPTH = 2
 _BYTE_ORDER_MARK_BYTES = 3
@@ -36,7 +39,7 @@ def read_document(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
     Raises ``ValueError`` with the reason for a document that :func:`parse_documents` would refuse.
     """
-    chunks, unclosed = _chunks(spark, path)
+    chunks, inner, unclosed = _chunks(spark, path)
     marker = uuid4().hex
     markers = chunks.where("is_record").groupBy("run").agg(F.min("chunk").alias("chunk"))
     markers = markers.select("chunk", F.format_string(f',{{"{feed.id_column}": "{marker}%d"}}', "run"))
@@ -46,7 +49,8 @@ def read_document(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     outline = materialize(parse_documents(feed, outline), "outline")
 
     wrapped = F.concat(F.lit(f'{{"{feed.dataset}": ['), F.regexp_replace("text", r"\A\s*,", ""), F.lit("]}"))
-    single = chunks.where("is_record").select(F.format_string(f"{marker}%d", "run"), wrapped)
+    single = chunks.where("is_record").select("run", "text").union(inner)
+    single = single.select(F.format_string(f"{marker}%d", "run"), wrapped)
     is_marker = F.coalesce(F.col(feed.id_column).startswith(marker), F.lit(False))
     listed = outline.where(is_marker).selectExpr(f"{feed.id_column} AS source_file", "true AS listed")
     parsed = parse_documents(feed, single.toDF("file_name", "content")).join(listed, "source_file", "left")
@@ -54,61 +58,95 @@ def read_document(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     relevant = parsed.where("listed OR NOT startswith(rejection.reason, 'unknown key')").drop("listed")
     records = materialize(relevant.unionByName(outline.where(~is_marker)), "records")
 
-    (reason,) = records.agg(F.min("rejection.reason")).first()
+    (reason,) = records.where("rejection.reason IS NOT NULL").agg(F.min("rejection.reason")).first()
     if reason:
         raise ValueError(f"{path} is refused: {reason}")
     return accepted(records).select(*feed.columns, F.lit(path.rpartition("/")[2]).alias("source_file"))
 
 
-def _chunks(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
-    """Each ``chunk`` with its ``text`` and ``run``; and whether the last one's brace is not in the file."""
-    pieces = spark.read.text(path, lineSep="}").select(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.concat("value", F.lit("}")).alias("text"),
-        F.regexp_count(F.regexp_replace("value", r"(?s)\\.", ""), F.lit('"')).alias("quotes"),
-    )
-    pieces = materialize(pieces, "pieces")
+def _chunks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, bool]:
+    """Cut a document into its records and what lies between them.
+
+    Returns each counted ``chunk`` with its ``text`` and ``run``; the ``run`` and ``text`` of the inner
+    pieces that are records; and whether the last chunk's brace is not in the file.
+    """
+    pieces = materialize(_pieces(spark, path), "pieces")
     length, valid = pieces.selectExpr("sum(octet_length(text))", "every(is_valid_utf8(text))").first()
     if valid is False:
         raise ValueError(f"{path} is refused: {NOT_UTF_8}")
     surplus = (length or 0) - Folder(spark, path).size()
 
-    in_file = {"block": "split", "order": "place"}
-    quoted = with_running_total(pieces, "quotes", "quotes_so_far", **in_file)
-    starts = materialize(quoted.withColumn("starts", F.expr("1 - (quotes_so_far - quotes) % 2")), "starts")
-    joined = F.expr("array_join(sort_array(collect_list((split, place, text))).text, '')")
-    numbered = with_running_total(starts, "starts", "chunk", **in_file)
-    chunks = numbered.groupBy("chunk").agg(joined.alias("text"))
-    chunks = materialize(chunks.withColumn("flat", F.col("text").rlike(_FLAT_RECORD)), "chunks")
-    chunks = _whole_records(chunks)
+    inner = pieces.where("is_inner")
+    chunks = _whole_records(pieces.where("NOT is_inner").select("split", "place", "text"), inner)
     breaks = chunks.selectExpr("*", "int(NOT is_record) AS breaks", f"chunk DIV {BLOCK_ROWS} AS block")
-    runs = with_running_total(breaks, "breaks", "run", block="block", order="chunk")
-    return materialize(runs, "runs"), surplus in (1, 1 - _BYTE_ORDER_MARK_BYTES)
+    runs = materialize(with_running_total(breaks, "breaks", "run", block="block", order="chunk"), "runs")
+    records = inner.join(runs.select("leader", "run"), "leader").select("run", "text")
+    return runs, records, surplus in (1, 1 - _BYTE_ORDER_MARK_BYTES)
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` up to each closing brace, in the order of ``split`` and ``place``.
+
+    A plain piece between two others ``is_inner``, and its ``leader`` is the place where their stretch
+    begins. A stretch ends with its split, so no leader has more pieces than one task reads.
+    """
+    pieces = spark.read.text(path, lineSep="}").select(
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.concat("value", F.lit("}")).alias("text"),
+    )
+    pieces = pieces.withColumn("plain", F.col("text").rlike(_FLAT_SO_FAR) & (_quotes() % 2 == 0))
+    in_split = Window.partitionBy("split").orderBy("place")
+    is_inner = F.col("plain") & F.lag("plain").over(in_split) & F.lead("plain").over(in_split)
+    after_other = F.max(F.when(~F.col("plain"), F.col("place") + 1)).over(in_split)
+    leader = F.coalesce(after_other, F.min("place").over(in_split))
+    return pieces.withColumns({"is_inner": is_inner.eqNullSafe(True), "leader": leader}).drop("plain")
 
 
-def _whole_records(chunks: DataFrame) -> DataFrame:
-    """Rejoin the chunks of each nested record. ``is_record`` marks a comma with one whole record."""
+def _quotes() -> Column:
+    """How many quotes in ``text`` are not escaped."""
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
+    return F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"')))
+
+
+def _whole_records(pieces: DataFrame, inner: DataFrame) -> DataFrame:
+    """Rejoin the pieces of each string and nested record, with the ``inner`` ones that lie in them.
+
+    ``is_record`` marks a comma with one whole record, and ``leader`` is the place of a chunk's first piece.
+    """
 
     def opened(opening: str, closing: str) -> Column:
         return F.length(F.replace("bare", F.lit(closing))) - F.length(F.replace("bare", F.lit(opening)))
 
-    in_file = {"block": "block", "order": "chunk"}
-    bare = F.when(F.col("flat"), "").otherwise(F.regexp_replace("text", _STRING, ""))
-    steps = chunks.withColumns({"bare": bare, "block": F.expr(f"chunk DIV {BLOCK_ROWS}")})
-    steps = steps.withColumns({"objects": opened("{", "}"), "arrays": opened("[", "]")}).drop("bare")
+    in_file = {"block": "split", "order": "place"}
+    quoted = with_running_total(pieces.withColumn("quotes", _quotes()), "quotes", "quotes_so_far", **in_file)
+    quoted = quoted.withColumn("in_string", F.expr("(quotes_so_far - quotes) % 2 = 1"))
+    # A string that is cut by either end of the piece gets its missing quote.
+    completed = F.expr("""if(in_string, '"', '') || text || if(quotes_so_far % 2 = 1, '"', '')""")
+    steps = quoted.withColumn("bare", F.regexp_replace(completed, _STRING, ""))
+    flat = F.col("bare").rlike(_FLAT_SO_FAR)
+    steps = steps.withColumns({"objects": opened("{", "}"), "arrays": opened("[", "]"), "flat": flat})
     # One running total carries both counts: arrays in its high bits, all brackets in the low ones.
-    steps = steps.withColumn("step", F.expr("shiftleft(bigint(arrays), 32) + arrays + objects"))
+    step = "shiftleft(bigint(arrays), 32) + arrays + objects AS step"
+    steps = materialize(steps.selectExpr(*pieces.columns, "in_string", "flat", step), "steps")
     deep = with_running_total(steps, "step", "level", **in_file).selectExpr(
-        "*", "(level - step) & 4294967295 AS depth", "shiftright(level - step, 32) AS open_arrays"
+        "*",
+        "if(in_string, NULL, (level - step) & 4294967295) AS depth",
+        "shiftright(level - step, 32) AS open_arrays",
     )
     # A flat record in an outermost array stays by itself under whatever keys that array lies.
-    starts = f"int(depth <= {_ARRAY_DEPTH} OR flat AND open_arrays = 1) AS starts"
-    deep = materialize(deep.selectExpr("block", "chunk", "text", "flat", "depth", "step", starts), "depths")
-    whole = with_running_total(deep, "starts", "whole", **in_file).groupBy("whole")
+    starts = f"int(NOT in_string AND (depth <= {_ARRAY_DEPTH} OR flat AND open_arrays = 1)) AS starts"
+    deep = materialize(deep.selectExpr(*pieces.columns, "depth", "step", starts), "depths")
+
+    continuing = deep.where("starts = 0").selectExpr("place AS leader")
+    if not continuing.isEmpty():
+        enclosed = inner.join(continuing, "leader", "semi").selectExpr(*pieces.columns, "0 AS starts")
+        deep = deep.unionByName(materialize(enclosed, "enclosed"), allowMissingColumns=True)
+    whole = with_running_total(deep, "starts", "chunk", **in_file).groupBy("chunk")
     whole = whole.agg(
-        F.expr("array_join(sort_array(collect_list((chunk, text))).text, '') AS text"),
-        F.expr(f"every(flat) OR min(depth) = {_ARRAY_DEPTH} AND sum(step) = 0 AS closed"),
+        F.expr("array_join(sort_array(collect_list((split, place, text))).text, '') AS text"),
+        F.expr(f"min(depth) = {_ARRAY_DEPTH} AND sum(step) = 0 AS closed"),
+        F.max_by("place", "starts").alias("leader"),
     )
-    is_record = (F.col("closed") & F.col("text").rlike(_NEXT_RECORD)).alias("is_record")
-    return materialize(whole.select(F.col("whole").alias("chunk"), "text", is_record), "whole-chunks")
+    is_record = F.col("closed") & F.col("text").rlike(_NEXT_RECORD) | F.col("text").rlike(_FLAT_RECORD)
+    return materialize(whole.select("chunk", "leader", "text", is_record.alias("is_record")), "whole-chunks")

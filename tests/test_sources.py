@@ -20,7 +20,7 @@ from einklang.sources.inputs import read_deliveries, read_table
 from einklang.sources.jdbc import key_ranges
 from einklang.sources.large_documents import _chunks, read_document
 from einklang.sources.pdf import extract_tables
-from tests.support import assert_same_rows, evaluate, printed_table, rows_of, simple_pdf
+from tests.support import assert_same_rows, evaluate, printed_table, rows_of, simple_pdf, stages_run
 
 FILES = "file_name STRING, content STRING"
 
@@ -203,6 +203,31 @@ def test_nested_records_are_read_whole_and_outside_the_outline(spark, tmp_path):
     assert _chunks(splitting, str(path))[0].where("NOT is_record").count() < 10
 
 
+def test_plain_records_are_shuffled_once_even_among_odd_ones(spark, tmp_path):
+    records = [{"customer_id": f"B-{n}", "city": "Halle" if n % 1_000 else "}"} for n in range(5_000)]
+    (path := tmp_path / "customers.json").write_text(json.dumps({"customers": records}))
+    with stages_run(spark) as stages:
+        rows = read_document(spark, str(path), feeds.CRM_CUSTOMERS)
+    assert_same_rows(rows.select("customer_id", "city"), [tuple(record.values()) for record in records])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(records)
+    assert sum(stage.inputRecords() for stage in stages) < 7 * len(records)
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "1m"])
+def test_what_looks_like_plain_records_stays_in_its_string_or_record(spark, tmp_path, split_bytes):
+    alike = [{"customer_id": "inside"}] * 6
+    odd = ["},{" * 8, alike, [["},{"]] * 6, ["},{"] * 6, json.dumps(alike), {"x": alike}, "\\", "[", "\\}"]
+    plain = [{"customer_id": "B-1", "city": ""}] * 3 + [{}, {"customer_id": None, "city": None}]
+    records = [record for city in odd for record in (*plain, {"city": city}, *plain)]
+    others = [*alike, {"note": "}"}, *alike]
+    content = json.dumps({"before": others, "customers": records, "after": {"customers": others}})
+    (path := tmp_path / "customers.json").write_text(content)
+    splitting = session_like(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    rows = read_document(splitting, str(path), feeds.CRM_CUSTOMERS).drop("source_file")
+    assert_same_rows(rows, accepted(parsed(spark, feeds.CRM_CUSTOMERS, content)).select(*rows.columns))
+    assert rows.count() == len(records)
+
+
 def test_a_large_document_is_refused_for_the_same_reasons_as_a_delivery(spark, tmp_path):
     reasons = {
         b"": "no",
@@ -210,6 +235,8 @@ def test_a_large_document_is_refused_for_the_same_reasons_as_a_delivery(spark, t
         b'{"customers": [{}, {"city": "a" "b"}, {}]}': "not a valid JSON",
         b'{"customers": [], "x": {}, {}}': "not a valid JSON",
         b'{"customers": [{}, {"city": [{}}], {}]}': "not a valid JSON",
+        b'{"customers": [{}, {}, {"city" 1}, {}, {}]}': "not a valid JSON",
+        b'{"customers": [{}, {}, {"fax": 1}, {}, {}]}': "unknown key: fax",
         b'{"contracts": [{}, {}]}': "no array of records",
         b'{"customers": [{}, {}, {"note": 1}]}': "unknown key: note",
         b'{"customers": [{}, {"city": "Br\xfcck"}]}': "not UTF-8",
