@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,7 @@ def export_partner_batches(
     """
 
     def write(feed: Feed, clean: DataFrame, path: str) -> DataFrame:
-        rendered = clean.select("source", "local_id", *render(feed))
-        batched = assign_batches(rendered, ["source", "local_id"], n_batches, run="part")
+        batched = _rendered_batches(feed, clean, n_batches)
         titles = [quote(title) for title in feed.titles]
         folders = ["batch_no", "part"]
         in_order = batched.sortWithinPartitions(*folders, "row_no").select(*folders, *titles)
@@ -78,6 +78,22 @@ def export_partner_batches(
     return union_by_name(_export(spark, data, warehouse, "partner_batches", feeds.PARTNER, write))
 
 
+def _rendered_batches(feed: Feed, clean: DataFrame, n_batches: int) -> DataFrame:
+    """Clean rows in the partner's layout, with ``batch_no``, ``row_no`` and ``part`` by source and id.
+
+    A sort reads its input twice, first to choose its ranges. So that no row is cleaned or rendered twice,
+    the printed fields wait on disk until they are numbered, and are rendered only within their ranges.
+    """
+    # The first cell is the id, which no clean row lacks.
+    id_cell, *other_cells = render(feed)
+    printed = clean.drop("local_id", "email", "source_file").persist(StorageLevel.DISK_ONLY)
+    try:
+        rendered = printed.repartitionByRange("source", id_cell).select("source", id_cell, *other_cells)
+        return assign_batches(rendered, ["source", quote(feed.titles[0])], n_batches, run="part")
+    finally:
+        printed.unpersist()
+
+
 def _export(
     spark: SparkSession,
     data: str,

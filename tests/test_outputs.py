@@ -15,7 +15,8 @@ from einklang.plans import cleaning, consolidation, entities, exports, overlap,
 from einklang.plans.cleaning_sql import CLEAN_CONTRACTS
 from einklang.plans.staging_sql import STAGED_CUSTOMERS
 from einklang.sources.bulk import read_csv_export
-from tests.support import assert_same_rows, rows_of, sql_result, write_tables
+from tests.awkward_tables import without_records
+from tests.support import assert_same_rows, rows_of, sql_result, stages_run, write_tables
 
 
 def published(warehouse, name):
@@ -142,6 +143,30 @@ def test_partner_batches_are_written_in_row_order_under_the_printed_titles(spark
         assert written == [(row.batch_no, row.cells) for row in returned if row.dataset == feed.dataset]
 
 
+def test_partner_batches_clean_each_row_once_and_keep_no_cache(spark, warehouse, tmp_path):
+    # Made-up contracts.
+    contracts = [(f"BV-{n}", "B-1", "2020-01-01", "TYPA", 1.0, "active") for n in range(2_000)]
+    data = write_tables(tmp_path, without_records() | {"raw_source_b_contracts": contracts})
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    with stages_run(spark) as stages:
+        exports.export_partner_batches(spark, data, warehouse)
+    # The raw rows are read once, the numbered ones to be counted and to be written.
+    assert sum(stage.inputRecords() for stage in stages) < 3.5 * len(contracts)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * len(contracts)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_partner_batches_order_odd_ids_as_text_without_copies_or_missing_ones(spark, warehouse, tmp_path):
+    # Made-up contracts of which only the id is known.
+    ids = ["z", "V-10", None, "V-9", "", "n/a", "V-10", "ü", "m"]
+    core, crm = [(name, *[None] * 5) for name in ids], [("A", *[None] * 5)]
+    tables = without_records() | {"raw_source_a_contracts": core, "raw_source_b_contracts": crm}
+    batches = exports.export_partner_batches(spark, write_tables(tmp_path, tables), warehouse, n_batches=2)
+    in_order = enumerate(["V-10", "V-9", "m", "z", "ü", "A"])
+    expected = [("contracts", n // 3 + 1, n % 3 + 1, [name, *["n/a"] * 5]) for n, name in in_order]
+    assert_same_rows(batches, expected)
+
+
 def test_the_person_index_maps_sources_to_ids(spark, warehouse, tmp_path):
     labels = [("B-1", "source_b", "MC-1"), ("A-2", "source_a", "MC-1"), ("A-10", "source_a", "MC-1")]
     overlap.person_occurrences(spark, write_tables(tmp_path, {"customer_labels": labels}), warehouse)
